@@ -1,0 +1,121 @@
+"""Trainable networks of dense layers: a classifier and a supervised autoencoder."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import pairwise
+
+import numpy as np
+
+from millrace.functions.scores import PROBABILITY_MARGIN
+from millrace.models.layers import Layer, activations, dense_stack, new_layer, softmax
+from millrace.models.training import Metrics
+
+
+def _new_stack(rng: np.random.Generator, *widths: int) -> list[Layer]:
+    return [new_layer(rng, inputs, outputs) for inputs, outputs in pairwise(widths)]
+
+
+def dense_gradients(
+    layers: list[Layer], values: list[np.ndarray], slope: np.ndarray
+) -> tuple[list[Layer], np.ndarray]:
+    """Given a stack's `activations` and the loss's slope at its output: gradients, input slope."""
+    gradients = []
+    for depth in reversed(range(len(layers))):
+        layer, inputs = layers[depth], values[depth]
+        gradients.insert(0, Layer(inputs.T @ slope, slope.sum(axis=0), layer.recurrent))
+        slope = slope @ layer.kernel.T
+        if depth:
+            slope *= inputs > 0
+    return gradients, slope
+
+
+def _class_loss(scores: np.ndarray, labels: np.ndarray) -> tuple[Metrics, np.ndarray]:
+    """Cross-entropy and accuracy per row, and the slope of the mean cross-entropy."""
+    slope, own = softmax(scores), (np.arange(len(labels)), labels)
+    loss = -np.log(slope[own].clip(PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN))
+    slope[own] -= 1
+    return {"loss": loss, "acc": scores.argmax(axis=1) == labels}, slope / len(labels)
+
+
+@dataclass(frozen=True)
+class DenseClassifier:
+    """`widths` gives the number of inputs, of units in each hidden layer, and of classes."""
+
+    widths: Sequence[int]
+
+    def new_layers(self, rng: np.random.Generator) -> list[Layer]:
+        return _new_stack(rng, *self.widths)
+
+    def evaluate(self, layers: list[Layer], inputs: np.ndarray, labels: np.ndarray) -> Metrics:
+        return _class_loss(dense_stack(layers, inputs), labels)[0]
+
+    def gradients(
+        self, layers: list[Layer], rng: np.random.Generator, inputs: np.ndarray, labels: np.ndarray
+    ) -> tuple[Metrics, list[Layer]]:
+        values = activations(layers, inputs)
+        metrics, slope = _class_loss(values[-1], labels)
+        return metrics, dense_gradients(layers, values, slope)[0]
+
+
+@dataclass(frozen=True)
+class Coder:
+    """The three parts of a supervised autoencoder, of two layers each."""
+
+    encoder: list[Layer]
+    decoder: list[Layer]
+    head: list[Layer]
+
+    @classmethod
+    def of(cls, layers: list[Layer]) -> "Coder":
+        return cls(layers[:2], layers[2:4], layers[4:])
+
+    def encode(self, inputs: np.ndarray) -> np.ndarray:
+        return dense_stack(self.encoder, inputs)
+
+    def decode(self, codes: np.ndarray) -> np.ndarray:
+        return dense_stack(self.decoder, codes)
+
+    def probabilities(self, codes: np.ndarray) -> np.ndarray:
+        return softmax(dense_stack(self.head, codes))
+
+
+@dataclass(frozen=True)
+class SupervisedAutoencoder:
+    """Learns two-number codes for a low squared error plus `class_weight` times cross-entropy.
+
+    Inputs are divided by `scale`. Noise is added to them in training, against learning by heart.
+    """
+
+    inputs: int
+    classes: int
+    scale: float
+    class_weight: float
+    hidden: int = 64
+    noise: float = 0.5
+
+    def new_layers(self, rng: np.random.Generator) -> list[Layer]:
+        ends = ((self.inputs, 2), (2, self.inputs), (2, self.classes))
+        return [layer for a, b in ends for layer in _new_stack(rng, a, self.hidden, b)]
+
+    def _joint(self, errors: np.ndarray, metrics: Metrics) -> Metrics:
+        return metrics | {"loss": (errors**2).mean(axis=1) + self.class_weight * metrics["loss"]}
+
+    def evaluate(self, layers: list[Layer], inputs: np.ndarray, labels: np.ndarray) -> Metrics:
+        coder, scaled = Coder.of(layers), inputs / np.float32(self.scale)
+        codes = coder.encode(scaled)
+        metrics, _ = _class_loss(dense_stack(coder.head, codes), labels)
+        return self._joint(coder.decode(codes) - scaled, metrics)
+
+    def gradients(
+        self, layers: list[Layer], rng: np.random.Generator, inputs: np.ndarray, labels: np.ndarray
+    ) -> tuple[Metrics, list[Layer]]:
+        coder, scaled = Coder.of(layers), inputs / np.float32(self.scale)
+        noise = self.noise * (2 * rng.random(scaled.shape, np.float32) - 1)
+        encoded = activations(coder.encoder, scaled + noise)
+        decoded, judged = (activations(part, encoded[-1]) for part in (coder.decoder, coder.head))
+        errors = decoded[-1] - scaled
+        metrics, class_slope = _class_loss(judged[-1], labels)
+        decoder, via_decoder = dense_gradients(coder.decoder, decoded, 2 * errors / errors.size)
+        head, via_head = dense_gradients(coder.head, judged, self.class_weight * class_slope)
+        encoder, _ = dense_gradients(coder.encoder, encoded, via_decoder + via_head)
+        return self._joint(errors, metrics), encoder + decoder + head

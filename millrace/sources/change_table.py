@@ -1,0 +1,94 @@
+"""A Parquet table that takes named changes, each of them completely and only once.
+
+A change writes its rows to a new folder and then publishes a small numbered file that lists the
+table's folders. Readers follow the newest file, so a stop in between leaves the last complete
+table readable. Nothing is ever deleted; folders that the newest file omits may be cleared away.
+"""
+
+import json
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from millrace.sources.files import SharedPath
+
+_PART = "table_part"
+
+
+class ChangeTable:
+    """With `keys`, a change's rows replace stored rows of the same key; without, they are added.
+
+    A change costs only its own rows, since replaced rows are dropped on reading. Once a keyed
+    table has `max_parts` folders, the next change rewrites them as one.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        max_parts: int = 16,
+    ):
+        self._spark = spark
+        self._folder = str(folder)
+        self._keys = list(keys)
+        self._partition_by = list(partition_by)
+        self._max_parts = max_parts
+        self._versions = SharedPath(spark, f"{folder}/_versions")
+
+    def _current(self) -> dict:
+        versions = self._versions.names(".json")
+        if not versions:
+            return {"changes": [], "parts": []}
+        return json.loads((self._versions / versions[-1]).read_bytes())
+
+    def changes(self) -> list[str]:
+        """The names of the changes applied so far, oldest first."""
+        return self._current()["changes"]
+
+    def _read(self, version: dict) -> DataFrame:
+        schema = StructType.fromJson(version["schema"])
+        columns = schema.fieldNames()
+        rows = (
+            self._spark.read.schema(schema.add(_PART, "string"))
+            .option("basePath", self._folder)
+            .parquet(*[f"{self._folder}/{part}" for part in version["parts"]])
+        )
+        if self._keys and len(version["parts"]) > 1:
+            values = [name for name in columns if name not in self._keys]
+            newest = [F.expr(f"max_by(`{name}`, serial) AS `{name}`") for name in values]
+            serial = F.substring_index(_PART, "-", 1).cast("int")
+            rows = rows.withColumn("serial", serial).groupBy(*self._keys).agg(*newest)
+        return rows.select(*columns)
+
+    def read(self) -> DataFrame:
+        """The table as of now. Later changes do not affect the returned DataFrame."""
+        version = self._current()
+        if not version["parts"]:
+            raise FileNotFoundError(f"no change has been applied to {self._folder}")
+        return self._read(version)
+
+    def _write_part(self, rows: DataFrame, serial: int) -> str:
+        part = f"{_PART}={serial}-{uuid.uuid4().hex}"
+        rows.write.partitionBy(*self._partition_by).parquet(f"{self._folder}/{part}")
+        return part
+
+    def apply(self, change: str, rows: DataFrame) -> bool:
+        """Apply `rows` as the change of this name. Returns False, unread, if it is a repeat."""
+        current = self._current()
+        if change in current["changes"]:
+            return False
+        serial = len(current["changes"])
+        version = {
+            "changes": [*current["changes"], change],
+            "parts": [*current["parts"], self._write_part(rows, serial)],
+            "schema": rows.schema.jsonValue(),
+        }
+        if self._keys and len(version["parts"]) > self._max_parts:
+            version["parts"] = [self._write_part(self._read(version), serial)]
+        (self._versions / f"{serial:010d}.json").publish(json.dumps(version).encode())
+        return True
