@@ -5,8 +5,8 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import RDD, cloudpickle
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -75,24 +75,53 @@ def add_sums(parts: Iterable[Sums]) -> Sums:
     return total
 
 
+def _pickled(df: DataFrame, produce: Callable[[Iterator[Batch]], Iterable]) -> DataFrame:
+    """One row for each object that `produce` makes of a partition's batches."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tensors = ([*map(to_tensor, batch.columns)] for batch in batches if batch.num_rows)
+        for item in produce(tensors):
+            yield pa.record_batch([[cloudpickle.dumps(item)]], ["item"])
+
+    return df.mapInArrow(run, "item binary")
+
+
+def _unpickle(row: Row) -> object:
+    return cloudpickle.loads(row.item)
+
+
+def _add_in_tree(partials: RDD) -> Sums:
+    depth = math.ceil(math.log(partials.getNumPartitions(), FAN_IN))
+    return partials.treeReduce(lambda *pair: add_sums(pair), depth)
+
+
 def sum_partitions(df: DataFrame, summarise: Callable[[Iterator[Batch]], Sums]) -> Sums:
     """Add up what `summarise` makes of each partition, given as batches of one tensor per column.
 
     The size of a summary must not depend on the number of rows. Many of them are added in a tree.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tensors = ([*map(to_tensor, batch.columns)] for batch in batches if batch.num_rows)
-        yield pa.record_batch([[cloudpickle.dumps(summarise(tensors))]], ["sums"])
-
-    partials = df.mapInArrow(run, "sums binary")
-    count = partials.rdd.getNumPartitions()
-    if count <= FAN_IN:
-        return add_sums(cloudpickle.loads(row.sums) for row in partials.collect())
-    sums = partials.rdd.map(lambda row: cloudpickle.loads(row.sums))
-    return sums.treeReduce(lambda *pair: add_sums(pair), math.ceil(math.log(count, FAN_IN)))
+    partials = _pickled(df, lambda batches: [summarise(batches)])
+    if partials.rdd.getNumPartitions() > FAN_IN:
+        return _add_in_tree(partials.rdd.map(_unpickle))
+    return add_sums(map(_unpickle, partials.collect()))
 
 
 def sum_tensors(df: DataFrame, summarise: Callable[..., Sums]) -> Sums:
     """Add up what `summarise` makes of each batch of rows, given one tensor per column."""
     return sum_partitions(df, lambda batches: add_sums(summarise(*batch) for batch in batches))
+
+
+def to_blocks(df: DataFrame, pack: Callable[[Iterator[Batch]], Iterable]) -> RDD:
+    """Turn batches into blocks of NumPy arrays, for an algorithm that makes hundreds of passes.
+
+    Cached as an RDD, blocks reach a task without being converted or planned again.
+    """
+    return _pickled(df, pack).rdd.map(_unpickle)
+
+
+def sum_blocks(blocks: RDD, summarise: Callable[[object], Sums]) -> Sums:
+    """Add up what `summarise` makes of each block."""
+    partials = blocks.mapPartitions(lambda part: [add_sums(map(summarise, part))])
+    if partials.getNumPartitions() > FAN_IN:
+        return _add_in_tree(partials)
+    return add_sums(partials.collect())

@@ -130,3 +130,16 @@ def supervised_code_probe(
     for row in output.table("scores", scores).where("flagged").collect():
         log.warning("the codes reach a validation accuracy of only %.3f", row.accuracy)
     return probed
+
+
+def code_probe_comparison(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+) -> DataFrame:
+    """What labels add: squared error and probe accuracy of both kinds of code, on the same splits."""
+    output = JobOutput(spark, "code_probe_comparison", output_dir)
+    probes = {"unsupervised": unsupervised_code_probe, "supervised": supervised_code_probe}
+    scores = []
+    for kind, probe in probes.items():
+        probed = probe(spark, data_dir, output.path(kind), seed)
+        scores.append(_scores(probed, "squared_error").selectExpr(f"'{kind}' AS codes", "*"))
+    return output.table("scores", DataFrame.union(*scores))

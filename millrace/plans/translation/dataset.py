@@ -55,15 +55,8 @@ def _vocabularies(sentences: DataFrame) -> DataFrame:
     return counts.select("side", "token", token_id.alias("token_id"), "freq")
 
 
-def store_alphabets(sentences: DataFrame, output: JobOutput) -> None:
-    """Store each side's numbered characters as ``vocabularies`` and longest text as ``lengths``."""
-    output.table("vocabularies", _vocabularies(sentences))
-    longest = F.max(F.length("text")).alias("max_length")
-    output.table("lengths", _by_side(sentences).groupBy("side").agg(longest))
-
-
 def load_alphabets(spark: SparkSession, folder: str) -> dict[str, Alphabet]:
-    """Read what `store_alphabets` stored. Clean text has under thirty characters on each side."""
+    """Read what `fit_alphabets` stored. Clean text has under thirty characters on each side."""
     tokens = spark.read.parquet(f"{folder}/vocabularies").collect()
     tokens.sort(key=lambda row: row.token_id)
     lengths = dict(spark.read.parquet(f"{folder}/lengths").collect())
@@ -82,8 +75,11 @@ def encode_sentences(sentences: DataFrame, alphabets: Mapping[str, Alphabet]) ->
     return encoded.drop("source", *TARGETS)
 
 
-def _fit_alphabets(sentences: DataFrame, output: JobOutput) -> dict[str, Alphabet]:
-    store_alphabets(sentences, output)
+def fit_alphabets(sentences: DataFrame, output: JobOutput) -> dict[str, Alphabet]:
+    """Store each side's numbered characters as ``vocabularies`` and longest text as ``lengths``."""
+    output.table("vocabularies", _vocabularies(sentences))
+    longest = F.max(F.length("text")).alias("max_length")
+    output.table("lengths", _by_side(sentences).groupBy("side").agg(longest))
     return load_alphabets(sentences.sparkSession, output.folder)
 
 
@@ -122,7 +118,7 @@ def translation_dataset_build(
     output = JobOutput(spark, "translation_dataset_build", output_dir)
     output.table("quarantine", broken_lines(read_table(spark, data_dir, "corpus_lines")))
     sentences = numbered_sentences(spark, data_dir)
-    return output.table("dataset", encode_sentences(sentences, _fit_alphabets(sentences, output)))
+    return output.table("dataset", encode_sentences(sentences, fit_alphabets(sentences, output)))
 
 
 def one_hot_sequences(
@@ -131,7 +127,7 @@ def one_hot_sequences(
     """Store all five id sequences as dense one-hot ``tensors``, and return the encoder's."""
     output = JobOutput(spark, "one_hot_sequences", output_dir)
     sentences = numbered_sentences(spark, data_dir)
-    alphabets = _fit_alphabets(sentences, output)
+    alphabets = fit_alphabets(sentences, output)
 
     def expand(ids: str, side: str) -> Column:
         return F.transform(ids, lambda id_: one_hot(id_, alphabets[side].size, "tinyint"))
@@ -162,7 +158,7 @@ def encode_new_sentences(
         alphabets = load_alphabets(spark, vocabulary_dir)
     else:
         output = JobOutput(spark, "encode_new_sentences", output_dir)
-        alphabets = _fit_alphabets(numbered_sentences(spark, data_dir), output)
+        alphabets = fit_alphabets(numbered_sentences(spark, data_dir), output)
     alphabet = alphabets[SOURCE]
     log = read_table(spark, data_dir, "translation_log")
     requests = log.selectExpr("request_id", "lower(coalesce(source_text, '')) AS text").distinct()

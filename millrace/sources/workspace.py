@@ -31,6 +31,13 @@ def shared_folder(spark: SparkSession) -> SharedPath:
     return SharedPath(spark, folder)
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Point Spark's checkpoints at the shared folder, if it was named after the session began."""
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(str(folder))
+
+
 def local_table(spark: SparkSession, records: Sequence[dict]) -> DataFrame:
     """A DataFrame of a few records, made without starting Python workers."""
     return spark.createDataFrame(pa.Table.from_pylist(list(records)))
