@@ -58,7 +58,7 @@ def _stretches(curves: DataFrame, keys: list[str], block_epochs: int) -> DataFra
     return (
         blocked.join(placed.where("has_values"), [*keys, "block"])
         .groupBy(*keys, "margin", "length", "stretch")
-        .agg(F.expr("sort_array(collect_list(struct(epoch, value))) AS points"))
+        .agg(F.expr("sort_array(collect_list(struct(int(epoch) AS epoch, value))) AS points"))
     )
 
 

@@ -1,5 +1,7 @@
 """Comparing Spark's results with what DuckDB computes from the same files."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -49,3 +51,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for name in actual.column_names:
         column = actual[name].combine_chunks()
         _assert_same_values(name, column, expected[name].combine_chunks().cast(column.type))
+
+
+def plan_of(df: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain(mode)
+    return printed.getvalue()
