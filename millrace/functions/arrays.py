@@ -29,6 +29,12 @@ def one_hot(index: Column, width: int, element_type: str) -> Column:
     return F.get(F.expr(f"CAST(array({', '.join(rows)}) AS array<array<{element_type}>>)"), index)
 
 
+def one_hot_bytes(index: Column, width: int) -> Column:
+    """`width` bytes, with 1 at the 0-based `index` and 0 elsewhere."""
+    zeros = bytes(width - 1)
+    return F.substring(F.lit(zeros + b"\1" + zeros), width - index, width)
+
+
 def argmax(values: Column) -> Column:
     """The 0-based position of the first largest value."""
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")

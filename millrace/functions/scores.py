@@ -8,9 +8,6 @@ from millrace.functions.numeric import clip
 # Probabilities are kept this far from 0 and 1, so that every loss is finite.
 PROBABILITY_MARGIN = 1e-7
 
-# BLEU compares runs of one up to this many tokens.
-BLEU_ORDER = 4
-
 
 def squared_error(actual: Column, predicted: Column) -> Column:
     error = actual - predicted
@@ -25,41 +22,3 @@ def log_loss(probability: Column) -> Column:
 def accuracy(label: str = "label", predicted: str = "predicted") -> Column:
     """Aggregate: the share of rows whose predicted class is their label."""
     return F.avg((F.col(label) == F.col(predicted)).cast("double"))
-
-
-def _ngrams(tokens: str, n: int, wanted: bool) -> str:
-    """SQL for the runs of n tokens in an array, each tagged with `wanted`."""
-    count = f"greatest(size({tokens}) - {n - 1}, 0)"
-    shifted = ", ".join(f"slice({tokens}, {start + 1}, {count})" for start in range(n))
-    members = ", ".join(f"run.`{place}`" for place in range(n))
-    entry = f"struct(concat_ws(' ', {members}) AS gram, {wanted} AS wanted)"
-    return f"transform(arrays_zip({shifted}), run -> {entry})"
-
-
-def _precision(reference: str, hypothesis: str, n: int) -> str:
-    """SQL for the share of the hypothesis's n-grams that the reference supplies, each copy once.
-
-    Sorting puts a gram's copies from the reference right before those from the hypothesis, so one
-    walk counts them. That needs no shuffle, and stays fast for very long texts.
-    """
-    entries = f"sort_array({_ngrams(reference, n, False)} || {_ngrams(hypothesis, n, True)})"
-    stock = "IF(seen.gram = entry.gram, seen.stock, 0)"
-    return f"""aggregate(
-        {entries},
-        struct('' AS gram, 0 AS stock, 0 AS matches),
-        (seen, entry) -> struct(
-            entry.gram AS gram,
-            {stock} + IF(entry.wanted, -1, 1) AS stock,
-            seen.matches + int(entry.wanted AND {stock} > 0) AS matches)
-    ).matches / (size({hypothesis}) - {n - 1})"""
-
-
-def bleu(reference: str, hypothesis: str) -> Column:
-    """Unsmoothed BLEU (Papineni et al., 2002), given two columns of characters or of words.
-
-    The geometric mean of the n-gram precisions, times a penalty for a short hypothesis.
-    """
-    product = " * ".join(_precision(reference, hypothesis, n + 1) for n in range(BLEU_ORDER))
-    brevity = f"least(exp(1 - size({reference}) / size({hypothesis})), 1)"
-    score = f"pow({product}, 1 / {BLEU_ORDER}) * {brevity}"
-    return F.expr(f"IF(size({hypothesis}) >= {BLEU_ORDER}, {score}, 0)")

@@ -79,20 +79,20 @@ def add_marks(text: Column) -> Column:
     return F.concat(F.lit(START_MARK), text, F.lit(STOP_MARK))
 
 
-def split_at(text: Column, separator: str) -> Column:
+def _split_at(text: Column, separator: str) -> Column:
     """The non-empty pieces between matches of a pattern. Null text has none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), separator), "")
 
 
 def characters(text: Column) -> Column:
     """The text's code points, one string each."""
-    return split_at(text, "")
+    return _split_at(text, "")
 
 
 def words(text: Column, lower: bool = True) -> Column:
     """The text's words. Punctuation and symbols are deleted, so "it's" is the one word "its"."""
     bare = F.regexp_replace(text, _MARKS, "")
-    return split_at(F.lower(bare) if lower else bare, _SPACE)
+    return _split_at(F.lower(bare) if lower else bare, _SPACE)
 
 
 def singular(

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.arrays import collect_in_order
 from millrace.functions.scores import log_loss
+from millrace.operators.joins import look_up
+from millrace.sources.workspace import materialize
 
 # Added to the count of every possible next character.
 SMOOTHING = 0.01
@@ -83,13 +85,10 @@ def _greedy_words(model: DataFrame) -> DataFrame:
 
 
 def translate(model: DataFrame, sentences: DataFrame) -> DataFrame:
-    """The greedy `translation` of each `row_no` and `corpus`.
-
-    Each distinct cue is decoded once. Adaptive execution splits the join for very common cues.
-    """
+    """The greedy `translation` of each `row_no` and `corpus`. Each cue is decoded only once."""
     cues = sentences.selectExpr("row_no", "corpus", "posexplode(split(source, ' ')) AS (place, cue)")
     return (
-        cues.join(_greedy_words(model), _CUE, "left")
+        look_up(cues, materialize(_greedy_words(model)), _CUE, salt_by=["row_no"])
         .withColumn("word", F.coalesce("word", "cue"))
         .groupBy("row_no", "corpus")
         .agg(F.array_join(collect_in_order("word", "place"), " ").alias("translation"))

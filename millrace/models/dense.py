@@ -8,7 +8,7 @@ import numpy as np
 
 from millrace.functions.scores import PROBABILITY_MARGIN
 from millrace.models.layers import Layer, activations, dense_stack, new_layer, softmax
-from millrace.models.training import Metrics
+from millrace.models.training import TINY, Metrics
 
 
 def _new_stack(rng: np.random.Generator, *widths: int) -> list[Layer]:
@@ -31,7 +31,7 @@ def dense_gradients(
 
 def _class_loss(scores: np.ndarray, labels: np.ndarray) -> tuple[Metrics, np.ndarray]:
     """Cross-entropy and accuracy per row, and the slope of the mean cross-entropy."""
-    slope, own = softmax(scores), (np.arange(len(labels)), labels)
+    slope, own = softmax(scores) + TINY, (np.arange(len(labels)), labels)
     loss = -np.log(slope[own].clip(PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN))
     slope[own] -= 1
     return {"loss": loss, "acc": scores.argmax(axis=1) == labels}, slope / len(labels)

@@ -5,6 +5,7 @@ algebra on matrices as wide as one vector, however many rows there are.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -80,8 +81,16 @@ class ClassMoments:
         offsets = self.class_means - self.mean
         return (offsets.T * self.shares) @ offsets
 
-    def _within_classes(self, ridge: float) -> np.ndarray:
-        return self._covariance() - self._between_classes() + ridge * np.eye(len(self.products))
+    @cached_property
+    def _within_classes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The variances within classes along their own axes, and those axes."""
+        variances, axes = np.linalg.eigh(self._covariance() - self._between_classes())
+        return np.maximum(variances, 0), axes
+
+    def _whitening(self, ridge: float) -> np.ndarray:
+        """Axes along which the variance within classes, plus `ridge`, is 1."""
+        variances, axes = self._within_classes
+        return axes / np.sqrt(variances + ridge)
 
     def principal(self, size: int) -> Projection:
         """The axes of greatest variance."""
@@ -89,13 +98,15 @@ class ClassMoments:
 
     def discriminant(self, size: int, ridge: float) -> Projection:
         """Fisher's axes, which best separate the classes, scaled to unit variance within them."""
-        whiten = np.linalg.inv(np.linalg.cholesky(self._within_classes(ridge)))
-        directions = leading_eigenvectors(whiten @ self._between_classes() @ whiten.T, size)
-        return Projection(self.mean, _oriented(whiten.T @ directions))
+        whiten = self._whitening(ridge)
+        offsets = (self.class_means - self.mean) @ whiten * np.sqrt(self.shares)[:, None]
+        directions = np.linalg.svd(offsets, full_matrices=False).Vh[:size].T
+        return Projection(self.mean, _oriented(whiten @ directions))
 
     def classifier(self, ridge: float) -> LinearClassifier:
         """Bayes' rule for Gaussian classes that share one covariance, steadied by `ridge`."""
-        weights = np.linalg.solve(self._within_classes(ridge), self.class_means.T)
+        whiten = self._whitening(ridge)
+        weights = whiten @ (self.class_means @ whiten).T
         with np.errstate(divide="ignore"):
             priors = np.log(self.shares)
         return LinearClassifier(weights, priors - (self.class_means * weights.T).sum(axis=1) / 2)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.numeric import clip
-from millrace.operators.sizing import broadcast_if_small
+from millrace.operators.joins import look_up
 from millrace.sources.workspace import materialize
 
 SKETCH_ACCURACY = 100_000
@@ -45,13 +45,14 @@ def _clip_large_groups(values: DataFrame, keys: list[str], large_rows: int) -> D
     """Clip `value` in the groups of about `large_rows` rows or more. No median changes."""
     fraction = min(1.0, _SIGHTINGS / large_rows)
     sightings = values.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    large = sightings.where(F.col("count") >= large_rows * fraction / 2).select(*keys)
+    is_large = f"count >= {large_rows * fraction / 2} AS is_large"
+    large = sightings.selectExpr(*keys, is_large).where("is_large")
     if large.isEmpty():
         return values
-    members = values.join(broadcast_if_small(materialize(large)), keys, "left_semi")
-    brackets = materialize(members.groupBy(*keys).agg(_bracket(F.col("value")).alias("bracket")))
+    flagged = look_up(values, materialize(large), keys, salt_by=["value"]).where("is_large")
+    brackets = materialize(flagged.groupBy(*keys).agg(_bracket(F.col("value")).alias("bracket")))
     clipped = clip(F.col("value"), F.col("bracket")[0], F.col("bracket")[1])
-    return values.join(broadcast_if_small(brackets), keys, "left").withColumn("value", clipped)
+    return look_up(values, brackets, keys, salt_by=["value"]).withColumn("value", clipped)
 
 
 def grouped_median(

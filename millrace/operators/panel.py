@@ -13,7 +13,7 @@ Two kinds of value make that possible, and neither is longer than the calendar:
 Expressions over them are SQL text, which is far quicker to assemble than hundreds of Columns.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +33,8 @@ def history(period: str, value: str) -> str:
 
 def as_array(history_map: str, last_period: int) -> str:
     """A history as an array. It takes more room than a sparse map, but a lookup needs no search."""
-    return f"transform(sequence(0, {last_period}), p -> {history_map}[p])"
+    lookups = f"transform(sequence(0, {last_period}), p -> built[p])"
+    return f"transform(array({history_map}), built -> {lookups})[0]"
 
 
 def only(period: str | int) -> str:
@@ -91,11 +92,32 @@ def _explode(df: DataFrame, periods: str, period: str) -> DataFrame:
     return df.selectExpr("*", f"explode({span}) AS {period}").where(holds(periods, period))
 
 
+def back(lag: int) -> str:
+    """The period exactly `lag` before the row's own, or null if its pair had no row then.
+
+    Looking that up in a history makes a lag go through the pair, even if the history is that of a
+    wider group. An older period never stands in for a missing one.
+    """
+    return f"back_{lag}"
+
+
 def panel_rows(
-    pairs: DataFrame, period: str, columns: Mapping[str, str], first_period: int = 0
+    pairs: DataFrame,
+    period: str,
+    columns: Mapping[str, str],
+    lags: Iterable[int] = (),
+    first_period: int = 0,
 ) -> DataFrame:
-    """One row per pair and period in its `row_periods`: the period and the named expressions."""
+    """One row per pair and period in its `row_periods`: the period and the named expressions.
+
+    These may look `back` by any of the `lags`, through the set `pair_periods` of the pair's past.
+    """
+    earlier = [
+        f"IF({holds('pair_periods', f'{period} - {lag}')}, {period} - {lag}, NULL) AS {back(lag)}"
+        for lag in lags
+    ]
     rows = _explode(pairs, "row_periods", period).where(f"{period} >= {first_period}")
+    rows = rows.selectExpr("*", *earlier)
     # A higher-order function, even one that does nothing, keeps a projection out of whole-stage
     # code generation. Spark then generates many small methods, which run several times faster.
     unfused = f"aggregate(array(), {period}, (kept, unused) -> kept) AS {period}"

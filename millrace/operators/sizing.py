@@ -1,6 +1,9 @@
-"""Size checks that decide how a table is joined or partitioned."""
+"""Choices about broadcasts, partitions and generated code that depend on a table's size."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Rows of a few numbers or words each; this many make a broadcast of some tens of megabytes.
@@ -9,19 +12,18 @@ BROADCAST_ROWS = 500_000
 # The usual size of a Parquet row group, which is the smallest unit that a scan task can read.
 ROW_GROUP_BYTES = 128 * 2**20
 
+# A generated method with more bytecode than this takes the JIT compiler many seconds.
+METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
+METHOD_LIMIT = "2500"
+
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
     """Whether `df` has no more than `rows` rows, without counting beyond that."""
     return df.select(F.lit(1)).limit(rows + 1).count() <= rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow lookup table for broadcast if it is small, and for a shuffled join if not."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df.hint("merge")
-
-
 def shuffle_width(df: DataFrame) -> int:
-    """The number of partitions for a shuffle ahead of work that multiplies rows.
+    """The number of partitions for a shuffle ahead of work that multiplies rows or is costly.
 
     Adaptive execution sizes partitions by the bytes going in, and would give such work too few.
     """
@@ -36,3 +38,14 @@ def spread(table: DataFrame, unique_key: str) -> DataFrame:
     cores = table.sparkSession.sparkContext.defaultParallelism
     stored_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return table.repartition(cores, unique_key) if stored_bytes < cores * ROW_GROUP_BYTES else table
+
+
+@contextmanager
+def wide_rows(spark: SparkSession) -> Iterator[None]:
+    """Run the actions inside without fusing dozens of columns into one generated method."""
+    previous = spark.conf.get(METHOD_LIMIT_SETTING)
+    spark.conf.set(METHOD_LIMIT_SETTING, METHOD_LIMIT)
+    try:
+        yield
+    finally:
+        spark.conf.set(METHOD_LIMIT_SETTING, previous)

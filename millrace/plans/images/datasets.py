@@ -87,19 +87,22 @@ def split_images(
 
 
 def image_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the readable ``images`` of both sets and ``quarantine`` the rest; list them all."""
+    """Validate both image sets, store them under ``images`` and list every image's status.
+
+    One pass writes the readable images to ``verdict=usable`` and the others, with their status, to
+    ``verdict=quarantine``; within each, by data set and image set.
+    """
     output = JobOutput(spark, "image_ingest", output_dir)
-    listing = ["dataset", "image_id", "image_set", "label", "status", "n_values", "pixel_sum"]
-    measures = {
-        "n_values": F.array_size("pixels"),
-        "pixel_sum": F.when(F.expr(READABLE), pixel_sum(F.col("pixels"))),
-    }
-    readable = _both(lambda dataset: dataset.read(spark, data_dir).where(READABLE))
-    broken = _both(lambda dataset: dataset.scan(spark, data_dir).where(f"NOT {READABLE}"))
-    stored = output.table("images", readable.withColumns(measures), ["dataset", "image_set"])
-    quarantined = output.table("quarantine", broken.withColumns(measures))
-    # A folder name cannot tell an empty image_set from a null one, which does not occur.
-    return stored.fillna({"image_set": ""}).select(*listing).union(quarantined.select(*listing))
+    images = _both(lambda dataset: dataset.read(spark, data_dir)).withColumns(
+        {
+            "n_values": F.array_size("pixels"),
+            "pixel_sum": F.when(F.expr(READABLE), pixel_sum(F.col("pixels"))),
+            "verdict": F.when(F.expr(READABLE), "usable").otherwise("quarantine"),
+        }
+    )
+    stored = output.table("images", images, partition_by=["verdict", "dataset", "image_set"])
+    # An empty image_set is read back from its folder name as null.
+    return stored.fillna({"image_set": ""}).drop("height", "width", "channels", "pixels", "verdict")
 
 
 def image_set_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """The features of the sales panel, as expressions over the histories of a row's pair.
 
-`millrace.plans.retail.histories` provides the columns that these expressions read. Each family is
-a mapping from output name to SQL expression.
+Each family maps output names to SQL. `millrace.plans.retail.histories` provides the columns that
+the expressions read.
 """
 
-from millrace.operators.panel import before, earliest, holds, latest
+from millrace.operators.panel import back, before, earliest, holds, latest
 from millrace.plans.retail.rules import (
-    CATEGORY,
+    CATEGORY_LEVELS,
+    CITY,
+    GROUPINGS,
     ITEM,
     LAGS,
     MONTH,
@@ -16,48 +18,27 @@ from millrace.plans.retail.rules import (
     TARGET,
 )
 
-# The groupings over which a month's counts are averaged.
-GROUPINGS = {
-    "all": (),
-    "item": (ITEM,),
-    "shop": (SHOP,),
-    "cat": (CATEGORY,),
-    "shop_cat": (SHOP, CATEGORY),
-    "shop_type": (SHOP, "type_code"),
-    "shop_subtype": (SHOP, "subtype_code"),
-    "city": ("city_code",),
-    "item_city": (ITEM, "city_code"),
-    "type": ("type_code",),
-    "subtype": ("subtype_code",),
-}
-ITEM_GROUPINGS = {name: keys for name, keys in GROUPINGS.items() if ITEM in keys}
-CATEGORY_GROUPINGS = {name: keys for name, keys in GROUPINGS.items() if ITEM not in keys}
-
-
-def _lag(value: str, months: int) -> str:
-    """Evaluate `value`, a template over the month ``{m}``, exactly `months` back.
-
-    Lags go through the pair: if it had no row in that month the lag is null, even where the value
-    belongs to a wider group that did have one. An older month never stands in for a missing one.
-    """
-    then = f"{MONTH} - {months}"
-    return f"IF({holds('pair_months', then)}, {value.format(m=then)}, NULL)"
-
-
-def _group_mean(grouping: str) -> str:
-    """A template for the mean count of the row's group; null if one of its keys is."""
-    if grouping == "item":
-        return "item_counts[{m}] / open_shops[{m}]"
-    if grouping == "item_city":
-        return "coalesce(item_city_counts[{m}], 0) / open_city_shops[{m}]"
-    return f"get({grouping}_means, {{m}})"
-
 
 def mean_lag_name(grouping: str, months: int) -> str:
     prefix = "date" if grouping == "all" else f"date_{grouping}"
     return f"{prefix}_avg_item_cnt_lag_{months}"
 
 
+def _group_mean(grouping: str, month: str) -> str:
+    """The group's total count over its panel rows, which are its shops times its items.
+
+    These sizes are null where one of the group's keys is, and so is the mean.
+    """
+    keys, sizes = GROUPINGS[grouping], []
+    if SHOP not in keys:
+        sizes.append("shops_in_city" if CITY in keys else "shops_in_all")
+    if ITEM not in keys:
+        level = next((name for name, key in CATEGORY_LEVELS.items() if key in keys), "all")
+        sizes.append(f"items_in_{level}")
+    rows = " * ".join(f"{size}[{month}]" for size in sizes)
+    return f"coalesce({grouping}_counts[{month}], 0D) / ({rows})"
+
+
 def _months_since_latest(months: str) -> str:
     """Months since the latest strictly earlier month in a set; null if there is none."""
     return f"{MONTH} - {latest(before(months, MONTH))}"
@@ -74,31 +55,33 @@ def _last_sale(months: str, sold_months: str, leads_month: str, otherwise: int)
 
 KEYS = {SHOP: SHOP, ITEM: ITEM, "id": "id"}
 
-_COUNT = "coalesce(pair_counts[{m}], 0)"
-COUNT = {TARGET: _COUNT.format(m=MONTH)}
-UNITS = {"units": f"coalesce(pair_units[{MONTH}], 0)"}
+COUNT = {TARGET: f"coalesce(pair_counts[{MONTH}], 0D)"}
+UNITS = {"units": f"coalesce(pair_units[{MONTH}], 0D)"}
 
-CODES = {name: name for name in ("city_code", CATEGORY, "type_code", "subtype_code")}
+CODES = {name: name for name in (CITY, *CATEGORY_LEVELS.values())}
 
 CALENDAR = {"month": f"{MONTH} % 12", "days": f"array{MONTH_LENGTHS}[{MONTH} % 12]"}
 
-COUNT_LAGS = {f"{TARGET}_lag_{k}": _lag(_COUNT, k) for k in LAGS}
+COUNT_LAGS = {
+    f"{TARGET}_lag_{k}": f"IF({back(k)} IS NULL, NULL, coalesce(pair_counts[{back(k)}], 0D))"
+    for k in LAGS
+}
 
 MEAN_LAGS = {
-    mean_lag_name(grouping, k): _lag(_group_mean(grouping), k)
+    mean_lag_name(grouping, k): _group_mean(grouping, back(k))
     for grouping, keys in GROUPINGS.items()
     for k in (LAGS if keys else LAGS[:1])
 }
 
-_PRICE_DELTAS = [_lag("price_deltas[{m}]", k) for k in PRICE_LAGS]
+_PRICE_DELTAS = [f"price_deltas[{back(k)}]" for k in PRICE_LAGS]
 _FIRST_CHANGE = " ".join(f"WHEN {delta} IS DISTINCT FROM 0 THEN {delta}" for delta in _PRICE_DELTAS)
 
 # The latest price change. Unchanged months are passed over, and a missing month ends the search.
-PRICE_TREND = {"delta_price_lag": f"coalesce(CASE {_FIRST_CHANGE} END, 0)"}
+PRICE_TREND = {"delta_price_lag": f"coalesce(CASE {_FIRST_CHANGE} END, 0D)"}
 # The price delta of the latest month that has one, changed or not.
-NEAREST_PRICE_TREND = {"nearest_delta_price": f"coalesce({', '.join(_PRICE_DELTAS)}, 0)"}
+NEAREST_PRICE_TREND = {"nearest_delta_price": f"coalesce({', '.join(_PRICE_DELTAS)}, 0D)"}
 
-REVENUE_TREND = {"delta_revenue_lag_1": _lag("revenue_deltas[{m}]", 1)}
+REVENUE_TREND = {"delta_revenue_lag_1": f"revenue_deltas[{back(1)}]"}
 
 # Within a month, rows are ordered by scoring id and then by shop.
 _LEADS_PAIR = "id IS NULL OR id = pair_first_id"
@@ -106,9 +89,9 @@ _LEADS_ITEM = f"IF(id IS NULL, {holds('lowest_shop_months', MONTH)}, id = item_f
 
 # A "first sale" is the first panel row, sold or not.
 RECENCY = {
-    "item_shop_last_sale": _last_sale("pair_months", "pair_sold_months", _LEADS_PAIR, 0),
+    "item_shop_last_sale": _last_sale("pair_periods", "pair_sold_months", _LEADS_PAIR, 0),
     "item_last_sale": _last_sale("item_months", "item_sold_months", _LEADS_ITEM, -1),
-    "item_shop_first_sale": f"coalesce({MONTH} - {earliest('pair_months')}, 0)",
+    "item_shop_first_sale": f"coalesce({MONTH} - {earliest('pair_periods')}, 0)",
     "item_first_sale": f"coalesce({MONTH} - {earliest('item_months')}, 0)",
 }
 
@@ -122,7 +105,7 @@ MODEL_COLUMNS = {
     **KEYS,
     **COUNT,
     **CODES,
-    **{name: f"coalesce({lag}, 0)" for name, lag in (COUNT_LAGS | MEAN_LAGS).items()},
+    **{name: f"coalesce({lag}, 0D)" for name, lag in (COUNT_LAGS | MEAN_LAGS).items()},
     **PRICE_TREND,
     **REVENUE_TREND,
     **CALENDAR,

@@ -2,7 +2,7 @@
 
 Daily sales are scanned once, into a stored table of monthly totals, and the rest derives from
 that. Each history is a left join to an aggregate, which Spark drops from a query that does not
-read it. No group is larger than the calendar, however often an item sold or a pair is asked for.
+read it. No history is longer than the calendar, however often an item sold or a pair is asked for.
 """
 
 from collections.abc import Sequence
@@ -10,16 +10,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.grid import Side, block_means, grid_blocks
+from millrace.operators.joins import HotKeys
 from millrace.operators.panel import active_pairs, as_array, history, only, period_set
-from millrace.operators.sizing import shuffle_width
 from millrace.plans.retail.cleaning import clean_sales, clip_target, in_history, usable_sales
 from millrace.plans.retail.dimensions import Catalog
-from millrace.plans.retail.features import CATEGORY_GROUPINGS, ITEM_GROUPINGS
 from millrace.plans.retail.levels import monthly_totals, with_price_levels, with_revenue_levels
 from millrace.plans.retail.rules import (
     CATEGORY,
+    CATEGORY_LEVELS,
+    CITY,
     FORECAST_MONTH,
+    GROUPINGS,
     ITEM,
     LAST_MONTH,
     MONTH,
@@ -32,6 +33,7 @@ from millrace.sources.workspace import materialize
 _MONTHS = period_set(MONTH)
 _SOLD_MONTHS = period_set(MONTH, where=f"{TARGET} > 0")
 _COUNTS = history(MONTH, TARGET)
+_SUMS = (TARGET, "price_sum", "priced_rows", "revenue")
 
 
 def store_totals(sales: DataFrame, catalog: Catalog | None, prices: bool) -> DataFrame:
@@ -47,34 +49,30 @@ def store_totals(sales: DataFrame, catalog: Catalog | None, prices: bool) -> Dat
     return materialize(catalog.describe(totals) if catalog else totals)
 
 
-def category_means(cells: DataFrame) -> DataFrame:
-    """Monthly means of the groupings whose number of groups does not grow with the items."""
-    shops = Side(SHOP, (SHOP, "city_code"))
-    items = Side(ITEM, (CATEGORY, "type_code", "subtype_code"))
-    return block_means(grid_blocks(cells, MONTH, TARGET, shops, items), MONTH, CATEGORY_GROUPINGS)
-
-
-def item_means(cells: DataFrame) -> DataFrame:
-    """Monthly means of the groupings that involve the item."""
-    blocks = grid_blocks(cells, MONTH, TARGET, Side(SHOP, ("city_code",)), Side(ITEM, (ITEM,)))
-    return block_means(blocks, MONTH, ITEM_GROUPINGS)
-
-
 def _per(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
     """Group by `keys`, with aggregates given as SQL."""
-    return rows.groupBy(*keys).agg(*[F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()])
+    columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
+    return rows.groupBy(*keys).agg(*columns)
 
 
 def _monthly(totals: DataFrame, *keys: str) -> DataFrame:
     """Roll the totals up to month and `keys`."""
-    sums = [name for name in (TARGET, "price_sum", "priced_rows", "revenue") if name in totals.columns]
-    return _per(totals, [MONTH, *keys], **{name: f"sum({name})" for name in sums})
+    sums = {name: f"sum({name})" for name in _SUMS if name in totals.columns}
+    return _per(totals, [MONTH, *keys], **sums)
+
+
+def _group_sum(value: str, grouping: str) -> str:
+    """The sum over the row's month and group, on a table of one row per shop or category."""
+    keys = GROUPINGS[grouping]
+    total = f"double(sum({value}) OVER (PARTITION BY {', '.join((MONTH, *keys))}))"
+    return f"IF({keys[0]} IS NULL, NULL, {total})" if keys else total
 
 
-def _join_large(pairs: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join a table that grows with the items: never broadcast, and on enough tasks to explode."""
-    spread = pairs.repartition(shuffle_width(pairs), *keys)
-    return spread.join(table.hint("merge"), list(keys), "left")
+def _series(months: DataFrame, key: str, values: dict[str, str], **aggregates: str) -> DataFrame:
+    """Per `key`: each of the `values` of its monthly rows as an array, and further aggregates."""
+    rows = months.selectExpr("*", *[f"{value} AS {name}" for name, value in values.items()])
+    arrays = {name: as_array(history(MONTH, name), LAST_MONTH) for name in values}
+    return _per(rows, [key], **arrays, **aggregates)
 
 
 def _item_histories(totals: DataFrame) -> DataFrame:
@@ -87,66 +85,79 @@ def _item_histories(totals: DataFrame) -> DataFrame:
 
 
 def _shop_histories(totals: DataFrame) -> DataFrame:
-    city = ["city_code"] if "city_code" in totals.columns else []
-    months = _monthly(totals, SHOP, *city)
-    series = {"open_shops": f"count(*) OVER (PARTITION BY {MONTH})"}
-    if city:
-        in_city = f"count(city_code) OVER (PARTITION BY {MONTH}, city_code)"
-        series["open_city_shops"] = f"nullif({in_city}, 0)"
+    months, values = _monthly(totals, SHOP), {}
+    if CITY in totals.columns:
+        months = _monthly(totals, SHOP, CITY)
+        values["shop_counts"] = TARGET
+        for grouping in ("all", "city"):
+            values[f"{grouping}_counts"] = _group_sum(TARGET, grouping)
+            values[f"shops_in_{grouping}"] = _group_sum("1", grouping)
     if "revenue" in totals.columns:
         months = with_revenue_levels(months)
-        series["revenue_deltas"] = "revenue_delta"
-    months = months.where(in_history()).selectExpr(
-        MONTH,
-        SHOP,
-        f"{SHOP} = min({SHOP}) OVER (PARTITION BY {MONTH}) AS lowest",
-        *[f"{value} AS {name}" for name, value in series.items()],
-    )
-    arrays = {name: as_array(history(MONTH, name), LAST_MONTH) for name in series}
-    lowest = period_set(MONTH, where="lowest")
-    return _per(months, [SHOP], shop_months=_MONTHS, lowest_shop_months=lowest, **arrays)
-
-
-def _with_category_means(pairs: DataFrame, cells: DataFrame) -> DataFrame:
-    """Join ``<grouping>_means`` for each category grouping; all are computed in one pass."""
-    by_month = as_array(history(MONTH, "mean"), LAST_MONTH)
-    stored = materialize(_per(category_means(cells), ["group_name", "key_1", "key_2"], means=by_month))
-    for name, keys in CATEGORY_GROUPINGS.items():
-        named_keys = [f"key_{place} AS {key}" for place, key in enumerate(keys, 1)]
-        means = stored.where(f"group_name = '{name}'").selectExpr(*named_keys, f"means AS {name}_means")
-        if keys:
-            pairs = pairs.join(means, list(keys), "left")
-        else:
-            pairs = pairs.withColumn(f"{name}_means", means.scalar())
-    return pairs
-
-
-def counted_pairs(totals: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-    """The panel's pairs with their own counts: one row for a pair's past, one per scoring key."""
-    cells = totals.where(in_history())
-    pairs = active_pairs(cells, MONTH, SHOP, ITEM).selectExpr("*", "bigint(NULL) AS id")
-    if keys is not None:
-        pairs = pairs.unionByName(keys.selectExpr("*", f"{only(FORECAST_MONTH)} AS row_periods"))
+        values["revenue_deltas"] = "revenue_delta"
+    lowest = f"{SHOP} = min({SHOP}) OVER (PARTITION BY {MONTH}) AS lowest"
+    months = months.where(in_history()).selectExpr("*", lowest)
+    lowest_months = period_set(MONTH, where="lowest")
+    return _series(months, SHOP, values, shop_months=_MONTHS, lowest_shop_months=lowest_months)
+
+
+def _category_histories(cells: DataFrame) -> DataFrame:
+    keys = [MONTH, *CATEGORY_LEVELS.values()]
+    months = _per(cells, keys, total=f"sum({TARGET})", items=f"count(DISTINCT {ITEM})")
+    values = {"items_in_all": _group_sum("items", "all")}
+    for level in CATEGORY_LEVELS:
+        values[f"{level}_counts"] = _group_sum("total", level)
+        values[f"items_in_{level}"] = _group_sum("items", level)
+    return _series(months.repartition(MONTH), CATEGORY, values)
+
+
+def _group_counts(cells: DataFrame, grouping: str) -> DataFrame:
+    """The history of each group's total count, for a grouping with a shop key and an item key."""
+    keys = GROUPINGS[grouping]
+    counts = _COUNTS if ITEM in keys else as_array(_COUNTS, LAST_MONTH)
+    return _per(_monthly(cells, *keys), keys, **{f"{grouping}_counts": counts})
+
+
+def _own_histories(cells: DataFrame) -> DataFrame:
     units = history(MONTH, "units")
-    own = _per(cells, PAIR, pair_counts=_COUNTS, pair_units=units, pair_sold_months=_SOLD_MONTHS)
-    return _join_large(pairs, own, PAIR)
+    return _per(cells, PAIR, pair_counts=_COUNTS, pair_units=units, pair_sold_months=_SOLD_MONTHS)
+
+
+def past_pairs(totals: DataFrame) -> DataFrame:
+    """The pairs that have rows in the known months, with only their own histories."""
+    cells = totals.where(in_history())
+    pairs = active_pairs(cells, MONTH, SHOP, ITEM).selectExpr("*", "row_periods AS pair_periods")
+    return pairs.join(_own_histories(cells).hint("merge"), list(PAIR), "left")
+
+
+def with_scoring_rows(pairs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Append each scoring key as a pair that has an `id` and one row, in the month to forecast."""
+    future = keys.selectExpr("*", f"{only(FORECAST_MONTH)} AS row_periods")
+    return pairs.unionByName(future, allowMissingColumns=True)
 
 
 def pair_histories(totals: DataFrame, keys: DataFrame, catalog: Catalog | None) -> DataFrame:
-    """The panel's pairs with every history that the totals allow. Group means need the catalog."""
+    """The panel's pairs with every history that the totals allow. Group means need the catalog.
+
+    The tables that grow with the items are joined first, while the pairs are narrow. Those per shop
+    and category follow; adaptive execution broadcasts them once it has measured them.
+    """
     cells = totals.where(in_history())
-    first_ids = _per(keys, PAIR, pair_first_id="min(id)").hint("merge")
-    pairs = counted_pairs(totals, keys).join(first_ids, list(PAIR), "left")
+    hot = HotKeys.of(keys, ITEM, salt_by="id")
+    pairs = with_scoring_rows(active_pairs(cells, MONTH, SHOP, ITEM), keys)
+    pairs = hot.join(pairs, _own_histories(cells), PAIR)
+    pairs = hot.join(pairs, _per(keys, PAIR, pair_first_id="min(id)"), PAIR)
     if catalog:
-        item_city = (ITEM, "city_code")
-        counts = _per(_monthly(cells, *item_city), item_city, item_city_counts=_COUNTS)
-        pairs = _join_large(pairs.join(catalog.shops, SHOP, "left"), counts, item_city)
-    pairs = (
-        _join_large(pairs, _item_histories(totals), [ITEM])
-        .join(_per(keys, [ITEM], item_first_id="min(id)"), ITEM, "left")
-        .join(_shop_histories(totals), SHOP, "left")
-        .selectExpr("*", "shop_months & item_months AS pair_months")
-    )
+        pairs = pairs.join(catalog.shops, SHOP, "left")
+        pairs = hot.join(pairs, _group_counts(cells, "item_city"), GROUPINGS["item_city"])
+        pairs = hot.join(pairs, catalog.items, [ITEM])
+    pairs = hot.join(pairs, _per(keys, [ITEM], item_first_id="min(id)"), [ITEM])
+    pairs = hot.join(pairs, _item_histories(totals), [ITEM])
+
+    pairs = pairs.join(_shop_histories(totals), SHOP, "left")
     if catalog:
-        pairs = _with_category_means(pairs.join(catalog.items, ITEM, "left"), cells)
-    return pairs
+        categories = _category_histories(cells).withColumnRenamed(CATEGORY, "category")
+        pairs = pairs.join(categories, F.expr(f"{CATEGORY} <=> category"), "left")
+        for level, key in CATEGORY_LEVELS.items():
+            pairs = pairs.join(_group_counts(cells, f"shop_{level}"), [SHOP, key], "left")
+    return pairs.selectExpr("*", "shop_months & item_months AS pair_periods")

@@ -8,20 +8,22 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.operators.grid import Side, block_means, grid_blocks
 from millrace.operators.panel import panel_rows
-from millrace.plans.retail import features
+from millrace.plans.retail import features, rules
 from millrace.plans.retail.cleaning import in_history, read_scoring_keys
 from millrace.plans.retail.dimensions import Catalog, read_catalog
 from millrace.plans.retail.histories import (
-    category_means,
-    counted_pairs,
-    item_means,
     pair_histories,
+    past_pairs,
     store_totals,
+    with_scoring_rows,
 )
-from millrace.plans.retail.rules import FIRST_MODEL_MONTH, MONTH
+from millrace.plans.retail.rules import CITY, GROUPINGS, ITEM, MONTH, SHOP, TARGET
 from millrace.sources.tables import read_table
 
+_ALL_LAGS = sorted({*rules.LAGS, *rules.PRICE_LAGS})
+
 
 def model_panel(sales: DataFrame, keys: DataFrame, catalog: Catalog) -> DataFrame:
     """The panel with every model feature, from raw sales and merged scoring keys.
@@ -29,7 +31,7 @@ def model_panel(sales: DataFrame, keys: DataFrame, catalog: Catalog) -> DataFram
     The first months only feed the lags of later ones and have no rows of their own.
     """
     pairs = pair_histories(store_totals(sales, catalog, prices=True), keys, catalog)
-    return panel_rows(pairs, MONTH, features.MODEL_COLUMNS, FIRST_MODEL_MONTH)
+    return panel_rows(pairs, MONTH, features.MODEL_COLUMNS, _ALL_LAGS, rules.FIRST_MODEL_MONTH)
 
 
 def _totals(
@@ -47,15 +49,15 @@ def _panel_with(
 ) -> DataFrame:
     totals = _totals(spark, data_dir, catalog, prices)
     pairs = pair_histories(totals, read_scoring_keys(spark, data_dir), catalog)
-    return panel_rows(pairs, MONTH, {**features.KEYS, **columns})
+    return panel_rows(pairs, MONTH, {**features.KEYS, **columns}, _ALL_LAGS)
 
 
 def past_panel(
     spark: SparkSession, data_dir: str, columns: Mapping[str, str], first_month: int = 0
 ) -> DataFrame:
     """The panel without scoring keys, with columns that only need the pair's own counts."""
-    pairs = counted_pairs(_totals(spark, data_dir)).selectExpr("*", "row_periods AS pair_months")
-    return panel_rows(pairs, MONTH, {**features.KEYS, **columns}, first_month).drop("id")
+    pairs = past_pairs(_totals(spark, data_dir))
+    return panel_rows(pairs, MONTH, {SHOP: SHOP, ITEM: ITEM, **columns}, _ALL_LAGS, first_month)
 
 
 def monthly_sales_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +67,8 @@ def monthly_sales_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def base_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid and the scoring keys, with city, category and calendar columns."""
-    pairs = counted_pairs(_totals(spark, data_dir), read_scoring_keys(spark, data_dir))
+    keys = read_scoring_keys(spark, data_dir)
+    pairs = with_scoring_rows(past_pairs(_totals(spark, data_dir)), keys)
     columns = features.KEYS | features.COUNT | features.CODES | features.CALENDAR
     return panel_rows(read_catalog(spark, data_dir).describe(pairs), MONTH, columns)
 
@@ -78,8 +81,15 @@ def target_lags(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_month_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean count per month in eleven groupings of item, shop, city and category."""
     cells = _totals(spark, data_dir, read_catalog(spark, data_dir)).where(in_history())
-    means = category_means(cells).union(item_means(cells))
-    return means.withColumnRenamed("mean", "avg_item_cnt")
+
+    def means(shop_columns: tuple, item_columns: tuple) -> DataFrame:
+        per_item = ITEM in item_columns
+        groupings = {name: keys for name, keys in GROUPINGS.items() if (ITEM in keys) == per_item}
+        sides = Side(SHOP, shop_columns), Side(ITEM, item_columns)
+        return block_means(grid_blocks(cells, MONTH, TARGET, *sides), MONTH, groupings)
+
+    by_category = means((SHOP, CITY), tuple(rules.CATEGORY_LEVELS.values()))
+    return by_category.union(means((CITY,), (ITEM,))).withColumnRenamed("mean", "avg_item_cnt")
 
 
 def lagged_mean_encodings(spark: SparkSession, data_dir: str) -> DataFrame:

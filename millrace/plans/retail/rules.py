@@ -3,6 +3,7 @@
 MONTH = "date_block_num"
 SHOP = "shop_id"
 ITEM = "item_id"
+CITY = "city_code"
 CATEGORY = "item_category_id"
 TARGET = "item_cnt_month"
 PAIR = (SHOP, ITEM)
@@ -21,6 +22,24 @@ LAGS = (1, 2, 3, 6, 12)
 PRICE_LAGS = (1, 2, 3, 4, 5, 6)
 FIRST_MODEL_MONTH = max(LAGS)
 
+# The levels of the catalog above the item, and their columns.
+CATEGORY_LEVELS = {"cat": CATEGORY, "type": "type_code", "subtype": "subtype_code"}
+
+# The groupings over which a month's counts are averaged.
+GROUPINGS = {
+    "all": (),
+    "item": (ITEM,),
+    "shop": (SHOP,),
+    "cat": (CATEGORY,),
+    "shop_cat": (SHOP, CATEGORY),
+    "shop_type": (SHOP, "type_code"),
+    "shop_subtype": (SHOP, "subtype_code"),
+    "city": (CITY,),
+    "item_city": (ITEM, CITY),
+    "type": ("type_code",),
+    "subtype": ("subtype_code",),
+}
+
 # A daily row at or above either limit is an outlier.
 PRICE_LIMIT = 100_000
 COUNT_LIMIT = 1_200

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.alphabet import Alphabet
-from millrace.functions.arrays import next_ids, one_hot
+from millrace.functions.arrays import next_ids, one_hot, one_hot_bytes
 from millrace.functions.text import add_marks, characters
 from millrace.operators.sizing import spread
 from millrace.operators.splits import split_ordered
@@ -124,23 +124,25 @@ def translation_dataset_build(
 def one_hot_sequences(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store all five id sequences as dense one-hot ``tensors``, and return the encoder's."""
+    """Store all five id sequences as dense one-hot ``tensors``, and return the encoder's.
+
+    In storage, each step is a string of bytes that are 0 or 1, which a trainer can view as a uint8
+    row without copying. Parquet handles that many times faster than arrays of single numbers.
+    """
     output = JobOutput(spark, "one_hot_sequences", output_dir)
     sentences = numbered_sentences(spark, data_dir)
     alphabets = fit_alphabets(sentences, output)
+    encoded = encode_sentences(sentences, alphabets)
 
-    def expand(ids: str, side: str) -> Column:
-        return F.transform(ids, lambda id_: one_hot(id_, alphabets[side].size, "tinyint"))
+    def as_bytes(ids: str, side: str) -> Column:
+        steps = F.transform(ids, lambda id_: one_hot_bytes(id_, alphabets[side].size))
+        return steps.alias(f"{ids}_one_hot")
 
-    decoders = [
-        expand(ids, corpus).alias(f"{ids}_one_hot")
-        for corpus in CORPORA
-        for ids in (f"dec_in_{corpus}", f"dec_out_{corpus}")
-    ]
-    tensors = encode_sentences(sentences, alphabets).select(
-        "row_no", "split", expand("enc_in", SOURCE).alias("enc_one_hot"), *decoders
-    )
-    return output.table("tensors", tensors).select("row_no", "enc_one_hot")
+    decoders = [as_bytes(f"dec_{end}_{side}", side) for side in CORPORA for end in ("in", "out")]
+    tensors = encoded.select("row_no", "split", as_bytes("enc_in", SOURCE), *decoders)
+    output.table("tensors", tensors)
+    steps = F.transform("enc_in", lambda id_: one_hot(id_, alphabets[SOURCE].size, "tinyint"))
+    return encoded.select("row_no", steps.alias("enc_one_hot"))
 
 
 def encode_new_sentences(

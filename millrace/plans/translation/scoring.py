@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.scores import bleu
-from millrace.functions.text import characters, split_at
+from millrace.operators.bleu import WORD, char_bleu, word_bleu
 from millrace.operators.sizing import shuffle_width
 from millrace.plans.translation.corpora import CORPORA, TARGETS, aligned_corpora, clean_texts
 from millrace.sources.tables import read_table
@@ -13,12 +12,6 @@ _LOOKUP = ["corpus", "source_text"]
 _TEXTS = ("reference", "hypothesis")
 
 
-def with_char_bleu(df: DataFrame, reference: str, hypothesis: str) -> DataFrame:
-    """Add `bleu`: the score of one text column against another, character by character."""
-    tokens = {f"{name}_characters": characters(F.col(name)) for name in (reference, hypothesis)}
-    return df.withColumns(tokens).withColumn("bleu", bleu(*tokens)).drop(*tokens)
-
-
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "translation_log").where(F.col("corpus").isin(*CORPORA))
     return log.drop("requested_at").distinct()
@@ -38,7 +31,7 @@ def sentence_bleu_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     replies = _requests(spark, data_dir).where("hypothesis IS NOT NULL")
     matched = replies.join(_references(spark, data_dir), _LOOKUP)
     balanced = matched.repartition(shuffle_width(matched), "request_id", "line_no")
-    return with_char_bleu(balanced, *_TEXTS).select("request_id", "line_no", "reference", "bleu")
+    return balanced.select("request_id", "line_no", "reference", char_bleu(*_TEXTS).alias("bleu"))
 
 
 def translation_system_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,36 +39,29 @@ def translation_system_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Equal replies and equal references are counted first and scored once.
     """
-    replies = _requests(spark, data_dir).groupBy("system_name", *_LOOKUP, "hypothesis").count()
-    references = (
-        _references(spark, data_dir)
-        .groupBy(*_LOOKUP, "reference")
-        .agg(F.count("*").alias("copies"))
-        .selectExpr(
-            "*", "row_number() OVER (PARTITION BY corpus, source_text ORDER BY reference) AS nth"
-        )
-    )
+    reply = ["system_name", *_LOOKUP, "hypothesis"]
+    replies = _requests(spark, data_dir).groupBy(*reply).agg(F.count("*").alias("requests"))
+    references = _references(spark, data_dir).groupBy(*_LOOKUP, "reference").count()
     matched = replies.join(references, _LOOKUP, "left")
-    words = {f"{name}_words": split_at(F.col(name), "[ \t\n]") for name in _TEXTS}
-    balanced = matched.repartition(shuffle_width(matched), *_LOOKUP, *_TEXTS)
-    scored = (
-        with_char_bleu(balanced, *_TEXTS)
-        .withColumns(words)
-        .select(
-            "system_name",
-            "corpus",
-            "bleu",
-            bleu(*words).alias("word_bleu"),
-            F.expr("reference_words = hypothesis_words AS exact"),
-            F.expr("IF(nth > 1, 0, count) AS requests"),
-            F.expr("IF(hypothesis IS NULL OR reference IS NULL, 0, count * copies) AS pairs"),
-        )
+    expected, given = (F.regexp_extract_all(text, F.lit(WORD), 0) for text in _TEXTS)
+    scores = {
+        "pairs": F.lit(1),
+        "exact": (expected == given).cast("int"),
+        "by_chars": char_bleu(*_TEXTS),
+        "by_words": word_bleu(*_TEXTS),
+    }
+    weight = F.expr("IF(hypothesis IS NULL, NULL, requests * count)")
+    per_reply = (
+        matched.repartition(shuffle_width(matched), *_LOOKUP, *_TEXTS)
+        .withColumns({name: score * weight for name, score in scores.items()})
+        .groupBy(*reply, "requests")
+        .agg(*[F.sum(name).alias(name) for name in scores])
     )
-    return scored.groupBy("system_name", "corpus").agg(
+    return per_reply.groupBy("system_name", "corpus").agg(
         F.expr("sum(requests) AS requests"),
         F.expr("sum(IF(pairs > 0, requests, 0)) AS scored_requests"),
-        F.expr("sum(pairs) AS scored_pairs"),
-        F.expr("sum(IF(exact, pairs, 0)) AS exact_pairs"),
-        F.expr("try_divide(sum(bleu * pairs), sum(pairs)) AS char_bleu"),
-        F.expr("try_divide(sum(word_bleu * pairs), sum(pairs)) AS word_bleu"),
+        F.expr("coalesce(sum(pairs), 0) AS scored_pairs"),
+        F.expr("coalesce(sum(exact), 0) AS exact_pairs"),
+        F.expr("sum(by_chars) / sum(pairs) AS char_bleu"),
+        F.expr("sum(by_words) / sum(pairs) AS word_bleu"),
     )

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.models.char_translator import cross_entropy, fit_counts, translate
-from millrace.operators.sizing import shuffle_width
+from millrace.operators.bleu import char_bleu
 from millrace.plans.translation.corpora import CORPORA
 from millrace.plans.translation.dataset import fit_alphabets, load_alphabets, numbered_sentences
-from millrace.plans.translation.scoring import with_char_bleu
 from millrace.sources.workspace import JobOutput
 
 
@@ -56,5 +55,5 @@ def translator_train_and_score(
 
     held_out = sentences.where("split = 'valid'").drop("split")
     translated = translate_with_saved_model(held_out, output.folder)
-    balanced = translated.repartition(shuffle_width(translated), "row_no")
-    return output.table("translations", with_char_bleu(balanced, "reference", "translation"))
+    scored = translated.withColumn("bleu", char_bleu("reference", "translation"))
+    return output.table("translations", scored)

@@ -3,55 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.arrays import collect_in_order, pad
+from millrace.functions.arrays import pad
 from millrace.functions.text import STOP_WORDS, singular
-from millrace.operators.sizing import broadcast_if_small
+from millrace.operators.joins import look_up
 from millrace.operators.spelling import nearest_known
 from millrace.operators.vocabulary import merge_counts, top_tokens
 from millrace.plans.words.tokens import VOCABULARY_SIZE, read_documents, split_known, word_counts
-from millrace.sources.workspace import JobOutput
+from millrace.sources.workspace import JobOutput, materialize
 
 SEQUENCE_LENGTH = 200
 
+# The id under which stop words are looked up. No word in a vocabulary has it.
+_DROPPED = 0
 
-def _content_words(rows: DataFrame) -> DataFrame:
-    """Make each `token` singular, and then null if it is a stop word."""
-    token = F.col("token")
-    singulars = rows.withColumn("token", singular(token))
-    return singulars.withColumn("token", F.when(~token.isin(*STOP_WORDS), token))
 
+def encode_documents(documents: DataFrame, spellings: DataFrame, length: int) -> DataFrame:
+    """Turn `tokens` into their last `length` ids, given the `token_id` of each known `token`.
 
-def encode_documents(
-    documents: DataFrame, vocabulary: DataFrame, corrections: DataFrame, length: int
-) -> DataFrame:
-    """Turn `tokens` into the last `length` ids, given a vocabulary and corrections into it.
-
-    Frequent words are in the vocabulary, which is bounded and broadcast. Only rare words are looked
-    up in the corrections; all other rows get a key that matches nothing and spreads evenly.
+    A document's tokens stay in one task, so only one row per document is ever shuffled. Position
+    and id travel in one bigint, which sorts far faster than a struct.
     """
-    ids = F.broadcast(vocabulary.select("token", "token_id"))
-    repairs = (
-        corrections.selectExpr("token AS rare", "correction AS token")
-        .join(ids, "token")
-        .selectExpr("rare", "token_id AS repaired_id")
-    )
     tokens = documents.selectExpr("doc_id", "posexplode_outer(tokens) AS (position, token)")
-    rare = "coalesce(IF(token_id IS NULL, token, NULL), concat(' ', doc_id))"
+    placed = f"IF(token_id != {_DROPPED}, shiftleft(bigint(position), 32) + token_id, NULL)"
     encoded = (
-        _content_words(tokens)
-        .join(ids, "token", "left")
-        .withColumn("rare", F.expr(rare))
-        .join(broadcast_if_small(repairs), "rare", "left")
-        .withColumn("word_id", F.coalesce("token_id", "repaired_id"))
+        look_up(tokens, spellings, ["token"], salt_by=["doc_id"])
         .groupBy("doc_id")
-        .agg(collect_in_order("word_id", "position").alias("ids"), F.count("token").alias("n"))
-    )
-    return encoded.select(
-        "doc_id",
-        F.size("ids").alias("n_ids"),
-        F.expr("int(n - size(ids)) AS n_unknown"),
-        pad(F.col("ids"), length).alias("ids"),
+        .agg(
+            F.expr(f"sort_array(collect_list({placed})) AS placed"),
+            F.expr("int(count(token) - count(token_id)) AS n_unknown"),
+        )
     )
+    ids = F.transform(pad(F.col("placed"), length), lambda entry: (entry % 2**32).cast("int"))
+    return encoded.select("doc_id", F.size("placed").alias("n_ids"), "n_unknown", ids.alias("ids"))
 
 
 def word_sequence_dataset(
@@ -68,13 +51,20 @@ def word_sequence_dataset(
     """
     output = JobOutput(spark, "word_sequence_dataset", output_dir)
     documents = read_documents(spark, data_dir)
-    content = _content_words(word_counts(documents))
-    counts = merge_counts(content, F.col("token")).where("token IS NOT NULL")
-    known, unknown = split_known(counts, size)
+    forms = materialize(word_counts(documents).withColumn("word", singular(F.col("token"))))
+    is_stop_word = F.col("word").isin(*STOP_WORDS)
+    known, unknown = split_known(merge_counts(forms.where(~is_stop_word), F.col("word")), size)
     corrections = output.table("corrections", unknown.join(nearest_known(unknown, known), "token"))
 
     # Corrections only add to known words, so those stay the commonest, though their order changes.
-    corrected = known.unionByName(corrections, allowMissingColumns=True)
-    final_counts = merge_counts(corrected, F.coalesce("correction", "token"))
+    usable = known.withColumn("correction", F.col("token")).unionByName(corrections, True)
+    final_counts = merge_counts(usable, F.col("correction"))
     vocabulary = output.table("vocabulary", top_tokens(final_counts, size).drop("first_seen"))
-    return output.table("sequences", encode_documents(documents, vocabulary, corrections, length))
+
+    word_ids = usable.selectExpr("token AS word", "correction AS token").join(
+        F.broadcast(vocabulary), "token"
+    )
+    numbered = forms.join(word_ids.select("word", "token_id"), "word").select("token", "token_id")
+    dropped = forms.where(is_stop_word).select("token", F.lit(_DROPPED))
+    spellings = materialize(numbered.union(dropped))
+    return output.table("sequences", encode_documents(documents, spellings, length))

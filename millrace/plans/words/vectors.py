@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millrace.functions.arrays import collect_in_order
 from millrace.functions.text import words
 from millrace.models.word_vectors import fit_word_vectors
-from millrace.operators.sizing import broadcast_if_small
+from millrace.operators.joins import look_up
 from millrace.plans.translation.corpora import sentence_pairs
 from millrace.sources.tables import read_spread, read_table
 from millrace.sources.workspace import JobOutput
@@ -19,11 +19,10 @@ def _source_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embed_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source sentence as the stored vectors of its words; words without one are counted."""
-    vectors = broadcast_if_small(read_table(spark, data_dir, "word_vectors"))
+    sentences = _source_sentences(spark, data_dir)
+    tokens = sentences.selectExpr("line_no", "posexplode_outer(tokens) AS (position, word)")
     return (
-        _source_sentences(spark, data_dir)
-        .selectExpr("line_no", "posexplode_outer(tokens) AS (position, word)")
-        .join(vectors, "word", "left")
+        look_up(tokens, read_table(spark, data_dir, "word_vectors"), ["word"], salt_by=["line_no"])
         .groupBy("line_no")
         .agg(
             F.expr("int(count(word)) AS n_tokens"),

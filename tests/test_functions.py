@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions import arrays, dates, numeric, scores, text
 from millrace.functions.alphabet import Alphabet
+from millrace.operators.bleu import char_bleu, word_bleu
 
 
 @pytest.fixture
@@ -97,6 +98,7 @@ def test_sequences_are_padded_at_the_end_and_cut_at_the_front(evaluate):
 
 def test_one_hot_and_argmax(evaluate):
     assert evaluate(lambda i: arrays.one_hot(i, 3, "int"), [1, 3, None]) == [[0, 1, 0], None, None]
+    assert evaluate(lambda i: arrays.one_hot_bytes(i, 3), [0, 2]) == [b"\1\0\0", b"\0\0\1"]
     assert evaluate(arrays.argmax, [[0.1, 0.7, 0.7]]) == [1]
 
 
@@ -123,10 +125,12 @@ def test_bleu_matches_known_values_and_plain_counting(evaluate):
     rng = random.Random(1)
     known = [("abcde", "abcde"), ("abcde", "abcde\n"), ("abcdef", "abcd"), ("abcd", "abdc")]
     lengths = [(rng.randint(0, 30), rng.randint(0, 30)) for _ in range(200)] + [(20_000, 19_000)]
-    pairs = known + [[rng.choices("ab 😀", k=k) for k in pair] for pair in lengths]
-    found = evaluate(lambda *_: scores.bleu("a", "b"), *[map(list, side) for side in zip(*pairs)])
+    pairs = known + [["".join(rng.choices("aa 😀", k=k)) for k in pair] for pair in lengths]
+    found = evaluate(lambda *_: char_bleu("a", "b"), *zip(*pairs))
     assert found[:4] == pytest.approx([1, 0.759836, 0.606531, 0], abs=1e-6)
     assert found == pytest.approx([plain_bleu(*pair) for pair in pairs])
+    by_words = evaluate(lambda *_: word_bleu("a", "b"), *zip(*pairs))
+    assert by_words == pytest.approx([plain_bleu(*map(str.split, pair)) for pair in pairs])
 
 
 def test_log_loss_is_always_finite(evaluate):

@@ -10,7 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from millrace.operators import curves, medians, narrowing, panel, ranking, splits, tensors
-from millrace.operators.sizing import broadcast_if_small
+from millrace.operators.joins import look_up
 from millrace.operators.spelling import nearest_known
 from tests.comparing import assert_same_rows, plan_of
 
@@ -129,8 +129,13 @@ def test_integers_narrow_to_the_first_type_that_fits(table):
 
 
 @pytest.mark.parametrize(("max_rows", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
-def test_only_a_table_within_the_limit_is_broadcast(spark, max_rows, join):
-    assert join in plan_of(spark.range(50).join(broadcast_if_small(spark.range(10), max_rows), "id"))
+def test_a_lookup_is_broadcast_or_salted_by_its_size(spark, max_rows, join):
+    rows = spark.range(200).selectExpr("IF(id < 20, id, 3) AS key", "id")
+    squares = spark.range(10).selectExpr("id AS key", "id * id AS square")
+    found = look_up(rows, squares, ["key"], ["id"], max_rows)
+    assert join in plan_of(found)
+    expected = [(key, row, key**2 if key < 10 else None) for key, row in rows.collect()]
+    assert sorted(found.collect()) == sorted(expected)
 
 
 def test_tensors_keep_their_shape_and_their_row(table):

@@ -5,6 +5,7 @@ from datetime import date
 import numpy as np
 import pytest
 
+from millrace.operators import joins
 from millrace.plans.retail import (
     audit,
     calendar_months,
@@ -50,6 +51,13 @@ def test_job_matches_its_sql(spark, data_dir, job):
     assert_same_rows(job(spark, data_dir), run_sql(STATEMENTS[job], data_dir))
 
 
+def test_salting_a_much_requested_item_changes_nothing(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+    salted = panel.sale_recency(spark, awkward_dir)
+    assert "xxhash64(id" in plan_of(salted)
+    assert_same_rows(salted, run_sql(sql.SALE_RECENCY, awkward_dir))
+
+
 def test_the_stored_panel_matches_its_sql(spark, small_dir, panel_dir):
     expected = run_sql(sql.FEATURE_PANEL, small_dir)
     assert_same_rows(spark.read.parquet(panel_dir).select(*expected.column_names), expected)
