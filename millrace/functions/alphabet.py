@@ -33,6 +33,5 @@ class Alphabet(NamedTuple):
 
     def decode(self, ids: Column) -> Column:
         """The text that the ids spell, ignoring padding."""
-        symbols = F.lit(self.symbols)
-        spelled = F.transform(F.array_remove(ids, PADDING), lambda id_: F.substring(symbols, id_, 1))
-        return F.array_join(spelled, "")
+        symbols, unpadded = F.lit(self.symbols), F.array_remove(ids, PADDING)
+        return F.array_join(F.transform(unpadded, lambda id_: F.substring(symbols, id_, 1)), "")

@@ -1,11 +1,18 @@
 """Sequences and small tensors held in array columns."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PADDING = 0
 
 
+def as_doubles(columns: Sequence[str]) -> Column:
+    """The named columns as one array of doubles, with nulls as 0."""
+    return F.expr(f"array({', '.join(f'coalesce(double(`{name}`), 0D)' for name in columns)})")
+
+
 def pad(ids: Column, length: int) -> Column:
     """Exactly `length` ids: a short sequence is padded at the end, a long one loses its front."""
     padded = F.concat(ids, F.array_repeat(F.lit(PADDING), length))

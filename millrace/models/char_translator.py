@@ -48,12 +48,16 @@ def _steps(words: DataFrame) -> DataFrame:
 
 def fit_counts(sentences: DataFrame) -> DataFrame:
     """The model: per corpus, cue and prefix, a map from `next` character to its count."""
-    steps = _steps(_cued_words(sentences)).groupBy(*_CONTEXT, "next").agg(F.sum("copies").alias("n"))
-    counts = F.map_from_entries(F.collect_list(F.struct("next", "n")))
-    return steps.groupBy(*_CONTEXT).agg(
-        counts.alias("counts"),
-        F.sum("n").alias("total"),
-        F.expr("min(struct(-n, next)).next AS likeliest"),
+    return (
+        _steps(_cued_words(sentences))
+        .groupBy(*_CONTEXT, "next")
+        .agg(F.sum("copies").alias("n"))
+        .groupBy(*_CONTEXT)
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(next, n))) AS counts"),
+            F.expr("sum(n) AS total"),
+            F.expr("min(struct(-n, next)).next AS likeliest"),
+        )
     )
 
 
@@ -63,7 +67,8 @@ def cross_entropy(model: DataFrame, sentences: DataFrame, choices: Column, by: s
     `choices` is the number of things that can follow a prefix: the letters, or the word's end.
     """
     seen = model.where("prefix = ''").selectExpr(*_CUE, "TRUE AS seen")
-    steps = _steps(_cued_words(sentences, by).join(seen, _CUE, "left")).join(model, _CONTEXT, "left")
+    words = _cued_words(sentences, by).join(seen, _CUE, "left")
+    steps = _steps(words).join(model, _CONTEXT, "left")
     copying = "seen IS NULL AND startswith(cue, prefix)"
     count = F.expr(f"coalesce(counts[next], int({copying} AND next = substr(cue, spelled + 1, 1)))")
     total = F.expr(f"coalesce(total, int({copying}))")
@@ -86,7 +91,7 @@ def _greedy_words(model: DataFrame) -> DataFrame:
 
 def translate(model: DataFrame, sentences: DataFrame) -> DataFrame:
     """The greedy `translation` of each `row_no` and `corpus`. Each cue is decoded only once."""
-    cues = sentences.selectExpr("row_no", "corpus", "posexplode(split(source, ' ')) AS (place, cue)")
+    cues = sentences.selectExpr("*", "posexplode(split(source, ' ')) AS (place, cue)")
     return (
         look_up(cues, materialize(_greedy_words(model)), _CUE, salt_by=["row_no"])
         .withColumn("word", F.coalesce("word", "cue"))

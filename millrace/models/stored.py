@@ -35,8 +35,10 @@ class _LayerReader:
     def layer(self, name: str, inputs: int, gates: int = 0, outputs: int | None = None) -> Layer:
         """`gates` is 0 for a dense layer, 1 for a simple recurrent one and 4 for an LSTM."""
         name = f"{self._network}/{name}"
-        if self._stored.get(name) is None:
-            raise ValueError(f"layer {name} is {'too large' if name in self._stored else 'missing'}")
+        if name not in self._stored:
+            raise ValueError(f"layer {name} is missing")
+        if self._stored[name] is None:
+            raise ValueError(f"layer {name} has more than {MAX_LAYER_WEIGHTS} weights")
         kernel, bias, recurrent = (np.array(part, np.float64) for part in self._stored[name])
         units = outputs or max(len(bias) // max(gates, 1), 1)
         width = units * max(gates, 1)

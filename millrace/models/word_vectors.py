@@ -24,11 +24,11 @@ def _neighbour_counts(sentences: DataFrame, reach: int, min_count: int) -> DataF
     """Per `word`: its `freq`, and the `counts` per bucket of the words near it, itself included."""
     nearby = f"sequence(greatest(position - {reach}, 0), least(position + {reach}, last))"
     cells = (
-        sentences.selectExpr(
-            "tokens AS sentence", "size(tokens) - 1 AS last", "posexplode(tokens) AS (position, word)"
-        )
+        sentences.selectExpr("tokens", "size(tokens) - 1 AS last")
+        .selectExpr("*", "posexplode_outer(tokens) AS (position, word)")
+        .where("word IS NOT NULL")
         .selectExpr("*", f"explode({nearby}) AS other")
-        .groupBy("word", F.expr(f"pmod(hash(sentence[other]), {BUCKETS}) AS bucket"))
+        .groupBy("word", F.expr(f"pmod(hash(tokens[other]), {BUCKETS}) AS bucket"))
         .agg(F.count("*").alias("n"), F.expr("count_if(other = position) AS freq"))
     )
     words = cells.groupBy("word").agg(

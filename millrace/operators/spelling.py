@@ -29,6 +29,9 @@ def nearest_known(unknown: DataFrame, known: DataFrame) -> DataFrame:
         .join(candidates, "token_id")
         .where("levenshtein(token, correction) = 1")
         .groupBy("token")
-        .agg(F.expr("int(count(DISTINCT token_id)) AS n_candidates"), F.expr("min(token_id) AS token_id"))
+        .agg(
+            F.expr("int(count(DISTINCT token_id)) AS n_candidates"),
+            F.expr("min(token_id) AS token_id"),
+        )
     )
     return best.join(candidates, "token_id").drop("token_id")

@@ -47,8 +47,9 @@ def map_tensors(
 ) -> DataFrame:
     """Replace the `inputs` columns by the `outputs`, given as DDL, and keep all other columns.
 
-    `compute` takes one tensor per input and returns one per output. It gets at most
-    `rows_per_call` rows at a time, which bounds the memory of its intermediate results.
+    `compute` takes one tensor per input and returns one per output. It always gets
+    `rows_per_call` rows, the last few being repeated to fill up. That bounds its memory, and keeps
+    the rounding of matrix products from depending on how the rows happen to be batched.
     """
     kept = [field for field in df.schema if field.name not in inputs]
     schema = StructType([*kept, *StructType.fromDDL(outputs)])
@@ -59,7 +60,9 @@ def map_tensors(
         for batch in batches:
             for start in range(0, batch.num_rows, rows_per_call):
                 rows = batch.slice(start, rows_per_call)
-                results = compute(*[to_tensor(rows[name]) for name in inputs])
+                filled = np.arange(rows_per_call) % rows.num_rows
+                results = compute(*[to_tensor(rows[name])[filled] for name in inputs])
+                results = [result[: rows.num_rows] for result in results]
                 added = [to_column(*pair) for pair in zip(results, kinds, strict=True)]
                 yield pa.record_batch([*(rows[name] for name in kept_names), *added], names)
 
@@ -83,7 +86,8 @@ def _pickled(df: DataFrame, produce: Callable[[Iterator[Batch]], Iterable]) -> D
         for item in produce(tensors):
             yield pa.record_batch([[cloudpickle.dumps(item)]], ["item"])
 
-    return df.mapInArrow(run, "item binary")
+    by_position = df.toDF(*[f"column_{place}" for place in range(len(df.columns))])
+    return by_position.mapInArrow(run, "item binary")
 
 
 def _unpickle(row: Row) -> object:

@@ -48,7 +48,7 @@ def flip_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shift_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every readable colour image moved by whole pixels; consecutive ids cycle through all moves."""
+    """Every readable colour image moved by whole pixels, as far as its id decides."""
     reach = int(MAX_SHIFT * COLOUR.shape.width)
     choices = 2 * reach + 1
     move = f"int(pmod(image_id, {choices**2}))"
@@ -59,7 +59,7 @@ def shift_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rotate_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every readable colour image rotated; consecutive ids cycle through all whole angles."""
+    """Every readable colour image rotated about its centre, by an angle that its id decides."""
     angle = f"int(pmod(image_id, {2 * MAX_ANGLE + 1})) - {MAX_ANGLE} AS angle"
     return warp(_readable(spark, data_dir).selectExpr("*", angle), COLOUR.shape)
 

@@ -59,7 +59,8 @@ def colour_image_classification(
     images = split_images(spark, data_dir, COLOUR, output, seed)
     plain = materialize(_described(images))
     copies = augment(images.where("split = 'train'"), COLOUR.shape, COPIES, seed)
-    varied = _described(copies.selectExpr("xxhash64(image_id, copy_no) AS image_id", "label", "pixels"))
+    copy_id = F.xxhash64("image_id", "copy_no").alias("image_id")
+    varied = materialize(_described(copies.select(copy_id, "label", "pixels")))
 
     def examples(rows: DataFrame) -> DataFrame:
         return rows.select("image_id", "features", "label")
@@ -67,7 +68,7 @@ def colour_image_classification(
     network = DenseClassifier((N_FEATURES, 128, CLASSES))
     schedule = Schedule(epochs, min_steps=200, seed=seed)
     validation, known = plain.where("split = 'valid'"), plain.where("split != 'test'")
-    trial = train(network, examples(materialize(varied)), examples(validation), "image_id", schedule)
+    trial = train(network, examples(varied), examples(validation), "image_id", schedule)
     output.report("history", trial.history)
     final = train(network, examples(known), None, "image_id", schedule)
 
@@ -81,14 +82,14 @@ def colour_image_classification(
     return predictions
 
 
-def _accuracies(images: DataFrame, classifiers: dict[float, LinearClassifier]) -> dict[float, float]:
+def _accuracies(images: DataFrame, models: dict[float, LinearClassifier]) -> dict[float, float]:
     """The accuracy of each classifier, from one pass over the images."""
 
     def count_correct(pixels: np.ndarray, labels: np.ndarray) -> dict:
         scaled = pixels / MAX_PIXEL
         return {
             setting: np.bincount(model.probabilities(scaled).argmax(axis=1) == labels, minlength=2)
-            for setting, model in classifiers.items()
+            for setting, model in models.items()
         }
 
     counts = sum_tensors(images.select("pixels", "label"), count_correct)
@@ -112,7 +113,8 @@ def pixel_classifier_tuning(
     candidates = {ridge: moments["train"].classifier(ridge) for ridge in RIDGES}
     accuracies = _accuracies(images.where("split = 'valid'"), candidates)
     trials = {
-        ridge: {"setting": f"ridge={ridge}", "valid_accuracy": accuracies[ridge]} for ridge in RIDGES
+        ridge: {"setting": f"ridge={ridge}", "valid_accuracy": share}
+        for ridge, share in accuracies.items()
     }
     output.report("settings", list(trials.values()))
 

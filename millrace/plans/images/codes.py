@@ -135,7 +135,7 @@ def supervised_code_probe(
 def code_probe_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
-    """What labels add: squared error and probe accuracy of both kinds of code, on the same splits."""
+    """What labels add: the error and probe accuracy of both kinds of code, on the same splits."""
     output = JobOutput(spark, "code_probe_comparison", output_dir)
     probes = {"unsupervised": unsupervised_code_probe, "supervised": supervised_code_probe}
     scores = []

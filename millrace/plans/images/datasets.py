@@ -83,7 +83,8 @@ def split_images(
     index = materialize(dataset.scan(spark, data_dir).drop("pixels"))
     output.table("quarantine", index.where(f"NOT {LABELLED}"))
     split = dataset.split(index.where(LABELLED), seed).alias("split")
-    return dataset.read(spark, data_dir).where(LABELLED).select("image_id", split, "label", "pixels")
+    labelled = dataset.read(spark, data_dir).where(LABELLED)
+    return labelled.select("image_id", split, "label", "pixels")
 
 
 def image_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -62,11 +62,12 @@ def autoencoder_image_coding(
     """Store each readable grey image's code, and the image rebuilt from it, as ``codes``."""
     output = JobOutput(spark, "autoencoder_image_coding", output_dir)
     images = GREY.read(spark, data_dir).where(READABLE).select("image_id", "pixels")
-    return output.table("codes", code_images(images, load_autoencoder(spark, data_dir), rebuilt=True))
+    coded = code_images(images, load_autoencoder(spark, data_dir), rebuilt=True)
+    return output.table("codes", coded)
 
 
 def autoencoder_joint_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The autoencoder's squared error, class loss, their weighted sum and accuracy per image set."""
+    """The autoencoder's two losses, their weighted sum and its accuracy, per image set."""
     images = GREY.read(spark, data_dir).where(LABELLED).select("image_set", "label", "pixels")
     coded = code_images(images, load_autoencoder(spark, data_dir), classify=True)
     error, loss = F.avg("squared_error"), F.avg(label_loss())

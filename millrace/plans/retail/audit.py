@@ -23,13 +23,13 @@ def retail_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "negative_price": F.col("item_price") < 0,
         "return_rows": F.col("item_cnt_day") < 0,
     }
-    sales = read_table(spark, data_dir, "daily_sales").selectExpr("*", "'daily_sales' AS table_name")
-    keys = read_table(spark, data_dir, "scoring_keys").selectExpr(
-        SHOP, ITEM, f"{FORECAST_MONTH} AS {MONTH}", "'scoring_keys' AS table_name"
+    sales, keys = (
+        read_table(spark, data_dir, name).withColumn("table_name", F.lit(name))
+        for name in ("daily_sales", "scoring_keys")
     )
     # Counting per pair first leaves a best-selling item no more rows to join than any other.
     pairs = (
-        sales.unionByName(keys, allowMissingColumns=True)
+        sales.unionByName(keys.withColumn(MONTH, F.lit(FORECAST_MONTH)), allowMissingColumns=True)
         .groupBy(*key, SHOP, ITEM)
         .agg(
             F.count("*").alias("n_rows"),

@@ -9,8 +9,8 @@ from millrace.functions.dates import parse_day_first
 from millrace.functions.numeric import is_finite
 from millrace.plans.retail.rules import CATEGORY, ITEM, MONTH, SHOP
 from millrace.sources.change_table import ChangeTable
-from millrace.sources.csv_files import READ_OPTIONS, read_csv
-from millrace.sources.tables import SCHEMAS
+from millrace.sources.csv_files import READ_OPTIONS
+from millrace.sources.tables import SCHEMAS, read_table
 from millrace.sources.workspace import JobOutput, cached
 from millrace.streaming.runner import FILES_PER_BATCH, Flow, run_flows
 
@@ -86,9 +86,6 @@ def load_catalog_files(
     that the other jobs read, so `output_dir` can serve as their input.
     """
     output = JobOutput(spark, "load_catalog_files", output_dir)
-    files = {
-        name: read_csv(spark, f"{data_dir}/{name}.{{csv,csv.gz}}", SCHEMAS[name])
-        for name in CATALOG_TABLES
-    }
+    files = {name: read_table(spark, data_dir, name) for name in CATALOG_TABLES}
     _check_ids(_listing(files))
     return _listing({name: output.table(f"{name}.parquet", rows) for name, rows in files.items()})

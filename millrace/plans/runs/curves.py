@@ -27,7 +27,7 @@ def latest_value(split: str) -> Column:
 
 
 def best_point(*others: str) -> Column:
-    """Aggregate: the lowest `valid_value`, the earliest `epoch` with it, and that row's `others`."""
+    """Aggregate: the lowest `valid_value`, its earliest `epoch`, and that row's `others`."""
     point = F.struct("valid_value", "epoch", *others)
     return F.min(F.when(F.col("valid_value").isNotNull(), point))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from millrace.functions.sketches import distinct_estimate
 from millrace.functions.text import clean_sentence
 from millrace.operators.ranking import first_rows
+from millrace.sources.files import SharedPath
 from millrace.sources.tables import read_spread, read_table
 from millrace.sources.text_files import read_lines
 from millrace.sources.workspace import JobOutput
@@ -28,8 +29,8 @@ def _holds_pair() -> Column:
 def sentence_pairs(lines: DataFrame) -> DataFrame:
     """The lines that hold a pair, with their raw `source` and `target` in place of the text."""
     fields = F.split("line_text", "\t", 3)
-    pairs = lines.where(_holds_pair()).withColumns({"source": fields[0], "target": F.get(fields, 1)})
-    return pairs.drop("line_text")
+    texts = {"source": F.get(fields, 0), "target": F.get(fields, 1)}
+    return lines.where(_holds_pair()).withColumns(texts).drop("line_text")
 
 
 def broken_lines(lines: DataFrame) -> DataFrame:
@@ -63,15 +64,17 @@ def clean_texts(df: DataFrame, *columns: str) -> DataFrame:
 def load_corpus_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the text files in the folders ``a`` and ``b`` of `data_dir`, and list their lines.
+    """Load each ``<corpus>.txt`` in `data_dir`, a file or a folder of files, and list its lines.
 
     Lines are numbered within their corpus. Pairs go to ``pairs``, the rest to ``quarantine``.
     """
     output = JobOutput(spark, "load_corpus_files", output_dir)
-    corpora = [
-        read_lines(spark, f"{data_dir}/{corpus}").selectExpr(f"'{corpus}' AS corpus", "*")
-        for corpus in CORPORA
-    ]
+    corpora = []
+    for name in SharedPath(spark, data_dir).names(".txt"):
+        corpus = F.lit(name.removesuffix(".txt")).alias("corpus")
+        corpora.append(read_lines(spark, f"{data_dir}/{name}").select(corpus, "*"))
+    if not corpora:
+        raise FileNotFoundError(f"{data_dir} holds no <corpus>.txt")
     lines = reduce(DataFrame.union, corpora)
     pairs = output.table("pairs", sentence_pairs(lines.withColumn("status", F.lit("ok"))))
     broken = output.table("quarantine", broken_lines(lines))

@@ -50,7 +50,8 @@ def numbered_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _vocabularies(sentences: DataFrame) -> DataFrame:
-    counts = token_counts(_by_side(sentences, "row_no"), characters(F.col("text")), "row_no", ["side"])
+    texts = _by_side(sentences, "row_no")
+    counts = token_counts(texts, characters(F.col("text")), order="row_no", by=["side"])
     token_id = F.row_number().over(Window.partitionBy("side").orderBy(*commonest_first()))
     return counts.select("side", "token", token_id.alias("token_id"), "freq")
 
@@ -60,18 +61,17 @@ def load_alphabets(spark: SparkSession, folder: str) -> dict[str, Alphabet]:
     tokens = spark.read.parquet(f"{folder}/vocabularies").collect()
     tokens.sort(key=lambda row: row.token_id)
     lengths = dict(spark.read.parquet(f"{folder}/lengths").collect())
-    return {
-        side: Alphabet("".join(row.token for row in tokens if row.side == side), lengths.get(side, 0))
-        for side in SIDES
-    }
+    symbols = {side: "".join(row.token for row in tokens if row.side == side) for side in SIDES}
+    return {side: Alphabet(symbols[side], lengths.get(side, 0)) for side in SIDES}
 
 
 def encode_sentences(sentences: DataFrame, alphabets: Mapping[str, Alphabet]) -> DataFrame:
     """The encoder's input, and each decoder's input and next-character labels."""
     encoded = sentences.withColumn("enc_in", alphabets[SOURCE].encode(side_text(SOURCE)))
     for corpus in CORPORA:
-        encoded = encoded.withColumn(f"dec_in_{corpus}", alphabets[corpus].encode(side_text(corpus)))
-        encoded = encoded.withColumn(f"dec_out_{corpus}", next_ids(F.col(f"dec_in_{corpus}")))
+        inputs, labels = f"dec_in_{corpus}", f"dec_out_{corpus}"
+        encoded = encoded.withColumn(inputs, alphabets[corpus].encode(side_text(corpus)))
+        encoded = encoded.withColumn(labels, next_ids(F.col(inputs)))
     return encoded.drop("source", *TARGETS)
 
 

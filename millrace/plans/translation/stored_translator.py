@@ -19,7 +19,10 @@ from millrace.sources.tables import read_table
 
 # The ids and the sequence length with which the stored translator was built, on all its sides.
 ALPHABET = Alphabet(f"{START_MARK}{STOP_MARK} {string.ascii_lowercase}", length=64)
-START_ID, STOP_ID = 1, 2
+START_ID = 1
+
+# The ids that end a translation.
+STOPS = {PADDING: "padding", 2: "newline"}
 
 
 def _load(spark: SparkSession, data_dir: str) -> Translator:
@@ -38,9 +41,9 @@ def greedy_translation(spark: SparkSession, data_dir: str) -> DataFrame:
         state, results = translator.encode(ids), []
         for corpus in CORPORA:
             picked = translator.greedy_ids(corpus, state, START_ID, steps)
-            stopped = np.isin(picked, (STOP_ID, PADDING)).cumsum(axis=1) > 0
+            stopped = np.isin(picked, list(STOPS)).cumsum(axis=1) > 0
             stop_id = picked[np.arange(len(picked)), stopped.argmax(axis=1)]
-            cause = np.select([stop_id == STOP_ID, stop_id == PADDING], ["newline", "padding"], "length")
+            cause = np.select([stop_id == id_ for id_ in STOPS], list(STOPS.values()), "length")
             results += [np.where(stopped, PADDING, picked), cause]
         return results
 

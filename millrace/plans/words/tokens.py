@@ -85,7 +85,7 @@ def spelling_corrections(
 
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each language's commonest words. Only one sketch per task and language is shuffled."""
+    """Estimate each language's commonest words, shuffling only sketches and no words."""
     occurrences = read_spread(spark, data_dir, "documents").select(
         "lang", F.explode(words(F.col("text"))).alias("word")
     )

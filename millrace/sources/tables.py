@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.sizing import spread
+from millrace.sources.csv_files import read_csv
+from millrace.sources.files import SharedPath
 
 _IMAGES = (
     "image_id bigint, image_set string, height int, width int, channels int, "
@@ -39,14 +41,19 @@ SCHEMAS = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """A table is the Parquet file or folder ``<data_dir>/<name>.parquet``."""
-    return f"{data_dir}/{name}.parquet"
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Scan an input table with its declared schema.
+
+    The table is the file or folder ``<name>.parquet``, ``<name>.csv`` or ``<name>.csv.gz``.
+    """
+    for suffix in ("parquet", "csv", "csv.gz"):
+        path = f"{data_dir}/{name}.{suffix}"
+        if not SharedPath(spark, path).exists():
+            continue
+        if suffix == "parquet":
+            return spark.read.schema(SCHEMAS[name]).parquet(path)
+        return read_csv(spark, path, SCHEMAS[name])
+    raise FileNotFoundError(f"{data_dir} holds no table {name}")
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

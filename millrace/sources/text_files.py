@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millrace.operators.ranking import ROW_BITS
 from millrace.sources.workspace import materialize
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def write_lines(df: DataFrame, order: str, text: str, path: str) -> None:
@@ -13,14 +14,14 @@ def write_lines(df: DataFrame, order: str, text: str, path: str) -> None:
 
     Null becomes an empty line, and a line break inside a text becomes a space.
     """
-    line = F.translate(F.coalesce(text, F.lit("")), "\r\n", "  ")
-    # Readers drop a byte order mark that opens a file, so one that is part of the text is doubled.
-    opens_file = F.expr("monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)")
-    guarded = F.concat(F.lit(_BYTE_ORDER_MARK), line)
     ordered = df.select(order, text).repartitionByRange(order).sortWithinPartitions(order)
-    at_risk = F.col("opens_file") & line.startswith(_BYTE_ORDER_MARK)
-    marked = ordered.withColumn("opens_file", opens_file)
-    marked.select(F.when(at_risk, guarded).otherwise(line)).write.text(path)
+    lines = ordered.select(
+        F.translate(F.coalesce(text, F.lit("")), "\r\n", "  ").alias("line"),
+        (F.monotonically_increasing_id() % 2**ROW_BITS == 0).alias("opens_file"),
+    )
+    # Readers drop a byte order mark that opens a file, so one that is part of the text is doubled.
+    at_risk = F.col("opens_file") & F.col("line").startswith(_BYTE_ORDER_MARK)
+    lines.select(F.concat(F.when(at_risk, _BYTE_ORDER_MARK).otherwise(""), "line")).write.text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.sources.change_table import ChangeTable
-from millrace.sources.tables import SCHEMAS, table_path
+from millrace.sources.tables import SCHEMAS
 from millrace.sources.workspace import JobOutput
 
 # The most files in one micro-batch, which bounds the work that a stop can cost.
@@ -25,9 +25,9 @@ class Flow(NamedTuple):
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The files of an input table as a stream, with its declared schema."""
+    """The Parquet files of an input table as a stream, with its declared schema."""
     # As a glob, the path may name a single file as well as a folder.
-    pattern = table_path(data_dir, f"{{{name}}}")
+    pattern = f"{data_dir}/{{{name}}}.parquet"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", FILES_PER_BATCH)
     return reader.parquet(pattern)
 

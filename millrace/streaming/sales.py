@@ -32,11 +32,11 @@ def stream_monthly_totals(
     """
     output = JobOutput(spark, "stream_monthly_totals", output_dir)
     sales = read_table_stream(spark, data_dir, "daily_sales")
-    units = F.sum("item_cnt_day")
+    units, rows = F.sum("item_cnt_day"), F.count("*")
     totals = (
         usable_sales(sales)
         .groupBy(MONTH, *PAIR)
-        .agg(units.alias("units"), clip_target(units).alias(TARGET), F.count("*").alias("sale_rows"))
+        .agg(units.alias("units"), clip_target(units).alias(TARGET), rows.alias("sale_rows"))
     )
     dropped = sales.where(~within_limits()).withColumn("reason", F.lit("outside_limits"))
     table = ChangeTable(spark, output.path("totals"), keys=[MONTH, *PAIR])

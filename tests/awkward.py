@@ -38,7 +38,7 @@ NAMES = [
     "windows\r\nline",
     "#hash",
     "\ttab\t",
-    "﻿marked",
+    "\ufeffmarked",
     "Ёлка 🎄",
 ]
 
@@ -78,7 +78,7 @@ def _sales(rng: random.Random) -> list[tuple]:
 
 def _retail(rng: random.Random) -> dict[str, list[tuple]]:
     shops = {0: "!Юг ТЦ", 57: "Юг ТЦ", 11: "Старый Квельдим ТЦ", 23: "Юг", 32: None, 5: "!!😀 x"}
-    categories = ["A - B", "A", "A-B-C", " A\t- ", "a – b", None, "Ａ - 😀", "😀"]
+    categories = ["A - B", "A", "A-B-C", "\xa0A\t-\u2003", "a – b", None, "Ａ - 😀", "😀"]
     items = {1: 0, 2: 2, 3: None, 4: 77, 5: 3, 2973: 5, HUGE_ID: 1}
     pairs = [(shop, item) for shop in (23, 57, 0, 10, 32, 99, 404) for item in (*items, -1, 404)]
     keys = pairs + [(23, 1)] * 30
@@ -95,22 +95,20 @@ def _retail(rng: random.Random) -> dict[str, list[tuple]]:
 
 def _translation(rng: random.Random) -> dict[str, list[tuple]]:
     def sentence() -> str:
-        words = ["Zé'v", "ko", "KO", "pœl-ka", "k2b", "bál", "mi", "ta,", "a b", "😀"]
+        words = ["Zé'v", "ko", "KO", "pœl-ka", "k2b", "bál", "mi", "ta,", "a\xa0b", "😀"]
         return " ".join(rng.choices(words, k=rng.randint(1, 6)))
 
     sources = ["", "ko", "Ko!", "ko ", "42", "😀", "Ａ", "mi ta " * 20]
     sources += [sentence() for _ in range(30)]
-    lines = [None, "", "no tab", "\t", 'a\tb\t"credit', "﻿ko\tx", "line\nbreak\tcarriage\rreturn"]
+    lines = [None, "", "no tab", "\t", 'a\tb\t"credit', "\ufeffko\tx", "new\nline\tre\rturn"]
     lines += [f"{rng.choice(sources)}\t{sentence()}" for _ in range(250)] + ["ko\tko ko"] * 120
     rng.shuffle(lines)
     corpus_lines = [(3 * no - 50, rng.choice("ab"), line) for no, line in enumerate(lines)]
 
     typed = [None, "", "ko", "ko", "KO?", "mi", " ".join(["mi ta"] * 20), "zev " * 90, "unheard of"]
     replies = [None, "", "ko", "ko ko", "ko ko\n", "ko ko ko mi ta ab\n", "zev plka bal 😀 mi\n"]
-    log = [
-        (no, START, rng.choice("xy"), rng.choice([*"aabbc", None]), *map(rng.choice, (typed, replies)))
-        for no in range(150)
-    ]
+    choices = ("xy", [*"aabbc", None], typed, replies)
+    log = [(no, START, *map(rng.choice, choices)) for no in range(150)]
     unscored = (HUGE_ID, START, "idle", "a", "unheard of", "ko")
     return {
         "corpus_lines": corpus_lines,
@@ -123,9 +121,9 @@ def _documents(rng: random.Random) -> list[tuple]:
     texts = [
         None,
         "",
-        " \n  ",
+        " \n\xa0 ",
         "?! $5 -- it's THE men's",
-        "cities boxes glasses dishes bus this its thats mice Ünïcodes tab\tbed\u0085next",
+        "cities boxes glasses dishes bus this its thats mice Ünïcodes\u2003tab\tbed\u0085next",
         *(" ".join(rng.choices(["the", "cat", "cats", "Cat.", "cut", "ß"], k=n)) for n in (9, 450)),
     ]
     ids = [-HUGE_ID, -3, 0, 1, 2, 5, HUGE_ID]
@@ -158,7 +156,8 @@ def _history(rng: random.Random) -> list[tuple]:
             split = rng.choice(["train", "valid", "valid", "Valid"])
             metric = rng.choice(["loss", "loss", "rmse", "acc"])
             rows.append((f"run{run}", epoch, split, metric, value, START + timedelta(0, len(rows))))
-    rows += [("late", epoch, "valid", "loss", 1.0 if epoch > 11 else nan, START) for epoch in range(14)]
+    for epoch, loss in enumerate([nan] * 12 + [1.0, 1.0]):
+        rows.append(("late", epoch, "valid", "loss", loss, START))
     rows += [("blank", 0, "valid", "loss", None, START), ("alone", 0, "train", "loss", 1.0, START)]
     return rows + rows[:100]
 

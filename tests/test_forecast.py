@@ -15,6 +15,11 @@ STATEMENTS = {
     comparison.last_month_baseline_error: sql.BASELINE_ERRORS,
     windows.sequence_dataset_build: sql.SEQUENCE_DATASET,
 }
+WINDOW_MODELS = (
+    windows.window_regressor_forecast,
+    recurrent.lstm_sales_forecast,
+    recurrent.rnn_sales_forecast,
+)
 KEY = ["date_block_num", "shop_id", "item_id", "id"]
 FEW_SMALL_TREES = Settings(depth=3, max_rounds=4)
 
@@ -120,15 +125,14 @@ def test_models_are_compared_on_the_same_held_out_ids(spark, small_dir, panel_di
     assert set(found.best_model) == {min(errors, key=errors.get)}
 
 
-@pytest.mark.parametrize(
-    "job",
-    [windows.window_regressor_forecast, recurrent.lstm_sales_forecast, recurrent.rnn_sales_forecast],
-)
+@pytest.mark.parametrize("job", WINDOW_MODELS)
 def test_window_models_beat_the_mean_label(spark, medium_dir, tmp_path, job):
     found = as_pandas(job(spark, medium_dir, str(tmp_path)), "id")
     mean = found.label[found.split == "train"].mean()
     for _, rows in found.groupby("split"):
         assert rmse(rows.label, rows.fitted) < rmse(rows.label, mean)
+    inputs = run_sql(f"FROM ({sql.SEQUENCE_DATASET}) ORDER BY id", medium_dir).to_pydict()
+    assert found.fitted.groupby([*map(str, inputs["train_window"])]).nunique().max() == 1
     assert (found[["fitted", "item_cnt_month"]] >= 0).all(axis=None)
     assert_delivered(tmp_path / "forecast", found, "item_cnt_month")
 

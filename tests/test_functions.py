@@ -75,9 +75,9 @@ def test_cleaning_matches_unicode_decomposition_for_every_code_point(evaluate):
 
 
 def test_words_lose_marks_and_follow_unicode_case_rules(evaluate):
-    tokens = evaluate(text.words, ["It's 5$ + ÉTÉ x\u0085y", "ΟΔΟΣ İz", "a😀b 🫠", "a\x1fb", None])
+    texts = ["It's 5$ + ÉTÉ\u2003x\u0085y", "ΟΔΟΣ İz", "a😀b 🫠", "a\x1fb", None]
     expected = [["its", "5", "été", "x", "y"], "ΟΔΟΣ İz".lower().split(), ["ab"], ["a\x1fb"], []]
-    assert tokens == expected
+    assert evaluate(text.words, texts) == expected
 
 
 def test_characters_are_code_points(evaluate):

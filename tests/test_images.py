@@ -4,7 +4,14 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from millrace.plans.images import augmentation, classification, codes, datasets, sql, stored_networks
+from millrace.plans.images import (
+    augmentation,
+    classification,
+    codes,
+    datasets,
+    sql,
+    stored_networks,
+)
 from tests.comparing import assert_same_rows, run_sql
 from tests.plain_networks import PlainNetwork
 
@@ -86,7 +93,8 @@ def test_the_convolutional_network_matches_plain_loops(spark, awkward_dir):
     for image_set, label, *figures in report:
         rows = scored[(scored.image_set == image_set) & ((scored.label == label) | (label is None))]
         loss = label_losses(rows.probabilities, rows.label).mean()
-        assert figures == pytest.approx([len(rows), len(rows) * accuracy(rows), accuracy(rows), loss])
+        share = accuracy(rows)
+        assert figures == pytest.approx([len(rows), share * len(rows), share, loss])
 
 
 def test_the_autoencoder_matches_plain_loops(spark, awkward_dir):

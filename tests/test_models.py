@@ -106,8 +106,8 @@ def test_one_unshrunk_tree_equals_a_decision_tree_of_mllib(planted):
     found = fit_boosted_trees(planted, settings).predict(training)
     vectors = training.withColumn("features", array_to_vector("features"))
     tree = DecisionTreeRegressor(maxDepth=5, minInstancesPerNode=150).fit(vectors)
-    predictions = [df.orderBy("id").select("prediction").collect() for df in (found, tree.transform(vectors))]
-    np.testing.assert_allclose(*predictions, atol=1e-9)
+    both = [df.orderBy("id").select("prediction") for df in (found, tree.transform(vectors))]
+    np.testing.assert_allclose(*[df.collect() for df in both], atol=1e-9)
 
 
 def test_boosting_stops_by_patience_and_keeps_the_best_round(planted):

@@ -146,6 +146,13 @@ def test_tensors_keep_their_shape_and_their_row(table):
     assert dict(turned.collect()) == {n: [[n, 2, 4], [1, 3, 5]] for n in range(5)}
 
 
+def test_equal_rows_get_equal_results_to_the_last_bit(table):
+    vector, *weights = np.random.default_rng(0).normal(size=(65, 784))
+    rows = table(id=range(1540), x=[vector] * 1540)
+    found = tensors.map_tensors(rows, lambda x: [x @ np.array(weights).T], ["x"], "y array<double>")
+    assert found.select("y").distinct().count() == 1
+
+
 def test_ragged_arrays_are_refused():
     with pytest.raises(ValueError, match="one length"):
         tensors.to_tensor(pa.array([[1, 2], [3]]))

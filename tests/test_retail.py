@@ -18,6 +18,7 @@ from millrace.plans.retail import (
     store,
 )
 from millrace.sources.change_table import ChangeTable
+from millrace.sources.csv_files import write_csv
 from millrace.sources.tables import read_table
 from tests import awkward
 from tests.comparing import assert_same_rows, plan_of, run_sql
@@ -51,6 +52,14 @@ def test_job_matches_its_sql(spark, data_dir, job):
     assert_same_rows(job(spark, data_dir), run_sql(STATEMENTS[job], data_dir))
 
 
+def test_jobs_read_csv_input_as_well(spark, awkward_dir, tmp_path):
+    write_csv(read_table(spark, awkward_dir, "daily_sales"), f"{tmp_path}/daily_sales.csv.gz", True)
+    expected = run_sql(sql.CLEAN_DAILY_SALES, awkward_dir)
+    assert_same_rows(cleaning.clean_daily_sales(spark, tmp_path), expected)
+    with pytest.raises(FileNotFoundError, match="no table shops"):
+        dimensions.shop_city_codes(spark, tmp_path)
+
+
 def test_salting_a_much_requested_item_changes_nothing(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
     salted = panel.sale_recency(spark, awkward_dir)
@@ -67,7 +76,8 @@ def test_narrowing_reports_the_types_and_changes_no_value(spark, awkward_dir, tm
     report = store.panel_type_narrowing(spark, awkward_dir, str(tmp_path))
     assert_same_rows(report, run_sql(sql.PANEL_TYPE_NARROWING, awkward_dir))
     expected = run_sql(sql.FEATURE_PANEL, awkward_dir)
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/panel").select(*expected.column_names), expected)
+    narrowed = spark.read.parquet(f"{tmp_path}/panel")
+    assert_same_rows(narrowed.select(*expected.column_names), expected)
 
 
 def test_features_of_a_panel_worked_out_by_hand(spark, tmp_path):
@@ -104,8 +114,8 @@ def test_features_of_a_panel_worked_out_by_hand(spark, tmp_path):
 
 def test_the_panel_is_exploded_last_and_stays_in_compiled_code(spark, awkward_dir):
     sales = read_table(spark, awkward_dir, "daily_sales")
-    keys, catalog = cleaning.read_scoring_keys(spark, awkward_dir), dimensions.read_catalog(spark, awkward_dir)
-    rows = panel.model_panel(sales, keys, catalog)
+    keys = cleaning.read_scoring_keys(spark, awkward_dir)
+    rows = panel.model_panel(sales, keys, dimensions.read_catalog(spark, awkward_dir))
     plan = plan_of(rows)
     assert not re.search("Exchange|Sort|Window", plan[: plan.index("Generate")])
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
@@ -128,6 +138,9 @@ def test_refreshing_equals_building_and_writes_only_what_changed(spark, awkward_
     assert changes["inserted"] == expected.num_rows - old.count()
     assert changes["kept"] > 0 and changes["updated"] > 0
 
+    for_models = store.stored_panel(spark, awkward_dir, None, f"{output}/panel", ["days"])
+    assert for_models.count() == expected.num_rows
+
     table = store.panel_table(spark, f"{output}/panel")
     again = store.refresh_panel(table, new.drop("change"), "same input")
     assert dict(again.groupBy("change").count().collect()) == {"kept": expected.num_rows}
@@ -154,7 +167,8 @@ def test_sales_files_are_loaded_once_each(spark, tmp_path):
     first = f"{SALES_HEADER}02.01.2013,0,5,7,1.5,2\n31.02.2013,1,5,7,,1\n"
     (landing / "first.csv.gz").write_bytes(gzip.compress(first.encode()))
     assert ingest.load_sales_files(spark, landing, output).count() == 2
-    (landing / "second.csv").write_text(f"{SALES_HEADER}02.01.2013,0,5,7,NaN,1\n02.01.2013,0,,7,1,1\n")
+    second = f"{SALES_HEADER}02.01.2013,0,5,7,NaN,1\n02.01.2013,0,,7,1,1\n"
+    (landing / "second.csv").write_text(second)
     ingest.load_sales_files(spark, landing, output)
     rows = ingest.load_sales_files(spark, landing, output).collect()
     assert sorted(row.status for row in rows) == ["bad_date", "no_key", "no_measure", "ok"]
@@ -191,7 +205,8 @@ def test_grid_sizes_are_estimated_closely(spark, data_dir):
     exact = f"""
         SELECT date_block_num, count(*), count(DISTINCT shop_id), count(DISTINCT item_id),
                count(DISTINCT (shop_id, item_id))
-        FROM ({sql.CLEAN_DAILY_SALES}) WHERE date_block_num BETWEEN 0 AND 33 GROUP BY 1 ORDER BY 1"""
+        FROM ({sql.CLEAN_DAILY_SALES}) WHERE date_block_num BETWEEN 0 AND 33
+        GROUP BY 1 ORDER BY 1"""
     expected = run_sql(exact, data_dir).to_pandas().to_numpy()
     found = np.array(sorted(audit.approx_grid_size(spark, data_dir).collect()))
     np.testing.assert_array_equal(found[:, :2], expected[:, :2])

@@ -45,10 +45,10 @@ def test_lines_keep_their_order_over_files_and_pieces(spark, tmp_path):
 
 
 def test_lines_survive_text_files(spark, tmp_path, many_partitions):
-    texts = ["﻿marked"] * 8 + [None, "", ' "x" ', "a\r\nb", " "]
+    texts = ["\ufeffmarked"] * 8 + [None, "", ' "x" ', "a\r\nb", "\u2028"]
     rows = spark.createDataFrame(enumerate(texts), "no int, text string")
     write_lines(rows, "no", "text", f"{tmp_path}/lines")
-    expected = [*texts[:8], "", "", ' "x" ', "a  b", " "]
+    expected = [*texts[:8], "", "", ' "x" ', "a  b", "\u2028"]
     assert sorted(read_lines(spark, f"{tmp_path}/lines").collect()) == list(enumerate(expected))
 
 

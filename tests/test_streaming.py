@@ -1,6 +1,5 @@
 import random
 
-import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -62,7 +61,8 @@ def test_order_batches_and_stops_do_not_matter(spark, awkward_dir, tmp_path, job
 def test_every_sale_is_either_counted_or_quarantined(spark, awkward_dir, tmp_path):
     totals = sales.stream_monthly_totals(spark, awkward_dir, str(tmp_path)).collect()
     quarantined = ChangeTable(spark, tmp_path / "quarantine").read().count()
-    assert sum(row.sale_rows for row in totals) + quarantined == len(awkward.tables()["daily_sales"])
+    counted = sum(row.sale_rows for row in totals)
+    assert counted + quarantined == len(awkward.tables()["daily_sales"])
 
 
 def test_each_image_is_scored_exactly_once(spark, awkward_dir, tmp_path):
@@ -76,4 +76,4 @@ def test_each_image_is_scored_exactly_once(spark, awkward_dir, tmp_path):
             assert row[2:] == (None,) * 4
         else:
             code, _, probabilities = network.autoencode(image["pixels"])
-            np.testing.assert_allclose(row[2:], [*code, probabilities.argmax(), probabilities.max()])
+            assert row[2:] == pytest.approx([*code, probabilities.argmax(), probabilities.max()])
