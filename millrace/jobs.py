@@ -10,6 +10,7 @@ from millrace.plans.retail import (
     ingest,
     levels,
     panel,
+    refresh,
     store,
 )
 from millrace.plans.runs import curves
@@ -47,7 +48,7 @@ JOBS = (
     panel.true_sale_recency,
     store.feature_panel_build,
     store.panel_type_narrowing,
-    store.feature_panel_update,
+    refresh.feature_panel_update,
     # Forecasts
     matrix.tree_training_matrix,
     linear.linear_sales_forecast,

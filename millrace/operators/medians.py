@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numeric import clip
 from millrace.operators.joins import look_up
+from millrace.operators.sizing import for_sketching
 from millrace.sources.workspace import materialize
 
 SKETCH_ACCURACY = 100_000
@@ -31,7 +32,7 @@ def _bracket(value: Column) -> Column:
 
 def median_of(df: DataFrame, column: str) -> float | None:
     """The median of a whole column; None if it has no values."""
-    count, bracket = df.agg(F.count(column), _bracket(F.col(column))).first()
+    count, bracket = for_sketching(df).agg(F.count(column), _bracket(F.col(column))).first()
     if not count:
         return None
     low, high = bracket
@@ -50,7 +51,8 @@ def _clip_large_groups(values: DataFrame, keys: list[str], large_rows: int) -> D
     if large.isEmpty():
         return values
     flagged = look_up(values, materialize(large), keys, salt_by=["value"]).where("is_large")
-    brackets = materialize(flagged.groupBy(*keys).agg(_bracket(F.col("value")).alias("bracket")))
+    groups = for_sketching(flagged).groupBy(*keys)
+    brackets = materialize(groups.agg(_bracket(F.col("value")).alias("bracket")))
     clipped = clip(F.col("value"), F.col("bracket")[0], F.col("bracket")[1])
     return look_up(values, brackets, keys, salt_by=["value"]).withColumn("value", clipped)
 

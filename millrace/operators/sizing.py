@@ -30,6 +30,16 @@ def shuffle_width(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def most_tasks(df: DataFrame) -> int:
+    """Enough tasks to keep the cluster busy."""
+    return max(shuffle_width(df), df.sparkSession.sparkContext.defaultParallelism)
+
+
+def for_sketching(df: DataFrame) -> DataFrame:
+    """Join a large scan's many tasks into fewer, as one task will merge a sketch from each."""
+    return df.coalesce(most_tasks(df))
+
+
 def spread(table: DataFrame, unique_key: str) -> DataFrame:
     """Give every core a share of a stored table whose rows are costly to process.
 

@@ -56,7 +56,7 @@ def colour_image_classification(
     ``predictions`` and the ``scores`` per split.
     """
     output = JobOutput(spark, "colour_image_classification", output_dir)
-    images = split_images(spark, data_dir, COLOUR, output, seed)
+    images = split_images(COLOUR.read(spark, data_dir), COLOUR, output, seed)
     plain = materialize(_described(images))
     copies = augment(images.where("split = 'train'"), COLOUR.shape, COPIES, seed)
     copy_id = F.xxhash64("image_id", "copy_no").alias("image_id")
@@ -105,7 +105,7 @@ def pixel_classifier_tuning(
     costs no pass of its own. The hold-out accuracy of all ``settings`` is stored.
     """
     output = JobOutput(spark, "pixel_classifier_tuning", output_dir)
-    images = split_images(spark, data_dir, GREY_FOR_TUNING, output, seed)
+    images = split_images(GREY.scan(spark, data_dir), GREY_FOR_TUNING, output, seed)
     known = images.where("split != 'test'")
     moments = grouped_moments(known, "pixels", F.col("split"), CLASSES, scale=MAX_PIXEL)
     if "valid" not in moments:

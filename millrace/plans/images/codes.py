@@ -58,7 +58,7 @@ def _scores(probed: DataFrame, *losses: str) -> DataFrame:
 def principal_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each grey image's two principal components, and how well they rebuild it."""
     output = JobOutput(spark, "principal_codes", output_dir)
-    images = GREY.read(spark, data_dir).where(LABELLED)
+    images = GREY.scan(spark, data_dir).where(LABELLED)
     projection = _pixel_moments(images.where(f"NOT {IS_TEST}")).principal(2)
     _store_rebuilt(images.where(IS_TEST), projection, output)
     return code_images(images.select("image_id", "image_set", "pixels"), projection)
@@ -66,7 +66,7 @@ def principal_codes(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def discriminant_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each grey image along the two axes that best separate the classes, and the nearest class."""
-    images = GREY.read(spark, data_dir).where(LABELLED)
+    images = GREY.scan(spark, data_dir).where(LABELLED)
     moments = _pixel_moments(images.where(f"NOT {IS_TEST}"))
     projection = moments.discriminant(2, DISCRIMINANT_RIDGE)
     centres = projection.encode(moments.class_means)
@@ -85,7 +85,7 @@ def unsupervised_code_probe(
     Stores the ``codes``, the ``rebuilt_test_images`` and the ``scores`` per split.
     """
     output = JobOutput(spark, "unsupervised_code_probe", output_dir)
-    images = split_images(spark, data_dir, GREY, output, seed)
+    images = split_images(GREY.scan(spark, data_dir), GREY, output, seed)
     projection = _pixel_moments(images.where("split = 'train'")).principal(2)
     _store_rebuilt(images.where("split = 'test'"), projection, output)
     probed = _probe(output.table("codes", code_images(images, projection)))
@@ -106,7 +106,7 @@ def supervised_code_probe(
     per split, in which a weak validation accuracy is `flagged`.
     """
     output = JobOutput(spark, "supervised_code_probe", output_dir)
-    images = split_images(spark, data_dir, GREY, output, seed)
+    images = split_images(GREY.scan(spark, data_dir), GREY, output, seed)
     training, validation = (
         images.where(F.col("split") == split).select("image_id", "pixels", "label")
         for split in ("train", "valid")

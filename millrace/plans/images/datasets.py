@@ -76,15 +76,12 @@ def _both(rows_of: Callable[[Dataset], DataFrame]) -> DataFrame:
     return colour.union(grey)
 
 
-def split_images(
-    spark: SparkSession, data_dir: str, dataset: Dataset, output: JobOutput, seed: int
-) -> DataFrame:
+def split_images(images: DataFrame, dataset: Dataset, output: JobOutput, seed: int) -> DataFrame:
     """The labelled images with their `split`. The others are listed in ``quarantine``."""
-    index = materialize(dataset.scan(spark, data_dir).drop("pixels"))
+    index = materialize(images.drop("pixels"))
     output.table("quarantine", index.where(f"NOT {LABELLED}"))
     split = dataset.split(index.where(LABELLED), seed).alias("split")
-    labelled = dataset.read(spark, data_dir).where(LABELLED)
-    return labelled.select("image_id", split, "label", "pixels")
+    return images.where(LABELLED).select("image_id", split, "label", "pixels")
 
 
 def image_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numeric import finite_or_null
 from millrace.functions.sketches import distinct_estimate
+from millrace.operators.sizing import for_sketching
 from millrace.plans.retail.cleaning import in_history, usable_sales, within_limits
 from millrace.plans.retail.rules import CATEGORY, FORECAST_MONTH, ITEM, MERGED_SHOPS, MONTH, SHOP
 from millrace.sources.tables import read_table
@@ -63,7 +64,7 @@ def retail_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_grid_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each month's shops, items, sold pairs and panel rows without shuffling the sales."""
     sales = usable_sales(read_table(spark, data_dir, "daily_sales")).where(in_history())
-    sizes = sales.groupBy(MONTH).agg(
+    sizes = for_sketching(sales).groupBy(MONTH).agg(
         F.count("*").alias("sale_rows"),
         distinct_estimate(SHOP).alias("n_shops"),
         distinct_estimate(ITEM).alias("n_items"),
@@ -83,7 +84,7 @@ def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         fields = {"measure": F.lit(measure), "n_values": F.count(value), "estimate": estimates}
         summaries.append(F.struct(*[field.alias(name) for name, field in fields.items()]))
     return (
-        read_table(spark, data_dir, "daily_sales")
+        for_sketching(read_table(spark, data_dir, "daily_sales"))
         .agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"), F.lit([0, *PER_MILLE, 1000]).alias("per_mille"))
         .where("n_values > 0")

@@ -10,6 +10,8 @@ from millrace.plans.retail import rules
 from millrace.plans.retail.rules import ITEM, MONTH, SHOP
 from millrace.sources.tables import read_table
 
+IS_DONOR = " AND ".join(f"{name} = {value}" for name, value in rules.PRICE_DONORS.items())
+
 
 def within_limits() -> Column:
     """True for a raw row whose price and count are finite and no outliers; never null."""
@@ -45,8 +47,7 @@ def usable_sales(sales: DataFrame) -> DataFrame:
 
 def replacement_price(sales: DataFrame) -> float | None:
     """The median positive price of the donor sales; None if there are none."""
-    is_donor = " AND ".join(f"{name} = {value}" for name, value in rules.PRICE_DONORS.items())
-    donors = sales.where(f"{is_donor} AND item_price > 0").where(within_limits())
+    donors = sales.where(f"{IS_DONOR} AND item_price > 0").where(within_limits())
     return median_of(donors, "item_price")
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from millrace.operators.joins import HotKeys
 from millrace.operators.panel import active_pairs, as_array, history, only, period_set
-from millrace.plans.retail.cleaning import clean_sales, clip_target, in_history, usable_sales
+from millrace.plans.retail.cleaning import clip_target, in_history
 from millrace.plans.retail.dimensions import Catalog
-from millrace.plans.retail.levels import monthly_totals, with_price_levels, with_revenue_levels
+from millrace.plans.retail.levels import roll_up, with_price_levels, with_revenue_levels
 from millrace.plans.retail.rules import (
     CATEGORY,
     CATEGORY_LEVELS,
@@ -33,18 +33,10 @@ from millrace.sources.workspace import materialize
 _MONTHS = period_set(MONTH)
 _SOLD_MONTHS = period_set(MONTH, where=f"{TARGET} > 0")
 _COUNTS = history(MONTH, TARGET)
-_SUMS = (TARGET, "price_sum", "priced_rows", "revenue")
 
 
-def store_totals(sales: DataFrame, catalog: Catalog | None, prices: bool) -> DataFrame:
-    """Store raw sales as one row per month and pair.
-
-    The totals carry the catalog's codes if there is one, and sums of money if `prices` is set.
-    """
-    if prices:
-        totals = monthly_totals(clean_sales(sales), PAIR)
-    else:
-        totals = monthly_totals(usable_sales(sales), PAIR).select(MONTH, *PAIR, "units")
+def store_totals(totals: DataFrame, catalog: Catalog | None = None) -> DataFrame:
+    """Store the totals per month and pair with their clipped count and any catalog's codes."""
     totals = totals.withColumn(TARGET, clip_target(F.col("units")))
     return materialize(catalog.describe(totals) if catalog else totals)
 
@@ -55,12 +47,6 @@ def _per(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*columns)
 
 
-def _monthly(totals: DataFrame, *keys: str) -> DataFrame:
-    """Roll the totals up to month and `keys`."""
-    sums = {name: f"sum({name})" for name in _SUMS if name in totals.columns}
-    return _per(totals, [MONTH, *keys], **sums)
-
-
 def _group_sum(value: str, grouping: str) -> str:
     """The sum over the row's month and group, on a table of one row per shop or category."""
     keys = GROUPINGS[grouping]
@@ -76,7 +62,7 @@ def _series(months: DataFrame, key: str, values: dict[str, str], **aggregates: s
 
 
 def _item_histories(totals: DataFrame) -> DataFrame:
-    months = _monthly(totals, ITEM)
+    months = roll_up(totals, ITEM)
     columns = {"item_months": _MONTHS, "item_sold_months": _SOLD_MONTHS, "item_counts": _COUNTS}
     if "price_sum" in totals.columns:
         months = with_price_levels(months)
@@ -85,9 +71,9 @@ def _item_histories(totals: DataFrame) -> DataFrame:
 
 
 def _shop_histories(totals: DataFrame) -> DataFrame:
-    months, values = _monthly(totals, SHOP), {}
+    months, values = roll_up(totals, SHOP), {}
     if CITY in totals.columns:
-        months = _monthly(totals, SHOP, CITY)
+        months = roll_up(totals, SHOP, CITY)
         values["shop_counts"] = TARGET
         for grouping in ("all", "city"):
             values[f"{grouping}_counts"] = _group_sum(TARGET, grouping)
@@ -115,7 +101,7 @@ def _group_counts(cells: DataFrame, grouping: str) -> DataFrame:
     """The history of each group's total count, for a grouping with a shop key and an item key."""
     keys = GROUPINGS[grouping]
     counts = _COUNTS if ITEM in keys else as_array(_COUNTS, LAST_MONTH)
-    return _per(_monthly(cells, *keys), keys, **{f"{grouping}_counts": counts})
+    return _per(roll_up(cells, *keys), keys, **{f"{grouping}_counts": counts})
 
 
 def _own_histories(cells: DataFrame) -> DataFrame:

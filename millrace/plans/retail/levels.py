@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numeric import relative_delta
-from millrace.plans.retail.cleaning import clean_daily_sales, row_revenue
-from millrace.plans.retail.rules import ITEM, MONTH, SHOP
+from millrace.plans.retail.cleaning import clean_daily_sales, row_revenue, usable_sales
+from millrace.plans.retail.rules import ITEM, MONTH, PAIR, SHOP, TARGET
+from millrace.sources.tables import read_table
+
+_SUMS = ("units", "price_sum", "priced_rows", "revenue", TARGET)
 
 
 def monthly_totals(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -24,6 +27,23 @@ def monthly_totals(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def roll_up(totals: DataFrame, *keys: str) -> DataFrame:
+    """Sum monthly totals again, per month and `keys`."""
+    sums = [F.expr(f"sum({name}) AS {name}") for name in _SUMS if name in totals.columns]
+    return totals.groupBy(MONTH, *keys).agg(*sums)
+
+
+def pair_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly totals of every shop and item."""
+    return monthly_totals(clean_daily_sales(spark, data_dir), PAIR)
+
+
+def pair_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the `units` of `pair_totals`, for which no price needs to be repaired."""
+    sales = usable_sales(read_table(spark, data_dir, "daily_sales"))
+    return monthly_totals(sales, PAIR).select(MONTH, *PAIR, "units")
+
+
 def with_price_levels(item_totals: DataFrame) -> DataFrame:
     """Add the mean price of a month's daily rows, the item's mean of all time, and their delta."""
     all_months = f"OVER (PARTITION BY {ITEM})"

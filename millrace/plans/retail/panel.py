@@ -19,27 +19,21 @@ from millrace.plans.retail.histories import (
     store_totals,
     with_scoring_rows,
 )
+from millrace.plans.retail.levels import pair_totals, pair_units
 from millrace.plans.retail.rules import CITY, GROUPINGS, ITEM, MONTH, SHOP, TARGET
-from millrace.sources.tables import read_table
 
 _ALL_LAGS = sorted({*rules.LAGS, *rules.PRICE_LAGS})
 
 
-def model_panel(sales: DataFrame, keys: DataFrame, catalog: Catalog) -> DataFrame:
-    """The panel with every model feature, from raw sales and merged scoring keys.
+def model_panel(totals: DataFrame, keys: DataFrame, catalog: Catalog) -> DataFrame:
+    """The panel with every model feature, from the pairs' monthly totals and the scoring keys.
 
     The first months only feed the lags of later ones and have no rows of their own.
     """
-    pairs = pair_histories(store_totals(sales, catalog, prices=True), keys, catalog)
+    pairs = pair_histories(store_totals(totals, catalog), keys, catalog)
     return panel_rows(pairs, MONTH, features.MODEL_COLUMNS, _ALL_LAGS, rules.FIRST_MODEL_MONTH)
 
 
-def _totals(
-    spark: SparkSession, data_dir: str, catalog: Catalog | None = None, prices: bool = False
-) -> DataFrame:
-    return store_totals(read_table(spark, data_dir, "daily_sales"), catalog, prices)
-
-
 def _panel_with(
     spark: SparkSession,
     data_dir: str,
@@ -47,8 +41,9 @@ def _panel_with(
     catalog: Catalog | None = None,
     prices: bool = False,
 ) -> DataFrame:
-    totals = _totals(spark, data_dir, catalog, prices)
-    pairs = pair_histories(totals, read_scoring_keys(spark, data_dir), catalog)
+    totals = pair_totals(spark, data_dir) if prices else pair_units(spark, data_dir)
+    keys = read_scoring_keys(spark, data_dir)
+    pairs = pair_histories(store_totals(totals, catalog), keys, catalog)
     return panel_rows(pairs, MONTH, {**features.KEYS, **columns}, _ALL_LAGS)
 
 
@@ -56,7 +51,7 @@ def past_panel(
     spark: SparkSession, data_dir: str, columns: Mapping[str, str], first_month: int = 0
 ) -> DataFrame:
     """The panel without scoring keys, with columns that only need the pair's own counts."""
-    pairs = past_pairs(_totals(spark, data_dir))
+    pairs = past_pairs(store_totals(pair_units(spark, data_dir)))
     return panel_rows(pairs, MONTH, {SHOP: SHOP, ITEM: ITEM, **columns}, _ALL_LAGS, first_month)
 
 
@@ -68,7 +63,7 @@ def monthly_sales_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def base_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid and the scoring keys, with city, category and calendar columns."""
     keys = read_scoring_keys(spark, data_dir)
-    pairs = with_scoring_rows(past_pairs(_totals(spark, data_dir)), keys)
+    pairs = with_scoring_rows(past_pairs(store_totals(pair_units(spark, data_dir))), keys)
     columns = features.KEYS | features.COUNT | features.CODES | features.CALENDAR
     return panel_rows(read_catalog(spark, data_dir).describe(pairs), MONTH, columns)
 
@@ -80,7 +75,8 @@ def target_lags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_month_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean count per month in eleven groupings of item, shop, city and category."""
-    cells = _totals(spark, data_dir, read_catalog(spark, data_dir)).where(in_history())
+    totals = pair_units(spark, data_dir).where(in_history())
+    cells = store_totals(totals, read_catalog(spark, data_dir))
 
     def means(shop_columns: tuple, item_columns: tuple) -> DataFrame:
         per_item = ITEM in item_columns

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from millrace.functions.sketches import distinct_estimate
 from millrace.functions.text import clean_sentence
 from millrace.operators.ranking import first_rows
+from millrace.operators.sizing import for_sketching
 from millrace.sources.files import SharedPath
 from millrace.sources.tables import read_spread, read_table
 from millrace.sources.text_files import read_lines
@@ -107,7 +108,7 @@ def approx_corpus_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many distinct sources the corpora share, without shuffling their sentences."""
     corpus = F.col("corpus")
     pairs = sentence_pairs(read_table(spark, data_dir, "corpus_lines")).where(corpus.isin(*CORPORA))
-    sizes = pairs.agg(
+    sizes = for_sketching(pairs).agg(
         *[F.count_if(corpus == name).alias(f"pairs_{name}") for name in CORPORA],
         *[
             distinct_estimate("source", where=corpus == name).alias(f"sources_{name}")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.text import singular, without_stop_words, words
+from millrace.operators.sizing import for_sketching
 from millrace.operators.spelling import nearest_known
 from millrace.operators.vocabulary import token_counts, top_tokens
 from millrace.sources.tables import read_spread
@@ -91,7 +92,8 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     most_that_qualify = round(2 / COMMON_SHARE)
     return (
-        occurrences.groupBy("lang")
+        for_sketching(occurrences)
+        .groupBy("lang")
         .agg(
             F.expr(f"approx_top_k(word, {most_that_qualify}, {SKETCH_COUNTERS}) AS top"),
             F.count("*").alias("total_tokens"),

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
+from millrace.models import boosting
 from millrace.models.boosting import Settings, fit_boosted_trees
 from millrace.models.dense import DenseClassifier, SupervisedAutoencoder
 from millrace.models.layers import Layer
@@ -120,6 +121,21 @@ def test_boosting_stops_by_patience_and_keeps_the_best_round(planted):
     assert rmse == pytest.approx(min(errors))
 
 
+def test_boosting_survives_the_loss_of_everything_cached(spark, planted, monkeypatch):
+    settings = Settings(depth=1, max_rounds=5)
+    undisturbed = fit_boosted_trees(planted, settings)
+
+    def lose_cached_blocks(*_):
+        for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
+            rdd.unpersist(True)
+
+    monkeypatch.setattr(boosting, "stop_point", lose_cached_blocks)
+    monkeypatch.setattr(boosting, "_MIN_TASK_ROWS", 1300)
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_CHECKPOINT", 3)
+    disturbed = fit_boosted_trees(planted.repartition(2), settings)
+    assert disturbed.curve[-1] == pytest.approx(undisturbed.curve[-1])
+
+
 @pytest.mark.parametrize(
     ("change", "fault"),
     [

@@ -14,6 +14,7 @@ from millrace.plans.retail import (
     ingest,
     levels,
     panel,
+    refresh,
     sql,
     store,
 )
@@ -113,9 +114,9 @@ def test_features_of_a_panel_worked_out_by_hand(spark, tmp_path):
 
 
 def test_the_panel_is_exploded_last_and_stays_in_compiled_code(spark, awkward_dir):
-    sales = read_table(spark, awkward_dir, "daily_sales")
+    totals = levels.pair_totals(spark, awkward_dir)
     keys = cleaning.read_scoring_keys(spark, awkward_dir)
-    rows = panel.model_panel(sales, keys, dimensions.read_catalog(spark, awkward_dir))
+    rows = panel.model_panel(totals, keys, dimensions.read_catalog(spark, awkward_dir))
     plan = plan_of(rows)
     assert not re.search("Exchange|Sort|Window", plan[: plan.index("Generate")])
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
@@ -125,26 +126,28 @@ def test_the_panel_is_exploded_last_and_stays_in_compiled_code(spark, awkward_di
 
 
 def test_refreshing_equals_building_and_writes_only_what_changed(spark, awkward_dir, tmp_path):
-    tables = awkward.tables()
-    late = ("03.03.2015", 26, 23, 5, 7.0, -2.0)
-    earlier = [row for row in tables["daily_sales"] if row[1] < 33 and row != late]
-    before = {**tables, "daily_sales": earlier, "scoring_keys": []}
-    output = f"{tmp_path}/out"
-    old = store.feature_panel_update(spark, awkward.write_tables(tmp_path, **before), output, "old")
-    new = store.feature_panel_update(spark, awkward_dir, output, "new")
+    tables, output = awkward.tables(), f"{tmp_path}/out"
+    late = [("03.03.2015", 26, 23, 5, 7.0, -2.0), ("02.05.2013", 4, 32, 2973, 500.0, 1.0)]
+    second = [row for row in tables["daily_sales"] if row[1] >= 33 or row in late]
+    first = [row for row in tables["daily_sales"] if row[1] < 33 and row not in late]
+
+    def arrive(name, **changed):
+        folder = awkward.write_tables(tmp_path / name, **(tables | changed))
+        return refresh.feature_panel_update(spark, folder, output, name)
+
+    old = arrive("first", daily_sales=first, scoring_keys=[])
+    new = arrive("second", daily_sales=second)
     expected = run_sql(sql.FEATURE_PANEL, awkward_dir)
     assert_same_rows(new.drop("change"), expected)
     changes = dict(new.groupBy("change").count().collect())
     assert changes["inserted"] == expected.num_rows - old.count()
     assert changes["kept"] > 0 and changes["updated"] > 0
 
+    assert_same_rows(arrive("second", daily_sales=second), new)
+    assert {row.change for row in arrive("nothing", daily_sales=[]).collect()} == {"kept"}
     for_models = store.stored_panel(spark, awkward_dir, None, f"{output}/panel", ["days"])
     assert for_models.count() == expected.num_rows
 
-    table = store.panel_table(spark, f"{output}/panel")
-    again = store.refresh_panel(table, new.drop("change"), "same input")
-    assert dict(again.groupBy("change").count().collect()) == {"kept": expected.num_rows}
-
 
 def test_deliveries_add_up_in_any_order_and_count_once(spark, awkward_dir, tmp_path):
     sales = read_table(spark, awkward_dir, "daily_sales")
