@@ -6,19 +6,21 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.arrays import argmax
 from millrace.functions.images import MAX_PIXEL
 from millrace.functions.scores import accuracy
-from millrace.models.dense import Coder, SupervisedAutoencoder
-from millrace.models.projection import ClassMoments, LinearClassifier, class_moments
+from millrace.models.dense import Coder, DenseClassifier, SupervisedAutoencoder
+from millrace.models.layers import dense_stack
+from millrace.models.projection import ClassMoments, class_moments
 from millrace.models.training import Schedule, train
+from millrace.operators.tensors import map_tensors
 from millrace.plans.images.coding import CLASS_LOSS_WEIGHT, ImageCoder, code_images, label_loss
 from millrace.plans.images.datasets import CLASSES, GREY, IS_TEST, LABELLED, SEED, split_images
-from millrace.sources.workspace import JobOutput
+from millrace.sources.workspace import JobOutput, materialize
 
-# Added to the variances within classes, of pixels and of codes.
+# Added to each pixel's variance within classes.
 DISCRIMINANT_RIDGE = 0.01
-PROBE_RIDGE = 1e-6
+
+PROBE = DenseClassifier((2, 32, 32, CLASSES))
 
 # Supervised codes are flagged unless the probe's validation accuracy exceeds this.
 REQUIRED_ACCURACY = 0.9
@@ -30,11 +32,14 @@ def _pixel_moments(images: DataFrame) -> ClassMoments:
     return class_moments(images, "pixels", CLASSES, scale=MAX_PIXEL)
 
 
-def _likeliest_class(classifier: LinearClassifier) -> Column:
-    """The class that a classifier of codes gives a row, the lowest on ties."""
-    rows = np.vstack([classifier.weights, classifier.offsets]).T.tolist()
-    scores = [f"{a!r}D * code_1 + {b!r}D * code_2 + double('{offset}')" for a, b, offset in rows]
-    return argmax(F.expr(f"array({', '.join(scores)})"))
+def _nearest_class(centres: np.ndarray, counts: np.ndarray) -> Column:
+    """Of the classes that occur, the one whose centre is nearest the code; the lowest on ties."""
+    distances = [
+        f"(hypot(code_1 - {x!r}D, code_2 - {y!r}D) AS distance, {label} AS label)"
+        for label, (x, y) in enumerate(centres.tolist())
+        if counts[label]
+    ]
+    return F.expr(f"array_min(array({', '.join(distances)})).label")
 
 
 def _store_rebuilt(test_images: DataFrame, coder: ImageCoder, output: JobOutput) -> None:
@@ -42,11 +47,15 @@ def _store_rebuilt(test_images: DataFrame, coder: ImageCoder, output: JobOutput)
     output.table("rebuilt_test_images", rebuilt)
 
 
-def _probe(codes: DataFrame) -> DataFrame:
-    """Add the class `predicted` by a classifier that sees only the codes of training images."""
-    training = codes.where("split = 'train'").withColumn("code", F.array("code_1", "code_2"))
-    classifier = class_moments(training, "code", CLASSES).classifier(PROBE_RIDGE)
-    return codes.withColumn("predicted", _likeliest_class(classifier))
+def _probe(codes: DataFrame, seed: int) -> DataFrame:
+    """Add the class `predicted` by a fresh network that sees only the codes of training images."""
+    codes = materialize(codes).withColumn("code", F.array("code_1", "code_2"))
+    training = codes.where("split = 'train'").select("image_id", "code", "label")
+    schedule = Schedule(epochs=3, min_steps=300, seed=seed)
+    layers = train(PROBE, training, None, "image_id", schedule).layers
+    return map_tensors(
+        codes, lambda code: [dense_stack(layers, code).argmax(axis=1)], ["code"], "predicted int"
+    )
 
 
 def _scores(probed: DataFrame, *losses: str) -> DataFrame:
@@ -69,9 +78,7 @@ def discriminant_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     images = GREY.scan(spark, data_dir).where(LABELLED)
     moments = _pixel_moments(images.where(f"NOT {IS_TEST}"))
     projection = moments.discriminant(2, DISCRIMINANT_RIDGE)
-    centres = projection.encode(moments.class_means)
-    nearness = np.where(moments.counts > 0, -(centres**2).sum(axis=1) / 2, -np.inf)
-    nearest = _likeliest_class(LinearClassifier(centres.T, nearness))
+    nearest = _nearest_class(projection.encode(moments.class_means), moments.counts)
     codes = code_images(images.select("image_id", "image_set", "label", "pixels"), projection)
     return codes.drop("squared_error").withColumn("predicted", nearest)
 
@@ -88,7 +95,7 @@ def unsupervised_code_probe(
     images = split_images(GREY.scan(spark, data_dir), GREY, output, seed)
     projection = _pixel_moments(images.where("split = 'train'")).principal(2)
     _store_rebuilt(images.where("split = 'test'"), projection, output)
-    probed = _probe(output.table("codes", code_images(images, projection)))
+    probed = output.table("codes", _probe(code_images(images, projection), seed))
     output.table("scores", _scores(probed, "squared_error"))
     return probed
 
@@ -118,13 +125,14 @@ def supervised_code_probe(
 
     coder = Coder.of(fit.layers)
     _store_rebuilt(images.where("split = 'test'"), coder, output)
-    codes = output.table("codes", code_images(images, coder, classify=True))
-    probed = (
-        _probe(codes)
+    codes = (
+        code_images(images, coder, classify=True)
         .withColumn("class_loss", label_loss())
-        .withColumn("joint_loss", F.col("squared_error") + CLASS_LOSS_WEIGHT * F.col("class_loss"))
         .drop("probabilities")
     )
+    joint_loss = F.col("squared_error") + CLASS_LOSS_WEIGHT * F.col("class_loss")
+    columns = [*codes.columns[:-1], "predicted", "class_loss", joint_loss.alias("joint_loss")]
+    probed = output.table("codes", _probe(codes, seed).select(*columns))
     weak = F.expr(f"split = 'valid' AND accuracy <= {REQUIRED_ACCURACY}")
     scores = _scores(probed, "squared_error", "joint_loss").withColumn("flagged", weak)
     for row in output.table("scores", scores).where("flagged").collect():
