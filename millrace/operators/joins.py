@@ -1,4 +1,4 @@
-"""Left joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that broadcast only what has been measured, and stay balanced when one key is hot."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,6 +15,16 @@ LOOKUP_SALTS = 32
 HOT_KEY_ROWS = 20_000
 
 
+def sized_for_join(table: DataFrame, rows: int, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a table known to have at most `rows` rows for broadcast, or else for a shuffled join."""
+    return table.hint("broadcast" if rows <= max_rows else "merge")
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Count a narrow table that is cheap to compute, and mark it for broadcast if it is small."""
+    return table.hint("broadcast" if has_at_most(table, BROADCAST_ROWS) else "merge")
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,
@@ -22,7 +32,7 @@ def look_up(
     salt_by: Sequence[str],
     max_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
-    """Join a narrow `table` that is much smaller than `rows`, such as a vocabulary to a text.
+    """Left-join a narrow `table` that is much smaller than `rows`, such as a vocabulary to a text.
 
     A table of at most `max_rows` rows is broadcast. A larger one is repeated once per salt, and the
     rows of each key are divided among the copies by their `salt_by` columns.
@@ -53,7 +63,7 @@ class HotKeys:
         return cls(F.col(column).isin(values), salt_by) if values else cls()
 
     def join(self, rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-        """Join a table that grows with the data, so never by broadcast.
+        """Left-join a table that grows with the data, so never by broadcast.
 
         The rows of hot values are salted, and only the table's rows for those values are repeated.
         """

@@ -34,6 +34,7 @@ def history(period: str, value: str) -> str:
 def as_array(history_map: str, last_period: int) -> str:
     """A history as an array. It takes more room than a sparse map, but a lookup needs no search."""
     lookups = f"transform(sequence(0, {last_period}), p -> built[p])"
+    # The outer transform only names the map, so that it is built once and not for every period.
     return f"transform(array({history_map}), built -> {lookups})[0]"
 
 

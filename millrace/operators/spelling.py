@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.sizing import BROADCAST_ROWS
+from millrace.operators.joins import sized_for_join
 
 
 def _variants(words: DataFrame, keep: str) -> DataFrame:
@@ -20,12 +20,11 @@ def nearest_known(unknown: DataFrame, known: DataFrame) -> DataFrame:
     so an equi-join on variants finds them all, and the edit distance weeds out the rest.
     """
     size = F.length("token") + 1
-    n_variants, reach = known.agg(F.sum(size), F.max(size)).first()
-    strategy = "broadcast" if (n_variants or 0) <= BROADCAST_ROWS else "merge"
-    candidates = known.selectExpr("token_id", "token AS correction").hint(strategy)
+    n_variants, reach = (value or 0 for value in known.agg(F.sum(size), F.max(size)).first())
+    candidates = sized_for_join(known.selectExpr("token_id", "token AS correction"), n_variants)
     best = (
-        _variants(unknown.where(F.length("token") <= (reach or 0)), keep="token")
-        .join(_variants(known, keep="token_id").hint(strategy), "variant")
+        _variants(unknown.where(F.length("token") <= reach), keep="token")
+        .join(sized_for_join(_variants(known, keep="token_id"), n_variants), "variant")
         .join(candidates, "token_id")
         .where("levenshtein(token, correction) = 1")
         .groupBy("token")

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.text import strip_white_space
+from millrace.operators.joins import broadcast_if_small
 from millrace.operators.ranking import label_encode
-from millrace.plans.retail.rules import CATEGORY, ITEM, SHOP, TWO_WORD_CITIES
+from millrace.plans.retail.rules import CATEGORY, CITY, ITEM, SHOP, TWO_WORD_CITIES
 from millrace.sources.tables import read_table
 
 
@@ -38,7 +39,7 @@ def shop_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_city_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's city, and the city's number in sorted order."""
-    return label_encode(shop_cities(spark, data_dir), {"city_code": "city"})
+    return label_encode(shop_cities(spark, data_dir), {CITY: "city"})
 
 
 def category_type_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +57,9 @@ def category_type_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
-    categories = category_type_codes(spark, data_dir)
+    categories = broadcast_if_small(category_type_codes(spark, data_dir))
     items = read_table(spark, data_dir, "catalog_items").join(categories, CATEGORY, "left")
     return Catalog(
-        shops=shop_city_codes(spark, data_dir).select(SHOP, "city_code"),
+        shops=broadcast_if_small(shop_city_codes(spark, data_dir).select(SHOP, CITY)),
         items=items.select(ITEM, CATEGORY, "type_code", "subtype_code"),
     )

@@ -5,13 +5,16 @@ that. Each history is a left join to an aggregate, which Spark drops from a quer
 read it. No history is longer than the calendar, however often an item sold or a pair is asked for.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import HotKeys
+from millrace.functions.sketches import distinct_estimate
+from millrace.operators.joins import HotKeys, sized_for_join
 from millrace.operators.panel import active_pairs, as_array, history, only, period_set
+from millrace.operators.sizing import for_sketching
 from millrace.plans.retail.cleaning import clip_target, in_history
 from millrace.plans.retail.dimensions import Catalog
 from millrace.plans.retail.levels import roll_up, with_price_levels, with_revenue_levels
@@ -30,6 +33,9 @@ from millrace.plans.retail.rules import (
 )
 from millrace.sources.workspace import materialize
 
+# The most rows of shop or category histories to broadcast; a row takes one or two kilobytes.
+BROADCAST_HISTORIES = 50_000
+
 _MONTHS = period_set(MONTH)
 _SOLD_MONTHS = period_set(MONTH, where=f"{TARGET} > 0")
 _COUNTS = history(MONTH, TARGET)
@@ -62,6 +68,7 @@ def _series(months: DataFrame, key: str, values: dict[str, str], **aggregates: s
 
 
 def _item_histories(totals: DataFrame) -> DataFrame:
+    """Per item: when it was active and sold, its counts and, given prices, its price deltas."""
     months = roll_up(totals, ITEM)
     columns = {"item_months": _MONTHS, "item_sold_months": _SOLD_MONTHS, "item_counts": _COUNTS}
     if "price_sum" in totals.columns:
@@ -71,6 +78,11 @@ def _item_histories(totals: DataFrame) -> DataFrame:
 
 
 def _shop_histories(totals: DataFrame) -> DataFrame:
+    """Per shop: when it was active, and when it had the lowest id of the active shops.
+
+    Given cities, also the counts and the numbers of shops of the groups that it belongs to; given
+    prices, also its revenue deltas.
+    """
     months, values = roll_up(totals, SHOP), {}
     if CITY in totals.columns:
         months = roll_up(totals, SHOP, CITY)
@@ -88,6 +100,7 @@ def _shop_histories(totals: DataFrame) -> DataFrame:
 
 
 def _category_histories(cells: DataFrame) -> DataFrame:
+    """Per category, null included: the counts and numbers of items of the groups it belongs to."""
     keys = [MONTH, *CATEGORY_LEVELS.values()]
     months = _per(cells, keys, total=f"sum({TARGET})", items=f"count(DISTINCT {ITEM})")
     values = {"items_in_all": _group_sum("items", "all")}
@@ -105,10 +118,30 @@ def _group_counts(cells: DataFrame, grouping: str) -> DataFrame:
 
 
 def _own_histories(cells: DataFrame) -> DataFrame:
+    """Per pair: its clipped and net counts, and when it sold."""
     units = history(MONTH, "units")
     return _per(cells, PAIR, pair_counts=_COUNTS, pair_units=units, pair_sold_months=_SOLD_MONTHS)
 
 
+def _with_shared_histories(pairs: DataFrame, totals: DataFrame) -> DataFrame:
+    """Join the histories of shops and, given a catalog, of categories; by broadcast if few."""
+    cells = totals.where(in_history())
+    keys = [key for key in (SHOP, CATEGORY) if key in cells.columns]
+    number = for_sketching(cells).agg(*[distinct_estimate(key).alias(key) for key in keys]).first()
+
+    def sized(table: DataFrame, *per: str) -> DataFrame:
+        return sized_for_join(table, math.prod(number[key] for key in per), BROADCAST_HISTORIES)
+
+    pairs = pairs.join(sized(_shop_histories(totals), SHOP), SHOP, "left")
+    if CATEGORY in keys:
+        categories = _category_histories(cells).withColumnRenamed(CATEGORY, "category")
+        pairs = pairs.join(sized(categories, CATEGORY), F.expr(f"{CATEGORY} <=> category"), "left")
+        for level, key in CATEGORY_LEVELS.items():
+            counts = _group_counts(cells, f"shop_{level}")
+            pairs = pairs.join(sized(counts, SHOP, CATEGORY), [SHOP, key], "left")
+    return pairs
+
+
 def past_pairs(totals: DataFrame) -> DataFrame:
     """The pairs that have rows in the known months, with only their own histories."""
     cells = totals.where(in_history())
@@ -125,8 +158,7 @@ def with_scoring_rows(pairs: DataFrame, keys: DataFrame) -> DataFrame:
 def pair_histories(totals: DataFrame, keys: DataFrame, catalog: Catalog | None) -> DataFrame:
     """The panel's pairs with every history that the totals allow. Group means need the catalog.
 
-    The tables that grow with the items are joined first, while the pairs are narrow. Those per shop
-    and category follow; adaptive execution broadcasts them once it has measured them.
+    The tables that grow with the items take shuffles, so they come first, while pairs are narrow.
     """
     cells = totals.where(in_history())
     hot = HotKeys.of(keys, ITEM, salt_by="id")
@@ -139,11 +171,5 @@ def pair_histories(totals: DataFrame, keys: DataFrame, catalog: Catalog | None)
         pairs = hot.join(pairs, catalog.items, [ITEM])
     pairs = hot.join(pairs, _per(keys, [ITEM], item_first_id="min(id)"), [ITEM])
     pairs = hot.join(pairs, _item_histories(totals), [ITEM])
-
-    pairs = pairs.join(_shop_histories(totals), SHOP, "left")
-    if catalog:
-        categories = _category_histories(cells).withColumnRenamed(CATEGORY, "category")
-        pairs = pairs.join(categories, F.expr(f"{CATEGORY} <=> category"), "left")
-        for level, key in CATEGORY_LEVELS.items():
-            pairs = pairs.join(_group_counts(cells, f"shop_{level}"), [SHOP, key], "left")
+    pairs = _with_shared_histories(pairs, totals)
     return pairs.selectExpr("*", "shop_months & item_months AS pair_periods")
