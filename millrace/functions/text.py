@@ -3,6 +3,7 @@
 import unicodedata
 from collections.abc import Mapping, Sequence
 from functools import cache
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,8 +41,6 @@ PLURAL_ENDINGS = {
 SHORTEST_PLURAL = 4
 
 _SPACE = r"\p{IsWhite_Space}"
-# Punctuation and symbols, including emoji that are newer than the JVM's Unicode tables.
-_MARKS = r"[\p{P}\p{S}[\x{1F000}-\x{1FAFF}&&\p{Cn}]]"
 
 
 def strip_white_space(text: Column) -> Column:
@@ -89,9 +88,21 @@ def characters(text: Column) -> Column:
     return _split_at(text, "")
 
 
+@cache
+def _marks() -> str:
+    """A pattern for punctuation and symbols. Python's tables supply those too new for the JVM."""
+
+    def is_mark(point: int) -> bool:
+        return unicodedata.category(chr(point))[0] in "PS"
+
+    runs = [list(points) for marked, points in groupby(range(0x20000), is_mark) if marked]
+    spans = "".join(rf"\x{{{run[0]:x}}}-\x{{{run[-1]:x}}}" for run in runs)
+    return rf"[\p{{P}}\p{{S}}[\p{{Cn}}&&[{spans}]]]"
+
+
 def words(text: Column, lower: bool = True) -> Column:
     """The text's words. Punctuation and symbols are deleted, so "it's" is the one word "its"."""
-    bare = F.regexp_replace(text, _MARKS, "")
+    bare = F.regexp_replace(text, _marks(), "")
     return _split_at(F.lower(bare) if lower else bare, _SPACE)
 
 

@@ -1,7 +1,7 @@
 """Scoring translations with unsmoothed BLEU (Papineni et al., 2002).
 
-Spark has no intersection of multisets. Building one from its array functions, or by exploding the
-n-grams, costs many times more than counting them row by row, so this is an Arrow-batched function.
+Spark has no intersection of multisets. One built from its array functions is very slow, and
+exploding the n-grams turns each sentence into hundreds of rows, so they are counted in Python.
 """
 
 import math

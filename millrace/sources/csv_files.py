@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -19,6 +20,10 @@ def write_csv(df: DataFrame, path: str, gzip: bool = False) -> None:
     df.write.options(**_DIALECT, compression="gzip" if gzip else "none").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read plain or gzip files. An empty field is null; one of the wrong type fails the read."""
-    return spark.read.options(**READ_OPTIONS, mode="FAILFAST").csv(path, schema=schema)
+def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read plain or gzip files. An empty field is null; one of the wrong type fails the read.
+
+    Without a schema, the types are inferred at the cost of an extra pass.
+    """
+    reader = spark.read.options(**READ_OPTIONS, mode="FAILFAST", inferSchema=schema is None)
+    return reader.csv(path, schema=schema)

@@ -37,6 +37,7 @@ NAMES = [
     "carriage\rreturn",
     "windows\r\nline",
     "#hash",
+    'zero \0 "byte"',
     "\ttab\t",
     "\ufeffmarked",
     "Ёлка 🎄",

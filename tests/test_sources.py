@@ -22,8 +22,9 @@ def failing_rows(spark):
 def test_names_survive_csv(spark, tmp_path, gzip):
     schema = "id bigint, name string"
     write_csv(spark.createDataFrame(enumerate(NAMES), schema), f"{tmp_path}/names", gzip)
-    loaded = dict(read_csv(spark, f"{tmp_path}/names", schema).collect())
-    assert loaded == {number: name or None for number, name in enumerate(NAMES)}
+    for declared in (schema, None):
+        loaded = dict(read_csv(spark, f"{tmp_path}/names", declared).collect())
+        assert loaded == {number: name or None for number, name in enumerate(NAMES)}
 
 
 @pytest.mark.parametrize("content", ["name,id\n1,2\n", "id,name\nx,y\n"])
