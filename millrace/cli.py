@@ -15,31 +15,38 @@ _LOCATIONS = {
 _OPTION_TYPES = {int: int, str: str, str | None: str}
 
 
-def _add_job(commands, job: Callable) -> None:
-    """Offer the job's text and integer parameters as options."""
-    description = inspect.getdoc(job)
-    parser = commands.add_parser(
-        job.__name__, help=description.partition("\n")[0], description=description
-    )
+def _flag(name: str) -> str:
+    return _LOCATIONS[name][0] if name in _LOCATIONS else f"--{name.replace('_', '-')}"
+
+
+def _option(parameter: inspect.Parameter) -> dict:
+    if parameter.name in _LOCATIONS:
+        return {"required": True, "metavar": "DIR", "help": _LOCATIONS[parameter.name][1]}
+    kind = _OPTION_TYPES[parameter.annotation]
+    if parameter.default is parameter.empty:
+        return {"type": kind, "required": True}
+    return {"type": kind, "default": parameter.default, "help": "default: %(default)s"}
+
+
+def _add_job(commands: argparse.Action, job: Callable) -> None:
+    """Offer the job's text and integer parameters as options, and its docstring as help."""
+    parameters = inspect.signature(job).parameters.values()
+    offered = [parameter for parameter in parameters if parameter.annotation in _OPTION_TYPES]
+    description = inspect.getdoc(job).replace("``", "'")
+    for parameter in offered:
+        description = description.replace(f"`{parameter.name}`", _flag(parameter.name))
+
+    summary = description.partition("\n")[0]
+    parser = commands.add_parser(job.__name__, help=summary, description=description)
     parser.set_defaults(job=job)
-    for name, parameter in inspect.signature(job).parameters.items():
-        if name in _LOCATIONS:
-            flag, meaning = _LOCATIONS[name]
-            parser.add_argument(flag, dest=name, required=True, metavar="DIR", help=meaning)
-        elif parameter.annotation in _OPTION_TYPES:
-            required = parameter.default is parameter.empty
-            parser.add_argument(
-                f"--{name.replace('_', '-')}",
-                type=_OPTION_TYPES[parameter.annotation],
-                required=required,
-                default=parameter.default,
-                help=None if required else "default: %(default)s",
-            )
+    for parameter in offered:
+        parser.add_argument(_flag(parameter.name), dest=parameter.name, **_option(parameter))
     meaning = "store the returned table here as Parquet instead of showing its first rows"
     parser.add_argument("--result", metavar="DIR", help=meaning)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and store or show its result."""
     parser = argparse.ArgumentParser(prog="millrace", description="Run one Spark job.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for job in JOBS:

@@ -19,6 +19,7 @@ class Shape(NamedTuple):
 
 
 def pixel_sum(pixels: Column) -> Column:
+    """The sum of all values, as a bigint."""
     return F.aggregate(pixels, F.lit(0).cast("bigint"), lambda total, value: total + value)
 
 

@@ -16,6 +16,7 @@ def is_finite(value: Column, below: float = math.inf) -> Column:
 
 
 def finite_or_null(value: Column) -> Column:
+    """Treat NaN and infinity as missing."""
     return F.when(is_finite(value), value)
 
 

@@ -57,6 +57,7 @@ def activations(layers: list[Layer], inputs: np.ndarray) -> list[np.ndarray]:
 
 
 def dense_stack(layers: list[Layer], inputs: np.ndarray) -> np.ndarray:
+    """The output of dense layers with a ReLU after all but the last."""
     return activations(layers, inputs)[-1]
 
 

@@ -41,6 +41,8 @@ class Projection(NamedTuple):
 
 
 class LinearClassifier(NamedTuple):
+    """A column of weights and an offset for each class."""
+
     weights: np.ndarray
     offsets: np.ndarray
 

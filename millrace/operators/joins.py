@@ -1,5 +1,6 @@
 """Joins that broadcast only what has been measured, and stay balanced when one key is hot."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,7 +13,8 @@ from millrace.operators.sizing import BROADCAST_ROWS, has_at_most, shuffle_width
 LOOKUP_SALTS = 32
 
 # A task gets through this many rows of one key too quickly for splitting them to pay.
-HOT_KEY_ROWS = 20_000
+HOT_KEY_ROWS = 5_000
+_PIECES_PER_PARTITION = 4
 
 
 def sized_for_join(table: DataFrame, rows: int, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -51,25 +53,30 @@ class HotKeys:
     Adaptive execution cannot split a skewed join whose other side is an aggregate, so this does.
     """
 
-    is_hot: Column | None = None
-    salt_by: str | None = None
+    salts: Column | None
+    salt_by: str
 
     @classmethod
     def of(cls, rows: DataFrame, column: str, salt_by: str) -> "HotKeys":
-        """Find the commonest values, one per partition. No other can exceed a partition's share."""
-        width = shuffle_width(rows)
-        crowded = rows.groupBy(column).count().where(F.col("count") > HOT_KEY_ROWS)
-        values = [row[0] for row in crowded.orderBy(F.desc("count")).take(width)]
-        return cls(F.col(column).isin(values), salt_by) if values else cls()
+        """Cut the rows of each value of a non-null column into pieces smaller than a partition.
+
+        Only a few values per partition can have more than one piece, which bounds their list.
+        """
+        piece = max(HOT_KEY_ROWS, rows.count() / shuffle_width(rows) / _PIECES_PER_PARTITION)
+        crowded = rows.groupBy(column).count().where(F.col("count") > piece).collect()
+        if not crowded:
+            return cls(None, salt_by)
+        entries = [part for value, count in crowded for part in (value, math.ceil(count / piece))]
+        salts = F.create_map(*map(F.lit, entries))[F.col(column)]
+        return cls(F.coalesce(salts, F.lit(1)), salt_by)
 
     def join(self, rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
         """Left-join a table that grows with the data, so never by broadcast.
 
         The rows of hot values are salted, and only the table's rows for those values are repeated.
         """
-        if self.is_hot is None:
+        if self.salts is None:
             return rows.join(table.hint("merge"), list(on), "left")
-        salts = F.when(self.is_hot, shuffle_width(rows)).otherwise(1)
-        salted = rows.withColumn("salt", F.pmod(F.xxhash64(self.salt_by), salts).cast("int"))
-        copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        salted = rows.withColumn("salt", F.pmod(F.xxhash64(self.salt_by), self.salts).cast("int"))
+        copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), self.salts - 1)))
         return salted.join(copies.hint("merge"), [*on, "salt"], "left").drop("salt")

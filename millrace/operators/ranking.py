@@ -18,6 +18,8 @@ SMALL_DIMENSION_ROWS = 10_000
 
 
 class Numbered(NamedTuple):
+    """Numbered rows, and how many there are."""
+
     rows: DataFrame
     count: int
 

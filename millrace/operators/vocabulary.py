@@ -9,10 +9,10 @@ from millrace.operators.ranking import first_rows
 
 
 def token_counts(df: DataFrame, tokens: Column, order: str, by: Sequence[str] = ()) -> DataFrame:
-    """Each distinct `token` with its `freq` and a number, `first_seen`, that orders appearances.
+    """Each distinct `token` with its `freq`, its `last_position` in any row, and `first_seen`.
 
-    Tokens appear in the order of the integer column `order` and then of their position. The two
-    are packed into one decimal, as the minimum of a struct would force a sort of all tokens.
+    That orders first appearances by the integer column `order` and then by position. The two are
+    packed into one decimal, as the minimum of a struct would force a sort of all tokens.
     """
     place = f"CAST({order} AS decimal(19)) * {2**31} AS row_place"
     rows = df.select(*by, F.expr(place), tokens.alias("tokens"))
@@ -20,7 +20,11 @@ def token_counts(df: DataFrame, tokens: Column, order: str, by: Sequence[str] =
     return (
         occurrences.where("token IS NOT NULL")
         .groupBy(*by, "token")
-        .agg(F.count("*").alias("freq"), F.expr("min(row_place + position) AS first_seen"))
+        .agg(
+            F.expr("count(*) AS freq"),
+            F.expr("max(position) AS last_position"),
+            F.expr("min(row_place + position) AS first_seen"),
+        )
     )
 
 

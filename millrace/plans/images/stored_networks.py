@@ -18,6 +18,7 @@ _PICTURES_PER_CONVOLUTION = 4
 
 
 def load_autoencoder(spark: SparkSession, data_dir: str) -> Autoencoder:
+    """The stored autoencoder, checked to fit the grey images."""
     return Autoencoder.load(read_table(spark, data_dir, "network_layers"), GREY.shape.size, CLASSES)
 
 

@@ -25,6 +25,7 @@ def in_history() -> Column:
 
 
 def clip_target(units: Column) -> Column:
+    """Limit a monthly count or a forecast to the range that is modelled."""
     return clip(units, *rules.TARGET_RANGE)
 
 
@@ -52,6 +53,7 @@ def replacement_price(sales: DataFrame) -> float | None:
 
 
 def repair_prices(sales: DataFrame, replacement: float | None) -> DataFrame:
+    """Replace every negative price. A zero price stays."""
     price = F.col("item_price")
     return sales.withColumn("item_price", F.when(price < 0, replacement).otherwise(price))
 

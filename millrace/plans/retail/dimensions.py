@@ -33,6 +33,7 @@ def city_of(shop_name: Column, two_word_cities: Sequence[str] = TWO_WORD_CITIES)
 
 
 def shop_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed shop with its `city`; null for a shop without a name."""
     shops = read_table(spark, data_dir, "shops")
     return shops.select(SHOP, city_of(F.col("shop_name")).alias("city"))
 
@@ -57,6 +58,7 @@ def category_type_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
+    """Derive the codes from the shop, item and category tables."""
     categories = broadcast_if_small(category_type_codes(spark, data_dir))
     items = read_table(spark, data_dir, "catalog_items").join(categories, CATEGORY, "left")
     return Catalog(

@@ -20,6 +20,7 @@ from millrace.plans.retail.rules import (
 
 
 def mean_lag_name(grouping: str, months: int) -> str:
+    """The panel column that holds a grouping's mean count so many months back."""
     prefix = "date" if grouping == "all" else f"date_{grouping}"
     return f"{prefix}_avg_item_cnt_lag_{months}"
 

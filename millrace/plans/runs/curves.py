@@ -33,6 +33,7 @@ def best_point(*others: str) -> Column:
 
 
 def is_loss() -> Column:
+    """True for the rows of a metric that steers training."""
     return F.col("metric").isin(*LOSS_MARGINS)
 
 

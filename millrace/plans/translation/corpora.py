@@ -59,6 +59,7 @@ def align(pairs: DataFrame) -> DataFrame:
 
 
 def clean_texts(df: DataFrame, *columns: str) -> DataFrame:
+    """Reduce each of the columns to lower-case ASCII words."""
     return df.withColumns({name: clean_sentence(F.col(name)) for name in columns})
 
 

@@ -23,7 +23,7 @@ from millrace.plans.translation.corpora import (
     clean_texts,
 )
 from millrace.sources.tables import read_table
-from millrace.sources.workspace import JobOutput
+from millrace.sources.workspace import JobOutput, materialize
 
 SOURCE = "source"
 SIDES = (SOURCE, *CORPORA)
@@ -49,11 +49,15 @@ def numbered_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_texts(spread(numbered, "row_no"), "source", *TARGETS)
 
 
-def _vocabularies(sentences: DataFrame) -> DataFrame:
+def _store_vocabularies(sentences: DataFrame, output: JobOutput) -> DataFrame:
+    """Store each side's longest text as ``lengths`` and numbered characters as ``vocabularies``."""
     texts = _by_side(sentences, "row_no")
-    counts = token_counts(texts, characters(F.col("text")), order="row_no", by=["side"])
+    counts = materialize(token_counts(texts, characters(F.col("text")), "row_no", by=["side"]))
+    longest = F.max("last_position") + 1
+    output.table("lengths", counts.groupBy("side").agg(longest.alias("max_length")))
     token_id = F.row_number().over(Window.partitionBy("side").orderBy(*commonest_first()))
-    return counts.select("side", "token", token_id.alias("token_id"), "freq")
+    numbered = counts.select("side", "token", token_id.alias("token_id"), "freq")
+    return output.table("vocabularies", numbered)
 
 
 def load_alphabets(spark: SparkSession, folder: str) -> dict[str, Alphabet]:
@@ -76,10 +80,8 @@ def encode_sentences(sentences: DataFrame, alphabets: Mapping[str, Alphabet]) ->
 
 
 def fit_alphabets(sentences: DataFrame, output: JobOutput) -> dict[str, Alphabet]:
-    """Store each side's numbered characters as ``vocabularies`` and longest text as ``lengths``."""
-    output.table("vocabularies", _vocabularies(sentences))
-    longest = F.max(F.length("text")).alias("max_length")
-    output.table("lengths", _by_side(sentences).groupBy("side").agg(longest))
+    """Store the vocabularies and lengths of these sentences, and return the stored copy."""
+    _store_vocabularies(sentences, output)
     return load_alphabets(sentences.sparkSession, output.folder)
 
 
@@ -105,7 +107,7 @@ def char_vocabularies(
 ) -> DataFrame:
     """Number each side's characters from 1 by falling frequency, and store the result."""
     output = JobOutput(spark, "char_vocabularies", output_dir)
-    return output.table("vocabularies", _vocabularies(numbered_sentences(spark, data_dir)))
+    return _store_vocabularies(numbered_sentences(spark, data_dir), output)
 
 
 def translation_dataset_build(

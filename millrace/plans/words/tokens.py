@@ -24,6 +24,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
+    """The counts and first appearances of the documents' `tokens`."""
     return token_counts(documents, F.col("tokens"), order="doc_id")
 
 

@@ -1,3 +1,5 @@
+"""Column functions. The texts here, garbled ones included, are made up for the tests."""
+
 import math
 import random
 import re

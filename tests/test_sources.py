@@ -1,3 +1,5 @@
+"""Files and stored tables. The texts here, garbled ones included, are made up for the tests."""
+
 from types import SimpleNamespace
 
 import pytest

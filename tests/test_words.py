@@ -1,3 +1,5 @@
+"""Word jobs. The texts here, garbled ones included, are made up for the tests."""
+
 import random
 
 import numpy as np
