@@ -10,7 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from millrace.operators import curves, medians, narrowing, panel, ranking, splits, tensors
-from millrace.operators.joins import look_up
+from millrace.operators.joins import HotKeys, look_up
 from millrace.operators.spelling import nearest_known
 from tests.comparing import assert_same_rows, plan_of
 
@@ -138,6 +138,15 @@ def test_a_lookup_is_broadcast_or_salted_by_its_size(spark, max_rows, join):
     assert sorted(found.collect()) == sorted(expected)
 
 
+def test_the_rows_of_a_hot_key_are_joined_on_several_tasks(spark):
+    rows = spark.range(60_000).selectExpr("IF(id % 3 = 0, 7, id % 1000) AS key", "id")
+    squares = spark.range(900).selectExpr("id AS key", "id * id AS square")
+    joined = HotKeys.of(rows, "key", salt_by="id").join(rows, squares, ["key"])
+    assert_same_rows(joined, rows.join(squares, "key", "left"))
+    placed = joined.withColumn("task", F.spark_partition_id()).where("key = 7")
+    assert placed.select("task").distinct().count() > 1
+
+
 def test_tensors_keep_their_shape_and_their_row(table):
     rows = table(id=range(5), matrix=[[[n, 1], [2, 3], [4, 5]] for n in range(5)])
     turned = tensors.map_tensors(

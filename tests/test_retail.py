@@ -11,6 +11,7 @@ from millrace.plans.retail import (
     calendar_months,
     cleaning,
     dimensions,
+    histories,
     ingest,
     levels,
     panel,
@@ -53,6 +54,18 @@ def test_job_matches_its_sql(spark, data_dir, job):
     assert_same_rows(job(spark, data_dir), run_sql(STATEMENTS[job], data_dir))
 
 
+def test_limits_and_column_choices_reach_the_scan(spark, awkward_dir):
+    plan = plan_of(levels.pair_units(spark, awkward_dir), "formatted")
+    assert "LessThan(item_price,100000.0)" in plan and "LessThan(item_cnt_day,1200.0)" in plan
+    assert "sale_date" not in plan
+
+
+def test_histories_too_large_to_broadcast_give_the_same_means(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(histories, "BROADCAST_HISTORIES", 0)
+    expected = run_sql(sql.LAGGED_MEAN_ENCODINGS, awkward_dir)
+    assert_same_rows(panel.lagged_mean_encodings(spark, awkward_dir), expected)
+
+
 def test_jobs_read_csv_input_as_well(spark, awkward_dir, tmp_path):
     write_csv(read_table(spark, awkward_dir, "daily_sales"), f"{tmp_path}/daily_sales.csv.gz", True)
     expected = run_sql(sql.CLEAN_DAILY_SALES, awkward_dir)
