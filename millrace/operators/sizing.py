@@ -13,8 +13,8 @@ BROADCAST_ROWS = 500_000
 ROW_GROUP_BYTES = 128 * 2**20
 
 # A generated method with more bytecode than this takes the JIT compiler many seconds.
-METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
-METHOD_LIMIT = "2500"
+_METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
+_METHOD_LIMIT = "2500"
 
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
@@ -52,10 +52,10 @@ def spread(table: DataFrame, unique_key: str) -> DataFrame:
 
 @contextmanager
 def wide_rows(spark: SparkSession) -> Iterator[None]:
-    """Run the actions inside without fusing dozens of columns into one generated method."""
-    previous = spark.conf.get(METHOD_LIMIT_SETTING)
-    spark.conf.set(METHOD_LIMIT_SETTING, METHOD_LIMIT)
+    """Let the actions inside scan dozens of columns without fusing them into one method."""
+    previous = spark.conf.get(_METHOD_LIMIT_SETTING)
+    spark.conf.set(_METHOD_LIMIT_SETTING, _METHOD_LIMIT)
     try:
         yield
     finally:
-        spark.conf.set(METHOD_LIMIT_SETTING, previous)
+        spark.conf.set(_METHOD_LIMIT_SETTING, previous)

@@ -4,8 +4,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from millrace.operators.sizing import METHOD_LIMIT, METHOD_LIMIT_SETTING
-
 SETTINGS = {
     "spark.ui.enabled": "false",
     # Streams keep state for every key they have seen, which belongs on disk and not on the heap.
@@ -15,7 +13,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Boosting leaves a checkpoint every few rounds, of which only the last is needed.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    METHOD_LIMIT_SETTING: METHOD_LIMIT,
+    # Fusing all the panel's columns into one generated method costs more than it saves.
+    "spark.sql.codegen.maxFields": "64",
     # Building the panel generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column makes building a plan several times slower.
