@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, MapType
 
 from millrace.operators.sizing import BROADCAST_ROWS, has_at_most, shuffle_width
 
@@ -67,8 +68,9 @@ class HotKeys:
         if not crowded:
             return cls(None, salt_by)
         entries = [part for value, count in crowded for part in (value, math.ceil(count / piece))]
-        salts = F.create_map(*map(F.lit, entries))[F.col(column)]
-        return cls(F.coalesce(salts, F.lit(1)), salt_by)
+        kind = MapType(rows.schema[column].dataType, IntegerType())
+        salts = F.create_map(*map(F.lit, entries)).cast(kind)
+        return cls(F.coalesce(salts[F.col(column)], F.lit(1)), salt_by)
 
     def join(self, rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
         """Left-join a table that grows with the data, so never by broadcast.

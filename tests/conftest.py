@@ -29,12 +29,23 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def many_partitions(spark):
+def configure(spark):
+    """Change a session setting until the test ends."""
+    previous = {}
+
+    def change(name, value):
+        previous.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in previous.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_partitions(configure):
     """Keep small shuffles in several partitions, as they would be on a large table."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
 @pytest.fixture(scope="session")

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from millrace.models.boosting import Settings
+from millrace.operators import joins
 from millrace.plans.forecast import boosted, comparison, linear, matrix, recurrent, sql, windows
 from millrace.plans.forecast.delivery import check_forecast
 from millrace.plans.retail.sql import FEATURE_PANEL, MERGED_SCORING_KEYS
@@ -56,6 +57,12 @@ def test_job_matches_its_sql(spark, data_dir, job):
     assert_same_rows(job(spark, data_dir), run_sql(STATEMENTS[job], data_dir))
 
 
+def test_salting_a_much_requested_item_changes_no_window(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+    found = windows.sales_windows(spark, awkward_dir).drop("shop_id", "item_id")
+    assert_same_rows(found, run_sql(sql.SEQUENCE_DATASET, awkward_dir))
+
+
 def test_the_tree_matrix_matches_its_sql(spark, small_dir, panel_dir):
     found = matrix.tree_training_matrix(spark, small_dir, panel_dir=panel_dir)
     assert_same_rows(found, run_sql(sql.TREE_TRAINING_MATRIX, small_dir))

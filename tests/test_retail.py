@@ -49,6 +49,11 @@ STATEMENTS = {
 SALES_HEADER = "sale_date,date_block_num,shop_id,item_id,item_price,item_cnt_day\n"
 
 
+def model_panel(spark, data_dir):
+    totals, keys = levels.pair_totals(spark, data_dir), cleaning.read_scoring_keys(spark, data_dir)
+    return panel.model_panel(totals, keys, dimensions.read_catalog(spark, data_dir))
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_job_matches_its_sql(spark, data_dir, job):
     assert_same_rows(job(spark, data_dir), run_sql(STATEMENTS[job], data_dir))
@@ -76,9 +81,9 @@ def test_jobs_read_csv_input_as_well(spark, awkward_dir, tmp_path):
 
 def test_salting_a_much_requested_item_changes_nothing(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
-    salted = panel.sale_recency(spark, awkward_dir)
+    salted = model_panel(spark, awkward_dir)
     assert "xxhash64(id" in plan_of(salted)
-    assert_same_rows(salted, run_sql(sql.SALE_RECENCY, awkward_dir))
+    assert_same_rows(salted, run_sql(sql.FEATURE_PANEL, awkward_dir))
 
 
 def test_the_stored_panel_matches_its_sql(spark, small_dir, panel_dir):
@@ -126,10 +131,9 @@ def test_features_of_a_panel_worked_out_by_hand(spark, tmp_path):
     ]
 
 
-def test_the_panel_is_exploded_last_and_stays_in_compiled_code(spark, awkward_dir):
-    totals = levels.pair_totals(spark, awkward_dir)
-    keys = cleaning.read_scoring_keys(spark, awkward_dir)
-    rows = panel.model_panel(totals, keys, dimensions.read_catalog(spark, awkward_dir))
+def test_the_panel_is_exploded_last_and_stays_in_compiled_code(spark, awkward_dir, configure):
+    configure("spark.sql.codegen.maxFields", "100")
+    rows = model_panel(spark, awkward_dir)
     plan = plan_of(rows)
     assert not re.search("Exchange|Sort|Window", plan[: plan.index("Generate")])
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)

@@ -36,15 +36,12 @@ def test_a_wrong_header_or_type_fails_the_read(spark, tmp_path, content):
         read_csv(spark, str(tmp_path), "id bigint, name string").collect()
 
 
-def test_lines_keep_their_order_over_files_and_pieces(spark, tmp_path):
+def test_lines_keep_their_order_over_files_and_pieces(spark, tmp_path, configure):
     lines = [f"line {number}" for number in range(900)]
     for name, start in {"part-2": 0, "part-10": 300, "rest": 600}.items():
         (tmp_path / name).write_text("\n".join(lines[start : start + 300]))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    try:
-        assert sorted(read_lines(spark, str(tmp_path)).collect()) == list(enumerate(lines))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    configure("spark.sql.files.maxPartitionBytes", "700")
+    assert sorted(read_lines(spark, str(tmp_path)).collect()) == list(enumerate(lines))
 
 
 def test_lines_survive_text_files(spark, tmp_path, many_partitions):
