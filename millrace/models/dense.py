@@ -112,10 +112,10 @@ class SupervisedAutoencoder:
         coder, scaled = Coder.of(layers), inputs / np.float32(self.scale)
         noise = self.noise * (2 * rng.random(scaled.shape, np.float32) - 1)
         encoded = activations(coder.encoder, scaled + noise)
-        decoded, judged = (activations(part, encoded[-1]) for part in (coder.decoder, coder.head))
+        decoded, scored = (activations(part, encoded[-1]) for part in (coder.decoder, coder.head))
         errors = decoded[-1] - scaled
-        metrics, class_slope = _class_loss(judged[-1], labels)
+        metrics, class_slope = _class_loss(scored[-1], labels)
         decoder, via_decoder = dense_gradients(coder.decoder, decoded, 2 * errors / errors.size)
-        head, via_head = dense_gradients(coder.head, judged, self.class_weight * class_slope)
+        head, via_head = dense_gradients(coder.head, scored, self.class_weight * class_slope)
         encoder, _ = dense_gradients(coder.encoder, encoded, via_decoder + via_head)
         return self._joint(errors, metrics), encoder + decoder + head

@@ -75,8 +75,8 @@ def colour_image_classification(
     scored = _with_probabilities(validation, trial.layers).union(
         _with_probabilities(plain.where("split != 'valid'"), final.layers)
     )
-    judged = scored.withColumns({"predicted": argmax(F.col("probabilities")), "loss": label_loss()})
-    predictions = output.table("predictions", judged)
+    rows = scored.withColumns({"predicted": argmax(F.col("probabilities")), "loss": label_loss()})
+    predictions = output.table("predictions", rows)
     scores = F.avg("loss").alias("loss"), accuracy().alias("accuracy")
     output.table("scores", predictions.groupBy("split").agg(*scores))
     return predictions
