@@ -45,11 +45,11 @@ def _add_job(commands: argparse.Action, job: Callable) -> None:
     parser.add_argument("--result", metavar="DIR", help=meaning)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> None:
     """Run the job that the arguments name, and store or show its result."""
     parser = argparse.ArgumentParser(prog="millrace", description="Run one Spark job.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for job in JOBS:
+    for job in jobs:
         _add_job(commands, job)
     options = vars(parser.parse_args(arguments))
     job, result_dir = options.pop("job"), options.pop("result")

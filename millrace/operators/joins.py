@@ -4,11 +4,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, MapType
 
 from millrace.operators.sizing import BROADCAST_ROWS, has_at_most, shuffle_width
+from millrace.sources.workspace import local_table
 
 # The number of ways in which each key of a lookup that is too large to broadcast is split.
 LOOKUP_SALTS = 32
@@ -49,36 +49,42 @@ def look_up(
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of a column that have too many rows for one task, and how to join around them.
+    """The keys that have too many rows for one task, and how to join around them.
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate, so this does.
+    `pieces` holds the hash of each such key and the number of ways in which it is split.
     """
 
-    salts: Column | None
+    key: Sequence[str]
     salt_by: str
+    pieces: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str, salt_by: str) -> "HotKeys":
-        """Cut the rows of each value of a non-null column into pieces smaller than a partition.
+    def of(cls, rows: DataFrame, *key: str, salt_by: str) -> "HotKeys":
+        """Cut the rows of each key into pieces smaller than a partition.
 
-        Only a few values per partition can have more than one piece, which bounds their list.
+        Only a few keys per partition can have more than one piece, which bounds their table.
         """
         piece = max(HOT_KEY_ROWS, rows.count() / shuffle_width(rows) / _PIECES_PER_PARTITION)
-        crowded = rows.groupBy(column).count().where(F.col("count") > piece).collect()
-        if not crowded:
-            return cls(None, salt_by)
-        entries = [part for value, count in crowded for part in (value, math.ceil(count / piece))]
-        kind = MapType(rows.schema[column].dataType, IntegerType())
-        salts = F.create_map(*map(F.lit, entries)).cast(kind)
-        return cls(F.coalesce(salts[F.col(column)], F.lit(1)), salt_by)
-
-    def join(self, rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-        """Left-join a table that grows with the data, so never by broadcast.
-
-        The rows of hot values are salted, and only the table's rows for those values are repeated.
+        crowded = rows.groupBy(F.xxhash64(*key)).count().where(F.col("count") > piece).collect()
+        pieces = [{"_key": hashed, "_salts": math.ceil(count / piece)} for hashed, count in crowded]
+        return cls(key, salt_by, local_table(rows.sparkSession, pieces) if pieces else None)
+
+    def _salted(self, df: DataFrame, salt: str) -> DataFrame:
+        hashed = df.withColumn("_key", F.xxhash64(*self.key))
+        counted = hashed.join(F.broadcast(self.pieces), "_key", "left").fillna(1, "_salts")
+        return counted.withColumn("_salt", F.expr(salt)).drop("_key", "_salts")
+
+    def join(
+        self, rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left"
+    ) -> DataFrame:
+        """Join a table that grows with the data, so never by broadcast.
+
+        The rows of hot keys are salted, and only the table's rows for those keys are repeated.
+        The key's columns must have the same types on both sides.
         """
-        if self.salts is None:
-            return rows.join(table.hint("merge"), list(on), "left")
-        salted = rows.withColumn("salt", F.pmod(F.xxhash64(self.salt_by), self.salts).cast("int"))
-        copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), self.salts - 1)))
-        return salted.join(copies.hint("merge"), [*on, "salt"], "left").drop("salt")
+        if self.pieces is None:
+            return rows.join(table.hint("merge"), list(on), how)
+        salted = self._salted(rows, f"pmod(xxhash64({self.salt_by}), _salts)")
+        copies = self._salted(table, "explode(sequence(0, _salts - 1))")
+        return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")

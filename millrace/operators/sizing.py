@@ -1,11 +1,12 @@
 """Choices about broadcasts, partitions and generated code that depend on a table's size."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.session import setting
+
 # Rows of a few numbers or words each; this many make a broadcast of some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
@@ -50,12 +51,6 @@ def spread(table: DataFrame, unique_key: str) -> DataFrame:
     return table.repartition(cores, unique_key) if stored_bytes < cores * ROW_GROUP_BYTES else table
 
 
-@contextmanager
-def wide_rows(spark: SparkSession) -> Iterator[None]:
+def wide_rows(spark: SparkSession) -> AbstractContextManager:
     """Let the actions inside scan dozens of columns without fusing them into one method."""
-    previous = spark.conf.get(_METHOD_LIMIT_SETTING)
-    spark.conf.set(_METHOD_LIMIT_SETTING, _METHOD_LIMIT)
-    try:
-        yield
-    finally:
-        spark.conf.set(_METHOD_LIMIT_SETTING, previous)
+    return setting(spark, _METHOD_LIMIT_SETTING, _METHOD_LIMIT)

@@ -6,15 +6,17 @@ Everything goes to storage that all executors share, so losing an executor loses
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.session import setting
 from millrace.sources.files import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 log = logging.getLogger(__name__)
 
@@ -48,10 +50,14 @@ def _stored_copy(df: DataFrame, path: str) -> DataFrame:
     return stored.selectExpr(*[f"`{name}`" for name in df.columns])
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into a scratch table, which cuts its lineage and makes its size known."""
+def materialize(df: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute `df` once into a scratch table, which cuts its lineage and makes its size known.
+
+    The shuffles that led to it are freed at once. `options` go to the Parquet writer.
+    """
     path = f"{shared_folder(df.sparkSession).new_scratch_folder()}/rows"
-    df.write.parquet(path)
+    with setting(df.sparkSession, _FREE_SHUFFLES_SETTING, "true"):
+        df.write.options(**options or {}).parquet(path)
     return _stored_copy(df, path)
 
 
