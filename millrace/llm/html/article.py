@@ -135,7 +135,10 @@ def _is_near(slot: _Slot, core: _Slot, headline: _Slot | None) -> bool:
         return True
     branch = slot.path[depth]
     if depth == len(container):
-        return not headline or slot.last > min(headline.first, core.first - 1)
+        # A page without any container has its footer beside the paragraphs.
+        running = branch.tag in _PROSE or alike(branch, core.path[depth])
+        trails = depth == 1 and slot.first > core.last and not running
+        return not trails and (not headline or slot.last > min(headline.first, core.first - 1))
     own = container[depth]
     if depth == len(container) - 1 and (alike(branch, own) or branch.tag == own.tag == "section"):
         return branch.label == own.label
