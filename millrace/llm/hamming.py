@@ -190,13 +190,14 @@ def _meet_halfway(codes: DataFrame, distance: int) -> DataFrame:
 
     near = F.when(F.col("slot") <= distance // 2, F.col("code"))
     host = F.min(near).over(Window.partitionBy("key")).alias("other")
-    return _expand(codes, visits).select("code", host).where("code != other")
+    links = _expand(codes, visits).select("code", host).where("code != other")
+    return links.selectExpr("greatest(code, other) AS code", "least(code, other) AS other")
 
 
 def close_links(
     codes: DataFrame, distance: int, partitions: int | None = None, bucket_limit: int = BUCKET_LIMIT
 ) -> DataFrame:
-    """Links (``code``, ``other``) that connect all codes that differ in at most `distance` bits.
+    """Links from a ``code`` to a smaller ``other`` that connect all codes within `distance` bits.
 
     `codes` is a stored table of distinct bigints named ``code``. Every link is such a pair, and
     every such pair is a link or connected through links. A link may be listed more than once.
