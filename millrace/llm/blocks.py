@@ -9,15 +9,15 @@ by range, and the corpus-wide values return in the order in which they were aske
 import itertools
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from millrace.llm.arrow import arrow_schema
@@ -29,9 +29,9 @@ from millrace.sources.workspace import materialize
 BLOCK_BYTES = 8 * 2**20
 RANGE_WORDS = 1_000_000
 
-_BLOCKS = "block bigint, part int, n_docs bigint, n_words bigint, docs binary"
-_REQUESTS = "block bigint, part int, range bigint, keys binary, values binary"
-_ANSWERS = "block bigint, part int, range bigint, values binary, nonzero_keys bigint"
+_BLOCKS = "task int, block int, part int, n_docs bigint, n_words bigint, docs binary"
+_REQUESTS = "block int, part int, range int, keys binary, values binary"
+_ANSWERS = "block int, part int, range int, values binary, nonzero_keys bigint"
 
 # A block is compressed already, and so large that the writer must check its buffer after each.
 _BLOCK_FILES = {
@@ -41,6 +41,7 @@ _BLOCK_FILES = {
     "parquet.page.size.row.check.max": "1",
     "parquet.block.size": str(BLOCK_BYTES),
 }
+_ANSWER_FILES = _BLOCK_FILES | {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 class Block(NamedTuple):
@@ -58,8 +59,8 @@ class PartSize(NamedTuple):
     words: int = 0
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    numbers = itertools.count(TaskContext.get().partitionId() << 32)
+def _pack(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    task, numbers = TaskContext.get().partitionId(), itertools.count()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for batch in batches:
         for part in batch["part"].unique():
@@ -69,9 +70,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 with pa.ipc.new_stream(sink, docs.schema, options=options) as writer:
                     writer.write_batch(docs)
                 n_words = Words.of(docs["text"]).bounds[-1]
-                row = next(numbers), part, len(docs), n_words, sink.getvalue().to_pybytes()
-                names = ["block", "part", "n_docs", "n_words", "docs"]
-                yield pa.record_batch([[value] for value in row], names)
+                row = task, next(numbers), part, len(docs), n_words, sink.getvalue().to_pybytes()
+                yield pa.record_batch([[value] for value in row], schema=schema)
 
 
 def _unpack(row: pa.Table | pa.RecordBatch, answers: pa.Table | None = None) -> Block:
@@ -80,48 +80,80 @@ def _unpack(row: pa.Table | pa.RecordBatch, answers: pa.Table | None = None) ->
     return Block(row["block"][0].as_py(), row["part"][0].as_py(), *docs.columns, answers)
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys, and each key's place among them.
+
+    NumPy sorts integers several times faster than it finds their order. So positions take the place
+    of the hashes' low bits, and what little that leaves unsorted is put right afterwards.
+    """
+    if keys.dtype != np.uint64 or not len(keys):
+        return np.unique(keys, return_inverse=True)
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low).view(np.int64)
+    ordered = keys.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = keys.take(order)
+    is_new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+    places = np.empty(len(keys), np.int64)
+    places[order] = np.cumsum(is_new) - 1
+    return ordered[is_new], places
+
+
 @dataclass(frozen=True)
 class Tally:
-    """A pair of numbers per key, combined over the corpus. Keys must be evenly spread hashes.
+    """A value per key, combined over the corpus. Keys must be evenly spread hashes.
 
-    `combine` takes the pairs, the number of each one's group and the count of groups, and returns
-    a pair per group. It is applied within blocks and again across them.
+    `combine` takes the values, the number of each one's group and the count of groups, and returns
+    a value per group. It is applied within blocks and again across them.
     """
 
     name: str
-    key_type: str
-    value_type: str
+    key_type: np.dtype
+    value_type: np.dtype
     combine: Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 
-    def _pairs(self, cells: pa.ChunkedArray) -> np.ndarray:
-        return to_bytes(cells.combine_chunks())[0].view(self.value_type).reshape(-1, 2)
+    def _values(self, cells: pa.ChunkedArray) -> np.ndarray:
+        return np.frombuffer(to_bytes(cells.combine_chunks())[0], self.value_type)
+
+    def _combined(self, keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
+        keys, groups = _distinct(keys)
+        return keys, self.combine(values, groups, len(keys)).astype(self.value_type.base), groups
 
     def request(self, block: Block, keys: np.ndarray, values: np.ndarray, ranges: int) -> list:
         """The columns of a block's rows, one for each range in which it has keys."""
-        keys, groups = np.unique(keys, return_inverse=True)
-        values = self.combine(values, groups, len(keys)).astype(self.value_type, copy=False)
+        keys, values, _ = self._combined(keys, values)
         in_sort_order = keys.astype(keys.dtype.newbyteorder(">"))
-        leading_bits = in_sort_order.view(">u4")[:: keys.itemsize // 4].astype(np.int64)
-        used, firsts = np.unique(leading_bits * ranges >> 32, return_index=True)
+        own_range = in_sort_order.view(">u4")[:: keys.itemsize // 4].astype(np.int64) * ranges >> 32
+        firsts = np.flatnonzero(np.diff(own_range, prepend=-1))
         offsets = np.append(firsts, len(keys))
-        senders = [np.full(len(used), value) for value in (block.number, block.part)]
-        return [*senders, used, from_bytes(keys, offsets), from_bytes(values, offsets)]
+        senders = [np.full(len(firsts), value) for value in (block.number, block.part)]
+        return [*senders, own_range[firsts], from_bytes(keys, offsets), from_bytes(values, offsets)]
 
     def answer(self, requests: pa.Table) -> pa.Table:
         """Put the corpus-wide values in place of each block's own, for one range."""
         data, offsets = to_bytes(requests["keys"].combine_chunks())
-        keys, groups = np.unique(data.view(self.key_type), return_inverse=True)
-        totals = self.combine(self._pairs(requests["values"]), groups, len(keys))
-        totals = totals.astype(self.value_type, copy=False)
+        sent = data.view(self.key_type), self._values(requests["values"])
+        keys, totals, groups = self._combined(*sent)
         values = from_bytes(totals.take(groups, axis=0), offsets // keys.itemsize)
-        nonzero = np.full(len(requests), np.count_nonzero(totals[:, 0] | totals[:, 1]))
+        nonzero = np.full(len(requests), totals.reshape(len(keys), -1).any(axis=1).sum())
         answers = requests.select(["block", "part", "range"]).append_column("values", values)
         return answers.append_column("nonzero_keys", pa.array(nonzero))
 
     def look_up(self, block: Block, keys: np.ndarray) -> np.ndarray:
-        """The corpus-wide pair for each of `keys`, which must be those that the block sent."""
+        """The corpus-wide value for each of `keys`, which must be those that the block sent."""
         own = block.answers.filter(pc.equal(block.answers["tally"], self.name)).sort_by("range")
-        return self._pairs(own["values"]).take(np.unique(keys, return_inverse=True)[1], axis=0)
+        return self._values(own["values"]).take(_distinct(keys)[1], axis=0)
+
+
+def nonzero_keys(answers: DataFrame) -> int:
+    """How many distinct keys of a tally have a value other than zero."""
+    return answers.select("range", "nonzero_keys").distinct().groupBy().sum().first()[1] or 0
+
+
+def _grouped(df: DataFrame, number: str) -> GroupedData:
+    """Groups that are numbered in a row go to the tasks in turn, which is more even than hashing."""
+    return df.repartitionById(shuffle_width(df), number).groupBy(number)
 
 
 @dataclass(frozen=True)
@@ -130,23 +162,30 @@ class Corpus:
 
     blocks: DataFrame
     sizes: dict[int, PartSize]
-    answers: Sequence[DataFrame] = ()
 
     @classmethod
     def of(cls, docs: DataFrame) -> "Corpus":
         """Store ``doc_id``, ``text`` and ``part``, a small number. No block mixes parts."""
         rows = docs.selectExpr("bigint(doc_id) doc_id", "string(text) text", "int(part) part")
-        blocks = materialize(rows.mapInArrow(_pack, _BLOCKS), _BLOCK_FILES)
-        sizes = blocks.groupBy("part").sum("n_docs", "n_words").collect()
-        return cls(blocks, {part: PartSize(*size) for part, *size in sizes})
+        packed = rows.mapInArrow(partial(_pack, arrow_schema(_BLOCKS)), _BLOCKS)
+        blocks = materialize(packed, _BLOCK_FILES)
+        parts = blocks.groupBy("part").agg(F.sum("n_docs"), F.sum("n_words"), F.max("task")).collect()
+        tasks = max((last + 1 for *_, last in parts), default=0)
+        numbered = blocks.withColumn("block", F.col("block") * tasks + F.col("task"))
+        return cls(numbered, {part: PartSize(*size) for part, *size, _ in parts})
 
     def only(self, part: int) -> "Corpus":
-        """The blocks of one part, with their answers."""
-        blocks, *answers = [df.where(F.col("part") == part) for df in (self.blocks, *self.answers)]
-        return replace(self, blocks=blocks, answers=answers)
+        """The blocks of one part."""
+        own = self.blocks.where(F.col("part") == part)
+        return Corpus(own, {part: self.sizes.get(part, PartSize())})
 
-    def map(self, work: Callable[[Block], Sequence], columns: str) -> DataFrame:
-        """The rows that `work` makes of each block, as one array for each of the `columns`."""
+    def map(
+        self, work: Callable[[Block], Sequence], columns: str, answers: Sequence[DataFrame] = ()
+    ) -> DataFrame:
+        """The rows that `work` makes of each block, as one array for each of the `columns`.
+
+        Blocks are only shuffled if they are to meet the `answers` of earlier tallies.
+        """
         schema = arrow_schema(columns)
 
         def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,29 +193,28 @@ class Corpus:
                 for at in range(len(batch)):
                     yield pa.record_batch(list(work(_unpack(batch[at : at + 1]))), schema=schema)
 
-        def answered(block: pa.Table, answers: pa.Table) -> pa.Table:
-            return pa.table(list(work(_unpack(block, answers))), schema=schema)
+        def answered(block: pa.Table, own: pa.Table) -> pa.Table:
+            return pa.table(list(work(_unpack(block, own))), schema=schema)
 
-        if not self.answers:
+        if not answers:
             return self.blocks.mapInArrow(alone, columns)
-        answers = reduce(DataFrame.union, self.answers).select("block", "tally", "range", "values")
-        both = self.blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        own = reduce(DataFrame.union, answers).where(F.col("part").isin(list(self.sizes)))
+        both = _grouped(self.blocks, "block").cogroup(_grouped(own, "block"))
         return both.applyInArrow(answered, columns)
 
-    def tallied(self, tally: Tally, entries: Callable[[Block], tuple]) -> "Corpus":
+    def tally(
+        self, tally: Tally, entries: Callable[[Block], tuple], answers: Sequence[DataFrame] = ()
+    ) -> DataFrame:
         """Combine the keys and values that `entries` finds in each block, and store the answers."""
         words = sum(size.words for size in self.sizes.values())
         ranges = max(shuffle_width(self.blocks), math.ceil(words / RANGE_WORDS))
-        requests = self.map(lambda block: tally.request(block, *entries(block), ranges), _REQUESTS)
+
+        def request(block: Block) -> list:
+            return tally.request(block, *entries(block), ranges)
 
         def answer(requests: pa.Table) -> pa.Table:
             return tally.answer(requests)
 
-        answers = requests.groupBy("range").applyInArrow(answer, _ANSWERS)
-        stored = materialize(answers, _BLOCK_FILES | {"compression": "zstd"})
-        return replace(self, answers=[*self.answers, stored.withColumn("tally", F.lit(tally.name))])
-
-    def nonzero_keys(self) -> int:
-        """How many distinct keys of the latest tally have a value other than two zeros."""
-        ranges = self.answers[-1].select("range", "nonzero_keys").distinct()
-        return ranges.agg(F.sum("nonzero_keys")).first()[0] or 0
+        by_range = _grouped(self.map(request, _REQUESTS, answers), "range")
+        stored = materialize(by_range.applyInArrow(answer, _ANSWERS), _ANSWER_FILES)
+        return stored.withColumn("tally", F.lit(tally.name))

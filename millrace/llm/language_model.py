@@ -17,17 +17,22 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.blocks import Block, Corpus, PartSize, Tally
+from millrace.llm.blocks import Block, Corpus, PartSize, Tally, nonzero_keys
 from millrace.llm.words import ODD, Words, scramble
+from millrace.operators.tensors import Sums, sum_tensors
+from millrace.sources.workspace import materialize
 
 # The parts of the corpus: training texts that are kept or deleted for a while, and all others.
 _KEPT, _DELETED, _HELD_OUT = range(3)
 
-_BEGIN, _END = np.uint64(1), ODD
+_END = ODD
 _BUCKETS = 65
 
-# Likelihood ratios are counted to this many binary digits, which bounds the table of their counts.
-_RATIO_DIGITS = 8
+# Held-out tokens are counted in narrow cells of their log likelihood ratio, each with its mean. A
+# token beyond the outer cells is as good as wholly due to one side of the mixture. The logarithms
+# are rounded to binary fractions, whose sums are the same in any order.
+_MAX_OCTAVES, _CELLS_PER_OCTAVE, _FRACTIONS = 32, 32, 2**20
+_CELLS = 2 * _MAX_OCTAVES * _CELLS_PER_OCTAVE + 1
 _EM_STEPS, _EM_TOLERANCE = 2_000, 1e-9
 
 _SCORES = (
@@ -48,18 +53,28 @@ def _ngrams(block: Block, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     words = Words.of(block.texts, lower=True)
     firsts = words.bounds[:-1] + np.arange(len(block.texts))
     grams = [np.insert(words.hashes(), words.bounds[1:], _END)]
-    while len(grams) < order:
-        grams.append(scramble(_previous(grams[-1], firsts, _BEGIN)) + grams[0])
+    for begin_marks in range(1, order):
+        grams.append(scramble(_previous(grams[-1], firsts, begin_marks)) + grams[0])
     return grams, firsts
 
 
-def _occurrences(order: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
-    grams = _ngrams(block, order)[0][-1]
-    return grams, np.broadcast_to([block.part == _KEPT, block.part == _DELETED], (len(grams), 2))
+def _occurrences(orders: range, block: Block) -> tuple[np.ndarray, np.ndarray]:
+    grams = np.concatenate(_ngrams(block, orders[-1])[0][orders[0] - 1 :])
+    return grams, np.full(len(grams), float(block.part != _HELD_OUT))
 
 
 def _add(counts: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
-    return np.column_stack([np.bincount(groups, column, n_groups) for column in counts.T])
+    return np.bincount(groups, counts, n_groups)
+
+
+def _with_contexts(counts: list[np.ndarray], firsts: np.ndarray, size: PartSize) -> list:
+    """For each order in turn, the counts of the tokens' n-grams and then those of their contexts.
+
+    A token follows every word, so a context is as frequent as the shorter n-gram that it is.
+    """
+    contexts = [np.full(len(counts[0]), size.docs + size.words)]
+    contexts += [_previous(shorter, firsts, size.docs) for shorter in counts[:-1]]
+    return [column for pair in zip(counts, contexts) for column in pair]
 
 
 def _bucket(context_counts: np.ndarray) -> np.ndarray:
@@ -73,6 +88,7 @@ def fit_weights(buckets: np.ndarray, ratios: np.ndarray, tokens: np.ndarray) ->
     the orders below. Both sides start with one token, so that no weight reaches 0 or 1. A bucket
     without tokens takes the weight of the one below; bucket 0, of unseen contexts, has weight 0.
     """
+    tokens = tokens * (buckets > 0)
     totals, weights = np.bincount(buckets, tokens, _BUCKETS), np.full(_BUCKETS, 0.5)
     for _ in range(_EM_STEPS):
         own = weights[buckets] * ratios
@@ -87,57 +103,66 @@ def fit_weights(buckets: np.ndarray, ratios: np.ndarray, tokens: np.ndarray) ->
 
 @dataclass(frozen=True)
 class _Model:
-    """All of a model but its n-gram counts, which come with each block. It counts `parts`."""
+    """All of a model but its n-gram counts, which come with each block."""
 
-    tallies: Sequence[Tally]
-    sizes: Sequence[PartSize]
+    counts: Sequence[Tally]
+    training: PartSize
     vocabulary: int
-    parts: Sequence[int]
     weights: Sequence[np.ndarray] = ()
 
-    @property
-    def tokens(self) -> int:
-        return sum(self.sizes[part].docs + self.sizes[part].words for part in self.parts)
-
-    def _evidence(self, block: Block, order: int) -> tuple[list, list, np.ndarray]:
-        """Per order, the counts of each token's n-gram and of its context; and the first tokens.
-
-        A token follows every word, so a context is as frequent as the shorter n-gram that it is.
-        """
-        grams, firsts = _ngrams(block, order)
-        pairs = (tally.look_up(block, keys) for tally, keys in zip(self.tallies, grams))
-        counts = [sum(pair[:, part] for part in self.parts).astype(float) for pair in pairs]
-        texts = sum(self.sizes[part].docs for part in self.parts)
-        contexts = [_previous(shorter, firsts, texts) for shorter in counts[:-1]]
-        return counts, [np.full(len(grams[0]), float(self.tokens)), *contexts], firsts
-
-    def _interpolate(self, counts: list, contexts: list) -> np.ndarray | float:
+    def _interpolate(self, evidence: Sequence[np.ndarray]) -> np.ndarray | float:
         """Each token's probability under the orders that have weights so far."""
         probability = 1 / (self.vocabulary + 1)
-        for weights, count, context in zip(self.weights, counts, contexts):
-            weight = weights[_bucket(context)]
-            probability = weight * count / np.maximum(context, 1) + (1 - weight) * probability
+        for weights, count, context in zip(self.weights, evidence[::2], evidence[1::2]):
+            estimate = count / np.maximum(context, 1)
+            probability += weights.take(_bucket(context)) * (estimate - probability)
         return probability
 
-    def ratios(self, block: Block) -> list[np.ndarray]:
-        """Each token's bucket and likelihood ratio for the first order that has no weights yet."""
-        counts, contexts, _ = self._evidence(block, len(self.weights) + 1)
-        ratio = counts[-1] / np.maximum(contexts[-1], 1) / self._interpolate(counts, contexts)
-        fraction, exponent = np.frexp(ratio)
-        rounded = np.ldexp(np.round(fraction * 2**_RATIO_DIGITS), exponent - _RATIO_DIGITS)
-        return [values[contexts[-1] > 0] for values in (_bucket(contexts[-1]), rounded)]
+    def _count_ratios(self, *evidence: np.ndarray) -> Sums:
+        """Tokens by bucket and likelihood ratio, for the first order that has no weights yet."""
+        count, context = evidence[-2:]
+        ratio = count / np.maximum(context, 1) / self._interpolate(evidence)
+        octaves = np.log2(ratio.clip(2**-_MAX_OCTAVES, 2**_MAX_OCTAVES))
+        cells = _bucket(context) * _CELLS + ((octaves + _MAX_OCTAVES) * _CELLS_PER_OCTAVE).astype(int)
+        terms = {"tokens": None, "octaves": np.rint(octaves * _FRACTIONS) / _FRACTIONS}
+        return {name: np.bincount(cells, term, _BUCKETS * _CELLS) for name, term in terms.items()}
+
+    def fitted(self, deleted: Corpus, kept: PartSize, answers: list[DataFrame]) -> "_Model":
+        """Learn the weights, lowest order first, from what the kept texts say of the deleted."""
+        own = replace(self.counts[0], name="deleted")
+        orders = range(1, len(self.counts) + 1)
+
+        def without_own(block: Block) -> list:
+            grams, firsts = _ngrams(block, orders[-1])
+            to_delete = own.look_up(block, np.concatenate(grams)).reshape(len(grams), -1)
+            counts = [tally.look_up(block, keys) for tally, keys in zip(self.counts, grams)]
+            return _with_contexts(list(counts - to_delete), firsts, kept)
+
+        answers = [*answers, deleted.tally(own, partial(_occurrences, orders))]
+        columns = ", ".join(f"count_{order} bigint, context_{order} bigint" for order in orders)
+        evidence, model = materialize(deleted.map(without_own, columns, answers)), self
+        for order in orders:
+            sums = sum_tensors(evidence.select(evidence.columns[: 2 * order]), model._count_ratios)
+            tokens, octaves = (sums.get(name, np.zeros(0)) for name in ("tokens", "octaves"))
+            used = np.flatnonzero(tokens)
+            weights = fit_weights(used // _CELLS, 2 ** (octaves[used] / tokens[used]), tokens[used])
+            model = replace(model, weights=[*model.weights, weights])
+        return model
 
     def scores(self, block: Block) -> list:
-        counts, contexts, firsts = self._evidence(block, len(self.tallies))
-        add_one = (counts[0] + 1) / (self.tokens + self.vocabulary + 1)
+        grams, firsts = _ngrams(block, len(self.counts))
+        counts = [tally.look_up(block, keys) for tally, keys in zip(self.counts, grams)]
+        tokens = self.training.docs + self.training.words
+        add_one = (counts[0] + 1.0) / (tokens + self.vocabulary + 1)
+        interpolated = self._interpolate(_with_contexts(counts, firsts, self.training))
         return [
             block.doc_ids,
             np.full(len(firsts), block.part == _HELD_OUT),
             np.diff(firsts, append=len(add_one)),
             np.add.reduceat(counts[0] > 0, firsts, dtype=np.int64),
-            np.full(len(firsts), self.tokens),
+            np.full(len(firsts), tokens),
             np.add.reduceat(np.log10(add_one), firsts),
-            np.add.reduceat(np.log10(self._interpolate(counts, contexts)), firsts),
+            np.add.reduceat(np.log10(interpolated), firsts),
         ]
 
 
@@ -159,24 +184,19 @@ def score_documents(
     """
     if order < 1 or deleted_one_in < 2:
         raise ValueError("order must be at least 1, and deleted_one_in at least 2")
-    deleted = F.pmod(F.xxhash64("text"), F.lit(deleted_one_in)) == 0
-    part = F.when(held_out, _HELD_OUT).when(deleted, _DELETED).otherwise(_KEPT)
+    chosen = F.pmod(F.xxhash64("text"), F.lit(deleted_one_in)) == 0
+    part = F.when(held_out, _HELD_OUT).when(chosen, _DELETED).otherwise(_KEPT)
     corpus = Corpus.of(docs.select("doc_id", "text", part.alias("part")))
 
-    sizes = [corpus.sizes.get(part, PartSize()) for part in (_KEPT, _DELETED)]
-    count_type = np.min_scalar_type(sum(map(sum, sizes))).str
-    tallies = [Tally(f"{n}-grams", "<u8", count_type, _add) for n in range(1, order + 1)]
+    kept, deleted = (corpus.sizes.get(part, PartSize()) for part in (_KEPT, _DELETED))
+    training = PartSize(kept.docs + deleted.docs, kept.words + deleted.words)
+    count_type = np.promote_types(np.uint32, np.min_scalar_type(sum(training)))
+    counts = [Tally(f"{n}-grams", np.dtype("<u8"), count_type, _add) for n in range(1, order + 1)]
     # The highest order has the largest shuffle, so it goes while the least is stored.
-    for n in range(order, 0, -1):
-        corpus = corpus.tallied(tallies[n - 1], partial(_occurrences, n))
-
-    model = _Model(tallies, sizes, corpus.nonzero_keys(), parts=[_KEPT])
-    for _ in tallies:
-        ratios = corpus.only(_DELETED).map(model.ratios, "bucket int, ratio double")
-        counted = ratios.groupBy("bucket", "ratio").count().toArrow()
-        ordered = counted.sort_by([("bucket", "ascending"), ("ratio", "ascending")])
-        weights = fit_weights(*[column.to_numpy() for column in ordered.columns])
-        model = replace(model, weights=[*model.weights, weights])
-
-    scores = corpus.map(replace(model, parts=[_KEPT, _DELETED]).scores, _SCORES)
+    answers = [
+        corpus.tally(counts[n - 1], partial(_occurrences, range(n, n + 1)))
+        for n in range(order, 0, -1)
+    ]
+    model = _Model(counts, training, vocabulary=nonzero_keys(answers[-1]))
+    scores = corpus.map(model.fitted(corpus.only(_DELETED), kept, answers).scores, _SCORES, answers)
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))

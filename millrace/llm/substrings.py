@@ -9,6 +9,7 @@ Extensions that follow each other in both documents chain into maximal repeats.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -47,8 +48,8 @@ def _first_place(pairs: np.ndarray, groups: np.ndarray, n_groups: int) -> np.nda
     return np.column_stack([owners, _least(pairs[own, 1], groups[own], n_groups)])
 
 
-_ANCHORS = Tally("anchors", "<u8", "<i8", _owner_and_probes)
-_EXTENSIONS = Tally("extensions", "S16", "<i8", _first_place)
+_ANCHORS = Tally("anchors", np.dtype("<u8"), np.dtype(("<i8", 2)), _owner_and_probes)
+_EXTENSIONS = Tally("extensions", np.dtype("S16"), np.dtype(("<i8", 2)), _first_place)
 
 
 @dataclass(frozen=True)
@@ -152,9 +153,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 13) -> DataFrame:
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    return (
-        Corpus.of(docs.select("doc_id", "text", F.lit(0).alias("part")))
-        .tallied(_ANCHORS, lambda block: _Text.of(block, min_words).probes())
-        .tallied(_EXTENSIONS, lambda block: _Text.of(block, min_words).extensions())
-        .map(lambda block: _Text.of(block, min_words).without_repeats(), _RESULT)
-    )
+    corpus = Corpus.of(docs.select("doc_id", "text", F.lit(0).alias("part")))
+    read = partial(_Text.of, min_words=min_words)
+    hits = corpus.tally(_ANCHORS, lambda block: read(block).probes())
+    matches = corpus.tally(_EXTENSIONS, lambda block: read(block).extensions(), [hits])
+    return corpus.map(lambda block: read(block).without_repeats(), _RESULT, [hits, matches])
