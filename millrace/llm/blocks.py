@@ -26,7 +26,7 @@ from millrace.operators.sizing import shuffle_width
 from millrace.sources.workspace import materialize
 
 # These two bound the memory of a task: the text in a block, and the words per range of keys.
-BLOCK_BYTES = 8 * 2**20
+BLOCK_BYTES = 4 * 2**20
 RANGE_WORDS = 1_000_000
 
 _BLOCKS = "task int, block int, part int, n_docs bigint, n_words bigint, docs binary"
@@ -39,10 +39,12 @@ _BLOCK_FILES = {
     "parquet.enable.dictionary": "false",
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "1",
-    "parquet.block.size": str(BLOCK_BYTES),
+    "parquet.block.size": str(2 * BLOCK_BYTES),
 }
 _ANSWER_FILES = _BLOCK_FILES | {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
+Combine = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
+
 
 class Block(NamedTuple):
     """Some documents of one part of the corpus, with the answers to the tallies they asked for."""
@@ -105,24 +107,26 @@ class Tally:
     """A value per key, combined over the corpus. Keys must be evenly spread hashes.
 
     `combine` takes the values, the number of each one's group and the count of groups, and returns
-    a value per group. It is applied within blocks and again across them.
+    a value per group. It is applied across blocks, and first within each unless `summarise` is.
     """
 
     name: str
     key_type: np.dtype
     value_type: np.dtype
-    combine: Callable[[np.ndarray, np.ndarray, int], np.ndarray]
+    combine: Combine
+    summarise: Combine | None = None
 
     def _values(self, cells: pa.ChunkedArray) -> np.ndarray:
         return np.frombuffer(to_bytes(cells.combine_chunks())[0], self.value_type)
 
-    def _combined(self, keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _combined(self, combine: Combine, keys: np.ndarray, values: np.ndarray) -> tuple:
         keys, groups = _distinct(keys)
-        return keys, self.combine(values, groups, len(keys)).astype(self.value_type.base), groups
+        combined = combine(values, groups, len(keys))
+        return keys, combined.astype(self.value_type.base, copy=False), groups
 
     def request(self, block: Block, keys: np.ndarray, values: np.ndarray, ranges: int) -> list:
         """The columns of a block's rows, one for each range in which it has keys."""
-        keys, values, _ = self._combined(keys, values)
+        keys, values, _ = self._combined(self.summarise or self.combine, keys, values)
         in_sort_order = keys.astype(keys.dtype.newbyteorder(">"))
         own_range = in_sort_order.view(">u4")[:: keys.itemsize // 4].astype(np.int64) * ranges >> 32
         firsts = np.flatnonzero(np.diff(own_range, prepend=-1))
@@ -134,7 +138,7 @@ class Tally:
         """Put the corpus-wide values in place of each block's own, for one range."""
         data, offsets = to_bytes(requests["keys"].combine_chunks())
         sent = data.view(self.key_type), self._values(requests["values"])
-        keys, totals, groups = self._combined(*sent)
+        keys, totals, groups = self._combined(self.combine, *sent)
         values = from_bytes(totals.take(groups, axis=0), offsets // keys.itemsize)
         nonzero = np.full(len(requests), totals.reshape(len(keys), -1).any(axis=1).sum())
         answers = requests.select(["block", "part", "range"]).append_column("values", values)

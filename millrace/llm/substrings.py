@@ -35,10 +35,16 @@ def _least(values: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
     return least
 
 
-def _owner_and_probes(pairs: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
-    """The first document that has a run as an anchor, and whether it is probed once or more."""
-    probes = np.minimum(np.bincount(groups, pairs[:, 1], n_groups), 2).astype(np.int64)
-    return np.column_stack([_least(pairs[:, 0], groups, n_groups), probes])
+def _index_block(pairs: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
+    """The first document that has a run as an anchor, and whether one or more documents probe it."""
+    owners, probers = (_least(ids, groups, n_groups) for ids in pairs.T)
+    others = np.bincount(groups[pairs[:, 1] != probers.take(groups)], minlength=n_groups) > 0
+    return np.column_stack([owners, 1 + others])
+
+
+def _merge_indexes(pairs: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
+    probers = np.minimum(np.bincount(groups, pairs[:, 1], n_groups), 2).astype(np.int64)
+    return np.column_stack([_least(pairs[:, 0], groups, n_groups), probers])
 
 
 def _first_place(pairs: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
@@ -48,7 +54,7 @@ def _first_place(pairs: np.ndarray, groups: np.ndarray, n_groups: int) -> np.nda
     return np.column_stack([owners, _least(pairs[own, 1], groups[own], n_groups)])
 
 
-_ANCHORS = Tally("anchors", np.dtype("<u8"), np.dtype(("<i8", 2)), _owner_and_probes)
+_ANCHORS = Tally("anchors", np.dtype("<u8"), np.dtype(("<i8", 2)), _merge_indexes, _index_block)
 _EXTENSIONS = Tally("extensions", np.dtype("S16"), np.dtype(("<i8", 2)), _first_place)
 
 
@@ -88,8 +94,8 @@ class _Text:
     def probes(self) -> tuple[np.ndarray, np.ndarray]:
         """Every window is a probe, and the anchors among them also enter the index."""
         firsts, keys, is_anchor = self._windows()
-        owners = np.where(is_anchor, self.doc_id[firsts], _NOBODY)
-        return keys, np.column_stack([owners, np.ones_like(owners)])
+        probers = self.doc_id[firsts]
+        return keys, np.column_stack([np.where(is_anchor, probers, _NOBODY), probers])
 
     def _around(self, windows: np.ndarray) -> np.ndarray:
         """Mark the first word of each passage of `min_words` that holds one of the windows."""
@@ -101,9 +107,9 @@ class _Text:
     def _extend(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Extend both sides of the hits: first words, digests, and which are an anchor's."""
         windows, keys, is_anchor = self._windows()
-        owners, probes = _ANCHORS.look_up(self.block, keys).T
+        owners, probers = _ANCHORS.look_up(self.block, keys).T
         of_probes = self._around(windows[owners < self.doc_id[windows]])
-        of_anchors = self._around(windows[is_anchor & (probes > 1)])
+        of_anchors = self._around(windows[is_anchor & (probers > 1)])
         firsts = np.flatnonzero(of_probes | of_anchors)
         passages = self.words.passages(firsts, firsts + self.min_words)
         digests = np.fromiter(map(xxhash.xxh3_128_digest, passages), "S16", len(firsts))
