@@ -162,13 +162,23 @@ class Translator:
         state = recurrent_step(decoder, decoder.kernel[ids] + decoder.bias, state)
         return out(state.output), state
 
-    def greedy_ids(self, language: str, state: State, start: int, steps: int) -> np.ndarray:
-        """The likeliest id at each step, each being read as the next input."""
-        picked = [np.full(len(state.output), start)]
-        for _ in range(steps):
-            scores, state = self._read(language, picked[-1], state)
-            picked.append(scores.argmax(axis=1))
-        return np.stack(picked[1:], axis=1)
+    def greedy_ids(
+        self, language: str, state: State, start: int, stops: list[int], steps: int
+    ) -> np.ndarray:
+        """The likeliest id at each step, each being read as the next input.
+
+        A row that picks one of the `stops` is not computed any further, and ends in zeros.
+        """
+        picked = np.zeros((len(state.output), steps), int)
+        rows, ids = np.arange(len(picked)), np.full(len(picked), start)
+        for step in range(steps):
+            scores, state = self._read(language, ids, state)
+            picked[rows, step] = ids = scores.argmax(axis=1)
+            going = ~np.isin(ids, stops)
+            if not going.any():
+                break
+            rows, ids, state = rows[going], ids[going], State(state.output[going], state.cell[going])
+        return picked
 
     def label_probabilities(
         self, language: str, state: State, ids: np.ndarray, labels: np.ndarray

@@ -1,54 +1,80 @@
 """Scoring translations with unsmoothed BLEU (Papineni et al., 2002).
 
-Spark has no intersection of multisets. One built from its array functions is very slow, and
-exploding the n-grams turns each sentence into hundreds of rows, so they are counted in Python.
+Spark has no intersection of multisets, and exploding the n-grams would turn each sentence into
+hundreds of rows. So the n-grams of a whole Arrow batch are numbered and counted as flat arrays.
 """
 
-import math
-import re
-from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Runs of one up to this many tokens are compared.
 ORDER = 4
 
-WORD = r"[^ \t\n]+"
+_BLANKS = r" \t\n"
+WORD = f"[^{_BLANKS}]+"
 
+# For each token of some texts, in order: the number of its text, and a number for the token.
+Tokens = tuple[np.ndarray, np.ndarray]
 
-def _ngrams(tokens: Sequence[str], n: int) -> Counter:
-    return Counter(tokens[start : start + n] for start in range(len(tokens) - n + 1))
 
+def _characters(texts: pa.Array) -> Tokens:
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0].as_py()
+    owners = np.repeat(np.arange(len(texts)), pc.utf8_length(texts))
+    return owners, np.frombuffer(joined.encode("utf-32-le"), "<u4")
 
-def _score(reference: Sequence[str], hypothesis: Sequence[str]) -> float:
-    """The geometric mean of the n-gram precisions, times a penalty for a short hypothesis."""
-    if len(hypothesis) < ORDER:
-        return 0.0
-    precisions = [
-        (_ngrams(hypothesis, n) & _ngrams(reference, n)).total() / (len(hypothesis) - n + 1)
-        for n in range(1, ORDER + 1)
-    ]
-    brevity = min(1.0, math.exp(1 - len(reference) / len(hypothesis)))
-    return math.prod(precisions) ** (1 / ORDER) * brevity
 
+def _words(texts: pa.Array) -> Tokens:
+    pieces = pc.split_pattern_regex(texts, f"[{_BLANKS}]+")
+    words = pieces.flatten()
+    filled = pc.binary_length(words).to_numpy() > 0
+    numbers = words.dictionary_encode().indices.to_numpy()
+    return pc.list_parent_indices(pieces).to_numpy()[filled], numbers[filled]
 
-def _bleu(reference: str, hypothesis: str, tokenise: Callable[[str], Sequence[str]]) -> Column:
-    @F.pandas_udf("double")
-    def bleu(references: pd.Series, hypotheses: pd.Series) -> pd.Series:
-        pairs = zip(references.fillna(""), hypotheses.fillna(""))
-        return pd.Series([_score(*map(tokenise, pair)) for pair in pairs], dtype=float)
 
-    return bleu(reference, hypothesis)
+def _scores(owners: np.ndarray, tokens: np.ndarray, pairs: int) -> np.ndarray:
+    """Score texts ``pairs + i`` against texts ``i``.
+
+    That is the geometric mean of the n-gram precisions, times a penalty for a short hypothesis.
+    """
+    expected, given = np.bincount(owners, minlength=2 * pairs).reshape(2, pairs)
+    starts, grams, product = np.arange(len(tokens)), owners % pairs, np.ones(pairs)
+    base, padded = int(tokens.max(initial=0)) + 1, np.append(owners, -1)
+    for ahead in range(ORDER):
+        whole = padded[starts + ahead] == owners[starts]
+        starts = starts[whole]
+        distinct, grams = np.unique(grams[whole] * base + tokens[starts + ahead], return_inverse=True)
+        sides, pair_of = np.divmod(owners[starts], pairs)
+        counts = np.bincount(2 * grams + sides, minlength=2 * len(distinct))
+        pair_of_gram = np.zeros(len(distinct), np.intp)
+        pair_of_gram[grams] = pair_of
+        found = np.bincount(pair_of_gram, np.minimum(counts[::2], counts[1::2]), pairs)
+        product *= found / np.maximum(given - ahead, 1)
+    return product ** (1 / ORDER) * np.exp(np.minimum(1 - expected / np.maximum(given, 1), 0))
+
+
+def _bleu(reference: str, hypothesis: str, tokenise: Callable[[pa.Array], Tokens]) -> Column:
+    @F.arrow_udf("double")
+    def bleu(references: pa.Array, hypotheses: pa.Array) -> pa.Array:
+        """Each distinct pair of a batch is scored once."""
+        coded = pa.concat_arrays([references, hypotheses]).fill_null("").dictionary_encode()
+        texts, numbers = coded.dictionary, coded.indices.to_numpy().astype(np.int64).reshape(2, -1)
+        pairs, rows = np.unique(numbers[0] * len(texts) + numbers[1], return_inverse=True)
+        both = texts.take(np.concatenate(np.divmod(pairs, len(texts)))).cast(pa.string())
+        return pa.array(_scores(*tokenise(both), len(pairs))[rows])
+
+    return bleu(F.col(reference).cast("string"), F.col(hypothesis).cast("string"))
 
 
 def char_bleu(reference: str, hypothesis: str) -> Column:
     """The score of one text column against another by code points. Null text counts as empty."""
-    return _bleu(reference, hypothesis, str)
+    return _bleu(reference, hypothesis, _characters)
 
 
 def word_bleu(reference: str, hypothesis: str) -> Column:
     """The same by words: the pieces between spaces, tabs and newlines."""
-    return _bleu(reference, hypothesis, lambda text: tuple(re.findall(WORD, text)))
+    return _bleu(reference, hypothesis, _words)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.bleu import WORD, char_bleu, word_bleu
+from millrace.operators.joins import HotKeys
 from millrace.operators.sizing import shuffle_width
 from millrace.plans.translation.corpora import CORPORA, TARGETS, aligned_corpora, clean_texts
 from millrace.sources.tables import read_table
@@ -17,7 +18,7 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.drop("requested_at").distinct()
 
 
-def _references(spark: SparkSession, data_dir: str) -> DataFrame:
+def reference_translations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aligned sentence's cleaned translation per corpus, under its cleaned source."""
     sentences = clean_texts(aligned_corpora(spark, data_dir), "source", *TARGETS)
     targets = ", ".join(f"'{name}', line_no_{name}, target_{name}" for name in CORPORA)
@@ -26,10 +27,20 @@ def _references(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _popular_sentences(spark: SparkSession, data_dir: str, salt_by: str) -> HotKeys:
+    return HotKeys.of(read_table(spark, data_dir, "translation_log"), *_LOOKUP, salt_by=salt_by)
+
+
+def matched_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reply beside each reference. The replies to a popular sentence go to several tasks."""
+    replies = _requests(spark, data_dir).where("hypothesis IS NOT NULL")
+    popular = _popular_sentences(spark, data_dir, salt_by="request_id")
+    return popular.join(replies, reference_translations(spark, data_dir), _LOOKUP, "inner")
+
+
 def sentence_bleu_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The character BLEU of every reply, against each known translation of the requested text."""
-    replies = _requests(spark, data_dir).where("hypothesis IS NOT NULL")
-    matched = replies.join(_references(spark, data_dir), _LOOKUP)
+    matched = matched_replies(spark, data_dir)
     balanced = matched.repartition(shuffle_width(matched), "request_id", "line_no")
     return balanced.select("request_id", "line_no", "reference", char_bleu(*_TEXTS).alias("bleu"))
 
@@ -41,8 +52,9 @@ def translation_system_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     reply = ["system_name", *_LOOKUP, "hypothesis"]
     replies = _requests(spark, data_dir).groupBy(*reply).agg(F.count("*").alias("requests"))
-    references = _references(spark, data_dir).groupBy(*_LOOKUP, "reference").count()
-    matched = replies.join(references, _LOOKUP, "left")
+    references = reference_translations(spark, data_dir).groupBy(*_LOOKUP, "reference").count()
+    popular = _popular_sentences(spark, data_dir, salt_by="system_name, hypothesis")
+    matched = popular.join(replies, references, _LOOKUP)
     expected, given = (F.regexp_extract_all(text, F.lit(WORD), 0) for text in _TEXTS)
     scores = {
         "pairs": F.lit(1),

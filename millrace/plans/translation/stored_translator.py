@@ -11,11 +11,13 @@ from millrace.functions.arrays import PADDING
 from millrace.functions.scores import PROBABILITY_MARGIN
 from millrace.functions.text import START_MARK, STOP_MARK, clean_sentence
 from millrace.models.stored import Translator
+from millrace.operators.joins import HotKeys
 from millrace.operators.sizing import shuffle_width
 from millrace.operators.tensors import map_tensors
 from millrace.plans.translation.corpora import CORPORA
 from millrace.plans.translation.dataset import SIDES, encode_sentences, numbered_sentences
 from millrace.sources.tables import read_table
+from millrace.sources.workspace import materialize
 
 # The ids and the sequence length with which the stored translator was built, on all its sides.
 ALPHABET = Alphabet(f"{START_MARK}{STOP_MARK} {string.ascii_lowercase}", length=64)
@@ -33,6 +35,7 @@ def greedy_translation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Translate every requested sentence into both languages, one likeliest character at a time.
 
     `stop_a` and `stop_b` tell what ended each translation: a newline, padding or its length.
+    Each distinct cleaned text is translated once.
     """
     translator = _load(spark, data_dir)
     steps = ALPHABET.length + 1
@@ -40,7 +43,7 @@ def greedy_translation(spark: SparkSession, data_dir: str) -> DataFrame:
     def translate(ids: np.ndarray) -> list[np.ndarray]:
         state, results = translator.encode(ids), []
         for corpus in CORPORA:
-            picked = translator.greedy_ids(corpus, state, START_ID, steps)
+            picked = translator.greedy_ids(corpus, state, START_ID, list(STOPS), steps)
             stopped = np.isin(picked, list(STOPS)).cumsum(axis=1) > 0
             stop_id = picked[np.arange(len(picked)), stopped.argmax(axis=1)]
             cause = np.select([stop_id == id_ for id_ in STOPS], list(STOPS.values()), "length")
@@ -48,14 +51,16 @@ def greedy_translation(spark: SparkSession, data_dir: str) -> DataFrame:
         return results
 
     log = read_table(spark, data_dir, "translation_log").where("source_text IS NOT NULL")
-    requests = log.select("request_id", "source_text").distinct()
-    sources = requests.repartition(shuffle_width(log), "request_id").select(
-        "request_id", ALPHABET.encode(clean_sentence(F.col("source_text"))).alias("ids")
-    )
+    source = F.right(clean_sentence(F.col("source_text")), F.lit(ALPHABET.length)).alias("source")
+    requests = materialize(log.select("request_id", source).distinct())
+    sources = requests.select("source").distinct().repartition(shuffle_width(log), "source")
+    encoded = sources.withColumn("ids", ALPHABET.encode(F.col("source")))
     outputs = ", ".join(f"translation_{name} array<int>, stop_{name} string" for name in CORPORA)
     texts = [f"translation_{name}" for name in CORPORA]
-    translated = map_tensors(sources, translate, ["ids"], outputs, rows_per_call=128)
-    return translated.withColumns({name: ALPHABET.decode(F.col(name)) for name in texts})
+    translated = map_tensors(encoded, translate, ["ids"], outputs, rows_per_call=128)
+    decoded = translated.withColumns({name: ALPHABET.decode(F.col(name)) for name in texts})
+    popular = HotKeys.of(requests, "source", salt_by="request_id")
+    return popular.join(requests, decoded, ["source"]).drop("source")
 
 
 def translator_sequence_loss(spark: SparkSession, data_dir: str) -> DataFrame:
