@@ -1,77 +1,75 @@
 """Word vectors from a factorised co-occurrence matrix.
 
 Skip-gram training implicitly factorises how much likelier than chance words are to be neighbours
-(Levy and Goldberg, 2014). Doing so explicitly takes one aggregation and gives the same vectors on
-every run. Neighbours are hashed into a fixed number of buckets, so the only matrix held in one
-place is buckets by buckets, whatever the size of the vocabulary.
+(Levy and Goldberg, 2014). Here that sparse table is counted in one aggregation and factorised by
+MLlib's alternating least squares, so no task ever holds the vocabulary.
 """
 
-import numpy as np
+import math
+
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.models.projection import leading_eigenvectors
-from millrace.operators.tensors import map_tensors, sum_tensors
-from millrace.sources.workspace import materialize
+from millrace.operators.joins import look_up
+from millrace.operators.ranking import number_rows
+from millrace.sources.workspace import enable_checkpoints, materialize
 
-BUCKETS = 1024
+_CELLS_PER_BLOCK = 1_000_000
+_ITERATIONS = 8
 
-# Added to every association, so that no word's vector is all zeros.
-_FLOOR = 1e-3
+# How much more a unit of association weighs than a pair of words that are not associated.
+_CONFIDENCE = 5.0
 
 
-def _neighbour_counts(sentences: DataFrame, reach: int, min_count: int) -> DataFrame:
-    """Per `word`: its `freq`, and the `counts` per bucket of the words near it, itself included."""
+def _neighbour_counts(sentences: DataFrame, reach: int) -> DataFrame:
+    """How often, `n`, each `word` has a `context` near it. A word is its own, `freq` times."""
     nearby = f"sequence(greatest(position - {reach}, 0), least(position + {reach}, last))"
-    cells = (
+    return (
         sentences.selectExpr("tokens", "size(tokens) - 1 AS last")
         .selectExpr("*", "posexplode_outer(tokens) AS (position, word)")
         .where("word IS NOT NULL")
         .selectExpr("*", f"explode({nearby}) AS other")
-        .groupBy("word", F.expr(f"pmod(hash(tokens[other]), {BUCKETS}) AS bucket"))
+        .groupBy("word", F.expr("tokens[other] AS context"))
         .agg(F.count("*").alias("n"), F.expr("count_if(other = position) AS freq"))
     )
-    words = cells.groupBy("word").agg(
-        F.sum("freq").alias("freq"), F.expr("collect_list(struct(bucket, n)) AS cells")
-    )
-    return words.where(F.col("freq") >= min_count).selectExpr(
-        "word", "freq", "map_from_entries(cells) AS counts"
-    )
 
 
-def _dense(counts: np.ndarray) -> np.ndarray:
-    """A matrix of words by buckets, from each word's list of buckets and counts."""
-    matrix = np.zeros((len(counts), BUCKETS))
-    for row, cells in zip(matrix, counts):
-        buckets, values = zip(*cells)
-        row[list(buckets)] = values
-    return matrix
+def _associations(cells: DataFrame, words: DataFrame, min_count: int) -> DataFrame:
+    """The positive mutual information of numbered words and contexts; a word keeps its own cell."""
+    total = words.agg(F.sum("total")).first()[0] or 0
+    for side, known in {"word": words.where(F.col("freq") >= min_count), "context": words}.items():
+        numbered = known.selectExpr(f"word AS {side}", f"id AS {side}_id", f"total AS {side}_total")
+        cells = look_up(cells, numbered, [side], salt_by=["word", "context"])
+    information = f"ln(n / word_total * {total} / context_total)"
+    kept = cells.where(f"word_id IS NOT NULL AND ({information} > 0 OR word = context)")
+    return kept.selectExpr("word_id", "context_id", f"greatest({information}, 0.001) AS rating")
 
 
 def fit_word_vectors(
-    sentences: DataFrame, size: int = 16, reach: int = 5, min_count: int = 5
+    sentences: DataFrame, size: int = 16, reach: int = 5, min_count: int = 5, seed: int = 42
 ) -> DataFrame:
     """A `word`, `freq` and `embedding` for each word that occurs `min_count` times in `tokens`.
 
-    A word's neighbours are those at most `reach` places away in the same sentence.
+    A word's neighbours are all those at most `reach` places away in the same sentence.
     """
-    words = materialize(_neighbour_counts(sentences, reach, min_count))
-    totals = words.select(F.explode("counts")).groupBy("key").sum("value").collect()
-    chance = _dense([totals])[0] + 1 if totals else np.ones(BUCKETS)
-    chance /= chance.sum()
-
-    def associations(counts: np.ndarray) -> np.ndarray:
-        matrix = _dense(counts)
-        lift = matrix / matrix.sum(axis=1, keepdims=True) / chance
-        strength = np.log(np.maximum(lift, 1)) + _FLOOR
-        return strength / np.linalg.norm(strength, axis=1, keepdims=True)
-
-    def products(counts: np.ndarray) -> dict:
-        rows = associations(counts)
-        return {"products": rows.T @ rows}
+    cells = materialize(_neighbour_counts(sentences, reach))
+    totals = cells.groupBy("word").agg(F.sum("freq").alias("freq"), F.sum("n").alias("total"))
+    words = number_rows(totals, ["word"], "id").rows
+    ratings = materialize(_associations(cells, words, min_count))
+    blocks = math.ceil(ratings.count() / _CELLS_PER_BLOCK)
+    if not blocks:
+        return words.limit(0).selectExpr("word", "freq", "array(0F) AS embedding")
 
-    sums = sum_tensors(words.select("counts"), products)
-    axes = leading_eigenvectors(sums.get("products", np.eye(BUCKETS)), size)
-    return map_tensors(
-        words, lambda counts: [associations(counts) @ axes], ["counts"], "embedding array<float>"
+    enable_checkpoints(sentences.sparkSession)
+    factoriser = ALS(
+        rank=size,
+        maxIter=_ITERATIONS,
+        implicitPrefs=True,
+        alpha=_CONFIDENCE,
+        userCol="word_id",
+        itemCol="context_id",
+        seed=seed,
     )
+    factors = factoriser.setNumBlocks(blocks).fit(ratings).userFactors
+    return words.join(factors, "id").selectExpr("word", "freq", "features AS embedding")

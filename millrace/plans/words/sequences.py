@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.arrays import pad
 from millrace.functions.text import STOP_WORDS, singular
-from millrace.operators.joins import look_up
+from millrace.operators.joins import look_up, sized_for_join
 from millrace.operators.spelling import nearest_known
 from millrace.operators.vocabulary import merge_counts, top_tokens
 from millrace.plans.words.tokens import VOCABULARY_SIZE, read_documents, split_known, word_counts
@@ -20,8 +20,8 @@ _DROPPED = 0
 def encode_documents(documents: DataFrame, spellings: DataFrame, length: int) -> DataFrame:
     """Turn `tokens` into their last `length` ids, given the `token_id` of each known `token`.
 
-    A document's tokens stay in one task, so only one row per document is ever shuffled. Position
-    and id travel in one bigint, which sorts far faster than a struct.
+    While the spellings can be broadcast, a document's tokens stay in one task and only one row per
+    document is shuffled. Position and id travel in one bigint, which sorts far faster than a struct.
     """
     tokens = documents.selectExpr("doc_id", "posexplode_outer(tokens) AS (position, token)")
     placed = f"IF(token_id != {_DROPPED}, shiftleft(bigint(position), 32) + token_id, NULL)"
@@ -62,7 +62,7 @@ def word_sequence_dataset(
     vocabulary = output.table("vocabulary", top_tokens(final_counts, size).drop("first_seen"))
 
     word_ids = usable.selectExpr("token AS word", "correction AS token").join(
-        F.broadcast(vocabulary), "token"
+        sized_for_join(vocabulary, size), "token"
     )
     numbered = forms.join(word_ids.select("word", "token_id"), "word").select("token", "token_id")
     dropped = forms.where(is_stop_word).select("token", F.lit(_DROPPED))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.text import singular, without_stop_words, words
+from millrace.operators.joins import sized_for_join
 from millrace.operators.sizing import for_sketching
 from millrace.operators.spelling import nearest_known
 from millrace.operators.vocabulary import token_counts, top_tokens
@@ -32,7 +33,7 @@ def split_known(counts: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     """Divide word counts into the numbered `size` commonest words and all the others."""
     counts = materialize(counts)
     known = materialize(top_tokens(counts, size))
-    return known, counts.join(F.broadcast(known), "token", "left_anti")
+    return known, counts.join(sized_for_join(known, size), "token", "left_anti")
 
 
 def document_word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,14 +12,14 @@ from millrace.sources.tables import read_spread, read_table
 from millrace.sources.workspace import JobOutput
 
 
-def _source_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = sentence_pairs(read_spread(spark, data_dir, "corpus_lines"))
     return pairs.select("line_no", words(F.col("source")).alias("tokens"))
 
 
 def embed_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source sentence as the stored vectors of its words; words without one are counted."""
-    sentences = _source_sentences(spark, data_dir)
+    sentences = source_sentences(spark, data_dir)
     tokens = sentences.selectExpr("line_no", "posexplode_outer(tokens) AS (position, word)")
     return (
         look_up(tokens, read_table(spark, data_dir, "word_vectors"), ["word"], salt_by=["line_no"])
@@ -40,5 +40,5 @@ def learn_word_vectors(
     The result is stored under the name of the input table that `embed_sentences` reads.
     """
     output = JobOutput(spark, "learn_word_vectors", output_dir)
-    vectors = fit_word_vectors(_source_sentences(spark, data_dir))
+    vectors = fit_word_vectors(source_sentences(spark, data_dir))
     return output.table("word_vectors.parquet", vectors)

@@ -63,3 +63,15 @@ def test_words_of_one_topic_get_similar_vectors(spark, tmp_path):
     for word in sum(topics, []):
         nearest = max(unit.keys() - {word}, key=lambda other: unit[word] @ unit[other])
         assert nearest[0] == word[0]
+
+
+def test_words_that_share_sentences_lie_closer_than_others(spark, large_dir):
+    rows = vectors.learn_word_vectors(spark, large_dir).collect()
+    assert sum(row.freq for row in rows) > 100_000
+    commonest = sorted(rows, key=lambda row: (-row.freq, row.word))[:200]
+    sentences = [set(row.tokens) for row in vectors.source_sentences(spark, large_dir).collect()]
+    holds = np.array([[row.word in sentence for row in commonest] for sentence in sentences], float)
+    linked = holds.T @ holds / len(holds) >= 2 * np.outer(holds.mean(axis=0), holds.mean(axis=0))
+    unit = np.array([row.embedding / np.linalg.norm(row.embedding) for row in commonest])
+    cosines, pairs = unit @ unit.T, ~np.eye(200, dtype=bool)
+    assert cosines[pairs & linked].mean() > cosines[pairs & ~linked].mean() + 0.02
