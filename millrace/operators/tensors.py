@@ -56,15 +56,17 @@ def map_tensors(
     names, kept_names = schema.fieldNames(), [field.name for field in kept]
     kinds = to_arrow_schema(schema).types[len(kept) :]
 
+    def call(rows: pa.RecordBatch) -> pa.RecordBatch:
+        filled = np.arange(rows_per_call) % rows.num_rows
+        results = compute(*[to_tensor(rows[name])[filled] for name in inputs])
+        results = [result[: rows.num_rows] for result in results]
+        added = [to_column(*pair) for pair in zip(results, kinds, strict=True)]
+        return pa.record_batch([*(rows[name] for name in kept_names), *added], names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, rows_per_call):
-                rows = batch.slice(start, rows_per_call)
-                filled = np.arange(rows_per_call) % rows.num_rows
-                results = compute(*[to_tensor(rows[name])[filled] for name in inputs])
-                results = [result[: rows.num_rows] for result in results]
-                added = [to_column(*pair) for pair in zip(results, kinds, strict=True)]
-                yield pa.record_batch([*(rows[name] for name in kept_names), *added], names)
+        for batch in filter(len, batches):
+            starts = range(0, batch.num_rows, rows_per_call)
+            yield pa.concat_batches([call(batch.slice(start, rows_per_call)) for start in starts])
 
     return df.mapInArrow(run, schema)
 
@@ -113,19 +115,3 @@ def sum_partitions(df: DataFrame, summarise: Callable[[Iterator[Batch]], Sums])
 def sum_tensors(df: DataFrame, summarise: Callable[..., Sums]) -> Sums:
     """Add up what `summarise` makes of each batch of rows, given one tensor per column."""
     return sum_partitions(df, lambda batches: add_sums(summarise(*batch) for batch in batches))
-
-
-def to_blocks(df: DataFrame, pack: Callable[[Iterator[Batch]], Iterable]) -> RDD:
-    """Turn batches into blocks of NumPy arrays, for an algorithm that makes hundreds of passes.
-
-    Cached as an RDD, blocks reach a task without being converted or planned again.
-    """
-    return _pickled(df, pack).rdd.map(_unpickle)
-
-
-def sum_blocks(blocks: RDD, summarise: Callable[[object], Sums]) -> Sums:
-    """Add up what `summarise` makes of each block."""
-    partials = blocks.mapPartitions(lambda part: [add_sums(map(summarise, part))])
-    if partials.getNumPartitions() > FAN_IN:
-        return _add_in_tree(partials)
-    return add_sums(partials.collect())

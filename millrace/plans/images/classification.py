@@ -1,6 +1,7 @@
 """Training image classifiers: validate first, then train again on everything and test."""
 
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -51,9 +52,9 @@ def colour_image_classification(
 ) -> DataFrame:
     """Train a classifier of colour images, a small network on their colours and edges.
 
-    A first fit on augmented training images scores the validation images and leaves a ``history``.
-    A fresh fit on the plain training and validation images scores the others. Stores these
-    ``predictions`` and the ``scores`` per split.
+    A first fit on augmented training images adds to a ``history`` after each epoch, and scores the
+    validation images. A fresh fit on the plain training and validation images scores the others.
+    Stores these ``predictions`` and the ``scores`` per split.
     """
     output = JobOutput(spark, "colour_image_classification", output_dir)
     images = split_images(COLOUR.read(spark, data_dir), COLOUR, output, seed)
@@ -66,10 +67,12 @@ def colour_image_classification(
         return rows.select("image_id", "features", "label")
 
     network = DenseClassifier((N_FEATURES, 128, CLASSES))
-    schedule = Schedule(epochs, min_steps=200, seed=seed)
+    schedule = Schedule(epochs, batch_size=32, passes=3, seed=seed)
     validation, known = plain.where("split = 'valid'"), plain.where("split != 'test'")
-    trial = train(network, examples(varied), examples(validation), "image_id", schedule)
-    output.report("history", trial.history)
+    record = partial(output.append, "history")
+    trial = train(
+        network, examples(varied), examples(validation), "image_id", schedule, after_epoch=record
+    )
     final = train(network, examples(known), None, "image_id", schedule)
 
     scored = _with_probabilities(validation, trial.layers).union(

@@ -51,7 +51,7 @@ def _probe(codes: DataFrame, seed: int) -> DataFrame:
     """Add the class `predicted` by a fresh network that sees only the codes of training images."""
     codes = materialize(codes).withColumn("code", F.array("code_1", "code_2"))
     training = codes.where("split = 'train'").select("image_id", "code", "label")
-    schedule = Schedule(epochs=3, min_steps=300, seed=seed)
+    schedule = Schedule(epochs=3, batch_size=16, passes=15, seed=seed)
     layers = train(PROBE, training, None, "image_id", schedule).layers
     return map_tensors(
         codes, lambda code: [dense_stack(layers, code).argmax(axis=1)], ["code"], "predicted int"
@@ -119,7 +119,7 @@ def supervised_code_probe(
         for split in ("train", "valid")
     )
     network = SupervisedAutoencoder(GREY.shape.size, CLASSES, MAX_PIXEL, CLASS_LOSS_WEIGHT)
-    schedule = Schedule(epochs, min_steps=150, seed=seed)
+    schedule = Schedule(epochs, batch_size=32, passes=10, seed=seed)
     fit = train(network, training, validation, "image_id", schedule)
     output.report("history", fit.history)
 

@@ -12,7 +12,7 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Boosting leaves a checkpoint every few rounds, of which only the last is needed.
+    # Iterative fits leave a checkpoint every few steps, of which only the last is needed.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Fusing all the panel's columns into one generated method costs more than it saves.
     "spark.sql.codegen.maxFields": "64",

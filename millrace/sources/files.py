@@ -41,8 +41,9 @@ class SharedPath:
 
     @contextmanager
     def drafted(self) -> Iterator["SharedPath"]:
-        """Give a path to write to, which then takes this one's name. Never replaces anything."""
-        draft = SharedPath(self._spark, f"{self._location}.{uuid.uuid4().hex}.draft")
+        """Give a hidden path to write to, which then takes this name. Never replaces anything."""
+        folder, slash, name = self._location.rpartition("/")
+        draft = SharedPath(self._spark, f"{folder}{slash}_{name}.{uuid.uuid4().hex}.draft")
         yield draft
         if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(f"{self} has already been written")

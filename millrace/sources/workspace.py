@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.session import setting
@@ -105,3 +106,10 @@ class JobOutput:
     def report(self, name: str, records: Sequence[dict]) -> None:
         """Store a few figures that are already at hand as the Parquet table `name`."""
         self.table(name, local_table(self._spark, records).coalesce(1))
+
+    def append(self, name: str, record: dict) -> None:
+        """Add a row to the Parquet table `name` at once, so that a long job can be watched."""
+        content = pa.BufferOutputStream()
+        pq.write_table(pa.Table.from_pylist([record]), content)
+        file = SharedPath(self._spark, self.path(f"{name}/{uuid.uuid4().hex}.parquet"))
+        file.publish(content.getvalue().to_pybytes())

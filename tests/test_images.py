@@ -160,6 +160,15 @@ def test_codes_beat_the_mean_image_and_labels_improve_them(spark, medium_dir, tm
         assert row.flagged == (row.split == "valid" and row.accuracy <= 0.9)
 
 
+def test_supervised_codes_separate_the_classes_given_enough_images(spark, large_dir):
+    found = by_id(codes.supervised_code_probe(spark, large_dir))
+    pixels = np.stack(images_of(sql.GREY_IMAGES, large_dir).pixels) / 255
+    known, valid = found.split == "train", found.split == "valid"
+    assert known.sum() >= 900 and accuracy(found[valid]) > 0.9
+    mean_image_error = np.mean((pixels[valid] - pixels[known].mean(axis=0)) ** 2)
+    assert found.squared_error[valid].mean() < mean_image_error
+
+
 def test_the_tuned_grey_classifier_is_accurate_on_test_images(spark, medium_dir, tmp_path):
     found = by_id(classification.pixel_classifier_tuning(spark, medium_dir, str(tmp_path)))
     tests = images_of(sql.GREY_IMAGES, medium_dir).query("image_set == 'test'")

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from millrace.models import boosting
+from millrace.models import boosting, training
 from millrace.models.boosting import Settings, fit_boosted_trees
 from millrace.models.dense import DenseClassifier, SupervisedAutoencoder
 from millrace.models.layers import Layer
@@ -55,9 +55,9 @@ def test_averaged_shards_learn_and_resume_exactly(spark, tmp_path):
     rows = frame(spark, id=range(3600), point=points, label=(points.prod(axis=1) > 0).astype(int))
     network = DenseClassifier((2, 16, 2))
 
-    def fit(epochs, folder=None, training=rows.where("id >= 300")):
-        schedule = Schedule(epochs, batch_size=16, learning_rate=0.02)
-        return train(network, training, rows.where("id < 300"), "id", schedule, folder)
+    def fit(epochs, folder=None, known=rows.where("id >= 300")):
+        schedule = Schedule(epochs, batch_size=16, learning_rate=0.02, shard_rows=1_100)
+        return train(network, known, rows.where("id < 300"), "id", schedule, folder)
 
     whole = fit(4)
     assert whole.history[-1]["valid_acc"] > 0.93
@@ -69,6 +69,22 @@ def test_averaged_shards_learn_and_resume_exactly(spark, tmp_path):
     assert (tmp_path / "epoch-000000.npz").stat().st_mtime_ns == first_saved
     with pytest.raises(ValueError, match="another fit"):
         fit(5, str(tmp_path), rows)
+    with pytest.raises(ValueError, match="another fit"):
+        fit(5, str(tmp_path), rows.where("id >= 300").withColumn("label", 1 - F.col("label")))
+
+
+def test_the_number_of_tasks_does_not_change_a_network(spark, configure, monkeypatch):
+    points = np.random.default_rng(0).normal(size=(3000, 2)).astype(np.float32)
+    rows = frame(spark, id=range(3000), point=points, label=(points.sum(axis=1) > 0).astype(int))
+    fits, reported = [], []
+    for tasks in (1, 24):
+        monkeypatch.setattr(training, "most_tasks", lambda _, tasks=tasks: tasks)
+        configure("spark.sql.execution.arrow.maxRecordsPerBatch", str(70 * tasks))
+        network, schedule = DenseClassifier((2, 8, 2)), Schedule(2, batch_size=16, shard_rows=100)
+        fits.append(train(network, rows, None, "id", schedule, after_epoch=reported.append))
+    for one, many in zip(*[sum(fit.layers, ()) for fit in fits]):
+        np.testing.assert_allclose(one, many, rtol=1e-6)
+    assert reported == fits[0].history + fits[1].history
 
 
 def test_least_squares_copes_with_dependent_constant_and_huge_features(spark, tmp_path):
@@ -111,6 +127,16 @@ def test_one_unshrunk_tree_equals_a_decision_tree_of_mllib(planted):
     np.testing.assert_allclose(*[df.collect() for df in both], atol=1e-9)
 
 
+def test_gains_add_up_to_the_squared_error_that_unshrunk_trees_remove(planted):
+    settings = Settings(2, 20, row_share=1, feature_share=1, learning_rate=1, max_rounds=2)
+    model, known = fit_boosted_trees(planted, settings), planted.where("NOT held_out")
+    before, rows = known.selectExpr("var_pop(label)", "count(*)").first()
+    after = model.curve[len(model.trees) - 1]["train_rmse"] ** 2
+    assert model.gains().sum() == pytest.approx(rows * (before - after))
+    assert model.gains().argmax() == 0
+    assert model.splits().sum() == sum(tree.numNodes // 2 for tree in model.trees)
+
+
 def test_boosting_stops_by_patience_and_keeps_the_best_round(planted):
     model = fit_boosted_trees(planted, Settings(3, 20, learning_rate=0.7, patience=2))
     errors = [point["valid_rmse"] for point in model.curve]
@@ -122,7 +148,7 @@ def test_boosting_stops_by_patience_and_keeps_the_best_round(planted):
 
 
 def test_boosting_survives_the_loss_of_everything_cached(spark, planted, monkeypatch):
-    settings = Settings(depth=1, max_rounds=5)
+    settings = Settings(depth=1, max_rounds=5, task_rows=1300)
     undisturbed = fit_boosted_trees(planted, settings)
 
     def lose_cached_blocks(*_):
@@ -130,8 +156,7 @@ def test_boosting_survives_the_loss_of_everything_cached(spark, planted, monkeyp
             rdd.unpersist(True)
 
     monkeypatch.setattr(boosting, "stop_point", lose_cached_blocks)
-    monkeypatch.setattr(boosting, "_MIN_TASK_ROWS", 1300)
-    monkeypatch.setattr(boosting, "_ROUNDS_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_STORE", 3)
     disturbed = fit_boosted_trees(planted.repartition(2), settings)
     assert disturbed.curve[-1] == pytest.approx(undisturbed.curve[-1])
 
