@@ -2,17 +2,19 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 
 from millrace.jobs import JOBS
 from millrace.session import new_session
+from millrace.sources.mapped_csv import Layouts
 
 _LOCATIONS = {
     "data_dir": ("--input", "the folder that holds the input"),
     "output_dir": ("--output", "the folder in which the job stores its tables and files"),
 }
-_OPTION_TYPES = {int: int, str: str, str | None: str}
+_OPTION_TYPES = {int: int, str: str, str | None: str, bool: bool, Layouts: json.loads}
 
 
 def _flag(name: str) -> str:
@@ -23,13 +25,15 @@ def _option(parameter: inspect.Parameter) -> dict:
     if parameter.name in _LOCATIONS:
         return {"required": True, "metavar": "DIR", "help": _LOCATIONS[parameter.name][1]}
     kind = _OPTION_TYPES[parameter.annotation]
+    if kind is bool:
+        return {"action": "store_true"}
     if parameter.default is parameter.empty:
         return {"type": kind, "required": True}
     return {"type": kind, "default": parameter.default, "help": "default: %(default)s"}
 
 
 def _add_job(commands: argparse.Action, job: Callable) -> None:
-    """Offer the job's text and integer parameters as options, and its docstring as help."""
+    """Offer the job's plain parameters as options, and its docstring as help."""
     parameters = inspect.signature(job).parameters.values()
     offered = [parameter for parameter in parameters if parameter.annotation in _OPTION_TYPES]
     description = inspect.getdoc(job).replace("``", "'")

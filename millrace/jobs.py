@@ -1,12 +1,13 @@
 """Every job that can be run from the command line."""
 
-from millrace.plans.forecast import boosted, comparison, linear, matrix, recurrent, windows
+from millrace.plans.forecast import boosted, comparison, linear, matrix, recurrent, replay, windows
 from millrace.plans.images import augmentation, classification, codes, datasets, stored_networks
 from millrace.plans.retail import (
     audit,
     calendar_months,
     cleaning,
     dimensions,
+    duplicates,
     ingest,
     levels,
     panel,
@@ -24,6 +25,7 @@ from millrace.streaming import sales as sales_streams
 JOBS = (
     # Sales
     ingest.load_sales_files,
+    ingest.load_mapped_sales_files,
     ingest.load_catalog_files,
     audit.retail_input_audit,
     audit.approx_grid_size,
@@ -32,6 +34,7 @@ JOBS = (
     cleaning.slice_median_prices,
     dimensions.shop_city_codes,
     dimensions.category_type_codes,
+    duplicates.duplicate_shop_candidates,
     levels.item_price_levels,
     levels.shop_revenue_levels,
     calendar_months.monthly_sales_pivot,
@@ -40,6 +43,7 @@ JOBS = (
     panel.monthly_sales_grid,
     panel.base_panel,
     panel.target_lags,
+    panel.panel_column_lags,
     panel.group_month_means,
     panel.lagged_mean_encodings,
     panel.price_trend,
@@ -54,8 +58,11 @@ JOBS = (
     linear.linear_sales_forecast,
     linear.saved_model_rescoring,
     linear.linear_rolling_backtest,
+    replay.forecast_month_replay,
+    replay.score_forecast_file,
     boosted.boosting_learning_curve,
     boosted.boosted_sales_forecast,
+    boosted.boosted_feature_importance,
     windows.sequence_dataset_build,
     windows.window_regressor_forecast,
     recurrent.lstm_sales_forecast,
@@ -83,6 +90,7 @@ JOBS = (
     scoring.sentence_bleu_scores,
     scoring.translation_system_scores,
     training.translator_train_and_score,
+    training.saved_translator_requests,
     # Words
     tokens.document_word_tokens,
     tokens.stop_word_removal,

@@ -8,7 +8,7 @@ row per *pair*, the periods are exploded last, and every feature is a lookup wit
 Two kinds of value make that possible, and neither is longer than the calendar:
 
 * a *history* is a map from period to value, or an array indexed by period;
-* a *period set* is a bigint whose bit p says whether period p, from 0 to 62, is in the set.
+* a *period set* says in which periods something happened; see `millrace.operators.period_sets`.
 
 Expressions over them are SQL text, which is far quicker to assemble than hundreds of Columns.
 """
@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.grid import join_on_period
-
-MAX_PERIOD = 62
+from millrace.operators.period_sets import BITS, PeriodSets
 
 # With more output columns than this, one generated method would be too large for the JIT compiler.
 _FUSED_COLUMNS = 16
@@ -38,59 +37,28 @@ def as_array(history_map: str, last_period: int) -> str:
     return f"transform(array({history_map}), built -> {lookups})[0]"
 
 
-def only(period: str | int) -> str:
-    """The set of one period."""
-    return f"shiftleft(1L, {period})"
-
-
-def period_set(period: str, where: str = "TRUE") -> str:
-    """Aggregate: the set of the periods of the group's rows that meet a condition."""
-    checked = (
-        f"IF({period} BETWEEN 0 AND {MAX_PERIOD}, {only(period)}, "
-        f"raise_error('periods must lie between 0 and {MAX_PERIOD}'))"
-    )
-    return f"bit_or(IF({where}, {checked}, 0L))"
-
-
-def holds(periods: str, period: str) -> str:
-    """Whether a set holds a period. No set holds a negative one."""
-    return f"({period} >= 0 AND {periods} & {only(period)} != 0)"
-
-
-def before(periods: str, period: str) -> str:
-    """The part of a set that is strictly earlier than a period."""
-    return f"({periods} & ({only(period)} - 1))"
-
-
-def earliest(periods: str) -> str:
-    """The first period of a set; null if it is empty."""
-    return f"IF({periods} > 0, bit_count({periods} ^ ({periods} - 1)) - 1, NULL)"
-
-
-def latest(periods: str) -> str:
-    """The last period of a set; null if it is empty."""
-    return f"IF({periods} > 0, octet_length(bin({periods})) - 1, NULL)"
-
-
-def active_pairs(cells: DataFrame, period: str, few: str, many: str) -> DataFrame:
+def active_pairs(
+    cells: DataFrame, period: str, few: str, many: str, sets: PeriodSets = BITS
+) -> DataFrame:
     """Each two entities that have cells in a common period, once, with the set `row_periods`.
 
     `few` names the side with fewer entities, `many` the side that grows with the data.
     """
 
     def by_period(entity: str, name: str) -> DataFrame:
-        active = cells.groupBy(entity).agg(F.expr(f"{period_set(period)} AS {name}"))
-        return _explode(active, name, period)
+        active = cells.groupBy(entity).agg(F.expr(f"{sets.collect(period)} AS {name}"))
+        return _explode(active, name, period, sets)
 
     meetings = join_on_period(by_period(few, "few_set"), by_period(many, "many_set"), period)
-    first_meeting = f"{before('few_set & many_set', period)} = 0"
-    return meetings.where(first_meeting).selectExpr(few, many, "few_set & many_set AS row_periods")
+    common = sets.common("few_set", "many_set")
+    first_meeting = f"{period} = {sets.earliest(common)}"
+    return meetings.where(first_meeting).selectExpr(few, many, f"{common} AS row_periods")
 
 
-def _explode(df: DataFrame, periods: str, period: str) -> DataFrame:
+def _explode(df: DataFrame, periods: str, period: str, sets: PeriodSets) -> DataFrame:
     """One row for each period in the set."""
-    span = f"sequence({earliest(periods)}, {latest(periods)})"
-    return df.selectExpr("*", f"explode({span}) AS {period}").where(holds(periods, period))
+    span = f"sequence({sets.earliest(periods)}, {sets.latest(periods)})"
+    return df.selectExpr("*", f"explode({span}) AS {period}").where(sets.holds(periods, period))
 
 
 def back(lag: int) -> str:
@@ -108,16 +76,17 @@ def panel_rows(
     columns: Mapping[str, str],
     lags: Iterable[int] = (),
     first_period: int = 0,
+    sets: PeriodSets = BITS,
 ) -> DataFrame:
     """One row per pair and period in its `row_periods`: the period and the named expressions.
 
     These may look `back` by any of the `lags`, through the set `pair_periods` of the pair's past.
     """
     earlier = [
-        f"IF({holds('pair_periods', f'{period} - {lag}')}, {period} - {lag}, NULL) AS {back(lag)}"
+        f"IF({sets.holds('pair_periods', f'{period} - {lag}')}, {period} - {lag}, NULL) {back(lag)}"
         for lag in lags
     ]
-    rows = _explode(pairs, "row_periods", period).where(f"{period} >= {first_period}")
+    rows = _explode(pairs, "row_periods", period, sets).where(f"{period} >= {first_period}")
     rows = rows.selectExpr("*", *earlier)
     # A higher-order function, even one that does nothing, keeps a projection out of whole-stage
     # code generation. Spark then generates many small methods, which run several times faster.

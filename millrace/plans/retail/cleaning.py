@@ -1,11 +1,14 @@
 """Cleaning of daily sales and scoring keys, the first step of every sales job."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import parse_day_first
 from millrace.functions.numeric import clip, is_finite, remap
 from millrace.operators.medians import grouped_median, median_of
+from millrace.operators.period_sets import PeriodSets, sets_up_to
 from millrace.plans.retail import rules
 from millrace.plans.retail.rules import ITEM, MONTH, SHOP
 from millrace.sources.tables import read_table
@@ -19,9 +22,31 @@ def within_limits() -> Column:
     return is_finite(price, below=rules.PRICE_LIMIT) & is_finite(count, below=rules.COUNT_LIMIT)
 
 
-def in_history() -> Column:
-    """True for a row booked in one of the calendar's known months."""
-    return F.col(MONTH).between(0, rules.LAST_MONTH)
+@dataclass(frozen=True)
+class Calendar:
+    """Known months from 0 on, and after them the month to forecast."""
+
+    forecast_month: int = rules.FORECAST_MONTH
+
+    def __post_init__(self):
+        if self.forecast_month <= rules.FIRST_MODEL_MONTH:
+            raise ValueError(f"the month to forecast must be later than {rules.FIRST_MODEL_MONTH}")
+
+    @property
+    def last_month(self) -> int:
+        return self.forecast_month - 1
+
+    @property
+    def sets(self) -> PeriodSets:
+        return sets_up_to(self.forecast_month)
+
+    def in_history(self) -> Column:
+        """True for a row booked in one of the known months."""
+        return F.col(MONTH).between(0, self.last_month)
+
+
+CALENDAR = Calendar()
+in_history = CALENDAR.in_history
 
 
 def clip_target(units: Column) -> Column:

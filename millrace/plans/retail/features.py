@@ -4,7 +4,8 @@ Each family maps output names to SQL. `millrace.plans.retail.histories` provides
 the expressions read.
 """
 
-from millrace.operators.panel import back, before, earliest, holds, latest
+from millrace.operators.panel import back
+from millrace.operators.period_sets import BITS, PeriodSets
 from millrace.plans.retail.rules import (
     CATEGORY_LEVELS,
     CITY,
@@ -40,18 +41,30 @@ def _group_mean(grouping: str, month: str) -> str:
     return f"coalesce({grouping}_counts[{month}], 0D) / ({rows})"
 
 
-def _months_since_latest(months: str) -> str:
+def _months_since(months: str, sets: PeriodSets = BITS) -> str:
     """Months since the latest strictly earlier month in a set; null if there is none."""
-    return f"{MONTH} - {latest(before(months, MONTH))}"
+    return f"{MONTH} - {sets.latest(sets.before(months, MONTH))}"
 
 
-def _last_sale(months: str, sold_months: str, leads_month: str, otherwise: int) -> str:
-    """-1 until after the first sale; then, on a month's leading row, the gap since the last row.
+def _recency(sets: PeriodSets) -> dict[str, str]:
+    """A "first sale" is the first panel row, sold or not. A month's rows go by id, then by shop."""
 
-    That row need not have been a sale. The forecast models are defined on this measure.
-    """
-    gap = f"IF({leads_month}, {_months_since_latest(months)}, {otherwise})"
-    return f"IF({before(sold_months, MONTH)} > 0, {gap}, -1)"
+    def last_sale(months: str, sold_months: str, leads_month: str, otherwise: int) -> str:
+        """-1 until after the first sale; then, on a month's leading row, the gap since the last.
+
+        That row need not have been a sale. The forecast models are defined on this measure.
+        """
+        gap = f"IF({leads_month}, {_months_since(months, sets)}, {otherwise})"
+        return f"IF({sets.holds_any(sets.before(sold_months, MONTH))}, {gap}, -1)"
+
+    leads_pair = "id IS NULL OR id = pair_first_id"
+    leads_item = f"IF(id IS NULL, {sets.holds('lowest_shop_months', MONTH)}, id = item_first_id)"
+    return {
+        "item_shop_last_sale": last_sale("pair_periods", "pair_sold_months", leads_pair, 0),
+        "item_last_sale": last_sale("item_months", "item_sold_months", leads_item, -1),
+        "item_shop_first_sale": f"coalesce({MONTH} - {sets.earliest('pair_periods')}, 0)",
+        "item_first_sale": f"coalesce({MONTH} - {sets.earliest('item_months')}, 0)",
+    }
 
 
 KEYS = {SHOP: SHOP, ITEM: ITEM, "id": "id"}
@@ -84,21 +97,11 @@ NEAREST_PRICE_TREND = {"nearest_delta_price": f"coalesce({', '.join(_PRICE_DELTA
 
 REVENUE_TREND = {"delta_revenue_lag_1": f"revenue_deltas[{back(1)}]"}
 
-# Within a month, rows are ordered by scoring id and then by shop.
-_LEADS_PAIR = "id IS NULL OR id = pair_first_id"
-_LEADS_ITEM = f"IF(id IS NULL, {holds('lowest_shop_months', MONTH)}, id = item_first_id)"
-
-# A "first sale" is the first panel row, sold or not.
-RECENCY = {
-    "item_shop_last_sale": _last_sale("pair_periods", "pair_sold_months", _LEADS_PAIR, 0),
-    "item_last_sale": _last_sale("item_months", "item_sold_months", _LEADS_ITEM, -1),
-    "item_shop_first_sale": f"coalesce({MONTH} - {earliest('pair_periods')}, 0)",
-    "item_first_sale": f"coalesce({MONTH} - {earliest('item_months')}, 0)",
-}
+RECENCY = _recency(BITS)
 
 TRUE_RECENCY = {
-    "months_since_pair_sale": f"coalesce({_months_since_latest('pair_sold_months')}, -1)",
-    "months_since_item_sale": f"coalesce({_months_since_latest('item_sold_months')}, -1)",
+    "months_since_pair_sale": f"coalesce({_months_since('pair_sold_months')}, -1)",
+    "months_since_item_sale": f"coalesce({_months_since('item_sold_months')}, -1)",
 }
 
 # The stored panel. Missing count lags are 0; the revenue trend and the codes may be null.
@@ -112,3 +115,8 @@ MODEL_COLUMNS = {
     **CALENDAR,
     **RECENCY,
 }
+
+
+def model_columns(sets: PeriodSets) -> dict[str, str]:
+    """`MODEL_COLUMNS` for histories that hold their months in the given kind of set."""
+    return MODEL_COLUMNS | _recency(sets)

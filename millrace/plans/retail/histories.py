@@ -11,21 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.sketches import distinct_estimate
 from millrace.operators.joins import HotKeys, sized_for_join
-from millrace.operators.panel import active_pairs, as_array, history, only, period_set
-from millrace.operators.sizing import for_sketching
-from millrace.plans.retail.cleaning import clip_target, in_history
+from millrace.operators.panel import active_pairs, as_array, history
+from millrace.plans.retail.cleaning import CALENDAR, Calendar, clip_target
 from millrace.plans.retail.dimensions import Catalog
 from millrace.plans.retail.levels import roll_up, with_price_levels, with_revenue_levels
 from millrace.plans.retail.rules import (
     CATEGORY,
     CATEGORY_LEVELS,
     CITY,
-    FORECAST_MONTH,
     GROUPINGS,
     ITEM,
-    LAST_MONTH,
     MONTH,
     PAIR,
     SHOP,
@@ -36,8 +32,7 @@ from millrace.sources.workspace import materialize
 # The most rows of shop or category histories to broadcast; a row takes one or two kilobytes.
 BROADCAST_HISTORIES = 50_000
 
-_MONTHS = period_set(MONTH)
-_SOLD_MONTHS = period_set(MONTH, where=f"{TARGET} > 0")
+_SOLD = f"{TARGET} > 0"
 _COUNTS = history(MONTH, TARGET)
 
 
@@ -60,24 +55,30 @@ def _group_sum(value: str, grouping: str) -> str:
     return f"IF({keys[0]} IS NULL, NULL, {total})" if keys else total
 
 
-def _series(months: DataFrame, key: str, values: dict[str, str], **aggregates: str) -> DataFrame:
+def _series(
+    months: DataFrame, key: str, values: dict[str, str], calendar: Calendar, **aggregates: str
+) -> DataFrame:
     """Per `key`: each of the `values` of its monthly rows as an array, and further aggregates."""
     rows = months.selectExpr("*", *[f"{value} AS {name}" for name, value in values.items()])
-    arrays = {name: as_array(history(MONTH, name), LAST_MONTH) for name in values}
+    arrays = {name: as_array(history(MONTH, name), calendar.last_month) for name in values}
     return _per(rows, [key], **arrays, **aggregates)
 
 
-def _item_histories(totals: DataFrame) -> DataFrame:
+def _item_histories(totals: DataFrame, calendar: Calendar) -> DataFrame:
     """Per item: when it was active and sold, its counts and, given prices, its price deltas."""
     months = roll_up(totals, ITEM)
-    columns = {"item_months": _MONTHS, "item_sold_months": _SOLD_MONTHS, "item_counts": _COUNTS}
+    columns = {
+        "item_months": calendar.sets.collect(MONTH),
+        "item_sold_months": calendar.sets.collect(MONTH, where=_SOLD),
+        "item_counts": _COUNTS,
+    }
     if "price_sum" in totals.columns:
         months = with_price_levels(months)
         columns["price_deltas"] = history(MONTH, "price_delta")
-    return _per(months.where(in_history()), [ITEM], **columns)
+    return _per(months.where(calendar.in_history()), [ITEM], **columns)
 
 
-def _shop_histories(totals: DataFrame) -> DataFrame:
+def _shop_histories(totals: DataFrame, calendar: Calendar) -> DataFrame:
     """Per shop: when it was active, and when it had the lowest id of the active shops.
 
     Given cities, also the counts and the numbers of shops of the groups that it belongs to; given
@@ -94,12 +95,12 @@ def _shop_histories(totals: DataFrame) -> DataFrame:
         months = with_revenue_levels(months)
         values["revenue_deltas"] = "revenue_delta"
     lowest = f"{SHOP} = min({SHOP}) OVER (PARTITION BY {MONTH}) AS lowest"
-    months = months.where(in_history()).selectExpr("*", lowest)
-    lowest_months = period_set(MONTH, where="lowest")
-    return _series(months, SHOP, values, shop_months=_MONTHS, lowest_shop_months=lowest_months)
+    months = months.where(calendar.in_history()).selectExpr("*", lowest)
+    active, leading = (calendar.sets.collect(MONTH, where) for where in ("TRUE", "lowest"))
+    return _series(months, SHOP, values, calendar, shop_months=active, lowest_shop_months=leading)
 
 
-def _category_histories(cells: DataFrame) -> DataFrame:
+def _category_histories(cells: DataFrame, calendar: Calendar) -> DataFrame:
     """Per category, null included: the counts and numbers of items of the groups it belongs to."""
     keys = [MONTH, *CATEGORY_LEVELS.values()]
     months = _per(cells, keys, total=f"sum({TARGET})", items=f"count(DISTINCT {ITEM})")
@@ -107,69 +108,87 @@ def _category_histories(cells: DataFrame) -> DataFrame:
     for level in CATEGORY_LEVELS:
         values[f"{level}_counts"] = _group_sum("total", level)
         values[f"items_in_{level}"] = _group_sum("items", level)
-    return _series(months.repartition(MONTH), CATEGORY, values)
+    return _series(months.repartition(MONTH), CATEGORY, values, calendar)
 
 
-def _group_counts(cells: DataFrame, grouping: str) -> DataFrame:
+def _group_counts(totals: DataFrame, grouping: str, calendar: Calendar) -> DataFrame:
     """The history of each group's total count, for a grouping with a shop key and an item key."""
-    keys = GROUPINGS[grouping]
-    counts = _COUNTS if ITEM in keys else as_array(_COUNTS, LAST_MONTH)
+    keys, cells = GROUPINGS[grouping], totals.where(calendar.in_history())
+    counts = _COUNTS if ITEM in keys else as_array(_COUNTS, calendar.last_month)
     return _per(roll_up(cells, *keys), keys, **{f"{grouping}_counts": counts})
 
 
-def _own_histories(cells: DataFrame) -> DataFrame:
+def _own_histories(cells: DataFrame, calendar: Calendar) -> DataFrame:
     """Per pair: its clipped and net counts, and when it sold."""
-    units = history(MONTH, "units")
-    return _per(cells, PAIR, pair_counts=_COUNTS, pair_units=units, pair_sold_months=_SOLD_MONTHS)
+    units, sold = history(MONTH, "units"), calendar.sets.collect(MONTH, where=_SOLD)
+    return _per(cells, PAIR, pair_counts=_COUNTS, pair_units=units, pair_sold_months=sold)
+
 
+def _with_shared_histories(pairs: DataFrame, totals: DataFrame, calendar: Calendar) -> DataFrame:
+    """Join the histories of shops and, given a catalog, of categories; by broadcast if few.
 
-def _with_shared_histories(pairs: DataFrame, totals: DataFrame) -> DataFrame:
-    """Join the histories of shops and, given a catalog, of categories; by broadcast if few."""
-    cells = totals.where(in_history())
-    keys = [key for key in (SHOP, CATEGORY) if key in cells.columns]
-    number = for_sketching(cells).agg(*[distinct_estimate(key).alias(key) for key in keys]).first()
+    All that involve shops are rolled up from one stored table by month, shop and category.
+    """
+    codes = [key for key in (CITY, *CATEGORY_LEVELS.values()) if key in totals.columns]
+    coarse = materialize(roll_up(totals, SHOP, *codes)) if codes else roll_up(totals, SHOP)
+    keys = [SHOP, CATEGORY] if codes else [SHOP]
+    number = coarse.agg(*[(F.count_distinct(key) + 1).alias(key) for key in keys]).first()
 
     def sized(table: DataFrame, *per: str) -> DataFrame:
         return sized_for_join(table, math.prod(number[key] for key in per), BROADCAST_HISTORIES)
 
-    pairs = pairs.join(sized(_shop_histories(totals), SHOP), SHOP, "left")
-    if CATEGORY in keys:
-        categories = _category_histories(cells).withColumnRenamed(CATEGORY, "category")
-        pairs = pairs.join(sized(categories, CATEGORY), F.expr(f"{CATEGORY} <=> category"), "left")
+    pairs = pairs.join(sized(_shop_histories(coarse, calendar), SHOP), SHOP, "left")
+    if codes:
+        categories = _category_histories(totals.where(calendar.in_history()), calendar)
+        categories = sized(categories.withColumnRenamed(CATEGORY, "category"), CATEGORY)
+        pairs = pairs.join(categories, F.expr(f"{CATEGORY} <=> category"), "left")
         for level, key in CATEGORY_LEVELS.items():
-            counts = _group_counts(cells, f"shop_{level}")
+            counts = _group_counts(coarse, f"shop_{level}", calendar)
             pairs = pairs.join(sized(counts, SHOP, CATEGORY), [SHOP, key], "left")
     return pairs
 
 
 def past_pairs(totals: DataFrame) -> DataFrame:
     """The pairs that have rows in the known months, with only their own histories."""
-    cells = totals.where(in_history())
+    cells = totals.where(CALENDAR.in_history())
     pairs = active_pairs(cells, MONTH, SHOP, ITEM).selectExpr("*", "row_periods AS pair_periods")
-    return pairs.join(_own_histories(cells).hint("merge"), list(PAIR), "left")
+    return pairs.join(_own_histories(cells, CALENDAR).hint("merge"), list(PAIR), "left")
 
 
-def with_scoring_rows(pairs: DataFrame, keys: DataFrame) -> DataFrame:
+def with_scoring_rows(
+    pairs: DataFrame, keys: DataFrame, calendar: Calendar = CALENDAR
+) -> DataFrame:
     """Append each scoring key as a pair that has an `id` and one row, in the month to forecast."""
-    future = keys.selectExpr("*", f"{only(FORECAST_MONTH)} AS row_periods")
+    future = keys.selectExpr("*", f"{calendar.sets.only(calendar.forecast_month)} AS row_periods")
     return pairs.unionByName(future, allowMissingColumns=True)
 
 
-def pair_histories(totals: DataFrame, keys: DataFrame, catalog: Catalog | None) -> DataFrame:
+def pair_histories(
+    totals: DataFrame,
+    keys: DataFrame,
+    catalog: Catalog | None,
+    calendar: Calendar = CALENDAR,
+    more: DataFrame | None = None,
+) -> DataFrame:
     """The panel's pairs with every history that the totals allow. Group means need the catalog.
 
-    The tables that grow with the items take shuffles, so they come first, while pairs are narrow.
+    `more` holds the caller's own histories by pair and `id`. The tables that grow with the items
+    take shuffles, so they come first, while pairs are narrow.
     """
-    cells = totals.where(in_history())
+    cells, sets = totals.where(calendar.in_history()), calendar.sets
     hot = HotKeys.of(keys, ITEM, salt_by="id")
-    pairs = with_scoring_rows(active_pairs(cells, MONTH, SHOP, ITEM), keys)
-    pairs = hot.join(pairs, _own_histories(cells), PAIR)
+    pairs = with_scoring_rows(active_pairs(cells, MONTH, SHOP, ITEM, sets), keys, calendar)
+    pairs = hot.join(pairs, _own_histories(cells, calendar), PAIR)
     pairs = hot.join(pairs, _per(keys, PAIR, pair_first_id="min(id)"), PAIR)
     if catalog:
         pairs = pairs.join(catalog.shops, SHOP, "left")
-        pairs = hot.join(pairs, _group_counts(cells, "item_city"), GROUPINGS["item_city"])
+        pairs = hot.join(pairs, _group_counts(cells, "item_city", calendar), GROUPINGS["item_city"])
         pairs = hot.join(pairs, catalog.items, [ITEM])
     pairs = hot.join(pairs, _per(keys, [ITEM], item_first_id="min(id)"), [ITEM])
-    pairs = hot.join(pairs, _item_histories(totals), [ITEM])
-    pairs = _with_shared_histories(pairs, totals)
-    return pairs.selectExpr("*", "shop_months & item_months AS pair_periods")
+    pairs = hot.join(pairs, _item_histories(totals, calendar), [ITEM])
+    if more is not None:
+        pair = F.struct(*PAIR, "id")
+        more = more.withColumn("pair", pair).drop(*PAIR, "id")
+        pairs = pairs.withColumn("pair", pair).join(more.hint("merge"), "pair", "left")
+    pairs = _with_shared_histories(pairs, totals, calendar)
+    return pairs.selectExpr("*", f"{sets.common('shop_months', 'item_months')} AS pair_periods")

@@ -9,9 +9,10 @@ from millrace.functions.dates import parse_day_first
 from millrace.functions.numeric import is_finite
 from millrace.plans.retail.rules import CATEGORY, ITEM, MONTH, SHOP
 from millrace.sources.change_table import ChangeTable
-from millrace.sources.csv_files import READ_OPTIONS
+from millrace.sources.csv_files import read_options
+from millrace.sources.mapped_csv import Layouts, read_mapped_csv
 from millrace.sources.tables import SCHEMAS, read_table
-from millrace.sources.workspace import JobOutput, cached
+from millrace.sources.workspace import JobOutput, materialize
 from millrace.streaming.runner import FILES_PER_BATCH, Flow, run_flows
 
 # How each catalog table's columns are named in the combined listing.
@@ -37,30 +38,58 @@ def _with_status(raw: DataFrame) -> DataFrame:
     return dated.withColumn("status", status)
 
 
+def _checked(raw: DataFrame) -> DataFrame:
+    """Store the rows with their day and status, clustered by month.
+
+    One task reads a whole gzip file, so the rows are dealt out before they are parsed.
+    """
+    return materialize(_with_status(raw.hint("rebalance", MONTH)))
+
+
 def load_sales_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, multi_line: bool = False
 ) -> DataFrame:
     """Load the plain or gzip CSV sales files in `data_dir`, and list all rows loaded so far.
 
     Usable rows go to ``sales``, by month; the others go to ``quarantine`` with their raw date and
-    their status. Files that an earlier call loaded into the same `output_dir` are skipped.
+    their status. Files that an earlier call loaded into the same `output_dir` are skipped. Plain
+    files are split among tasks, unless `multi_line` says that fields may hold line breaks.
     """
     output = JobOutput(spark, "load_sales_files", output_dir)
     loaded = ChangeTable(spark, output.path("sales"), partition_by=[MONTH])
     quarantine = ChangeTable(spark, output.path("quarantine"))
 
-    def store(batch: str, rows: DataFrame) -> None:
-        with cached(rows):
-            usable = rows.where("status = 'ok'").select(*_SALES_COLUMNS)
-            loaded.apply(batch, usable.hint("rebalance", MONTH))
-            quarantine.apply(batch, rows.where("status != 'ok'"))
+    def store(batch: str, raw: DataFrame) -> None:
+        rows = _checked(raw)
+        loaded.apply(batch, rows.where("status = 'ok'").select(*_SALES_COLUMNS))
+        quarantine.apply(batch, rows.where("status != 'ok'"))
 
-    reader = spark.readStream.options(**READ_OPTIONS, maxFilesPerTrigger=FILES_PER_BATCH)
+    reader = spark.readStream.options(**read_options(multi_line), maxFilesPerTrigger=FILES_PER_BATCH)
     files = reader.csv(str(data_dir), schema=SCHEMAS["daily_sales"])
-    run_flows(output, [Flow("sales", _with_status(files), store)])
+    run_flows(output, [Flow("sales", files, store)])
     return loaded.read().union(quarantine.read().select(*_SALES_COLUMNS))
 
 
+def load_mapped_sales_files(
+    spark: SparkSession,
+    data_dir: str,
+    layouts: Layouts,
+    output_dir: str | None = None,
+    multi_line: bool = False,
+) -> DataFrame:
+    """Load the CSV sales files below `data_dir` whose headers name the columns in other ways.
+
+    `layouts` maps the name of each layout to its mapping from header names to the columns of
+    ``daily_sales``; on the command line it is JSON. Nothing is stored if a file fits none. The rows
+    of all layouts go to ``sales`` or ``quarantine``, each with the layout that it was read from.
+    """
+    output = JobOutput(spark, "load_mapped_sales_files", output_dir)
+    raw = read_mapped_csv(spark, str(data_dir), SCHEMAS["daily_sales"], layouts, multi_line)
+    rows, columns = _checked(raw), ["layout", *_SALES_COLUMNS]
+    loaded = output.table("sales", rows.where("status = 'ok'").select(columns), [MONTH])
+    return loaded.union(output.table("quarantine", rows.where("status != 'ok'")).select(columns))
+
+
 def _check_ids(listing: DataFrame) -> None:
     repeats = listing.groupBy("table_name", "record_id").count()
     fault = repeats.where("record_id IS NULL OR count > 1").first()

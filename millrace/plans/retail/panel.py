@@ -7,11 +7,20 @@ as zero. The scoring keys follow as the month to forecast; only their rows have
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.operators.grid import Side, block_means, grid_blocks
+from millrace.operators.joins import HotKeys
+from millrace.operators.lags import with_lags
 from millrace.operators.panel import panel_rows
 from millrace.plans.retail import features, rules
-from millrace.plans.retail.cleaning import in_history, read_scoring_keys
+from millrace.plans.retail.cleaning import (
+    CALENDAR,
+    Calendar,
+    clean_daily_sales,
+    in_history,
+    read_scoring_keys,
+)
 from millrace.plans.retail.dimensions import Catalog, read_catalog
 from millrace.plans.retail.histories import (
     pair_histories,
@@ -20,18 +29,28 @@ from millrace.plans.retail.histories import (
     with_scoring_rows,
 )
 from millrace.plans.retail.levels import pair_totals, pair_units
-from millrace.plans.retail.rules import CITY, GROUPINGS, ITEM, MONTH, SHOP, TARGET
+from millrace.plans.retail.rules import CITY, GROUPINGS, ITEM, MONTH, PAIR, SHOP, TARGET
 
 _ALL_LAGS = sorted({*rules.LAGS, *rules.PRICE_LAGS})
 
 
-def model_panel(totals: DataFrame, keys: DataFrame, catalog: Catalog) -> DataFrame:
+def model_panel(
+    totals: DataFrame,
+    keys: DataFrame,
+    catalog: Catalog,
+    calendar: Calendar = CALENDAR,
+    more: DataFrame | None = None,
+) -> DataFrame:
     """The panel with every model feature, from the pairs' monthly totals and the scoring keys.
 
-    The first months only feed the lags of later ones and have no rows of their own.
+    The first months only feed the lags of later ones and have no rows of their own. `more` holds
+    further histories by pair and `id`, of which each row gets its own month's value.
     """
-    pairs = pair_histories(store_totals(totals, catalog), keys, catalog)
-    return panel_rows(pairs, MONTH, features.MODEL_COLUMNS, _ALL_LAGS, rules.FIRST_MODEL_MONTH)
+    pairs = pair_histories(store_totals(totals, catalog), keys, catalog, calendar, more)
+    columns = features.model_columns(calendar.sets)
+    if more is not None:
+        columns |= {name: f"{name}[{MONTH}]" for name in more.columns if name not in columns}
+    return panel_rows(pairs, MONTH, columns, _ALL_LAGS, rules.FIRST_MODEL_MONTH, calendar.sets)
 
 
 def _panel_with(
@@ -65,7 +84,9 @@ def base_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = read_scoring_keys(spark, data_dir)
     pairs = with_scoring_rows(past_pairs(store_totals(pair_units(spark, data_dir))), keys)
     columns = features.KEYS | features.COUNT | features.CODES | features.CALENDAR
-    return panel_rows(read_catalog(spark, data_dir).describe(pairs), MONTH, columns)
+    catalog, hot = read_catalog(spark, data_dir), HotKeys.of(keys, ITEM, salt_by="id")
+    described = hot.join(pairs.join(catalog.shops, SHOP, "left"), catalog.items, [ITEM])
+    return panel_rows(described, MONTH, columns)
 
 
 def target_lags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +94,21 @@ def target_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     return _panel_with(spark, data_dir, features.COUNT | features.COUNT_LAGS)
 
 
+def panel_column_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's sales rows, mean price and last day per month, with their earlier values.
+
+    Only months with sales have a row. To lag columns of your own, call `with_lags` likewise.
+    """
+    months = clean_daily_sales(spark, data_dir).groupBy(MONTH, *PAIR)
+    monthly = months.agg(
+        F.count("*").alias("sale_rows"),
+        F.avg("item_price").alias("mean_price"),
+        F.max("sale_day").alias("last_day"),
+    )
+    lags = {"sale_rows": rules.LAGS, "mean_price": rules.PRICE_LAGS, "last_day": [1]}
+    return with_lags(monthly, PAIR, MONTH, lags)
+
+
 def group_month_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean count per month in eleven groupings of item, shop, city and category."""
     totals = pair_units(spark, data_dir).where(in_history())

@@ -38,7 +38,7 @@ def _lagged(rows: str, lags: range | tuple, columns: str) -> str:
     """Join `rows`, as ``p``, to the same pair's row k months earlier, as ``lag<k>``."""
     joins = " ".join(
         f"""LEFT JOIN p AS lag{k} ON lag{k}.shop_id = p.shop_id AND lag{k}.item_id = p.item_id
-            AND lag{k}.date_block_num = p.date_block_num - {k}"""
+            AND lag{k}.date_block_num = p.date_block_num::BIGINT - {k}"""
         for k in lags
     )
     return f"""WITH p AS MATERIALIZED ({rows})
@@ -281,3 +281,35 @@ FROM (SELECT 'daily_sales' AS table_name, * FROM daily_sales
       UNION ALL BY NAME
       SELECT 'scoring_keys' AS table_name, 34 AS date_block_num, * FROM scoring_keys)
 GROUP BY table_name, date_block_num"""
+
+_COLUMN_LAGS = ", ".join(
+    f"lag{k}.{column} AS {column}_lag_{k}"
+    for column, lags in {"sale_rows": _LAGS, "mean_price": range(1, 7), "last_day": [1]}.items()
+    for k in lags
+)
+
+PANEL_COLUMN_LAGS = "SELECT * EXCLUDE (id) FROM ({})".format(
+    _lagged(
+        f"""SELECT date_block_num, shop_id, item_id, NULL AS id, count(*) AS sale_rows,
+                   avg(item_price) AS mean_price, max(sale_day) AS last_day
+            FROM ({CLEAN_DAILY_SALES}) GROUP BY date_block_num, shop_id, item_id""",
+        (*range(1, 7), 12),
+        f"p.sale_rows, p.mean_price, p.last_day, {_COLUMN_LAGS}",
+    )
+)
+
+DUPLICATE_SHOP_CANDIDATES = r"""
+WITH named AS (
+    SELECT shop_id, [lower(w) FOR w IN regexp_extract_all(shop_name, '[\pL\p{Nd}]+')] AS words
+    FROM shops WHERE len(words) > 0
+), traded AS (
+    SELECT shop_id, any_value(words) AS words, count(date_block_num) AS n_rows,
+           list_distinct(list(date_block_num)) AS months
+    FROM named LEFT JOIN daily_sales USING (shop_id) GROUP BY shop_id)
+SELECT a.shop_id, b.shop_id AS merge_into,
+       if(a.words = b.words, 'same_words', 'extra_word') AS match_kind,
+       a.n_rows AS sale_rows, len(a.months)::INT AS sale_months,
+       b.n_rows AS into_rows, len(b.months)::INT AS into_months,
+       len(list_intersect(a.months, b.months))::INT AS shared_months
+FROM traded AS a JOIN traded AS b ON a.shop_id < b.shop_id
+WHERE a.words = b.words OR a.words = array_pop_back(b.words) OR b.words = array_pop_back(a.words)"""

@@ -5,17 +5,30 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.text import clean_sentence
 from millrace.models.char_translator import cross_entropy, fit_counts, translate
 from millrace.operators.bleu import char_bleu
+from millrace.operators.joins import HotKeys
 from millrace.plans.translation.corpora import CORPORA
-from millrace.plans.translation.dataset import fit_alphabets, load_alphabets, numbered_sentences
-from millrace.sources.workspace import JobOutput
+from millrace.plans.translation.dataset import (
+    SOURCE,
+    fit_alphabets,
+    load_alphabets,
+    numbered_sentences,
+)
+from millrace.plans.translation.scoring import reference_translations
+from millrace.sources.tables import read_table
+from millrace.sources.workspace import JobOutput, materialize
 
 
 def _by_corpus(values: Mapping[str, Column | int]) -> Column:
     return F.coalesce(*[F.when(F.col("corpus") == name, values[name]) for name in CORPORA])
 
 
+def _saved_counts(spark: SparkSession, model_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{model_dir}/model")
+
+
 def translate_with_saved_model(sentences: DataFrame, model_dir: str) -> DataFrame:
     """Add the `translation` of each clean `source` into its `corpus`; `row_no` tells rows apart.
 
@@ -28,11 +41,21 @@ def translate_with_saved_model(sentences: DataFrame, model_dir: str) -> DataFram
         name: F.left(alphabet.known_text(F.col("translation")), F.lit(alphabet.length + 1))
         for name, alphabet in alphabets.items()
     }
-    translations = translate(spark.read.parquet(f"{model_dir}/model"), sentences)
+    translations = translate(_saved_counts(spark, model_dir), sentences)
     joined = sentences.join(translations, ["row_no", "corpus"])
     return joined.withColumn("translation", _by_corpus(bounded))
 
 
+def _fit_and_save(spark: SparkSession, data_dir: str, output: JobOutput) -> DataFrame:
+    """Store the ``model``, ``vocabularies`` and ``lengths``; return the sentences of both splits."""
+    numbered = numbered_sentences(spark, data_dir)
+    fit_alphabets(numbered, output)
+    targets = [F.col(f"target_{name}").alias(name) for name in CORPORA]
+    sentences = numbered.unpivot(["row_no", "split", "source"], targets, "corpus", "reference")
+    output.table("model", fit_counts(sentences.where("split = 'train'")))
+    return sentences
+
+
 def translator_train_and_score(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -42,11 +65,8 @@ def translator_train_and_score(
     split and language, and the scored ``translations``.
     """
     output = JobOutput(spark, "translator_train_and_score", output_dir)
-    numbered = numbered_sentences(spark, data_dir)
-    alphabets = fit_alphabets(numbered, output)
-    targets = [F.col(f"target_{name}").alias(name) for name in CORPORA]
-    sentences = numbered.unpivot(["row_no", "split", "source"], targets, "corpus", "reference")
-    model = output.table("model", fit_counts(sentences.where("split = 'train'")))
+    sentences = _fit_and_save(spark, data_dir, output)
+    model, alphabets = _saved_counts(spark, output.folder), load_alphabets(spark, output.folder)
 
     choices = {name: sum(map(str.isalpha, alphabets[name].symbols)) + 1 for name in CORPORA}
     losses = cross_entropy(model, sentences, _by_corpus(choices), by="split")
@@ -57,3 +77,55 @@ def translator_train_and_score(
     translated = translate_with_saved_model(held_out, output.folder)
     scored = translated.withColumn("bleu", char_bleu("reference", "translation"))
     return output.table("translations", scored)
+
+
+def translate_sources(sources: DataFrame, model_dir: str) -> DataFrame:
+    """Each distinct clean `source` per `corpus`, with its `model_input` and its `translation`.
+
+    The input is the end of the source, without characters that the model does not know. Only the
+    saved files are needed. A model that had nothing to learn from gives no rows.
+    """
+    spark = sources.sparkSession
+    alphabet = load_alphabets(spark, model_dir)[SOURCE]
+    seen = F.right(alphabet.known_text(F.col("source")), F.lit(alphabet.length))
+    sentences = sources.select(
+        F.col("source").alias("row_no"),
+        seen.alias("source"),
+        F.explode(F.lit(list(CORPORA))).alias("corpus"),
+    )
+    translated = translate_with_saved_model(sentences, model_dir).selectExpr(
+        "corpus", "row_no AS source", "source AS model_input", "translation"
+    )
+    return translated.limit(0) if _saved_counts(spark, model_dir).isEmpty() else translated
+
+
+def _with_mean_bleu(translated: DataFrame, references: DataFrame) -> DataFrame:
+    """Add `n_references` and the mean `bleu` over them. Equal references are scored once."""
+    counted = references.groupBy("corpus", F.col("source_text").alias("source"), "reference").count()
+    matched = translated.join(counted, ["corpus", "source"], "left")
+    weighted = matched.withColumn("bleu", char_bleu("reference", "translation") * F.col("count"))
+    return weighted.groupBy(translated.columns).agg(
+        F.expr("coalesce(sum(count), 0) AS n_references"), F.expr("sum(bleu) / sum(count) AS bleu")
+    )
+
+
+def saved_translator_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Translate every logged request into both languages, and store the scored ``translations``.
+
+    `model_dir` is the output of an earlier `translator_train_and_score`. Without it, a model is
+    first trained and saved. Each distinct text is translated once, and scored where the corpora
+    hold translations of it.
+    """
+    output = JobOutput(spark, "saved_translator_requests", output_dir)
+    if not model_dir:
+        _fit_and_save(spark, data_dir, output)
+    log = read_table(spark, data_dir, "translation_log").where("source_text IS NOT NULL")
+    source = clean_sentence(F.col("source_text")).alias("source")
+    requests = materialize(log.select("request_id", source).distinct())
+    translated = translate_sources(requests.select("source").distinct(), model_dir or output.folder)
+    scored = _with_mean_bleu(translated, reference_translations(spark, data_dir))
+    popular = HotKeys.of(requests, "source", salt_by="request_id")
+    answered = popular.join(requests, scored, ["source"], "inner")
+    return output.table("translations", answered.select("request_id", *scored.columns))

@@ -5,8 +5,10 @@ table's folders. Readers follow the newest file, so a stop in between leaves the
 table readable. Nothing is ever deleted; folders that the newest file omits may be cleared away.
 """
 
+import hashlib
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +23,9 @@ _PART = "table_part"
 class ChangeTable:
     """With `keys`, a change's rows replace stored rows of the same key; without, they are added.
 
-    A change costs only its own rows, since replaced rows are dropped on reading. Once a keyed
-    table has `max_parts` folders, the next change rewrites them as one.
+    A change costs only its own rows, since replaced rows are dropped on reading. Whenever the last
+    `max_parts` folders hold equally many changes they are rewritten as one, so both the folders
+    and the rewrites of a row grow with the logarithm of the changes.
     """
 
     def __init__(
@@ -34,31 +37,43 @@ class ChangeTable:
         max_parts: int = 16,
     ):
         self._spark = spark
-        self._folder = str(folder)
+        self._folder = SharedPath(spark, folder)
         self._keys = list(keys)
         self._partition_by = list(partition_by)
-        self._max_parts = max_parts
-        self._versions = SharedPath(spark, f"{folder}/_versions")
+        self._max_parts = max(max_parts, 2)
+
+    def _version_file(self, serial: int) -> SharedPath:
+        return self._folder / f"_versions/{serial:010d}.json"
+
+    def _receipt(self, change: str) -> SharedPath:
+        return self._folder / f"_changes/{hashlib.sha256(change.encode()).hexdigest()}"
 
     def _current(self) -> dict:
-        versions = self._versions.names(".json")
-        if not versions:
-            return {"changes": [], "parts": []}
-        return json.loads((self._versions / versions[-1]).read_bytes())
+        """The newest version. They are numbered without gaps, so they need not be listed."""
+        bound = 1
+        while self._version_file(bound).exists():
+            bound *= 2
+        count = bisect_left(range(bound), True, key=lambda no: not self._version_file(no).exists())
+        if not count:
+            return {"serial": -1, "change": None, "parts": {}}
+        return json.loads(self._version_file(count - 1).read_bytes())
 
-    def changes(self) -> list[str]:
-        """The names of the changes applied so far, oldest first."""
-        return self._current()["changes"]
+    def exists(self) -> bool:
+        """Whether any change has been applied."""
+        return self._version_file(0).exists()
 
-    def _read(self, version: dict) -> DataFrame:
-        schema = StructType.fromJson(version["schema"])
+    def has(self, change: str) -> bool:
+        """Whether the change of this name has been applied."""
+        return change == self._current()["change"] or self._receipt(change).exists()
+
+    def _read(self, parts: Sequence[str], schema: StructType) -> DataFrame:
         columns = schema.fieldNames()
         rows = (
-            self._spark.read.schema(schema.add(_PART, "string"))
-            .option("basePath", self._folder)
-            .parquet(*[f"{self._folder}/{part}" for part in version["parts"]])
+            self._spark.read.schema(StructType(list(schema)).add(_PART, "string"))
+            .option("basePath", str(self._folder))
+            .parquet(*[f"{self._folder}/{part}" for part in parts])
         )
-        if self._keys and len(version["parts"]) > 1:
+        if self._keys and len(parts) > 1:
             values = [name for name in columns if name not in self._keys]
             newest = [F.expr(f"max_by(`{name}`, serial) AS `{name}`") for name in values]
             serial = F.substring_index(_PART, "-", 1).cast("int")
@@ -70,25 +85,32 @@ class ChangeTable:
         version = self._current()
         if not version["parts"]:
             raise FileNotFoundError(f"no change has been applied to {self._folder}")
-        return self._read(version)
+        return self._read(list(version["parts"]), StructType.fromJson(version["schema"]))
 
     def _write_part(self, rows: DataFrame, serial: int) -> str:
         part = f"{_PART}={serial}-{uuid.uuid4().hex}"
         rows.write.partitionBy(*self._partition_by).parquet(f"{self._folder}/{part}")
         return part
 
-    def apply(self, change: str, rows: DataFrame) -> bool:
-        """Apply `rows` as the change of this name. Returns False, unread, if it is a repeat."""
-        current = self._current()
-        if change in current["changes"]:
+    def apply(self, change: str, rows: DataFrame, whole: bool = False) -> bool:
+        """Apply `rows` as the change of this name. Returns False, unread, if it is a repeat.
+
+        If they are the `whole` new table, they take the place of all stored rows.
+        """
+        if self.has(change):
             return False
-        serial = len(current["changes"])
-        version = {
-            "changes": [*current["changes"], change],
-            "parts": [*current["parts"], self._write_part(rows, serial)],
-            "schema": rows.schema.jsonValue(),
-        }
-        if self._keys and len(version["parts"]) > self._max_parts:
-            version["parts"] = [self._write_part(self._read(version), serial)]
-        (self._versions / f"{serial:010d}.json").publish(json.dumps(version).encode())
+        current = self._current()
+        serial, parts = current["serial"] + 1, {} if whole else current["parts"]
+        parts[self._write_part(rows, serial)] = size = 1
+        while list(parts.values()).count(size) >= self._max_parts:
+            merged = self._read([part for part in parts if parts[part] <= size], rows.schema)
+            parts = {part: changes for part, changes in parts.items() if changes > size}
+            parts[self._write_part(merged, serial)] = size = size * self._max_parts
+
+        # The newest version names its own change. A receipt takes over once it is superseded.
+        if serial and not self._receipt(current["change"]).exists():
+            self._receipt(current["change"]).publish(current["change"].encode())
+        version = {"serial": serial, "change": change, "parts": parts}
+        version["schema"] = rows.schema.jsonValue()
+        self._version_file(serial).publish(json.dumps(version).encode())
         return True

@@ -11,8 +11,13 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Fields may hold line breaks, and a header that differs from the declared schema is an error.
-READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False}
+
+def read_options(multi_line: bool) -> dict:
+    """A header that differs from the declared schema is an error.
+
+    With `multi_line`, fields may hold line breaks, but each file is then read by a single task.
+    """
+    return {**_DIALECT, "multiLine": multi_line, "enforceSchema": False}
 
 
 def write_csv(df: DataFrame, path: str, gzip: bool = False) -> None:
@@ -20,10 +25,12 @@ def write_csv(df: DataFrame, path: str, gzip: bool = False) -> None:
     df.write.options(**_DIALECT, compression="gzip" if gzip else "none").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = True
+) -> DataFrame:
     """Read plain or gzip files. An empty field is null; one of the wrong type fails the read.
 
     Without a schema, the types are inferred at the cost of an extra pass.
     """
-    reader = spark.read.options(**READ_OPTIONS, mode="FAILFAST", inferSchema=schema is None)
-    return reader.csv(path, schema=schema)
+    reader = spark.read.options(**read_options(multi_line), mode="FAILFAST")
+    return reader.csv(path, schema=schema, inferSchema=schema is None)

@@ -40,11 +40,15 @@ SCHEMAS = {
     ),
 }
 
+# Tables without free text, whose CSV files hold one row per line and can be split among tasks.
+_ONE_LINE_ROWS = {"daily_sales", "scoring_keys", "training_history"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table with its declared schema.
 
-    The table is the file or folder ``<name>.parquet``, ``<name>.csv`` or ``<name>.csv.gz``.
+    The table is the file or folder ``<name>.parquet``, ``<name>.csv`` or ``<name>.csv.gz``. A gzip
+    file is read by one task, so its rows are dealt out before anything is done with them.
     """
     for suffix in ("parquet", "csv", "csv.gz"):
         path = f"{data_dir}/{name}.{suffix}"
@@ -52,7 +56,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
             continue
         if suffix == "parquet":
             return spark.read.schema(SCHEMAS[name]).parquet(path)
-        return read_csv(spark, path, SCHEMAS[name])
+        if suffix == "csv.gz":
+            return read_csv(spark, path, SCHEMAS[name]).hint("rebalance")
+        return read_csv(spark, path, SCHEMAS[name], multi_line=name not in _ONE_LINE_ROWS)
     raise FileNotFoundError(f"{data_dir} holds no table {name}")
 
 

@@ -8,6 +8,9 @@ from millrace.sources.change_table import ChangeTable
 from millrace.sources.workspace import JobOutput, cached
 from millrace.streaming.runner import Flow, into, read_table_stream, run_flows
 
+# The epochs are stored in this many folders by the hash of their run.
+BUCKETS = 64
+
 
 def _run_states(points: DataFrame) -> DataFrame:
     summaries = points.groupBy(*CURVE).agg(
@@ -22,23 +25,31 @@ def _run_states(points: DataFrame) -> DataFrame:
     )
 
 
+def _touched(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """The stored epochs of the changed curves. Only the buckets of those are read."""
+    buckets = [row.bucket for row in changed.select("bucket").distinct().collect()]
+    curves = changed.select(*CURVE).distinct()
+    return stored.where(F.col("bucket").isin(buckets)).join(curves, list(CURVE), "left_semi")
+
+
 def stream_training_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each run's best epoch current, and flag runs that have stopped improving.
 
     A restart can log the best epoch again with a worse value, so every epoch's latest value is
-    kept, and the runs that a batch touches are summarised afresh from those.
+    kept, and the runs that a batch touches are summarised afresh from their buckets of those.
     """
     output = JobOutput(spark, "stream_training_monitor", output_dir)
-    epochs = ChangeTable(spark, output.path("epochs"), keys=[*CURVE, "epoch"])
+    keys = ["bucket", *CURVE, "epoch"]
+    epochs = ChangeTable(spark, output.path("epochs"), keys, partition_by=["bucket"])
     runs = ChangeTable(spark, output.path("runs"), keys=CURVE)
 
-    def store(batch: str, changed: DataFrame) -> None:
-        with cached(changed):
-            into(epochs)(batch, changed)
-            touched = changed.select(*CURVE).distinct()
-            runs.apply(batch, _run_states(epochs.read().join(touched, list(CURVE), "left_semi")))
+    def store(batch: str, points: DataFrame) -> None:
+        bucket = F.pmod(F.hash("run_id"), F.lit(BUCKETS))
+        with cached(points.withColumn("bucket", bucket)) as changed:
+            into(epochs)(batch, changed.hint("rebalance", "bucket"))
+            runs.apply(batch, _run_states(_touched(epochs.read(), changed)))
 
     points = (
         read_table_stream(spark, data_dir, "training_history")

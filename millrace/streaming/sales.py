@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.panel import earliest, latest, only
+from millrace.operators.period_sets import BITS
 from millrace.plans.retail.calendar_months import with_sale_month
 from millrace.plans.retail.cleaning import (
     clip_target,
     in_history,
-    repair_prices,
     replacement_price,
-    row_revenue,
     undated_sales,
     usable_sales,
     within_limits,
@@ -45,30 +43,31 @@ def stream_monthly_totals(
 
 
 def stream_shop_revenue(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    price_dir: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each shop's revenue per calendar month current; undated rows go to ``quarantine``.
 
-    The price that replaces negative ones is worked out beforehand from the sales stored in
-    `price_dir`, or else from all that have arrived.
+    Late sales can move the price that replaces negative ones. So the table ``revenue`` keeps the
+    units sold at such prices apart, and they are valued on reading, from all that has arrived.
     """
     output = JobOutput(spark, "stream_shop_revenue", output_dir)
-    replacement = replacement_price(read_table(spark, price_dir or data_dir, "daily_sales"))
     sales = read_table_stream(spark, data_dir, "daily_sales")
-    revenue = (
-        with_sale_month(repair_prices(usable_sales(sales), replacement))
+    sums = (
+        with_sale_month(usable_sales(sales))
         .groupBy("sale_month", SHOP)
-        .agg(F.sum(row_revenue()).alias("revenue"), F.count("*").alias("sale_rows"))
+        .agg(
+            F.expr("sum(IF(item_price < 0, 0, item_price * item_cnt_day)) AS priced_revenue"),
+            F.expr("sum(IF(item_price < 0, item_cnt_day, 0)) AS unpriced_units"),
+            F.count("*").alias("sale_rows"),
+        )
         .join(shop_cities(spark, data_dir), SHOP, "left")
-        .select("sale_month", SHOP, "city", "revenue", "sale_rows")
     )
     table = ChangeTable(spark, output.path("revenue"), keys=["sale_month", SHOP])
-    flows = [Flow("revenue", revenue, into(table)), quarantine_flow(output, undated_sales(sales))]
+    flows = [Flow("revenue", sums, into(table)), quarantine_flow(output, undated_sales(sales))]
     run_flows(output, flows)
-    return table.read()
+    replacement = replacement_price(read_table(spark, data_dir, "daily_sales")) or 0.0
+    revenue = F.col("priced_revenue") + F.col("unpriced_units") * replacement
+    return table.read().select("sale_month", SHOP, "city", revenue.alias("revenue"), "sale_rows")
 
 
 def stream_pair_sale_state(
@@ -81,7 +80,7 @@ def stream_pair_sale_state(
     output = JobOutput(spark, "stream_pair_sale_state", output_dir)
     sales = usable_sales(read_table_stream(spark, data_dir, "daily_sales")).where(in_history())
     sold = " | ".join(
-        f"IF(sum(item_cnt_day) FILTER (WHERE {MONTH} = {month}) > 0, {only(month)}, 0)"
+        f"IF(sum(item_cnt_day) FILTER (WHERE {MONTH} = {month}) > 0, {BITS.only(month)}, 0)"
         for month in range(FORECAST_MONTH)
     )
     state = (
@@ -90,9 +89,9 @@ def stream_pair_sale_state(
         .selectExpr(
             *PAIR,
             "bit_count(sold) AS sold_months",
-            f"{earliest('sold')} AS first_sold",
-            f"{latest('sold')} AS last_sold",
-            f"coalesce({FORECAST_MONTH} - {latest('sold')}, -1) AS months_since_sale",
+            f"{BITS.earliest('sold')} AS first_sold",
+            f"{BITS.latest('sold')} AS last_sold",
+            f"coalesce({FORECAST_MONTH} - {BITS.latest('sold')}, -1) AS months_since_sale",
         )
     )
     table = ChangeTable(spark, output.path("pairs"), keys=PAIR)

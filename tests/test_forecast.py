@@ -2,13 +2,24 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from millrace.models.boosting import Settings
 from millrace.operators import joins
-from millrace.plans.forecast import boosted, comparison, linear, matrix, recurrent, sql, windows
+from millrace.plans.forecast import (
+    boosted,
+    comparison,
+    linear,
+    matrix,
+    recurrent,
+    replay,
+    sql,
+    windows,
+)
 from millrace.plans.forecast.delivery import check_forecast
-from millrace.plans.retail.sql import FEATURE_PANEL, MERGED_SCORING_KEYS
+from millrace.plans.retail.sql import FEATURE_PANEL, MERGED_SCORING_KEYS, MONTHLY_TOTALS
+from tests import awkward
 from tests.comparing import assert_same_rows, run_sql
 from tests.plain_networks import PlainNetwork
 
@@ -115,6 +126,24 @@ def test_boosted_trees_beat_the_mean(spark, small_dir, panel_dir, panel, tmp_pat
     assert (best.round_no + 1, best.train_rows) == (found.trees[0], len(trained))
 
 
+def test_boosting_with_the_full_settings_stops_by_patience(spark, small_dir, panel_dir, panel):
+    rows = matrix.tree_training_matrix(spark, small_dir, panel_dir=panel_dir)
+    model = boosted.fit_boosted(rows)
+    errors = [point["valid_rmse"] for point in model.curve]
+    assert len(model.trees) == np.argmin(errors) + 1 == len(errors) - 10
+    assert max(tree.depth for tree in model.trees) == 8
+    trained, valid = panel.query("date_block_num < 33"), panel.query("date_block_num == 33")
+    assert all(300 * (tree.numNodes + 1) / 2 <= len(trained) for tree in model.trees)
+    assert min(errors) < rmse(valid.item_cnt_month, trained.item_cnt_month.mean())
+
+    ranked = as_pandas(boosted.feature_importance(model, rows), "importance_rank")
+    assert ranked.equals(ranked.sort_values(["n_splits", "position"], ascending=[False, True]))
+    assert ranked.gain_share.sum() == pytest.approx(1)
+    assert (ranked.gain_share > 0).equals(ranked.n_splits > 0)
+    correlations = trained[[*ranked.feature, "item_cnt_month"]].fillna(0).corr().item_cnt_month
+    np.testing.assert_allclose(ranked.label_correlation, correlations[:-1], atol=1e-9)
+
+
 def test_models_are_compared_on_the_same_held_out_ids(spark, small_dir, panel_dir, panel):
     job = comparison.forecast_model_comparison(spark, small_dir, None, panel_dir, FEW_SMALL_TREES)
     found = as_pandas(job, "id")
@@ -128,6 +157,11 @@ def test_models_are_compared_on_the_same_held_out_ids(spark, small_dir, panel_di
         expected[["id", "item_cnt_month", "item_cnt_month_lag_1", "linear"]],
         atol=1e-7,
     )
+    trees = boosted.boosted_sales_forecast(spark, small_dir, None, panel_dir, FEW_SMALL_TREES)
+    by_pair = as_pandas(trees.where("id IS NULL").drop("id"), *KEY[:3])
+    np.testing.assert_allclose(found.boosted, expected.merge(by_pair).prediction)
+    by_id = as_pandas(windows.window_regressor_forecast(spark, small_dir), "id")
+    np.testing.assert_allclose(found.windowed, found.merge(by_id, on="id").fitted, atol=1e-9)
     errors = {model: rmse(found.actual, found[model]) for model in comparison.MODELS}
     assert set(found.best_model) == {min(errors, key=errors.get)}
 
@@ -141,7 +175,8 @@ def test_window_models_beat_the_mean_label(spark, medium_dir, tmp_path, job):
     inputs = run_sql(f"FROM ({sql.SEQUENCE_DATASET}) ORDER BY id", medium_dir).to_pydict()
     assert found.fitted.groupby([*map(str, inputs["train_window"])]).nunique().max() == 1
     assert (found[["fitted", "item_cnt_month"]] >= 0).all(axis=None)
-    assert_delivered(tmp_path / "forecast", found, "item_cnt_month")
+    (delivered,) = tmp_path.rglob("forecast")
+    assert_delivered(delivered, found, "item_cnt_month")
 
 
 def test_training_resumes_after_a_stop(spark, awkward_dir, tmp_path):
@@ -151,10 +186,27 @@ def test_training_resumes_after_a_stop(spark, awkward_dir, tmp_path):
     first_epoch.write_bytes((tmp_path / "whole/epochs" / first_epoch.name).read_bytes())
     resumed = recurrent.rnn_sales_forecast(spark, awkward_dir, f"{tmp_path}/stopped", epochs=3)
     assert_same_rows(resumed, whole)
-    history = as_pandas(spark.read.parquet(f"{tmp_path}/stopped/history"), "epoch")
+    history = as_pandas(spark.read.parquet(f"{tmp_path}/stopped/after_3_epochs/history"), "epoch")
     assert resumed.first()[-2:] == (3, history.valid_loss.argmin())
 
 
+def test_training_longer_equals_a_fresh_run_and_changed_sales_are_refused(spark, tmp_path):
+    def run(name, epochs, sales=awkward.tables()["daily_sales"]):
+        keys = awkward.tables()["scoring_keys"]
+        folder = awkward.write_tables(tmp_path / "in", daily_sales=sales, scoring_keys=keys)
+        return recurrent.rnn_sales_forecast(spark, folder, f"{tmp_path}/{name}", epochs)
+
+    fresh, short, longer = run("fresh", 5), run("resumed", 2), run("resumed", 5)
+    assert_same_rows(longer, fresh)
+    assert not as_pandas(short, "id").fitted.equals(as_pandas(longer, "id").fitted)
+    results = [tmp_path / name / "after_5_epochs" for name in ("resumed", "fresh")]
+    assert_same_rows(*[spark.read.parquet(f"{folder}/history") for folder in results])
+    assert_delivered(results[0] / "forecast", as_pandas(fresh, "id"), "item_cnt_month")
+    tripled = [(*row[:5], row[5] and 3 * row[5]) for row in awkward.tables()["daily_sales"]]
+    with pytest.raises(ValueError, match="another fit"):
+        run("resumed", 5, tripled)
+
+
 def test_stored_recurrent_networks_match_plain_loops(spark, awkward_dir, tmp_path):
     found = as_pandas(recurrent.recurrent_window_scoring(spark, awkward_dir, tmp_path), "id")
     expected = run_sql(f"FROM ({sql.SEQUENCE_DATASET}) ORDER BY id", awkward_dir).to_pydict()
@@ -173,3 +225,39 @@ def test_an_incomplete_forecast_is_refused(spark, rows):
     forecast = spark.sql(f"VALUES {rows}").toDF("id", "item_cnt_month")
     with pytest.raises(ValueError, match="forecast"):
         check_forecast(forecast, spark.range(2))
+
+
+@pytest.mark.parametrize(("month", "shift"), [(33, 0), (81, 48)])
+def test_a_replayed_month_sees_only_earlier_sales(spark, small_dir, tmp_path, month, shift):
+    for name in ("shops", "catalog_items", "item_categories", "scoring_keys"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{small_dir}/{name}.parquet")
+    moved = f"SELECT * REPLACE (date_block_num + {shift} AS date_block_num) FROM daily_sales"
+    pq.write_table(run_sql(moved, small_dir), tmp_path / "daily_sales.parquet")
+    found = as_pandas(replay.forecast_month_replay(spark, tmp_path, f"{tmp_path}/out", month), "id")
+
+    earlier = f"WITH daily_sales AS (FROM main.daily_sales WHERE date_block_num < {month})"
+    shortened = FEATURE_PANEL.replace("AND 33", f"AND {month - 1}").replace("T 34", f"T {month}")
+    panel = run_sql(f"{earlier} FROM ({shortened})", tmp_path).to_pandas()
+    stored = spark.read.parquet(f"{tmp_path}/out/panel").select(*panel.columns)
+    np.testing.assert_allclose(as_pandas(stored, *KEY), panel.sort_values(KEY), atol=1e-9)
+    sold = run_sql(f"FROM ({MONTHLY_TOTALS})", tmp_path).to_pandas()
+    expected = (
+        panel.assign(prediction=plain_least_squares(panel, month))
+        .dropna(subset="id")
+        .merge(sold.rename(columns={"item_cnt_month": "actual"}), "left")
+        .fillna({"actual": 0})
+        .assign(rmse=lambda rows: rmse(rows.actual, rows.prediction))
+    )
+    np.testing.assert_allclose(found, expected.sort_values("id")[found.columns], atol=1e-7)
+    assert_delivered(tmp_path / "out/forecast", found, "prediction")
+
+
+def test_a_replay_without_training_rows_forecasts_nothing_and_files_are_checked(spark, tmp_path):
+    sales = [(None, 3, 5, 7, 1.0, 9.0), (None, 13, 5, 7, 1.0, 30.0)]
+    nothing = dict.fromkeys(("shops", "catalog_items", "item_categories"), [])
+    folder = awkward.write_tables(tmp_path, daily_sales=sales, scoring_keys=[(1, 5, 7)], **nothing)
+    found = replay.forecast_month_replay(spark, folder, month=13)
+    assert found.collect() == [(1, 0, 0, None, 0, 20, 20)]
+    (tmp_path / "twice.csv").write_text("ID,item_cnt_month\n1,2\n1,3\n")
+    with pytest.raises(ValueError, match="2 forecast"):
+        replay.score_forecast_file(spark, folder, f"{tmp_path}/twice.csv", 13)

@@ -9,7 +9,16 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from millrace.operators import curves, medians, narrowing, panel, ranking, splits, tensors
+from millrace.operators import (
+    curves,
+    lags,
+    medians,
+    narrowing,
+    period_sets,
+    ranking,
+    splits,
+    tensors,
+)
 from millrace.operators.joins import HotKeys, look_up
 from millrace.operators.spelling import nearest_known
 from tests.comparing import assert_same_rows, plan_of
@@ -79,13 +88,42 @@ def test_grouped_medians_are_exact_beside_a_hot_group(table, large_rows):
     assert sorted(found.collect()) == [(0, 1, None), *expected]
 
 
-def test_period_sets_work_up_to_their_limit(table):
-    sets = table(p=[0, 29, 62]).agg(F.expr(panel.period_set("p")).alias("s"))
-    facts = [panel.earliest("s"), panel.latest("s"), panel.latest(panel.before("s", "62"))]
-    facts += [panel.latest(panel.before("s", "0")), panel.holds("s", "-2"), panel.holds("s", "29")]
-    assert tuple(sets.selectExpr(*facts).first()) == (0, 62, 29, None, False, True)
+@pytest.mark.parametrize("last", [62, 63, 500])
+def test_period_sets_hold_a_calendar_of_any_length(table, last):
+    sets = period_sets.sets_up_to(last)
+    row = table(p=[0, 29, last]).agg(F.expr(sets.collect("int(p)")).alias("s"))
+    facts = [sets.earliest("s"), sets.latest("s"), sets.latest(sets.before("s", last))]
+    facts += [sets.latest(sets.before("s", "0")), sets.holds("s", "-2"), sets.holds("s", "29")]
+    facts += [sets.holds_any(sets.common("s", sets.only(period))) for period in (28, 29)]
+    assert row.selectExpr(*facts).first() == (0, last, 29, None, False, True, False, True)
+
+
+def test_bits_refuse_a_period_that_they_cannot_hold(table):
     with pytest.raises(SparkRuntimeException, match="periods must lie"):
-        table(p=[63]).agg(F.expr(panel.period_set("p"))).collect()
+        table(p=[63]).agg(F.expr(period_sets.BITS.collect("p"))).collect()
+
+
+def test_a_lag_never_reaches_across_a_gap(table):
+    rows = table(k=[1, 1, 1, 1, None, None], t=[1, 2, 4, None, 3, 4], v=[*"abcdef"], n=range(6))
+    together = lags.with_lags(rows, ["k"], "t", {"v": [1, 2], "n": [3]})
+    assert [row[2:3] + row[4:] for row in together.orderBy("v").collect()] == [
+        ("a", None, None, None),
+        ("b", "a", None, None),
+        ("c", None, "b", 0),
+        ("d", None, None, None),
+        ("e", None, None, None),
+        ("f", "e", None, None),
+    ]
+    first = lags.with_lags(rows, ["k"], "t", {"v": [1, 2]})
+    assert_same_rows(lags.with_lags(first, ["k"], "t", {"n": [3]}), together)
+
+
+def test_lags_refuse_a_missing_column_and_a_repeated_period(table):
+    rows = table(k=[1, 1], t=[5, 5], v=[1, 2])
+    with pytest.raises(ValueError, match="lacks the columns: w"):
+        lags.with_lags(rows, ["k"], "t", {"w": [1]})
+    with pytest.raises(SparkRuntimeException, match="two rows for t 5"):
+        lags.with_lags(rows, ["k"], "t", {"v": [1]}).collect()
 
 
 def test_cutting_curves_into_blocks_changes_nothing(table):

@@ -11,6 +11,7 @@ from millrace.plans.retail import (
     calendar_months,
     cleaning,
     dimensions,
+    duplicates,
     histories,
     ingest,
     levels,
@@ -31,6 +32,7 @@ STATEMENTS = {
     cleaning.slice_median_prices: sql.SLICE_MEDIAN_PRICES,
     dimensions.shop_city_codes: sql.SHOP_CITY_CODES,
     dimensions.category_type_codes: sql.CATEGORY_TYPE_CODES,
+    duplicates.duplicate_shop_candidates: sql.DUPLICATE_SHOP_CANDIDATES,
     levels.item_price_levels: sql.ITEM_PRICE_LEVELS,
     levels.shop_revenue_levels: sql.SHOP_REVENUE_LEVELS,
     calendar_months.monthly_sales_pivot: sql.MONTHLY_SALES_PIVOT,
@@ -38,6 +40,7 @@ STATEMENTS = {
     panel.monthly_sales_grid: sql.MONTHLY_SALES_GRID,
     panel.base_panel: sql.BASE_PANEL,
     panel.target_lags: sql.TARGET_LAGS,
+    panel.panel_column_lags: sql.PANEL_COLUMN_LAGS,
     panel.group_month_means: sql.GROUP_MONTH_MEANS,
     panel.lagged_mean_encodings: sql.LAGGED_MEAN_ENCODINGS,
     panel.price_trend: sql.PRICE_TREND,
@@ -142,7 +145,7 @@ def test_the_panel_is_exploded_last_and_stays_in_compiled_code(spark, awkward_di
     assert 0 < max(map(int, method_sizes)) < 8000
 
 
-def test_refreshing_equals_building_and_writes_only_what_changed(spark, awkward_dir, tmp_path):
+def test_refreshing_equals_building_and_tells_what_changed(spark, awkward_dir, tmp_path):
     tables, output = awkward.tables(), f"{tmp_path}/out"
     late = [("03.03.2015", 26, 23, 5, 7.0, -2.0), ("02.05.2013", 4, 32, 2973, 500.0, 1.0)]
     second = [row for row in tables["daily_sales"] if row[1] >= 33 or row in late]
@@ -150,7 +153,7 @@ def test_refreshing_equals_building_and_writes_only_what_changed(spark, awkward_
 
     def arrive(name, **changed):
         folder = awkward.write_tables(tmp_path / name, **(tables | changed))
-        return refresh.feature_panel_update(spark, folder, output, name)
+        return refresh.feature_panel_update(spark, folder, output, name, allow_later_sales=True)
 
     old = arrive("first", daily_sales=first, scoring_keys=[])
     new = arrive("second", daily_sales=second)
@@ -159,6 +162,7 @@ def test_refreshing_equals_building_and_writes_only_what_changed(spark, awkward_
     changes = dict(new.groupBy("change").count().collect())
     assert changes["inserted"] == expected.num_rows - old.count()
     assert changes["kept"] > 0 and changes["updated"] > 0
+    assert "Exchange" not in plan_of(new)
 
     assert_same_rows(arrive("second", daily_sales=second), new)
     assert {row.change for row in arrive("nothing", daily_sales=[]).collect()} == {"kept"}
@@ -166,6 +170,40 @@ def test_refreshing_equals_building_and_writes_only_what_changed(spark, awkward_
     assert for_models.count() == expected.num_rows
 
 
+def test_sales_past_the_calendar_are_refused_until_it_moves_on(spark, tmp_path, monkeypatch):
+    nothing = dict.fromkeys(("shops", "catalog_items", "item_categories"), [])
+    plans, apply = [], ChangeTable.apply
+
+    def noting_the_plan(table, change, rows, whole=False):
+        plans.append(plan_of(rows))
+        return apply(table, change, rows, whole)
+
+    def arrive(month, forecast_month):
+        tables = {"daily_sales": [(None, month, 5, 7, 1.0, 3.0)], "scoring_keys": [(1, 5, 7)]}
+        folder = awkward.write_tables(tmp_path / str(month), **tables, **nothing)
+        return refresh.feature_panel_update(spark, folder, f"{tmp_path}/out", folder, forecast_month)
+
+    monkeypatch.setattr(ChangeTable, "apply", noting_the_plan)
+    arrive(33, 34)
+    with pytest.raises(ValueError, match="sales of month 34"):
+        arrive(34, 34)
+    rows = arrive(34, 35).select("date_block_num", "id", "item_cnt_month_lag_1", "change").collect()
+    assert sorted(rows) == [(33, None, 0, "kept"), (34, None, 3, "inserted"), (35, 1, 3, "inserted")]
+    assert not re.search("Exchange|Sort", plans[-1][: plans[-1].index("Generate")])
+
+
+def test_shop_names_match_by_their_words_and_are_not_chained(spark, tmp_path):
+    names = ["!Юг ТЦ-5", "юг, тц 5", "Юг ТЦ 5 фран", "Юг ТЦ 5 фран 2", "ТЦ Юг 5", "?", "!", None]
+    sales = [(None, month, shop, 1, None, None) for shop, month in [(0, 1), (0, 1), (0, 2), (1, 2)]]
+    folder = awkward.write_tables(tmp_path, shops=list(enumerate(names)), daily_sales=sales)
+    assert sorted(duplicates.duplicate_shop_candidates(spark, folder).collect()) == [
+        (0, 1, "same_words", 3, 2, 1, 1, 1),
+        (0, 2, "extra_word", 3, 2, 0, 0, 0),
+        (1, 2, "extra_word", 1, 1, 0, 0, 0),
+        (2, 3, "extra_word", 0, 0, 0, 0, 0),
+    ]
+
+
 def test_deliveries_add_up_in_any_order_and_count_once(spark, awkward_dir, tmp_path):
     sales = read_table(spark, awkward_dir, "daily_sales")
     for part in (2, 0, 2, 1):
@@ -197,6 +235,42 @@ def test_sales_files_are_loaded_once_each(spark, tmp_path):
     assert "31.02.2013" in [row.sale_date for row in quarantined]
 
 
+def test_a_plain_sales_file_is_read_by_several_tasks(spark, tmp_path, configure, monkeypatch):
+    (tmp_path / "daily_sales.csv").write_text(SALES_HEADER + "02.01.2013,0,5,7,1.5,2\n" * 900)
+    configure("spark.sql.files.maxPartitionBytes", "5000")
+    tasks, checked = [read_table(spark, tmp_path, "daily_sales").rdd.getNumPartitions()], ingest._checked
+
+    def counting_tasks(raw):
+        tasks.append(raw.rdd.getNumPartitions())
+        return checked(raw)
+
+    monkeypatch.setattr(ingest, "_checked", counting_tasks)
+    assert ingest.load_sales_files(spark, tmp_path).where("status = 'ok'").count() == 900
+    assert len(tasks) == 2 and min(tasks) > 3
+
+
+def test_columns_are_found_by_their_mapped_names_in_any_order(spark, tmp_path):
+    landing = tmp_path / "landing"
+    (landing / "a folder").mkdir(parents=True)
+    (landing / "first [1].csv").write_text('\ufeffd,m,s,i,p,"n"\n02.01.2013,0,5,7,1.5,2\n')
+    reordered = b"note,n,p,i,s,m,d,note\nx,2,,7,6,0,02.01.2013,y\n"
+    (landing / "a folder/second.csv.gz").write_bytes(gzip.compress(reordered))
+    (landing / "third.csv").write_text(f"{SALES_HEADER}1.1.13,0,8,7,1.5,2\n")
+    columns = SALES_HEADER.strip().split(",")
+    layouts = {"short": dict(zip("dmsipn", columns)), "own": dict(zip(columns, columns))}
+    rows = ingest.load_mapped_sales_files(spark, landing, layouts, f"{tmp_path}/out")
+    assert rows.orderBy("shop_id").collect() == [
+        ("short", date(2013, 1, 2), 0, 5, 7, 1.5, 2, "ok"),
+        ("short", date(2013, 1, 2), 0, 6, 7, None, 2, "no_measure"),
+        ("own", None, 0, 8, 7, 1.5, 2, "bad_date"),
+    ]
+    for header in ("d,m,s,i,p", "d,m,s,i,p,n,n"):
+        (landing / "fourth.csv").write_text(f"{header}\n")
+        with pytest.raises(ValueError, match="fourth.csv lacks or repeats n of layout short"):
+            ingest.load_mapped_sales_files(spark, landing, layouts, f"{tmp_path}/refused")
+    assert not (tmp_path / "refused").exists()
+
+
 def test_sales_files_with_another_header_are_refused(spark, tmp_path):
     swapped = SALES_HEADER.replace("shop_id,item_id", "item_id,shop_id")
     (tmp_path / "sales.csv").write_text(f"{swapped}02.01.2013,0,5,7,1.5,2\n")

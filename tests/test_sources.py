@@ -70,6 +70,14 @@ def test_later_changes_replace_rows_and_repeats_are_ignored(spark, tmp_path, max
     assert set(rows) == {("01", 1, "a"), ("01", None, None), ("02", 1, "e"), ("03", 1, "d")}
 
 
+def test_a_table_without_keys_stays_in_few_folders(spark, tmp_path):
+    table = ChangeTable(spark, tmp_path, max_parts=2)
+    assert all([table.apply(f"change {no}", spark.range(no, no + 1, 1, 1)) for no in range(6)])
+    assert not table.apply("change 0", spark.range(9)) and not table.has("change 6")
+    assert sorted(row.id for row in table.read().collect()) == list(range(6))
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
+
+
 def test_a_failed_change_leaves_the_table_as_it_was(spark, tmp_path):
     table = ChangeTable(spark, tmp_path, ["k"])
     table.apply("first", spark.sql("SELECT 1L AS k, 10L AS v"))

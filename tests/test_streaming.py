@@ -23,7 +23,7 @@ STREAMS = {
 }
 
 
-def run_with_a_stop(spark, job, table, awkward_dir, folder, **options):
+def run_with_a_stop(spark, job, table, awkward_dir, folder):
     """Deliver a table as two shuffled files; the first run dies just after storing its batch."""
     for name in ("shops", "network_layers"):
         (folder / f"{name}.parquet").symlink_to(f"{awkward_dir}/{name}.parquet")
@@ -39,10 +39,10 @@ def run_with_a_stop(spark, job, table, awkward_dir, folder, **options):
     pq.write_table(awkward.arrow_table(table, rows[::2]), landing / "first.parquet")
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(ChangeTable, "apply", apply_and_stop)
-        job(spark, str(folder), f"{folder}/out", **options)
+        job(spark, str(folder), f"{folder}/out")
     pq.write_table(awkward.arrow_table(table, rows[1::2]), landing / "second.parquet")
-    job(spark, str(folder), f"{folder}/out", **options)
-    return job(spark, str(folder), f"{folder}/out", **options)
+    job(spark, str(folder), f"{folder}/out")
+    return job(spark, str(folder), f"{folder}/out")
 
 
 @pytest.mark.parametrize("job", STREAMS)
@@ -53,11 +53,39 @@ def test_stream_matches_its_sql(spark, small_dir, job):
 @pytest.mark.parametrize("job", STREAMS)
 def test_order_batches_and_stops_do_not_matter(spark, awkward_dir, tmp_path, job):
     table, statement = STREAMS[job]
-    options = {"price_dir": awkward_dir} if job is sales.stream_shop_revenue else {}
-    found = run_with_a_stop(spark, job, table, awkward_dir, tmp_path, **options)
+    found = run_with_a_stop(spark, job, table, awkward_dir, tmp_path)
     assert_same_rows(found, run_sql(statement, awkward_dir))
 
 
+def test_late_donors_change_the_price_of_earlier_sales(spark, tmp_path):
+    landing = tmp_path / "daily_sales.parquet"
+    landing.mkdir()
+    awkward.write_tables(tmp_path, shops=[])
+    revenues = []
+    for name, donor_price in {"first": 10.0, "second": 30.0}.items():
+        rows = [("02.05.2013", 4, 32, 2973, donor_price, 1.0), ("02.01.2014", 12, 5, 7, -1.0, 2.0)]
+        pq.write_table(awkward.arrow_table("daily_sales", rows), landing / f"{name}.parquet")
+        found = sales.stream_shop_revenue(spark, str(tmp_path), f"{tmp_path}/out")
+        revenues.append(found.where("shop_id = 5").first().revenue)
+    assert revenues == [2 * 10, 4 * 20]
+
+
+def test_the_monitor_reads_only_the_buckets_of_runs_that_changed(spark, tmp_path):
+    landing = tmp_path / "training_history.parquet"
+    landing.mkdir()
+
+    def log(epoch, *names):
+        rows = [(name, epoch, "valid", "loss", 1.0, awkward.START) for name in names]
+        pq.write_table(awkward.arrow_table("training_history", rows), landing / f"{epoch}.parquet")
+        return runs.stream_training_monitor(spark, str(tmp_path), f"{tmp_path}/out")
+
+    log(0, "busy", "idle")
+    stored = (tmp_path / "out/epochs").rglob("*.parquet")
+    (idle,) = [file for file in stored if pq.ParquetFile(file).read()["run_id"][0].as_py() == "idle"]
+    idle.write_bytes(b"made-up damage, on which a read would fail")
+    assert dict(log(1, "busy").select("run_id", "last_epoch").collect()) == {"busy": 1, "idle": 0}
+
+
 def test_every_sale_is_either_counted_or_quarantined(spark, awkward_dir, tmp_path):
     totals = sales.stream_monthly_totals(spark, awkward_dir, str(tmp_path)).collect()
     quarantined = ChangeTable(spark, tmp_path / "quarantine").read().count()
