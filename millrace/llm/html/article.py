@@ -22,6 +22,7 @@ _FURNITURE_WORDS = frozenset(
     subscribe toolbar widget""".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
+_WORD_OF_NAME = re.compile(r"[-_.]([a-z]+)\d?(?![^-_.])")
 
 # Elements that are part of running text, and so never its container.
 _PROSE = RUNNING | {"h1", "ul", "ol", "dl", "figure", "table", "tr"}
@@ -64,7 +65,7 @@ def _weight(slots: Sequence[_Slot]) -> float:
 
 
 def _is_named_furniture(element: Term, in_article: bool) -> bool:
-    words = set(re.findall("[a-z]+", element.label[len(element.tag) :]))
+    words = set(_WORD_OF_NAME.findall(element.label))
     names = words & _FURNITURE_WORDS | {element.tag} & _FURNITURE_TAGS
     return bool(names - {"header"} if in_article or words & _ARTICLE_WORDS else names)
 
@@ -107,6 +108,12 @@ def _is_record(term: Term) -> bool:
     return listed and len(fields) > 1 and not {"h1", "h2", "h3"} & set(fields)
 
 
+def _holds_records(branch: Term) -> bool:
+    below = [term for path in branch.slots() for term in path[1:]]
+    listed = any(term.repeated and term.tag == "div" for term in below)
+    return listed or any(map(_is_record, [branch, *below]))
+
+
 def _core(slots: list[_Slot], headline: _Slot | None) -> _Slot:
     """The heaviest slot of the article's container."""
     containers = defaultdict(list)
@@ -127,22 +134,32 @@ def _shared_depth(left: Sequence[Term], right: Sequence[Term]) -> int:
     return sum(own is other for own, other in zip(left, right))
 
 
-def _is_near(slot: _Slot, core: _Slot, headline: _Slot | None) -> bool:
-    """Whether a slot lies in the core's article or container, in its like, or leads up to it."""
+def _is_flat(slots: list[_Slot], core: _Slot, headline: _Slot | None) -> bool:
+    """Whether the core's container is the whole page, as a menu ahead of the headline shows."""
+    container, start = _container(core), min(core.first, (headline or core).first)
+    ahead = [slot for slot in slots if slot.last < start and container[-1] in slot.path]
+    return len(container) == 1 or not all(slot.is_text for slot in ahead)
+
+
+def _is_near(slot: _Slot, core: _Slot, headline: _Slot | None, flat: bool) -> bool:
+    """Whether a slot lies in the core's article or container, in its like, or leads up to it.
+
+    A `flat` page has its footer beside the paragraphs, so there only running text may follow them.
+    """
     container = _container(core)
     depth = _shared_depth(slot.path, container)
     if slot is headline or any(term.tag == "article" for term in container[:depth]):
         return True
     branch = slot.path[depth]
     if depth == len(container):
-        # A page without any container has its footer beside the paragraphs.
         running = branch.tag in _PROSE or alike(branch, core.path[depth])
-        trails = depth == 1 and slot.first > core.last and not running
+        trails = flat and slot.first > core.last and not running
         return not trails and (not headline or slot.last > min(headline.first, core.first - 1))
     own = container[depth]
     if depth == len(container) - 1 and (alike(branch, own) or branch.tag == own.tag == "section"):
         return branch.label == own.label
-    if not headline or slot.last < headline.first or depth < _shared_depth(headline.path, container):
+    follows = headline and slot.last >= headline.first
+    if not follows or depth < _shared_depth(headline.path, container):
         return False
     leads_up = slot.last < core.first and (len(branch.paths) == 1 or branch in headline.path)
     return leads_up or branch.tag in _PROSE - {"table", "tr"}
@@ -153,21 +170,24 @@ def _is_template(slot: _Slot, core: _Slot) -> bool:
     if slot is core:
         return False
     own = slot.path[_shared_depth(slot.path, core.path) :]
-    if slot.first > core.last and any(any(map(_is_record, path)) for path in own[0].slots()):
+    if slot.first > core.last and _holds_records(own[0]):
         return True
     if not slot.is_text and not slot.within("h1"):
         beside = own[0] if len(own) > 1 else slot.path[-2]
         kinds = [(path[-1].label, path[-1].usage.texts or 1) for path in beside.slots()]
         if sum(texts if label == LINK else -texts for label, texts in kinds) > 0:
             return True
-    plain = all(term.label in _PROSE | {"td", "th"} for term in own) or slot.within("h1")
+    plain = all(term.label in _PROSE | {"td", "th"} for term in own)
+    plain |= slot.within("h1") and (own[0].tag == "h1" or slot.within("article", "main"))
     return slot.variety < core.variety * (_PLAIN_TEMPLATE_VARIETY if plain else _TEMPLATE_VARIETY)
 
 
-def _without_stray_headings(kept: list[_Slot], core: _Slot) -> list[_Slot]:
-    """Drop the headings of lists of links or comments, after which nothing is left."""
+def _without_template(near: list[_Slot], core: _Slot) -> list[_Slot]:
+    """Drop the template's slots, and any heading that only they follow."""
+    kept = [slot for slot in near if not _is_template(slot, core)]
     last = max(slot.last for slot in kept if slot is core or not slot.within(*HEADINGS - {"h1"}))
-    return [slot for slot in kept if slot.first <= last]
+    end = max(slot.last for slot in near)
+    return [slot for slot in kept if slot.first <= last or slot.last == end]
 
 
 def article_blocks(matched: Term, texts: Sequence[str]) -> list[int]:
@@ -182,5 +202,6 @@ def article_blocks(matched: Term, texts: Sequence[str]) -> list[int]:
     articles = [term for term in headline.path if term.tag == "article"] if headline else []
     in_article = [slot for slot in prose if articles and articles[-1] in slot.path]
     core = _core(in_article or prose, headline)
-    kept = [s for s in slots if _is_near(s, core, headline) and not _is_template(s, core)]
-    return sorted(b for slot in _without_stray_headings(kept, core) for b in slot.path[-1].blocks)
+    flat = _is_flat(slots, core, headline)
+    kept = _without_template([slot for slot in slots if _is_near(slot, core, headline, flat)], core)
+    return sorted(block for slot in kept for block in slot.path[-1].blocks)

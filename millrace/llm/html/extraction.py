@@ -79,7 +79,7 @@ def _samples(outlines: DataFrame) -> DataFrame:
     A text that recurs in the same place counts as distinct, and with its characters, only once.
     """
     blocks = outlines.select("host", "rank", F.inline("blocks"))
-    firsts = blocks.groupBy("host", "hash").agg(F.min(F.struct("rank", "slot", "chars")).alias("at"))
+    firsts = blocks.groupBy("host", "hash").agg(F.expr("min(struct(rank, slot, chars)) AS at"))
     new = firsts.selectExpr("host", "at.rank", "at.slot", "0 texts", "1 fresh", "at.chars")
     counted = new.union(blocks.selectExpr("host", "rank", "slot", "1", "0", "0"))
     sums = F.struct(*[F.sum(name).alias(name) for name in ("texts", "fresh", "chars")])

@@ -43,6 +43,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME = re.compile(r"[\w-]+")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+\b")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_SELF_CLOSING = ('"/', " /", "/")
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
@@ -84,7 +85,7 @@ class _Reader:
     def text(self, source: str) -> None:
         if self._hidden_depth is None:
             if "&" in source:
-                source = html.unescape(_ENDLESS_REFERENCE.sub("�", source))
+                source = html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", source))
             self._run.append(source)
             self._linked += 0 if self._link_depth is None else len(source.strip())
 
@@ -149,7 +150,7 @@ def read_page(source: str | None) -> Page:
     In each text, character references are decoded and white space is squeezed and trimmed.
     """
     reader = _Reader()
-    first, *rest = _MARKUP.split((source or "").removeprefix("﻿"))
+    first, *rest = _MARKUP.split((source or "").removeprefix("\ufeff"))
     reader.text(first)
     for closing, tag, attributes, text in zip(rest[1::5], rest[2::5], rest[3::5], rest[4::5]):
         tag = tag and tag.lower()
@@ -157,7 +158,7 @@ def read_page(source: str | None) -> Page:
             reader.end_block()
         elif closing:
             reader.end_tag(tag)
-        elif tag in _BLOCKS or tag and tag not in _VOID and attributes[-2:] not in ('"/', " /", "/"):
+        elif tag in _BLOCKS or tag and tag not in _VOID and attributes[-2:] not in _SELF_CLOSING:
             reader.start_tag(tag, _attributes(attributes) if attributes else {})
         if text:
             reader.text(text)

@@ -199,7 +199,7 @@ def generalise(left: Term, right: Term, same_pages: bool = False) -> Term:
 
 
 def outline(tokens: Sequence[str]) -> Term:
-    """The wrapper of one page, whose slots know their blocks. Elements without text are left out."""
+    """The wrapper of one page, whose slots know their blocks. Empty elements are left out."""
     stack, numbers = [(PAGE, [])], count()
     for token in tokens:
         if token in (TEXT, LINK):

@@ -33,11 +33,13 @@ TEMPLATES = {
     "opaque": """<div class="k1">{menu}</div><div class="k2"><p>We use cookies here.</p></div>
         <div class="k3"><div class="k4"><h3>About</h3><p>{blurb}</p></div><div class="k5">
         <h1 class="k6">{title}</h1><div class="k7">{first}<div class="k8">Advertisement</div>{rest}
-        </div><div class="k9"><h3>{no} replies</h3>{comments}</div></div></div><div>{blurb}</div>""",
+        </div><div class="k9"><h3>{no} replies</h3>{comments}</div></div></div>
+        <div>{blurb}</div>""",
     "nested": """<div class="k1">{menu}</div><article><h1>{title}</h1>{first}
         <div class="k2">{advert}</div>{rest}<div class="k3"><h3>More</h3>{menu}</div>
         <div class="k4"><h3>{no} replies</h3>{comments}</div></article><p>{blurb}</p>""",
-    "bare": "<div>{menu}</div><div>{blurb}</div><div><h1>{title}</h1>{body}</div><div>{blurb}</div>",
+    "bare": """<div>{menu}</div><div>{blurb}</div><div><h1>{title}</h1>{body}</div>
+        <div>{blurb}</div>""",
     "table": """<table><tr><td colspan=3>Site<tr><td>{menu}<td><h1>{title}</h1>{body}<td>{blurb}
         <tr><td colspan=3>{blurb}</table>""",
     "sections": """<div class="k1">{menu}</div><div class="k2"><h1>{title}</h1>
@@ -46,6 +48,10 @@ TEMPLATES = {
         </div><div class="k3">{comments}</div><div class="k4">{blurb}</div>""",
     "flat": """<div class="k1">{menu}</div><div class="k2">{blurb}</div><h1>{title}</h1>{body}
         <div class="k3">{comments}</div><div class="k4">{blurb}</div>""",
+    "wrapped": """<div class="k0"><div class="k1">{menu}</div><div class="k2">{advert}</div>
+        <h1>{title}</h1>{body}<div class="k3">{comments}</div><div class="k4">{blurb}</div>""",
+    "hashed": """<div class="x9f">{menu}</div><article><h1>{title}</h1><div class="c3ad7">{body}
+        </div><div class="b2"><div class="e1"><p>{blurb}</div>{replies}</div></article>""",
     "split": """<div class="k1">{menu}</div><div class="k2"><h1>{title}</h1></div>
         <div class="k3">{first}</div><div class="k4"><p>{advert}</p></div>
         <div class="k3">{rest}</div><div class="k5"><p>{blurb}</p><p>{blurb}</p></div>""",
@@ -63,21 +69,24 @@ def made_up_page(rng, template, number):
             items = [line(6) for _ in range(rng.randint(1, 3))]
             return f"<ul>{''.join(f'<li>{item}' for item in items)}</ul>", items
         start, end = line(4 if kind == "h2" else 50), line(4)
-        return f"<{kind}>{start}\n &amp; <a href=x>l</a>ink {end}</{kind}>", [f"{start} & link {end}"]
+        markup = f"<{kind}>{start}\n &amp; <a href=x>l</a>ink {end}</{kind}>"
+        return markup, [f"{start} & link {end}"]
 
     kinds = rng.choices(["p", "h2", "ul", "blockquote"], [6, 1, 1, 1], k=rng.randrange(7))
     blocks, title = [block(kind) for kind in ("p", *kinds, "p")], line(8)
     remarks = [(line(3), line(60)) for _ in range(rng.randrange(9))]
+    links = "".join(f"<li><a href=x>{line(4)}</a>" for _ in range(rng.randint(2, 6)))
     page = template.format(
         no=number,
         title=title,
         body="".join(markup for markup, _ in blocks),
         first="".join(markup for markup, _ in blocks[: len(blocks) // 2]),
         rest="".join(markup for markup, _ in blocks[len(blocks) // 2 :]),
-        menu=f"<ul>{''.join(f'<li><a href=x>{line(4)}</a>' for _ in range(rng.randint(2, 6)))}</ul>",
+        menu=f"<ul>{links}</ul>",
         blurb=line(20),
+        replies="".join(f"<div class=e1><p>{remark}</div>" for _, remark in remarks),
         advert=f"Buy product number {rng.randrange(3)} today",
-        comments="".join(f'<div class="q"><div class="u">{a}</div><p>{b}</div>' for a, b in remarks),
+        comments="".join(f"<div class=q><div class=u>{a}</div><p>{b}</div>" for a, b in remarks),
     )
     head = "<!DOCTYPE html><title>t</title><script>a='</p><p>x'</script><body>"
     return head + page, "\n".join([title, *(text for _, texts in blocks for text in texts)])
@@ -86,7 +95,8 @@ def made_up_page(rng, template, number):
 @pytest.fixture(scope="module")
 def crawl(spark):
     rng = random.Random(0)
-    made = [(no, host, *made_up_page(rng, TEMPLATES[host], no)) for no, host in enumerate([*TEMPLATES] * 25)]
+    hosts = enumerate([*TEMPLATES] * 25)
+    made = [(no, host, *made_up_page(rng, TEMPLATES[host], no)) for no, host in hosts]
     rows = [(no, f"https://{host}.example/{no}", page) for no, host, page, _ in made]
     return spark.createDataFrame(rows, PAGES), [(host, text) for _, host, _, text in made]
 
@@ -128,9 +138,10 @@ def test_odd_pages_have_their_results(spark):
         "": "",
         "no  markup &lt;at&gt; all < 3": "no markup <at> all < 3",
         "<nav><a href=x>only a menu</a></nav>": "",
-        "<P title='a>b'>one<BR/>two<!-- <p>no --><span hidden>no</span></b></div><p>3": "one\ntwo\n3",
+        "<P title='a>b'>1<BR/>2<!-- <p>no --><span hidden>no</span></b></div><p>3": "1\n2\n3",
+        "<article><p>ends in<h2>a heading</h2></article>": "ends in\na heading",
         "<p>kept<script>never closed": "kept",
-        f"<p>&#{'9' * 5_000};&#x1F600;": "�😀",
+        f"<p>&#{'9' * 5_000};&#x1F600;": "\ufffd😀",
         "<div>" * 5_000 + "deep": "deep",
         "<h2>a</h2><p>b" * 20_000: "\n".join("ab" * 20_000),
     }
