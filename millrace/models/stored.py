@@ -177,7 +177,8 @@ class Translator:
             going = ~np.isin(ids, stops)
             if not going.any():
                 break
-            rows, ids, state = rows[going], ids[going], State(state.output[going], state.cell[going])
+            rows, ids = rows[going], ids[going]
+            state = State(state.output[going], state.cell[going])
         return picked
 
     def label_probabilities(

@@ -47,7 +47,8 @@ def _scores(owners: np.ndarray, tokens: np.ndarray, pairs: int) -> np.ndarray:
     for ahead in range(ORDER):
         whole = padded[starts + ahead] == owners[starts]
         starts = starts[whole]
-        distinct, grams = np.unique(grams[whole] * base + tokens[starts + ahead], return_inverse=True)
+        longer = grams[whole] * base + tokens[starts + ahead]
+        distinct, grams = np.unique(longer, return_inverse=True)
         sides, pair_of = np.divmod(owners[starts], pairs)
         counts = np.bincount(2 * grams + sides, minlength=2 * len(distinct))
         pair_of_gram = np.zeros(len(distinct), np.intp)

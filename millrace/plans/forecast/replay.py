@@ -44,7 +44,8 @@ def score_forecast_file(
     sales = usable_sales(read_table(spark, data_dir, "daily_sales")).where(F.col(MONTH) == month)
     sold = sales.groupBy(*PAIR).agg(clip_target(F.sum("item_cnt_day")).alias("actual"))
     actuals = HotKeys.of(keys, *PAIR, salt_by="id").join(keys, sold, PAIR).fillna(0, "actual")
-    scores = output.table("scores", forecast.toDF("id", "prediction").join(actuals.drop(*PAIR), "id"))
+    compared = forecast.toDF("id", "prediction").join(actuals.drop(*PAIR), "id")
+    scores = output.table("scores", compared)
     (rmse,) = scores.agg(F.sqrt(F.avg(squared_error(F.col("actual"), F.col("prediction"))))).first()
     return scores.withColumn("rmse", F.lit(rmse).cast("double"))
 

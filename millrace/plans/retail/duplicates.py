@@ -23,7 +23,8 @@ def name_matches(shops: DataFrame) -> DataFrame:
             AS (match_kind, words)""",
     )
     matched = named.join(forms, "words").where(f"match_kind = 'extra_word' OR {SHOP} < other")
-    return matched.select(F.least(SHOP, "other"), F.greatest(SHOP, "other"), "match_kind").toDF(*_MATCH)
+    ordered = F.least(SHOP, "other"), F.greatest(SHOP, "other")
+    return matched.select(*ordered, "match_kind").toDF(*_MATCH)
 
 
 def duplicate_shop_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,8 @@ def load_sales_files(
         loaded.apply(batch, rows.where("status = 'ok'").select(*_SALES_COLUMNS))
         quarantine.apply(batch, rows.where("status != 'ok'"))
 
-    reader = spark.readStream.options(**read_options(multi_line), maxFilesPerTrigger=FILES_PER_BATCH)
+    options = read_options(multi_line)
+    reader = spark.readStream.options(**options, maxFilesPerTrigger=FILES_PER_BATCH)
     files = reader.csv(str(data_dir), schema=SCHEMAS["daily_sales"])
     run_flows(output, [Flow("sales", files, store)])
     return loaded.read().union(quarantine.read().select(*_SALES_COLUMNS))

@@ -47,7 +47,7 @@ def translate_with_saved_model(sentences: DataFrame, model_dir: str) -> DataFram
 
 
 def _fit_and_save(spark: SparkSession, data_dir: str, output: JobOutput) -> DataFrame:
-    """Store the ``model``, ``vocabularies`` and ``lengths``; return the sentences of both splits."""
+    """Store the ``model``, ``vocabularies`` and ``lengths``; return all the sentences."""
     numbered = numbered_sentences(spark, data_dir)
     fit_alphabets(numbered, output)
     targets = [F.col(f"target_{name}").alias(name) for name in CORPORA]
@@ -101,7 +101,7 @@ def translate_sources(sources: DataFrame, model_dir: str) -> DataFrame:
 
 def _with_mean_bleu(translated: DataFrame, references: DataFrame) -> DataFrame:
     """Add `n_references` and the mean `bleu` over them. Equal references are scored once."""
-    counted = references.groupBy("corpus", F.col("source_text").alias("source"), "reference").count()
+    counted = references.groupBy("corpus", F.expr("source_text AS source"), "reference").count()
     matched = translated.join(counted, ["corpus", "source"], "left")
     weighted = matched.withColumn("bleu", char_bleu("reference", "translation") * F.col("count"))
     return weighted.groupBy(translated.columns).agg(

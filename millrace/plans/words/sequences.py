@@ -21,7 +21,7 @@ def encode_documents(documents: DataFrame, spellings: DataFrame, length: int) ->
     """Turn `tokens` into their last `length` ids, given the `token_id` of each known `token`.
 
     While the spellings can be broadcast, a document's tokens stay in one task and only one row per
-    document is shuffled. Position and id travel in one bigint, which sorts far faster than a struct.
+    document is shuffled. Position and id travel in one bigint, which sorts faster than a struct.
     """
     tokens = documents.selectExpr("doc_id", "posexplode_outer(tokens) AS (position, token)")
     placed = f"IF(token_id != {_DROPPED}, shiftleft(bigint(position), 32) + token_id, NULL)"

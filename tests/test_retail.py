@@ -178,17 +178,18 @@ def test_sales_past_the_calendar_are_refused_until_it_moves_on(spark, tmp_path,
         plans.append(plan_of(rows))
         return apply(table, change, rows, whole)
 
-    def arrive(month, forecast_month):
+    def arrive(month, to_forecast):
         tables = {"daily_sales": [(None, month, 5, 7, 1.0, 3.0)], "scoring_keys": [(1, 5, 7)]}
         folder = awkward.write_tables(tmp_path / str(month), **tables, **nothing)
-        return refresh.feature_panel_update(spark, folder, f"{tmp_path}/out", folder, forecast_month)
+        return refresh.feature_panel_update(spark, folder, f"{tmp_path}/out", folder, to_forecast)
 
     monkeypatch.setattr(ChangeTable, "apply", noting_the_plan)
     arrive(33, 34)
     with pytest.raises(ValueError, match="sales of month 34"):
         arrive(34, 34)
     rows = arrive(34, 35).select("date_block_num", "id", "item_cnt_month_lag_1", "change").collect()
-    assert sorted(rows) == [(33, None, 0, "kept"), (34, None, 3, "inserted"), (35, 1, 3, "inserted")]
+    assert set(rows) == {(33, None, 0, "kept"), (34, None, 3, "inserted"), (35, 1, 3, "inserted")}
+    assert len(rows) == 3
     assert not re.search("Exchange|Sort", plans[-1][: plans[-1].index("Generate")])
 
 
@@ -238,7 +239,8 @@ def test_sales_files_are_loaded_once_each(spark, tmp_path):
 def test_a_plain_sales_file_is_read_by_several_tasks(spark, tmp_path, configure, monkeypatch):
     (tmp_path / "daily_sales.csv").write_text(SALES_HEADER + "02.01.2013,0,5,7,1.5,2\n" * 900)
     configure("spark.sql.files.maxPartitionBytes", "5000")
-    tasks, checked = [read_table(spark, tmp_path, "daily_sales").rdd.getNumPartitions()], ingest._checked
+    tasks = [read_table(spark, tmp_path, "daily_sales").rdd.getNumPartitions()]
+    checked = ingest._checked
 
     def counting_tasks(raw):
         tasks.append(raw.rdd.getNumPartitions())

@@ -81,7 +81,7 @@ def test_the_monitor_reads_only_the_buckets_of_runs_that_changed(spark, tmp_path
 
     log(0, "busy", "idle")
     stored = (tmp_path / "out/epochs").rglob("*.parquet")
-    (idle,) = [file for file in stored if pq.ParquetFile(file).read()["run_id"][0].as_py() == "idle"]
+    (idle,) = [file for file in stored if "idle" in str(pq.ParquetFile(file).read()["run_id"])]
     idle.write_bytes(b"made-up damage, on which a read would fail")
     assert dict(log(1, "busy").select("run_id", "last_epoch").collect()) == {"busy": 1, "idle": 0}
 
