@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from millrace.llm.words import slices
+from millrace.llm.words import SLICE_BYTES, slices
 
 
 def arrow_schema(columns: str) -> pa.Schema:
@@ -15,8 +15,10 @@ def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
 
-def map_texts(df: DataFrame, work: Callable[..., Sequence], columns: str) -> DataFrame:
-    """The rows that `work` makes of each megabyte or so of the column ``text``.
+def map_texts(
+    df: DataFrame, work: Callable[..., Sequence], columns: str, size: int = SLICE_BYTES
+) -> DataFrame:
+    """The rows that `work` makes of each `size` bytes or so of the column ``text``.
 
     It takes one Arrow array for each column of `df`, and returns one for each of the `columns`.
     """
@@ -24,7 +26,7 @@ def map_texts(df: DataFrame, work: Callable[..., Sequence], columns: str) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some in slices(batch["text"]):
+            for some in slices(batch["text"], size):
                 yield pa.record_batch(list(work(*batch[some].columns)), schema=schema)
 
     return df.mapInArrow(run, columns)

@@ -19,6 +19,9 @@ from millrace.sources.workspace import materialize
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
+# The more text is tokenised at once, the fewer of its words are distinct.
+_BYTES_AT_ONCE = 16 * 2**20
+
 
 class OpenWindows:
     """The windows that have room left, in a segment tree indexed by how much.
@@ -112,15 +115,17 @@ def _cut(docs: DataFrame, encoder: Encoder, end_id: int, window: int) -> DataFra
     """Each document as full windows and a rest."""
 
     def cut(doc_ids: pa.Array, texts: pa.Array) -> list:
-        encoded, end = encoder.encode(texts), np.array([end_id], np.uint32)
-        ids = np.concatenate([part for own in encoded for part in (own, end)], dtype="<u4")
-        sizes = np.array([len(own) + 1 for own in encoded])
+        encoded = encoder.encode(texts)
+        ids = np.insert(np.asarray(encoded.values, "<u4"), encoded.offsets[1:], end_id)
+        sizes = np.diff(encoded.offsets).astype(np.int64) + 1
         counts = -(-sizes // window)
         doc, starts = np.repeat(np.arange(len(sizes)), counts), count_up(counts) * window
         lengths = np.minimum(sizes[doc] - starts, window)
-        return [doc_ids.take(doc), starts, lengths, sizes[doc], from_bytes(ids, offsets_of(lengths))]
+        contents = from_bytes(ids, offsets_of(lengths))
+        return [doc_ids.take(doc), starts, lengths, sizes[doc], contents]
 
-    return map_texts(docs.selectExpr("bigint(doc_id) doc_id", "string(text) text"), cut, _PIECES)
+    texts = docs.selectExpr("bigint(doc_id) doc_id", "string(text) text")
+    return map_texts(texts, cut, _PIECES, _BYTES_AT_ONCE)
 
 
 def pack_documents(
@@ -141,8 +146,8 @@ def pack_documents(
     if min(window, pieces_per_group) < 1:
         raise ValueError("window and pieces_per_group must be at least 1")
     pieces = _cut(docs, Encoder.from_file(tokenizer_file), end_id, window)
-    labels = {"rank": F.xxhash64("doc_id", "start", "ids"), "piece": F.monotonically_increasing_id()}
-    stored = materialize(pieces.withColumns(labels))
+    ranked = pieces.withColumn("rank", F.xxhash64("doc_id", "start", "ids"))
+    stored = materialize(ranked.withColumn("piece", F.monotonically_increasing_id()))
     dealt = number_rows(stored.select("rank", "piece", "length"), ["rank", "piece"], "turn")
     groups = math.ceil(dealt.count / pieces_per_group) or 1
 

@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
+from millrace.llm.words import from_bytes, offsets_of, to_bytes
+
 # How byte-level BPE cuts a text before it merges bytes.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -18,6 +20,20 @@ _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 # tiktoken is slow on very long runs with or without white space.
 _UNUSUAL = (r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}]", r"[^ ]{500}", r"[\s\pZ\x0B\x85]{500}")
 
+# Distinct words are tokenised in runs of this many.
+_WORDS_PER_RUN = 512
+
+# The first bytes of characters that are certainly no white space. Beyond ASCII, all white space
+# begins with one of four bytes in UTF-8.
+_VISIBLE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+
+
+def _word_breaks(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Mark each space before a visible character. No byte-level token reaches across its start."""
+    breaks = (data == 0x20) & _VISIBLE[np.roll(data, -1)]
+    breaks[offsets[offsets > 0] - 1] = False
+    return breaks
+
 
 def _byte_of_symbol() -> dict[int, int]:
     """Byte-level vocabularies write a visible byte as itself, and the others from U+0100 on."""
@@ -28,11 +44,12 @@ def _byte_of_symbol() -> dict[int, int]:
 def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
     """The vocabulary of a plain byte-level BPE whose ids follow its merges, or else nothing."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
-    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
-    if (
-        (model["type"], splitter.get("type"), splitter.get("use_regex")) != ("BPE", "ByteLevel", True)
-        or any([definition["normalizer"], splitter["add_prefix_space"], *map(model.get, options)])
-    ):
+    kind = model["type"], splitter.get("type"), splitter.get("use_regex")
+    extras = [definition["normalizer"], splitter.get("add_prefix_space")]
+    extras += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+    for token in definition["added_tokens"]:
+        extras += [" " in token["content"], *map(token.get, ("lstrip", "rstrip", "single_word"))]
+    if kind != ("BPE", "ByteLevel", True) or any(extras):
         return None
     merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
     if merged != list(range(256, 256 + len(merged))):
@@ -46,19 +63,20 @@ def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
 class Encoder:
     """A tokenizer that travels with the job, so executors need not have its file.
 
-    A plain byte-level BPE is run by ``tiktoken``, which gives the same ids several times faster.
-    Unusual texts, and all other kinds of tokenizer, go through ``tokenizers`` itself.
+    A plain byte-level BPE treats every word on its own. So a batch's distinct words are tokenised
+    once, by ``tiktoken``, which gives the same ids several times faster. Unusual words, and all
+    other kinds of tokenizer, go through ``tokenizers`` itself.
     """
 
     definition: str
-    added_tokens: list[str]
+    added_tokens: dict[str, int]
     ranks: dict[bytes, int] | None
 
     @classmethod
     def from_file(cls, path: str) -> "Encoder":
         text = Path(path).read_text(encoding="utf-8")
         definition = json.loads(text)
-        added = [token["content"] for token in definition["added_tokens"]]
+        added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         return cls(text, added, _merge_ranks(definition))
 
     @cached_property
@@ -79,8 +97,34 @@ class Encoder:
             return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
         return self._fast.encode_to_numpy(text, disallowed_special=())
 
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        """The uint32 ids of each whole text, without any added around it. Null is empty."""
-        texts = texts.fill_null("")
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        ids = self.ranks | {token.encode(): id_ for token, id_ in self.added_tokens.items()}
+        return np.bincount(list(ids.values()), list(map(len, ids))).astype(np.int64)
+
+    def _each(self, texts: pa.Array) -> list[np.ndarray]:
         unusual = np.any([pc.match_substring_regex(texts, pattern) for pattern in _UNUSUAL], axis=0)
         return list(map(self._ids, texts.to_pylist(), unusual))
+
+    def _of_words(self, words: pa.Array) -> pa.ListArray:
+        """Words are tokenised in runs, and told apart again by the bytes that the tokens spell."""
+        data, offsets = to_bytes(words)
+        leads_run = ~_word_breaks(data, offsets)[offsets[:-1]]
+        leads_run[::_WORDS_PER_RUN] = True
+        runs = from_bytes(data, offsets[np.append(leads_run, True)]).cast(pa.string())
+        ids = np.concatenate(self._each(runs))
+        bounds = np.searchsorted(offsets_of(self._token_bytes.take(ids)), offsets)
+        return pa.ListArray.from_arrays(bounds, ids)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The uint32 ids of each whole text, without any added around it. Null is empty."""
+        data, offsets = to_bytes(texts)
+        if not self.ranks or not len(data):
+            return pa.array(self._each(texts.fill_null("")), pa.list_(pa.uint32()))
+        begins = _word_breaks(data, offsets)
+        begins[offsets[offsets < len(data)]] = True
+        starts = np.append(np.flatnonzero(begins), len(data))
+        words = from_bytes(data, starts).dictionary_encode()
+        by_word = self._of_words(words.dictionary).take(words.indices)
+        bounds = by_word.offsets.take(np.searchsorted(starts, offsets))
+        return pa.ListArray.from_arrays(bounds, by_word.values)

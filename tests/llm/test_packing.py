@@ -81,11 +81,11 @@ def test_the_tree_finds_the_same_fits_as_trying_every_window(lengths, capacity):
 def test_ids_are_those_of_the_tokenizers_library(name):
     rng = random.Random(0)
     # Made-up scraps that stress where a text is split, and random code points from all planes.
-    scraps = [*" \n\t\x0b\x1c\x85\xa0 　\0.a7é漢😀٣", "'s", "'LL", "  ", "the"]
+    scraps = [*" \n\t\x0b\x1c\x85\xa0\u2003\u3000\0.a7é漢😀٣", "'s", "'LL", "  ", "the"]
     texts = ["".join(rng.choices(scraps, k=30)) for _ in range(500)]
     codes = [*rng.sample(range(0xD800), 3_000), *rng.sample(range(0xE000, 0x33000), 3_000)]
     texts += [f"a{chr(code)}'s {chr(code)}1" for code in codes]
     texts += [None, "", "a <|endoftext|> b", " " * 100_000, "ab" * 50_000]
     encoder = Encoder.from_file(tokenizer_file(name))
     assert bool(encoder.ranks) == (name == jobs.TOKENIZER_FILE)
-    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == plain_ids(texts, name)
+    assert encoder.encode(pa.array(texts)).to_pylist() == plain_ids(texts, name)
