@@ -156,7 +156,7 @@ def nonzero_keys(answers: DataFrame) -> int:
 
 
 def _grouped(df: DataFrame, number: str) -> GroupedData:
-    """Groups that are numbered in a row go to the tasks in turn, which is more even than hashing."""
+    """Numbered groups go to the tasks in turn, which is more even than hashing."""
     return df.repartitionById(shuffle_width(df), number).groupBy(number)
 
 
@@ -173,7 +173,8 @@ class Corpus:
         rows = docs.selectExpr("bigint(doc_id) doc_id", "string(text) text", "int(part) part")
         packed = rows.mapInArrow(partial(_pack, arrow_schema(_BLOCKS)), _BLOCKS)
         blocks = materialize(packed, _BLOCK_FILES)
-        parts = blocks.groupBy("part").agg(F.sum("n_docs"), F.sum("n_words"), F.max("task")).collect()
+        totals = F.sum("n_docs"), F.sum("n_words"), F.max("task")
+        parts = blocks.groupBy("part").agg(*totals).collect()
         tasks = max((last + 1 for *_, last in parts), default=0)
         numbered = blocks.withColumn("block", F.col("block") * tasks + F.col("task"))
         return cls(numbered, {part: PartSize(*size) for part, *size, _ in parts})

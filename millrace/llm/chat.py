@@ -75,7 +75,7 @@ def _rendered(turns: Column, template: ChatTemplate) -> list[Column]:
         spans = F.when(trained, F.array_append(state["spans"], span)).otherwise(state["spans"])
         return F.struct(end.alias("end"), spans.alias("spans"))
 
-    none = F.expr("struct(0 AS end, CAST(array() AS array<struct<start int, length int>>) AS spans)")
+    none = F.expr("(0 AS end, CAST(array() AS array<struct<start int, length int>>) AS spans)")
     return [
         F.array_join(F.transform(turns, written), "").alias("text"),
         F.aggregate(turns, none, add_span)["spans"].alias("trained_spans"),

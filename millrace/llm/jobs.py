@@ -96,7 +96,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read_input(spark, data_dir), shingle_words=3, max_distance=2)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its checksum."""
     packing = training_sequences(read_input(spark, data_dir), tokenizer_dir)
     return packing.pieces(F.crc32("ids").alias("ids_crc32"))

@@ -49,7 +49,7 @@ def _previous(values: np.ndarray, firsts: np.ndarray, at_first: int) -> np.ndarr
 
 
 def _ngrams(block: Block, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """For orders 1 to `order`, the hash of the n-gram that each token ends; and the first tokens."""
+    """Up to `order`, the hash of the n-gram that each token ends; and the first tokens."""
     words = Words.of(block.texts, lower=True)
     firsts = words.bounds[:-1] + np.arange(len(block.texts))
     grams = [np.insert(words.hashes(), words.bounds[1:], _END)]
@@ -123,7 +123,8 @@ class _Model:
         count, context = evidence[-2:]
         ratio = count / np.maximum(context, 1) / self._interpolate(evidence)
         octaves = np.log2(ratio.clip(2**-_MAX_OCTAVES, 2**_MAX_OCTAVES))
-        cells = _bucket(context) * _CELLS + ((octaves + _MAX_OCTAVES) * _CELLS_PER_OCTAVE).astype(int)
+        cells = ((octaves + _MAX_OCTAVES) * _CELLS_PER_OCTAVE).astype(int)
+        cells += _bucket(context) * _CELLS
         terms = {"tokens": None, "octaves": np.rint(octaves * _FRACTIONS) / _FRACTIONS}
         return {name: np.bincount(cells, term, _BUCKETS * _CELLS) for name, term in terms.items()}
 

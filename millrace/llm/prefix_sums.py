@@ -16,7 +16,8 @@ def sums_before(
     """
     totals = rows.groupBy(group, stretch).agg(*[F.sum(v).alias(name) for name, v in values.items()])
     stretches = Window.partitionBy(group).orderBy(stretch)
-    carried = totals.withColumns({name: F.sum(name).over(stretches) - F.col(name) for name in values})
+    earlier = {name: F.sum(name).over(stretches) - F.col(name) for name in values}
+    carried = totals.withColumns(earlier)
     so_far = Window.partitionBy(group, stretch).orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return rows.join(carried.hint("merge"), [group, stretch]).withColumns(

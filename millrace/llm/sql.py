@@ -23,8 +23,10 @@ WITH docs AS MATERIALIZED (
            run IS NOT NULL AND min(owner) OVER (PARTITION BY run) < owner AS repeats
     FROM places
 ), judged AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY row_no ORDER BY place ROWS 12 PRECEDING) AS removed
+    SELECT *,
+           bool_or(repeats) OVER (PARTITION BY row_no ORDER BY place ROWS 12 PRECEDING) AS removed
     FROM starts)
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM (SELECT row_no, doc_id FROM docs) LEFT JOIN judged USING (row_no) GROUP BY row_no, doc_id"""

@@ -36,7 +36,7 @@ def _least(values: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
 
 
 def _index_block(pairs: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
-    """The first document that has a run as an anchor, and whether one or more documents probe it."""
+    """The first document that has a run as an anchor, and whether one or more probe it."""
     owners, probers = (_least(ids, groups, n_groups) for ids in pairs.T)
     others = np.bincount(groups[pairs[:, 1] != probers.take(groups)], minlength=n_groups) > 0
     return np.column_stack([owners, 1 + others])
@@ -128,7 +128,8 @@ class _Text:
         firsts, sources = firsts[matched], sources[matched]
         steps = np.diff(np.column_stack([firsts, sources]), axis=0, prepend=-2)
         heads = np.flatnonzero((steps != (1, 0, 1)).any(axis=1) | (self.position[firsts] == 0))
-        return firsts[heads], np.diff(heads, append=len(firsts)) + self.min_words - 1, sources[heads]
+        lengths = np.diff(heads, append=len(firsts)) + self.min_words - 1
+        return firsts[heads], lengths, sources[heads]
 
     def without_repeats(self) -> list:
         firsts, lengths, sources = self._repeats()

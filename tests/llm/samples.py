@@ -32,7 +32,7 @@ def odd_rows():
     """Nulls in each column, empty and very long texts, repeated rows and repeated ids."""
     rng = random.Random(5)
     shared, long = prose(rng, 90), prose(rng, 30_000)
-    texts = [None, "", " \t\n\x0b", "one", "ÀB Cd", "a\0b a\0 \xa0 x y 😀\x85", "x" * 50_000]
+    texts = [None, "", " \t\n\x0b", "one", "ÀB Cd", "a\0b a\0 \xa0 x\u2003y 😀\x85", "x" * 50_000]
     texts += [shared, shared.replace(" ", " \t"), f" {shared}", shared.upper(), f"{shared} more"]
     texts += [long, f"{long} and an end", "again " * 500, "line one\nline one\n \n \nline one "]
     texts += [prose(rng, length) for length in (12, 13, 49, 50, 200, 3_000)]
@@ -45,7 +45,7 @@ def odd_rows():
 
 def table_of(rows, extra=()):
     """Rows of id and text, and perhaps language and source, with the columns of ``documents``."""
-    ids, texts, langs, sources = zip(*[(*row, None, None)[:4] for row in rows]) if rows else [()] * 4
+    ids, texts, langs, sources = ([(*row, None, None)[at] for row in rows] for at in range(4))
     columns = {
         "doc_id": pa.array(ids, pa.int64()),
         "text": pa.array(texts, pa.string()),

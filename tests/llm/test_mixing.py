@@ -31,7 +31,8 @@ def test_every_source_gives_its_target(spark, docs_dir):
         taken[row.source] += row.taken
     targets = plain_targets(sizes)
     for row in found:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 2 * row.size and abs(taken[row.source] - row.target) <= 0.5
 
 
@@ -53,7 +54,7 @@ def test_blocks_and_documents_hold_the_words_that_were_drawn(spark, configure):
     assert all(w.startswith(b.source) for b, words in zip(blocks, contents) for w in words)
 
     uses = Counter(sum(contents, []))
-    times = {source: {n for w, n in uses.items() if w.startswith(source)} for source in ("b", "s", "u")}
+    times = {initial: {n for word, n in uses.items() if word[0] == initial} for initial in "bsu"}
     assert times == {"b": {1}, "s": {1, 2}, "u": set()}
     assert all(word in uses for row in rows if row[3] == "small" for word in row[1].split())
     per_shard = Counter(block.shard for block in blocks if block.source == "small")

@@ -38,7 +38,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark):
 def test_the_sample_documents_fill_their_sequences(spark, small_dir):
     pieces = corpus_pipeline.run(spark, small_dir).drop("ids").collect()
     assert_gapless(pieces, 2_048)
-    assert sum(row.length for row in pieces) > 0.97 * 2_048 * len({p.sequence_id for p in pieces}) > 0
+    room = 2_048 * len({row.sequence_id for row in pieces})
+    assert sum(row.length for row in pieces) > 0.97 * room > 0
 
 
 def test_no_documents_give_no_pieces(spark, empty_dir):

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.llm import jobs
 from millrace.llm.quality import Rule, drop_low_quality, judge_quality
@@ -61,7 +62,7 @@ def test_the_table_can_be_replaced_and_limits_themselves_pass(spark):
 def test_verdicts_agree_with_the_labels(spark, medium_dir):
     labels = jobs.read_input(spark, medium_dir, "labels")
     judged = jobs.quality_verdicts(spark, medium_dir).join(labels, "doc_id").where("n_words >= 50")
-    shares = dict(judged.selectExpr("quality", "int(kept) kept").groupBy("quality").avg("kept").collect())
+    shares = dict(judged.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert shares[1] > 0.99 and shares[0] < 0.01
 
 
