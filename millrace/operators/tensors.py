@@ -16,6 +16,9 @@ Sums = dict[object, np.ndarray]
 # The most partial results that are added up in one place.
 FAN_IN = 32
 
+# Results go back to the JVM once per input batch, or sooner if they reach this size.
+_BATCH_BYTES = 16 * 2**20
+
 
 def to_tensor(column: pa.Array) -> np.ndarray:
     """A column of scalars, or of equally long and possibly nested arrays, with rows on axis 0."""
@@ -64,9 +67,14 @@ def map_tensors(
         return pa.record_batch([*(rows[name] for name in kept_names), *added], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            starts = range(0, batch.num_rows, rows_per_call)
-            yield pa.concat_batches([call(batch.slice(start, rows_per_call)) for start in starts])
+        for batch in batches:
+            held, size = [], 0
+            for start in range(0, batch.num_rows, rows_per_call):
+                held.append(call(batch.slice(start, rows_per_call)))
+                size += held[-1].nbytes
+                if size >= _BATCH_BYTES or start + rows_per_call >= batch.num_rows:
+                    yield pa.concat_batches(held)
+                    held, size = [], 0
 
     return df.mapInArrow(run, schema)
 
