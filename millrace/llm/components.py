@@ -27,7 +27,7 @@ def _to_stars(links: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch([nodes[moved], nodes[root[moved]]], ["node", "root"])
 
 
-def _contract(links: DataFrame, at_once: int) -> DataFrame:
+def _contract(links: DataFrame, tasks: int, at_once: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
@@ -38,16 +38,14 @@ def _contract(links: DataFrame, at_once: int) -> DataFrame:
         if held:
             yield _to_stars(pa.concat_batches(held))
 
-    stored = materialize(links)
-    tasks = math.ceil(stored.count() / at_once) or 1
-    return materialize(stored.coalesce(tasks).mapInArrow(run, "node bigint, root bigint"))
+    return materialize(links.repartition(tasks).mapInArrow(run, "node bigint, root bigint"))
 
 
 def _are_stars(links: DataFrame) -> bool:
-    """Whether every node names one root, where being named as a root counts as naming itself."""
-    named = links.union(links.select("root", "root"))
-    disputed = named.groupBy("node").agg((F.min("root") < F.max("root")).alias("disputed"))
-    return disputed.where("disputed").isEmpty()
+    """Whether every node has one link at most, and no root has any."""
+    ends = links.selectExpr("stack(2, node, TRUE, root, FALSE) AS (node, leads_on)")
+    unsettled = F.expr("any(leads_on) AND count(*) > 1").alias("unsettled")
+    return not ends.groupBy("node").agg(unsettled).where("unsettled").count()
 
 
 def _with_least(links: DataFrame, end: str) -> DataFrame:
@@ -64,12 +62,16 @@ def _star_steps(links: DataFrame) -> DataFrame:
     return small.where("node != root").distinct()
 
 
-def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
+def connected_components(
+    links: DataFrame, n_nodes: int, links_at_once: int = LINKS_AT_ONCE
+) -> DataFrame:
     """For two bigint columns of linked nodes, each ``node`` with the least ``root`` it reaches.
 
-    The roots themselves have no row. Every step is stored, and nodes with many links are salted.
+    The roots themselves have no row. `n_nodes` only sets the number of tasks. Every step is stored,
+    and nodes with many links are salted.
     """
-    stars = _contract(links, links_at_once)
+    tasks = math.ceil(n_nodes / links_at_once) or 1
+    stars = _contract(links, tasks, links_at_once)
     while not _are_stars(stars):
-        stars = _contract(_star_steps(stars), links_at_once)
-    return stars.distinct()
+        stars = _contract(_star_steps(stars), tasks, links_at_once)
+    return stars

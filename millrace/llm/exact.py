@@ -37,8 +37,8 @@ def _verdicts(docs: DataFrame, normalise: Transform, content_hash: Transform) ->
     if collisions.isEmpty():
         return by_hash
     collisions = broadcast_if_small(collisions)
-    by_bytes = elect(suspects.join(collisions, "hash", "left_semi"), "content").drop("content")
-    return by_hash.join(collisions, "hash", "left_anti").unionByName(by_bytes)
+    by_bytes = elect(suspects.join(collisions, "hash", "left_semi"), "content", narrow=False)
+    return by_hash.join(collisions, "hash", "left_anti").unionByName(by_bytes.drop("content"))
 
 
 def find_exact_duplicates(

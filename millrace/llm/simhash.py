@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from millrace.llm.arrow import map_texts
 from millrace.llm.components import connected_components
 from millrace.llm.hamming import BITS, close_links
-from millrace.llm.survivors import elect, identity, kept_rows
+from millrace.llm.survivors import attach, elect, identity, kept_rows, numbered
 from millrace.llm.words import Words, count_up, offsets_of
-from millrace.operators.joins import HotKeys
 from millrace.sources.workspace import materialize
 
 # The seed of Spark's own xxhash64, so that a shingle's hash can be checked in SQL.
@@ -43,13 +42,13 @@ def _verdicts(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFra
         raise ValueError("shingle_words must be at least 1")
     rows = docs.select(identity(), F.col("text").cast("string"))
     columns = f"identity {rows.schema['identity'].dataType.simpleString()}, code bigint"
-    coded = materialize(
+    coded = numbered(
         map_texts(rows, lambda ids, texts: [ids, fingerprints(texts, shingle_words)], columns)
     )
     # Copies share a fingerprint, so any number of them is one node of the graph.
-    links = close_links(materialize(coded.select("code").distinct()), max_distance)
-    roots = connected_components(links).withColumnRenamed("node", "code")
-    rooted = HotKeys.of(coded, "code", salt_by="identity").join(coded, roots, ["code"])
+    codes = materialize(coded.select("code").distinct())
+    roots = connected_components(close_links(codes, max_distance), n_nodes=codes.count())
+    rooted = attach(coded, roots.withColumnRenamed("node", "code"), "code")
     return elect(rooted.withColumn("root", F.coalesce("root", "code")), "root")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import HotKeys
+from millrace.operators.sizing import BROADCAST_ROWS, has_at_most
 from millrace.sources.workspace import materialize
 
 
@@ -16,17 +17,34 @@ def identity() -> Column:
     ).alias("identity")
 
 
-def elect(rows: DataFrame, group: str) -> DataFrame:
+def attach(rows: DataFrame, table: DataFrame, key: str, narrow: bool = True) -> DataFrame:
+    """Left-join a stored table to stored rows that have a ``row_no``, however hot a key is.
+
+    A `narrow` table, one with rows of a fixed size, is broadcast if it is counted to be small.
+    """
+    if narrow and has_at_most(table, BROADCAST_ROWS):
+        return rows.join(F.broadcast(table), key, "left")
+    return HotKeys.of(rows, key, salt_by="row_no").join(rows, table, [key])
+
+
+def numbered(rows: DataFrame) -> DataFrame:
+    """Store the rows with a ``row_no``, which tells even equal ones apart."""
+    return materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
+
+
+def elect(rows: DataFrame, group: str, narrow: bool = True) -> DataFrame:
     """Add ``keep_id``, ``group_size`` and ``kept``, which holds for one row of each `group`.
 
-    That is the row with the least ``identity``. The group's column must not be null.
+    That is the row with the least ``identity``. The group's column must not be null, and is
+    `narrow` if its values have a fixed size. Only groups of several rows are joined back.
     """
-    rows = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
-    first = F.min(F.struct("identity", "row_no")).alias("first")
-    groups = rows.groupBy(group).agg(first, F.count("*").alias("group_size"))
-    joined = HotKeys.of(rows, group, salt_by="row_no").join(rows, groups, [group])
-    verdict = {"keep_id": F.col("first.identity.doc_id"), "kept": F.expr("first.row_no = row_no")}
-    return joined.withColumns(verdict).drop("first", "row_no")
+    rows = numbered(rows)
+    own = F.struct("identity", "row_no")
+    groups = rows.groupBy(group).agg(F.min(own).alias("first"), F.count("*").alias("group_size"))
+    joined = attach(rows, materialize(groups.where("group_size > 1")), group, narrow)
+    first = F.coalesce("first", own)
+    verdict = {"keep_id": first["identity"]["doc_id"], "kept": first["row_no"] == F.col("row_no")}
+    return joined.withColumns(verdict).fillna(1, "group_size").drop("first", "row_no")
 
 
 def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

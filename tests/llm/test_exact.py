@@ -2,7 +2,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from millrace.llm import jobs, sql
+from millrace.llm import jobs, sql, survivors
 from millrace.llm.exact import drop_exact_duplicates, find_exact_duplicates
 from millrace.llm.survivors import elect, identity
 from tests.comparing import assert_same_rows, plan_of, run_sql
@@ -29,7 +29,8 @@ def test_one_whole_row_of_each_group_stays(spark, odd_dir):
     assert not re.search("Python|Arrow", plan_of(kept))
 
 
-def test_a_third_of_all_rows_in_one_group_goes_to_several_tasks(spark, many_partitions):
+def test_a_group_of_a_third_of_all_rows_goes_to_several_tasks(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(survivors, "BROADCAST_ROWS", 0)
     docs = spark.range(45_000).selectExpr("id AS doc_id", "string(IF(id % 3 = 1, -1, id)) AS text")
     verdicts = elect(docs.select(identity(), "text"), "text")
     rows = verdicts.withColumn("task", F.spark_partition_id()).where("text = '-1'").collect()

@@ -100,4 +100,4 @@ def test_components_span_chains_and_hubs_that_no_task_sees_whole(spark):
     links += [*zip(nodes[80::2], nodes[81::2]), links[0], (nodes[0], nodes[0])]
     table = spark.createDataFrame(links, "a bigint, b bigint").repartition(4)
     expected = [pair for pair in plain_roots(nodes, links).items() if pair[0] != pair[1]]
-    assert bag(connected_components(table, links_at_once=10).collect()) == bag(expected)
+    assert bag(connected_components(table, len(nodes), links_at_once=30).collect()) == bag(expected)
