@@ -191,6 +191,19 @@ def _typical(centroids: np.ndarray, languages: np.ndarray, sizes: np.ndarray) ->
     return typical
 
 
+def _smallest(ranks: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
+    """Each language's `count` smallest ranks.
+
+    Ranks are evenly spread, so their number says how small those are. Only about twice as many as
+    are needed reach the language's task, however large the language is.
+    """
+    quantile = F.col("rank") / 2.0**64 + 0.5
+    is_low = quantile * F.col("distinct") < 2 * count + 50
+    low = ranks.join(F.broadcast(sizes), "lang").where(is_low)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("rank")).alias("place")
+    return low.select("lang", "rank", place).where(F.col("place") <= count)
+
+
 def fit_languages(
     labelled: DataFrame, centroids_per_language: int = 4, sample_per_language: int = 1_000
 ) -> LanguageCentroids:
@@ -202,17 +215,18 @@ def fit_languages(
     usable = labelled.selectExpr("string(lang) lang", "xxhash64(text) rank", "string(text) text")
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     ranks = materialize(usable.groupBy("lang", "rank").count())
-    n_languages, n_texts = ranks.agg(F.count_distinct("lang"), F.sum("count")).first()
-    if n_languages * centroids_per_language > MAX_CENTROIDS:
-        raise ValueError(f"{n_languages} languages would need more than {MAX_CENTROIDS} centroids")
-    idf = _inverse_frequencies(usable.select("text"), n_texts or 0)
+    sizes = ranks.groupBy("lang").agg(F.count("*").alias("distinct"), F.sum("count").alias("texts"))
+    sizes = sizes.limit(MAX_CENTROIDS + 1).toArrow()
+    if len(sizes) * centroids_per_language > MAX_CENTROIDS:
+        raise ValueError(f"{len(sizes)} languages would need more than {MAX_CENTROIDS} centroids")
+    idf = _inverse_frequencies(usable.select("text"), sum(sizes["texts"].to_pylist()))
 
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("rank")).alias("place")
-    chosen = ranks.select("lang", "rank", place).where(F.col("place") <= sample_per_language)
+    chosen = _smallest(ranks, labelled.sparkSession.createDataFrame(sizes), sample_per_language)
     sample = usable.join(F.broadcast(chosen), ["lang", "rank"], "left_semi").distinct()
     found = _clusters(sample, idf, centroids_per_language)
     if not found:
-        return LanguageCentroids(idf, np.zeros((1, _FEATURES)), np.array([UNDETERMINED]), np.ones(1))
+        origin = np.zeros((1, _FEATURES))
+        return LanguageCentroids(idf, origin, np.array([UNDETERMINED]), np.ones(1))
     centroids = pc.list_flatten(found["centroid"]).to_numpy().reshape(-1, _FEATURES)
     languages, sizes, edges = [found[name].to_numpy() for name in ("lang", "size", "edge")]
     kept = _typical(centroids, languages, sizes)

@@ -38,7 +38,7 @@ def test_a_language_in_two_scripts_gets_two_clusters_and_a_foreign_text_is_rejec
     rows = [(no, babble(rng, letters), lang) for no, (letters, lang) in enumerate(scripts)]
     model = fit_languages(frame(spark, rows), sample_per_language=100)
     texts = [babble(rng, letters) for letters in ("ABCDE", "абвгд", "vwxyz", "aαβγδεζηθ")]
-    found = sorted(model.classify(frame(spark, enumerate([*texts, "12 ́ ?"]))).collect())
+    found = sorted(model.classify(frame(spark, enumerate([*texts, "12 \u0301 ?"]))).collect())
     assert [row.lang for row in found] == ["two", "two", "one", "und", "und"]
     assert [row.nearest for row in found[3:]] == ["two", "und"]
     assert min(row.score for row in found[:3]) > 0.75
