@@ -124,12 +124,12 @@ class _Schedule:
 
 
 def _key(seed: int) -> Column:
-    """Identifies a document, and sorts documents at random."""
-    return F.struct(
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("rank"),
-        "doc_id",
-        F.col("source").cast("string").alias("source"),
-    ).alias("key")
+    """Identifies a document, and sorts documents at random.
+
+    It has the very type that it gets when stored, or a join would cast it and shuffle once more.
+    """
+    parts = F.struct(F.xxhash64(F.lit(seed), "doc_id", "text"), "doc_id", "source")
+    return parts.cast("struct<rank bigint, doc_id bigint, source string>").alias("key")
 
 
 @dataclass(frozen=True)

@@ -9,12 +9,12 @@ from millrace.sources.workspace import materialize
 
 
 def identity() -> Column:
-    """Tells documents apart even if ids are null or shared, and orders them by id, null last."""
-    return F.struct(
-        F.col("doc_id").isNull().alias("nameless"),
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.xxhash64("text").alias("text_hash"),
-    ).alias("identity")
+    """Tells documents apart even if ids are null or shared, and orders them by id, null last.
+
+    It has the very type that it gets when stored, or a join would cast it and shuffle once more.
+    """
+    parts = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
+    return parts.cast("struct<nameless boolean, doc_id bigint, text_hash bigint>").alias("identity")
 
 
 def attach(rows: DataFrame, table: DataFrame, key: str, narrow: bool = True) -> DataFrame:

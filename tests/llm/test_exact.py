@@ -23,6 +23,7 @@ def test_texts_whose_hashes_collide_stay_apart(spark, odd_dir):
 def test_one_whole_row_of_each_group_stays(spark, odd_dir):
     docs = jobs.read_input(spark, odd_dir)
     kept = drop_exact_duplicates(docs)
+    assert plan_of(kept).count("Exchange") == 2
     expected = run_sql(f"SELECT doc_id FROM ({sql.EXACT_DUPLICATE_GROUPS}) WHERE kept", odd_dir)
     assert_same_rows(kept.select("doc_id"), expected)
     assert kept.columns == docs.columns and bag(kept.collect()) < bag(docs.collect())

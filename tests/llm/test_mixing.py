@@ -6,6 +6,7 @@ import pytest
 
 from millrace.llm import jobs
 from millrace.llm.mixing import mix_sources, permute
+from tests.comparing import plan_of
 from tests.llm.samples import bag, frame, read_documents, words_of
 
 
@@ -71,6 +72,7 @@ def test_blocks_and_documents_hold_the_words_that_were_drawn(spark, configure):
 def test_documents_that_are_taken_whole_come_back_unchanged(spark, odd_dir):
     docs = jobs.read_input(spark, odd_dir)
     mixed = mix_sources(docs, [1], scale=9, block_words=64).documents()
+    assert "hashpartitioning(cast(" not in plan_of(mixed)
     worded = [row for row in docs.collect() if words_of(row.text)]
     assert mixed.columns == docs.columns and bag(mixed.collect()) == bag(2 * worded)
 
