@@ -41,7 +41,7 @@ _BLOCK_FILES = {
     "parquet.page.size.row.check.max": "1",
     "parquet.block.size": str(2 * BLOCK_BYTES),
 }
-_ANSWER_FILES = _BLOCK_FILES | {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+_ANSWER_FILES = _BLOCK_FILES | {"compression": "zstd", "parquet.compression.codec.zstd.level": "3"}
 
 Combine = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 
@@ -63,7 +63,7 @@ class PartSize(NamedTuple):
 
 def _pack(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     task, numbers = TaskContext.get().partitionId(), itertools.count()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 7), use_threads=False)
     for batch in batches:
         for part in batch["part"].unique():
             own = batch.filter(pc.equal(batch["part"], part)).drop_columns("part")
