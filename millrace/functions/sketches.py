@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 _LOG2_REGISTERS = 16
 
 
-def distinct_estimate(*values: Column | str, where: Column | None = None) -> Column:
-    """Estimate the number of distinct combinations of `values` among the rows that meet `where`.
+def distinct_sketch(*values: Column | str, where: Column | None = None) -> Column:
+    """Sketch the distinct combinations of `values` among the rows that meet `where`.
 
     The values are hashed first, because the sketch itself would skip empty strings.
     """
     hashed = F.xxhash64(*values)
     counted = hashed if where is None else F.when(where, hashed)
-    return F.hll_sketch_estimate(F.hll_sketch_agg(counted, _LOG2_REGISTERS))
+    return F.hll_sketch_agg(counted, _LOG2_REGISTERS)
+
+
+def distinct_estimate(sketches: Column | str) -> Column:
+    """Estimate the number of distinct values in all of a group's sketches."""
+    return F.hll_sketch_estimate(F.hll_union_agg(sketches))

@@ -2,7 +2,7 @@
 
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.session import setting
@@ -13,6 +13,9 @@ BROADCAST_ROWS = 500_000
 # The usual size of a Parquet row group, which is the smallest unit that a scan task can read.
 ROW_GROUP_BYTES = 128 * 2**20
 
+# With this many lanes, no task merges more than a thousand sketches of a million scan tasks.
+SKETCH_LANES = 1_000
+
 # A generated method with more bytecode than this takes the JIT compiler many seconds.
 _METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 _METHOD_LIMIT = "2500"
@@ -36,8 +39,16 @@ def most_tasks(df: DataFrame) -> int:
     return max(shuffle_width(df), df.sparkSession.sparkContext.defaultParallelism)
 
 
+def in_lanes(df: DataFrame, *keys: str) -> GroupedData:
+    """Group by `keys` and by sets of tasks, as the first of two levels of merging sketches."""
+    return df.withColumn("lane", F.spark_partition_id() % SKETCH_LANES).groupBy(*keys, "lane")
+
+
 def for_sketching(df: DataFrame) -> DataFrame:
-    """Join a large scan's many tasks into fewer, as one task will merge a sketch from each."""
+    """Join a large scan's many tasks into fewer, as one task will merge a summary from each.
+
+    This is for ``percentile_approx``, whose summaries Spark cannot merge `in_lanes`.
+    """
     return df.coalesce(most_tasks(df))
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numeric import finite_or_null
-from millrace.functions.sketches import distinct_estimate
-from millrace.operators.sizing import for_sketching
+from millrace.functions.sketches import distinct_estimate, distinct_sketch
+from millrace.operators.sizing import for_sketching, in_lanes
 from millrace.plans.retail.cleaning import in_history, usable_sales, within_limits
 from millrace.plans.retail.rules import CATEGORY, FORECAST_MONTH, ITEM, MERGED_SHOPS, MONTH, SHOP
 from millrace.sources.tables import read_table
@@ -64,11 +64,14 @@ def retail_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_grid_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each month's shops, items, sold pairs and panel rows without shuffling the sales."""
     sales = usable_sales(read_table(spark, data_dir, "daily_sales")).where(in_history())
-    sizes = for_sketching(sales).groupBy(MONTH).agg(
+    counted = {"n_shops": [SHOP], "n_items": [ITEM], "n_pairs": [SHOP, ITEM]}
+    sketches = in_lanes(sales, MONTH).agg(
         F.count("*").alias("sale_rows"),
-        distinct_estimate(SHOP).alias("n_shops"),
-        distinct_estimate(ITEM).alias("n_items"),
-        distinct_estimate(SHOP, ITEM).alias("n_pairs"),
+        *[distinct_sketch(*columns).alias(name) for name, columns in counted.items()],
+    )
+    sizes = sketches.groupBy(MONTH).agg(
+        F.sum("sale_rows").alias("sale_rows"),
+        *[distinct_estimate(name).alias(name) for name in counted],
     )
     return sizes.withColumn("grid_rows", F.col("n_shops") * F.col("n_items"))
 

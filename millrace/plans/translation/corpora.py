@@ -8,10 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.sketches import distinct_estimate
+from millrace.functions.sketches import distinct_estimate, distinct_sketch
 from millrace.functions.text import clean_sentence
 from millrace.operators.ranking import first_rows
-from millrace.operators.sizing import for_sketching
+from millrace.operators.sizing import in_lanes
 from millrace.sources.files import SharedPath
 from millrace.sources.tables import read_spread, read_table
 from millrace.sources.text_files import read_lines
@@ -109,13 +109,14 @@ def approx_corpus_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many distinct sources the corpora share, without shuffling their sentences."""
     corpus = F.col("corpus")
     pairs = sentence_pairs(read_table(spark, data_dir, "corpus_lines")).where(corpus.isin(*CORPORA))
-    sizes = for_sketching(pairs).agg(
-        *[F.count_if(corpus == name).alias(f"pairs_{name}") for name in CORPORA],
-        *[
-            distinct_estimate("source", where=corpus == name).alias(f"sources_{name}")
-            for name in CORPORA
-        ],
-        distinct_estimate("source").alias("sources_either"),
+    counts = {f"pairs_{name}": F.count_if(corpus == name) for name in CORPORA}
+    sketches = {
+        f"sources_{name}": distinct_sketch("source", where=corpus == name) for name in CORPORA
+    } | {"sources_either": distinct_sketch("source")}
+    lanes = in_lanes(pairs).agg(*[each.alias(name) for name, each in (counts | sketches).items()])
+    sizes = lanes.agg(
+        *[F.zeroifnull(F.sum(name)).alias(name) for name in counts],
+        *[distinct_estimate(name).alias(name) for name in sketches],
     )
     overlap = "greatest(sources_a + sources_b - sources_either, 0)"
     return sizes.selectExpr("*", f"least({overlap}, sources_a, sources_b) AS sources_both")

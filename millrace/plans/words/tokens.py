@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import singular, without_stop_words, words
 from millrace.operators.joins import sized_for_join
-from millrace.operators.sizing import for_sketching
+from millrace.operators.sizing import in_lanes
 from millrace.operators.spelling import nearest_known
 from millrace.operators.vocabulary import token_counts, top_tokens
 from millrace.sources.tables import read_spread
@@ -93,13 +93,17 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
         "lang", F.explode(words(F.col("text"))).alias("word")
     )
     most_that_qualify = round(2 / COMMON_SHARE)
+    sketches = in_lanes(occurrences, "lang").agg(
+        F.expr(f"approx_top_k_accumulate(word, {SKETCH_COUNTERS}) AS sketch"),
+        F.count("*").alias("tokens"),
+    )
     return (
-        for_sketching(occurrences)
-        .groupBy("lang")
+        sketches.groupBy("lang")
         .agg(
-            F.expr(f"approx_top_k(word, {most_that_qualify}, {SKETCH_COUNTERS}) AS top"),
-            F.count("*").alias("total_tokens"),
+            F.expr(f"approx_top_k_combine(sketch, {SKETCH_COUNTERS}) AS sketch"),
+            F.sum("tokens").alias("total_tokens"),
         )
+        .withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {most_that_qualify})"))
         .selectExpr("lang", "inline(top) AS (word, freq)", "total_tokens")
         .where(F.col("freq") >= COMMON_SHARE * F.col("total_tokens"))
     )
