@@ -29,30 +29,42 @@ class ChatTemplate(NamedTuple):
 
 
 def _turns(log: DataFrame, turns_per_part: int) -> DataFrame:
-    turns = log.selectExpr(
-        "struct(conv_id IS NULL AS nameless, conv_id) AS conversation",
+    """The key has the very type that it gets when stored, or a join would shuffle texts again."""
+    key_type = f"struct<nameless boolean, conv_id {log.schema['conv_id'].dataType.simpleString()}>"
+    return log.selectExpr(
+        f"CAST(struct(conv_id IS NULL, conv_id) AS {key_type}) AS conversation",
         f"greatest(turn, 0) DIV {turns_per_part} AS part",
         "turn",
         f"coalesce(string(role), '{UNKNOWN_ROLE}') AS role",
         "coalesce(string(text), '') AS text",
     )
-    return turns.withColumn("digest", F.expr("sha2(concat(length(role), ':', role, text), 256)"))
 
 
-def _maximal(steps: DataFrame) -> DataFrame:
+def _digest(role: Column, text: Column) -> Column:
+    """Sixteen bytes that stand for a turn."""
+    spelled = F.concat(F.length(role).cast("string"), F.lit(":"), role, text)
+    return F.unhex(F.substring(F.sha2(spelled, 256), 1, 32)).alias("digest")
+
+
+def _placed(turns: DataFrame) -> DataFrame:
+    """Store the digest of each distinct turn, with the number of turns before it."""
+    steps = turns.select(*_PART, "turn", _digest(F.col("role"), F.col("text")))
+    distinct = steps.repartition(*_PART).distinct()
+    return materialize(sums_before(distinct, *_PART, ["turn", "digest"], {"n_turns": F.lit(1)}))
+
+
+def _maximal(placed: DataFrame) -> DataFrame:
     """The conversations that no other one continues, of equal ones the first.
 
     The rolling hash of a prefix is the sum of its turns' hashes, each of which covers the turn's
     place. It has two lanes of 64 bits and, being a sum, can be computed in pieces.
     """
-    order = ["turn", "digest"]
-    placed = materialize(sums_before(steps, *_PART, order, {"n_turns": F.lit(1)}))
     lanes = {
-        "low": F.expr("CAST(xxhash64(n_turns, left(digest, 32)) AS decimal(20))"),
-        "high": F.expr("CAST(xxhash64(n_turns, right(digest, 32)) AS decimal(20))"),
+        "low": F.expr("CAST(xxhash64(n_turns, substr(digest, 1, 8)) AS decimal(20))"),
+        "high": F.expr("CAST(xxhash64(n_turns, substr(digest, 9, 8)) AS decimal(20))"),
     }
     # Both sides of the anti-join are aggregated, so a common first turn is a single row.
-    continued = sums_before(placed, *_PART, order, lanes).select(_PREFIX).distinct()
+    continued = sums_before(placed, *_PART, ["n_turns"], lanes).select(_PREFIX).distinct()
     sums = [F.sum(lane).alias(name) for name, lane in lanes.items()]
     whole = placed.groupBy("conversation").agg(F.count("*").alias("n_turns"), *sums)
     distinct = whole.groupBy(_PREFIX).agg(
@@ -61,6 +73,16 @@ def _maximal(steps: DataFrame) -> DataFrame:
     return distinct.join(continued.hint("merge"), _PREFIX, "left_anti")
 
 
+def _in_order(turns: Column) -> Column:
+    """Sort gathered turns. Digests do not compress, so they are made again and not shuffled."""
+
+    def keyed(turn: Column) -> Column:
+        digest = _digest(turn["role"], turn["text"])
+        return F.struct(turn["turn"].alias("turn"), digest, turn.alias("said"))
+
+    return F.sort_array(F.transform(turns, keyed))["said"]
+
+
 def _rendered(turns: Column, template: ChatTemplate) -> list[Column]:
     opening, separator, closing = map(F.lit, template[:3])
 
@@ -99,9 +121,11 @@ def render_conversations(
     columns are ignored, and no rows give no rows.
     """
     turns = _turns(log, turns_per_part)
-    steps = materialize(turns.drop("role", "text").distinct())
-    kept = steps.select(_PART).distinct().join(_maximal(steps).hint("merge"), "conversation")
-    ordered = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text")))
+    placed = _placed(turns)
+    # Storing the verdicts frees the shuffles of hashes before the texts are shuffled.
+    own_parts = placed.select(_PART).distinct()
+    kept = materialize(own_parts.join(_maximal(placed).hint("merge"), "conversation"))
+    ordered = _in_order(F.collect_set(F.struct("turn", "role", "text")))
     parts = turns.groupBy(_PART).agg(ordered.alias("turns")).join(kept.hint("merge"), _PART)
     return parts.select(
         "conversation.conv_id", "part", "n_turns", "copies", *_rendered(F.col("turns"), template)

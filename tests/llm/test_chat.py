@@ -7,8 +7,9 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.llm import jobs
+from millrace.llm import chat, jobs
 from millrace.llm.chat import ChatTemplate, render_conversations
+from millrace.sources.workspace import materialize
 from tests.comparing import plan_of
 
 LOG = "conv_id bigint, turn bigint, role string, text string"
@@ -57,9 +58,25 @@ def test_an_empty_log_gives_no_rows(spark):
     assert render_conversations(spark.createDataFrame([], LOG)).collect() == []
 
 
-def test_the_job_loses_no_turn_and_runs_no_python(spark, small_dir):
+def test_the_job_loses_no_turn_and_runs_no_python(spark, small_dir, monkeypatch):
+    stored = []
+
+    def store(df):
+        stored.append(df)
+        return materialize(df)
+
+    monkeypatch.setattr(chat, "materialize", store)
     rendered = jobs.chat_training_texts(spark, small_dir)
     everything = "".join(row.text for row in rendered.collect())
     for turn in jobs.read_input(spark, small_dir, "conversations").collect():
         assert f"{turn.role}\n{turn.text}<|im_end|>" in everything
-    assert "LeftAnti" in plan_of(rendered) and not re.search("Python|Arrow", plan_of(rendered))
+    plans = "".join(map(plan_of, [*stored, rendered]))
+    assert "LeftAnti" in plans and not re.search("Python|Arrow", plans)
+
+
+@pytest.mark.parametrize("id_type", ["bigint", "string"])
+def test_texts_and_verdicts_are_shuffled_once_each(spark, id_type):
+    log = spark.createDataFrame([(1, 0, "user", "hi"), (2, 0, "user", "hello")], LOG)
+    rendered = render_conversations(log.withColumn("conv_id", F.col("conv_id").cast(id_type)))
+    assert rendered._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    assert dict(rendered.dtypes)["conv_id"] == id_type and rendered.count() == 2
