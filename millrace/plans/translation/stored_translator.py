@@ -53,7 +53,8 @@ def greedy_translation(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "translation_log").where("source_text IS NOT NULL")
     source = F.right(clean_sentence(F.col("source_text")), F.lit(ALPHABET.length)).alias("source")
     requests = materialize(log.select("request_id", source).distinct())
-    sources = requests.select("source").distinct().repartition(shuffle_width(log), "source")
+    # After the distinct, Spark would drop this repartition and join the decoding into few tasks.
+    sources = requests.select("source").repartition(shuffle_width(log), "source").distinct()
     encoded = sources.withColumn("ids", ALPHABET.encode(F.col("source")))
     outputs = ", ".join(f"translation_{name} array<int>, stop_{name} string" for name in CORPORA)
     texts = [f"translation_{name}" for name in CORPORA]
