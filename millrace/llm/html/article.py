@@ -101,7 +101,7 @@ def _container(slot: _Slot) -> tuple[Term, ...]:
     return slot.path[:1]
 
 
-def _is_record(term: Term) -> bool:
+def is_record(term: Term) -> bool:
     """A repeated element with several fields, such as an author and a remark, but no heading."""
     fields = [child.tag for child in term.children if child.tag not in ("ul", "ol", LINK)]
     listed = term.repeated and term.tag in ("div", "li", "article")
@@ -111,7 +111,7 @@ def _is_record(term: Term) -> bool:
 def _holds_records(branch: Term) -> bool:
     below = [term for path in branch.slots() for term in path[1:]]
     listed = any(term.repeated and term.tag == "div" for term in below)
-    return listed or any(map(_is_record, [branch, *below]))
+    return listed or any(map(is_record, [branch, *below]))
 
 
 def _core(slots: list[_Slot], headline: _Slot | None) -> _Slot:
@@ -122,7 +122,7 @@ def _core(slots: list[_Slot], headline: _Slot | None) -> _Slot:
     scored = [
         (max(own, key=lambda slot: slot.weight), _weight(own) * _RECORD_DISCOUNT**listed)
         for path, own in containers.items()
-        for listed in [any(map(_is_record, path))]
+        for listed in [any(map(is_record, path))]
     ]
     heaviest, most = max(scored, key=lambda pair: pair[1])
     heavy = [slot for slot, weight in scored if weight >= _HEAVY * most]

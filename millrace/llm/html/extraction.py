@@ -1,8 +1,9 @@
-"""Inferring one wrapper per host from all its pages, and applying it to them."""
+"""Inferring each host's wrappers from all its pages, and applying them to those."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
 from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import xxhash
@@ -11,14 +12,14 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrow import arrow_schema
 from millrace.llm.html.article import article_blocks
+from millrace.llm.html.pooling import pool
 from millrace.llm.html.tokens import read_page
 from millrace.llm.html.wrappers import Term, Usage, from_json, generalise, outline, to_json
 from millrace.llm.words import slices
 from millrace.operators.joins import HotKeys
 from millrace.sources.workspace import materialize
 
-# A wrapper stops growing at this size. A page that it does not cover is still aligned with it, and
-# the slots that are new are then judged by that page alone.
+# Where a wrapper would grow beyond this size, a further one is started for the same host.
 MAX_WRAPPER_TERMS = 2_000
 
 # Wrappers are broadcast up to this total size. Beyond it the pages are shuffled to them.
@@ -30,8 +31,11 @@ _MERGE_GROUPS = (1_024, 32, 1)
 _REMEMBERED_OUTLINES = 512
 _WRAPPERS_PER_BATCH = 256
 
-_OUTLINES = "host string, outline string, blocks array<struct<slot int, hash bigint, chars int>>"
-_WRAPPERS = "host string, rank bigint, wrapper string"
+_OUTLINES = (
+    "host string, content bigint, outline string,"
+    " blocks array<struct<slot int, hash bigint, chars int>>"
+)
+_WRAPPERS = "host string, rank bigint, wrapper string, outlines array<bigint>, is_full boolean"
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
@@ -67,9 +71,10 @@ def _outlines(pages: DataFrame) -> DataFrame:
         for batch in batches:
             for rows in (batch[some] for some in slices(batch["html"])):
                 described = zip(*map(describe, rows["html"].to_pylist()))
-                yield pa.record_batch([rows["host"], *map(list, described)], schema=schema)
+                yield pa.record_batch([*rows.columns[:2], *map(list, described)], schema=schema)
 
-    described = pages.select("host", "html").mapInArrow(run, _OUTLINES)
+    content = F.xxhash64("html").alias("content")
+    described = pages.select("host", content, "html").mapInArrow(run, _OUTLINES)
     return described.withColumn("rank", F.xxhash64("outline"))
 
 
@@ -87,7 +92,8 @@ def _samples(outlines: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("slot", "sums")))["sums"]
     usage = slots.groupBy("host", "rank").agg(in_order.alias("usage"))
     distinct = outlines.groupBy("host", "rank", F.col("outline").alias("wrapper")).count()
-    return distinct.join(usage.hint("merge"), ["host", "rank"])
+    samples = distinct.join(usage.hint("merge"), ["host", "rank"])
+    return samples.withColumns({"outlines": F.array("rank"), "is_full": F.lit(False)})
 
 
 def _wrapper_of(row: dict) -> Term:
@@ -97,38 +103,94 @@ def _wrapper_of(row: dict) -> Term:
     return wrapper.with_usage(Usage(row["count"], *sums.values()) for sums in row["usage"])
 
 
-def _grown(wrapper: Term | None, sample: Term) -> Term | None:
-    merged = generalise(wrapper, sample) if wrapper else sample
-    return merged if merged.size <= MAX_WRAPPER_TERMS else wrapper
+def _grown(rows: Iterable[dict], limit: int) -> Iterator[tuple[Term, list[int], bool]]:
+    """Wrappers that together hold all rows, each with its outlines and whether it is full."""
+    wrapper, outlines = None, []
+    for row in rows:
+        sample = _wrapper_of(row)
+        merged = generalise(wrapper, sample) if wrapper else sample
+        if wrapper and merged.size > max(limit, wrapper.size, sample.size):
+            yield wrapper, outlines, True
+            merged, outlines = sample, []
+        wrapper = merged
+        outlines += row["outlines"]
+    yield wrapper, outlines, False
 
 
 def _merge(samples: DataFrame, groups: int) -> DataFrame:
-    """Align each host's samples one after the other, into at most `groups` wrappers."""
-    schema = arrow_schema(_WRAPPERS)
+    """Align each host's samples one after the other, into at most `groups` wrappers and full ones.
+
+    A full wrapper is a group of its own from then on, so those of a host stay spread over tasks.
+    """
+    schema, limit = arrow_schema(_WRAPPERS), MAX_WRAPPER_TERMS
+    key = "host", "group", "is_full"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[some] for batch in batches for some in slices(batch["wrapper"]))
         rows = (row for part in parts for row in part.to_pylist())
         merged = (
-            (*key, to_json(wrapper))
-            for key, own in groupby(rows, lambda row: (row["host"], row["group"]))
-            if (wrapper := reduce(_grown, map(_wrapper_of, own), None))
+            (host, outlines[0] if is_full else group, to_json(wrapper), outlines, is_full)
+            for (host, group, was_full), own in groupby(rows, itemgetter(*key))
+            for wrapper, outlines, filled in _grown(own, limit)
+            for is_full in [was_full or filled]
         )
         for some in batched(merged, _WRAPPERS_PER_BATCH):
             yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
 
-    grouped = samples.withColumn("group", F.pmod("rank", F.lit(groups)))
-    ordered = grouped.repartition("host", "group").sortWithinPartitions("host", "group", "rank")
+    group = F.when(F.col("is_full"), F.col("rank")).otherwise(F.pmod("rank", F.lit(groups)))
+    grouped = samples.withColumn("group", group)
+    ordered = grouped.repartition("host", "group").sortWithinPartitions(*key, "rank")
     return ordered.mapInArrow(run, _WRAPPERS)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One ``wrapper`` per ``host``, as JSON, learned from every page in an order fixed by hashes.
+    """Each ``host``'s ``wrapper``, as JSON, learned from every page in an order fixed by hashes.
 
     Pages with equal outlines are one sample, and a host's samples are merged in a tree of tasks.
+    A host that outgrows `MAX_WRAPPER_TERMS` has several rows, and the hash of each of its
+    ``outlines`` is listed, as JSON too, in exactly one of them.
+    """
+    samples = _samples(materialize(_outlines(_with_host(pages)).drop("content")))
+    merged = reduce(_merge, _MERGE_GROUPS, samples)
+    return materialize(merged.select("host", "wrapper", F.to_json("outlines").alias("outlines")))
+
+
+def _routes(pages: DataFrame, wrappers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For hosts with several wrappers: the ``part`` for each page's ``content``, and all parts.
+
+    An outline that no wrapper holds, as in a later crawl, is a further part with no usage yet.
     """
-    samples = _samples(materialize(_outlines(_with_host(pages))))
-    return materialize(reduce(_merge, _MERGE_GROUPS, samples).drop("rank"))
+    key = ["host", "rank"]
+    outlines = materialize(_outlines(pages).drop("blocks").dropDuplicates(["host", "content"]))
+    ranks = F.from_json("outlines", "array<bigint>")
+    parts = wrappers.withColumn("part", ranks[0])
+    held = parts.select("host", "part", F.explode(ranks).alias("rank"))
+    joined = HotKeys.of(outlines, *key, salt_by="content").join(outlines, held, key)
+    own = "IF(part IS NULL, outline, NULL) wrapper"
+    routes = materialize(joined.selectExpr("host", "content", own, "coalesce(part, rank) part"))
+    new = routes.where("wrapper IS NOT NULL").select("host", "part", "wrapper").distinct()
+    return routes.drop("wrapper"), pool(parts.select(*new.columns).union(new))
+
+
+def _attach(pages: DataFrame, table: DataFrame, key: list[str], broadcast_bytes: int) -> DataFrame:
+    """Left-join a table to the pages, which are shuffled only if it is too large to broadcast."""
+    lengths = [F.octet_length(F.col(name).cast("string")) for name in table.columns]
+    if (table.agg(F.sum(sum(lengths))).first()[0] or 0) <= broadcast_bytes:
+        return pages.join(F.broadcast(table), key, "left")
+    return HotKeys.of(pages, *key, salt_by="page_id, url").join(pages, table, key)
+
+
+def _with_wrapper(pages: DataFrame, wrappers: DataFrame, broadcast_bytes: int) -> DataFrame:
+    """Give each page its host's ``wrapper``; of several, the one that holds its outline."""
+    divided = wrappers.groupBy("host").count().where("count > 1")
+    if divided.isEmpty():
+        return _attach(pages, wrappers.select("host", "wrapper"), ["host"], broadcast_bytes)
+    divided = materialize(divided.select("host"))
+    routes, parts = _routes(*(df.join(divided, "host", "semi") for df in (pages, wrappers)))
+    whole = wrappers.join(divided, "host", "anti").selectExpr("host", "0L part", "wrapper")
+    hashed = pages.withColumn("content", F.xxhash64("html"))
+    routed = _attach(hashed, routes, ["host", "content"], broadcast_bytes).fillna(0, "part")
+    return _attach(routed, whole.union(parts), ["host", "part"], broadcast_bytes)
 
 
 def extract_main_text(
@@ -144,13 +206,8 @@ def extract_main_text(
     are extracted each time, and a null id is passed on. Other columns are ignored, and no rows give
     no rows.
     """
-    wrappers = infer_wrappers(pages) if wrappers is None else wrappers.select("host", "wrapper")
-    hosted = _with_host(pages)
-    size = wrappers.agg(F.sum(F.octet_length("host") + F.octet_length("wrapper"))).first()[0]
-    if (size or 0) <= broadcast_bytes:
-        joined = hosted.join(F.broadcast(wrappers), "host", "left")
-    else:
-        joined = HotKeys.of(hosted, "host", salt_by="page_id, url").join(hosted, wrappers, ["host"])
+    wrappers = infer_wrappers(pages) if wrappers is None else wrappers
+    joined = _with_wrapper(_with_host(pages), wrappers, broadcast_bytes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remembered = lru_cache(_REMEMBERED_OUTLINES)

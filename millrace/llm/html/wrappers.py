@@ -185,6 +185,12 @@ def _fold(terms: Sequence[Term]) -> tuple[Term, ...]:
     return tuple(folded)
 
 
+def refolded(term: Term) -> Term:
+    """Merge the instances of terms that were found to repeat after the wrapper was made."""
+    body = tuple(map(refolded, term.body))
+    return replace(term, body=body if term.label == GROUP else _fold(body))
+
+
 def generalise(left: Term, right: Term, same_pages: bool = False) -> Term:
     """A term that accepts all that two terms with one label accept, with the usage of both."""
     body = [

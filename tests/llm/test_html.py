@@ -123,6 +123,45 @@ def test_pages_that_no_wrapper_covers_are_still_extracted(crawl, monkeypatch):
     assert len(found) == 50 and all(row.text == expected[row.page_id][1] for row in found)
 
 
+@pytest.mark.parametrize("limit", [1, 30])
+def test_articles_are_found_in_every_template_with_small_wrappers(crawl, monkeypatch, limit):
+    pages, expected = crawl
+    monkeypatch.setattr(extraction, "MAX_WRAPPER_TERMS", limit)
+    wrappers = infer_wrappers(pages)
+    assert wrappers.count() > len(TEMPLATES)
+    found = sorted(extract_main_text(pages, wrappers).collect())
+    assert not bag([host] for row, (host, text) in zip(found, expected) if row.text != text)
+
+
+def one_host(spark, templates, seed=0):
+    """A page from each template, and the rows that are to be extracted."""
+    rng, url = random.Random(seed), "https://large.example/"
+    made = [made_up_page(rng, template, no) for no, template in enumerate(templates)]
+    pages = spark.createDataFrame([(no, url, page) for no, (page, _) in enumerate(made)], PAGES)
+    return pages, bag((no, url, text) for no, (_, text) in enumerate(made))
+
+
+def test_a_host_with_many_layouts_learns_from_all_its_pages(spark, monkeypatch):
+    layouts = [TEMPLATES["opaque"].replace('"k', f'"v{no}k') for no in range(120)]
+    pages, expected = one_host(spark, layouts * 12)
+    wrappers = infer_wrappers(pages)
+    slots = [path[-1] for row in wrappers.collect() for path in from_json(row.wrapper).slots()]
+    blocks = sum(len(read_page(row.html).texts) for row in pages.collect())
+    assert sum(slot.usage.texts for slot in slots) == blocks
+    assert bag(extract_main_text(pages, wrappers).collect()) == expected
+
+    later, expected = one_host(spark, layouts, seed=1)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
+    assert bag(extract_main_text(later, wrappers, broadcast_bytes=0).collect()) == expected
+
+
+def test_notices_are_dropped_when_every_page_outgrows_a_wrapper(spark):
+    links = "".join(f"<div class=m{no}><a href=x>link</a></div>" for no in range(40))
+    menu = "".join(f"<nav class=n{no}>{links}</nav>" for no in range(30))
+    pages, expected = one_host(spark, [menu + TEMPLATES["opaque"]] * 12)
+    assert bag(extract_main_text(pages).collect()) == expected
+
+
 def test_the_job_finds_the_articles_of_the_sample_pages(spark, medium_dir):
     expected = []
     for page_id, url, page in jobs.read_input(spark, medium_dir, "pages").collect():
