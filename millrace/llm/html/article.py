@@ -4,25 +4,15 @@ A slot weighs as much as the new text that it brings per page of the host, so wh
 repeats weighs almost nothing. The article is the first heavy container after the headline.
 """
 
-import re
 from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from millrace.llm.html.names import FURNITURE_TAGS, furniture_names, words_of
 from millrace.llm.html.tokens import HEADINGS, LINK, TEXT
 from millrace.llm.html.wrappers import RUNNING, Term, Usage, alike
 
-# Tags, and words in classes, ids and roles, by which authors name what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer footer
-    header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    recommended related replies reply search share sharing sidebar signup social sponsor sponsored
-    subscribe toolbar widget""".split()
-)
 _ARTICLE_WORDS = frozenset("article entry post story".split())
-_WORD_OF_NAME = re.compile(r"[-_.]([a-z]+)\d?(?![^-_.])")
 
 # Elements that are part of running text, and so never its container.
 _PROSE = RUNNING | {"h1", "ul", "ol", "dl", "figure", "table", "tr"}
@@ -65,8 +55,7 @@ def _weight(slots: Sequence[_Slot]) -> float:
 
 
 def _is_named_furniture(element: Term, in_article: bool) -> bool:
-    words = set(_WORD_OF_NAME.findall(element.label))
-    names = words & _FURNITURE_WORDS | {element.tag} & _FURNITURE_TAGS
+    words, names = words_of(element.label), furniture_names(element.label)
     return bool(names - {"header"} if in_article or words & _ARTICLE_WORDS else names)
 
 
@@ -75,7 +64,7 @@ def _without_furniture(slots: list[_Slot]) -> list[_Slot]:
     under = defaultdict(list)
     for slot in slots:
         for element in slot.path[1:-1]:
-            if element.tag in _FURNITURE_TAGS or element.tag != element.label:
+            if element.tag in FURNITURE_TAGS or element.tag != element.label:
                 under[element].append(slot)
     total, furniture = _weight(slots), set()
     has_landmark = any(slot.within("h1", "main", "article") for slot in slots)

@@ -201,6 +201,10 @@ def extract_main_text(
     The wrappers are inferred from the pages themselves, unless those of an earlier crawl are given.
     Blocks keep their order and are joined by line feeds; ``<br>`` ends a block.
 
+    Hidden elements, controls and named furniture are left out at any depth. In the middle of a
+    nesting over 60 deep, only landmarks and furniture stay; the content of the other elements there
+    counts as their parent's.
+
     Null or empty HTML, or a page with nothing but menus and the like, gives an empty text. Pages
     with a null URL count as one host. A page whose host has no wrapper is its own. Repeated rows
     are extracted each time, and a null id is passed on. Other columns are ignored, and no rows give

@@ -2,12 +2,15 @@
 
 import html
 import re
+from collections import defaultdict
 from typing import NamedTuple
 
+from millrace.llm.html.names import furniture_names
+
 # Any other token opens an element. It is the tag, followed by ".name" for each class, id and role.
 CLOSE, TEXT, LINK = "/", "#text", "#link"
 
-# Elements nested deeper than this still separate blocks, but add no structure.
+# Wrappers are walked recursively, so nesting deeper than this is shortened in its middle.
 MAX_DEPTH = 60
 
 # Kinds of HTML elements. Those that are not listed are inline, and leave no token.
@@ -20,6 +23,7 @@ _BLOCKS = HEADINGS | frozenset(
 _BREAKS = frozenset("body br head hr html tbody tfoot thead".split())
 _VOID = frozenset("area base col embed img input link meta param source track wbr".split())
 _WIDGETS = frozenset("audio button canvas datalist object select svg template video".split())
+_LANDMARKS = frozenset("article h1 main".split())
 _RAW = "iframe|noscript|script|style|textarea|title"
 
 # The open elements that a start tag ends, as far up as the element that it belongs to.
@@ -80,7 +84,8 @@ class _Reader:
         self.tokens, self.texts, self.open = [], [], []
         self._run, self._linked = [], 0
         self._link_depth = self._hidden_depth = None
-        self._too_deep = 0
+        self._depths = defaultdict(list)
+        self.deepest = 0
 
     def text(self, source: str) -> None:
         if self._hidden_depth is None:
@@ -97,7 +102,7 @@ class _Reader:
 
     def close_to(self, depth: int) -> None:
         while len(self.open) > depth:
-            self.open.pop()
+            self._depths[self.open.pop()].pop()
             if self._hidden_depth is None:
                 self.end_block()
                 self.tokens.append(CLOSE)
@@ -106,12 +111,18 @@ class _Reader:
         if self._link_depth is not None and self._link_depth > depth:
             self._link_depth = None
 
+    def _nearest(self, tags: set[str]) -> int:
+        """The depth of the innermost open element with one of the tags, or -1."""
+        nearest = -1
+        for tag in tags:
+            if depths := self._depths.get(tag):
+                nearest = max(nearest, depths[-1])
+        return nearest
+
     def _close_nearest(self, tags: set[str], within: set[str] = frozenset()) -> None:
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth] in within:
-                return
-            if self.open[depth] in tags:
-                return self.close_to(depth)
+        depth = self._nearest(tags)
+        if depth >= 0 and depth > self._nearest(within):
+            self.close_to(depth)
 
     def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCKS:
@@ -122,26 +133,73 @@ class _Reader:
         if not hidden and tag not in _BLOCKS:
             if tag == "a":
                 self._link_depth = len(self.open) if "href" in attributes else None
-        elif len(self.open) >= MAX_DEPTH:
-            self._too_deep += tag in _BLOCKS
-            self.end_block()
         else:
             if not hidden:
                 self.end_block()
                 self.tokens.append(_label(tag, attributes))
             elif self._hidden_depth is None:
                 self._hidden_depth = len(self.open)
+            self._depths[tag].append(len(self.open))
             self.open.append(tag)
+            self.deepest = max(self.deepest, len(self.open))
 
     def end_tag(self, tag: str) -> None:
         if tag == "a":
             self._link_depth = None
         if tag in _BLOCKS and self._hidden_depth is None:
             self.end_block()
-        if tag in _BLOCKS and self._too_deep:
-            self._too_deep -= 1
+        self._close_nearest(HEADINGS if tag in HEADINGS else {tag})
+
+
+def _middle(tokens: list[str]) -> dict[int, int]:
+    """The start and end of each element with half of `MAX_DEPTH` levels both around and inside it.
+
+    A run of elements that only wrap or repeat each other is followed down to its last but one, so
+    that pages of one template stay alike however deep their own content is.
+    """
+    half = MAX_DEPTH // 2
+    stack, heights, starts, middle = [], defaultdict(int), {}, {}
+    for at, token in enumerate(tokens):
+        if token == CLOSE:
+            start = starts[at] = stack.pop()
+            if len(stack) >= half and heights[start] >= half:
+                middle[start] = at
+            if stack:
+                heights[stack[-1]] = max(heights[stack[-1]], heights[start] + 1)
+        elif token not in (TEXT, LINK):
+            stack.append(at)
+
+    def runs_on(end: int) -> bool:
+        own, last = starts[end], starts.get(end - 1)
+        return last is not None and (last == own + 1 or tokens[last] == tokens[own])
+
+    for end in list(middle.values()):
+        while runs_on(end) and runs_on(end - 1) and starts[end - 1] not in middle:
+            end -= 1
+            middle[starts[end]] = end
+    return middle
+
+
+def _shortened(tokens: list[str]) -> list[str]:
+    """Unwrap the elements in the middle of a deep nesting.
+
+    Those that are landmarks or named as furniture stay, unless they only repeat the name of such an
+    element around them and of one inside them. The few names thus bound the depth that remains.
+    """
+    ends = _middle(tokens)
+    middle, unwrapped = [(None, set(), set(), set())], set()
+    for at in sorted([*ends, *ends.values()]):
+        if at in ends:
+            names = furniture_names(tokens[at]) | {tokens[at].partition(".")[0]} & _LANDMARKS
+            _, _, around, _ = middle[-1]
+            middle.append((at, names, around | names, set()))
         else:
-            self._close_nearest(HEADINGS if tag in HEADINGS else {tag})
+            start, names, _, inside = middle.pop()
+            _, _, around, inside_parent = middle[-1]
+            inside_parent |= names | inside
+            if names <= around & inside:
+                unwrapped |= {start, at}
+    return [token for at, token in enumerate(tokens) if at not in unwrapped]
 
 
 def read_page(source: str | None) -> Page:
@@ -164,4 +222,5 @@ def read_page(source: str | None) -> Page:
             reader.text(text)
     reader.close_to(0)
     reader.end_block()
-    return Page(tuple(reader.tokens), reader.texts)
+    tokens = _shortened(reader.tokens) if reader.deepest > MAX_DEPTH else reader.tokens
+    return Page(tuple(tokens), reader.texts)

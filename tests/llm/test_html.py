@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm import jobs
 from millrace.llm.html import extraction
+from millrace.llm.html.article import article_blocks
 from millrace.llm.html.extraction import extract_main_text, infer_wrappers
 from millrace.llm.html.tokens import CLOSE, LINK, TEXT, read_page
 from millrace.llm.html.wrappers import GROUP, PAGE, from_json, generalise, outline, to_json
@@ -192,6 +193,24 @@ def test_odd_pages_have_their_results(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("depth", [59, 60, 5_000])
+def test_hidden_elements_and_furniture_are_left_out_at_any_depth(depth):
+    tall = "<div>" * 100 + "<p>no</p>" + "</div>" * 100
+    page = f"""{"<div>" * depth}<nav>no</nav><article><h1>title</h1><p>one<span hidden>no</span>
+        <button>no</button><select><option>no</select></p><form>no</form><aside>{tall}</aside>
+        <div style="display: none">{tall}</div><p>two</p></article><footer>no</footer>"""
+    tokens, texts = read_page(page + "<div class=comment>no" * 2_000)
+    kept = article_blocks(outline(tokens), texts)
+    assert [texts[block] for block in kept] == ["title", "one", "two"]
+
+
+def test_articles_are_found_in_every_template_below_unclosed_elements(crawl):
+    pages, expected = crawl
+    deep = pages.withColumn("html", F.concat(F.lit("<div>" * 200), "html"))
+    found = sorted(extract_main_text(deep).collect())
+    assert not bag([host] for row, (host, text) in zip(found, expected) if row.text != text)
+
+
 def wrapper_of(*pages):
     return reduce(generalise, [outline(read_page(page).tokens) for page in pages])
 
