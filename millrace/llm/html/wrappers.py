@@ -21,7 +21,10 @@ RUNNING = HEADINGS - {"h1"} | {TEXT, LINK, "p", "pre", "blockquote", "li", "dt",
 # So many terms of one kind are a list, too.
 _LIST_LENGTH = 8
 
-# Sequences that take more comparisons than this are merged by their kinds of terms alone.
+# What a pair of terms with one label adds to an alignment, beside their similarity.
+_PAIR_SCORE = 0.1
+
+# Sequences that take more comparisons than this are aligned without a table of all of them.
 _MAX_COMPARISONS = 100_000
 
 
@@ -114,10 +117,46 @@ def alike(left: Term, right: Term) -> bool:
     return left.label == right.label and (left.tag in RUNNING or _similarity(left, right) > 0.5)
 
 
+def _align_long(left: Sequence[Term], right: Sequence[Term]) -> Iterator[tuple[Term, ...]]:
+    """A best alignment from the pairs with equal labels alone (Jacobson and Vo, 1992).
+
+    `best` is a Fenwick tree over the suffixes of `right`. It holds scores, each with a linked list
+    of its pairs.
+    """
+    positions, best = {}, [(0.0, None)] * (len(right) + 1)
+    for j, term in enumerate(right):
+        if term.label != GROUP:
+            positions.setdefault(term.label, []).append(j)
+
+    def best_from(j: int) -> tuple[float, tuple | None]:
+        found, node = best[0], len(right) - j
+        while node:
+            found = best[node] if best[node][0] > found[0] else found
+            node -= node & -node
+        return found
+
+    for i in range(len(left) - 1, -1, -1):
+        for j in positions.get(left[i].label, ()):
+            score, rest = best_from(j + 1)
+            score = score + _PAIR_SCORE + _similarity(left[i], right[j])
+            chain, node = (score, (i, j, rest)), len(right) - j
+            while node < len(best) and chain[0] >= best[node][0]:
+                best[node] = chain
+                node += node & -node
+
+    pairs, next_i, next_j = best_from(0)[1], 0, 0
+    while pairs:
+        i, j, pairs = pairs
+        yield from zip([*left[next_i:i], *right[next_j:j]])
+        yield left[i], right[j]
+        next_i, next_j = i + 1, j + 1
+    yield from zip([*left[next_i:], *right[next_j:]])
+
+
 def _align(left: Sequence[Term], right: Sequence[Term]) -> Iterator[tuple[Term, ...]]:
     """Pairs of terms with equal labels, in order and as similar as can be; the others singly."""
     if len(left) * len(right) > _MAX_COMPARISONS:
-        yield from zip([*left, *right])
+        yield from _align_long(left, right)
         return
     best = [[0.0] * (len(right) + 1) for _ in range(len(left) + 1)]
     paired = set()
@@ -125,7 +164,7 @@ def _align(left: Sequence[Term], right: Sequence[Term]) -> Iterator[tuple[Term,
         for j in range(len(right) - 1, -1, -1):
             best[i][j] = max(best[i + 1][j], best[i][j + 1])
             if left[i].label == right[j].label != GROUP:
-                score = best[i + 1][j + 1] + 0.1 + _similarity(left[i], right[j])
+                score = best[i + 1][j + 1] + _PAIR_SCORE + _similarity(left[i], right[j])
                 if score >= best[i][j]:
                     best[i][j] = score
                     paired.add((i, j))

@@ -4,6 +4,7 @@ import html
 import random
 import re
 from functools import reduce
+from itertools import repeat
 
 import pytest
 from hypothesis import given, settings
@@ -15,7 +16,7 @@ from millrace.llm.html import extraction
 from millrace.llm.html.article import article_blocks
 from millrace.llm.html.extraction import extract_main_text, infer_wrappers
 from millrace.llm.html.tokens import CLOSE, LINK, TEXT, read_page
-from millrace.llm.html.wrappers import GROUP, PAGE, from_json, generalise, outline, to_json
+from millrace.llm.html.wrappers import GROUP, PAGE, Usage, from_json, generalise, outline, to_json
 from millrace.operators import joins
 from tests.llm.samples import bag
 
@@ -222,6 +223,15 @@ def test_mismatches_become_optional_and_repeated_terms():
     assert str(from_json(to_json(wrapper_of(first, second)))) == expected
 
 
+def test_long_lists_of_siblings_are_aligned_by_position():
+    cells = [f"<div class=c{no % 200}>x</div>" for no in range(400)]
+    pages = "".join(cells), "".join([*cells[:150], "<aside>y</aside>", *cells[150:]])
+    first, second = (wrapper_of(page).with_usage(repeat(Usage(1, 1, 1, 1))) for page in pages)
+    merged = generalise(first, second)
+    assert [term.label for term in merged.body if term.optional or term.repeated] == ["aside"]
+    assert [path[-1].usage.pages for path in merged.slots()] == [2] * 150 + [1] + [2] * 250
+
+
 def accepted_up_to(term, tokens, starts):
     """The positions at which a match of the term that begins at one of `starts` can end."""
     ends = set(starts) if term.optional else set()
