@@ -1,0 +1,45 @@
+"""MLlib's multilayer perceptron, on rows with an array of ``features`` and a ``label``."""
+
+from collections.abc import Iterator, Sequence
+
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel as Perceptron
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from millrace.sources.workspace import cached
+
+# MLlib weighs all blocks of rows alike, so each partition is one block of about equal size.
+_PARTITION_ROWS = 4_096
+
+
+def fit_in_stages(
+    rows: DataFrame, key: str, widths: Sequence[int], stages: int, steps: int, seed: int
+) -> Iterator[Perceptron]:
+    """The model after each stage of `steps` L-BFGS steps over all rows.
+
+    `widths` gives the number of inputs, of units in each hidden layer, and of classes. Rows are
+    dealt out by their unique `key`, whatever partitions they came in.
+    """
+    if stages < 1:
+        raise ValueError("training takes at least one stage")
+    count = rows.count()
+    if not count:
+        raise ValueError("there are no rows to train on")
+    dealt = rows.repartition(-(-count // _PARTITION_ROWS), key).sortWithinPartitions(key)
+    learner = MultilayerPerceptronClassifier(
+        layers=list(widths), maxIter=steps, blockSize=2 * _PARTITION_ROWS, seed=seed
+    )
+    with cached(dealt.select(array_to_vector("features").alias("features"), "label")) as examples:
+        for _ in range(stages):
+            model = learner.fit(examples)
+            learner.setInitialWeights(model.weights)
+            yield model
+
+
+def with_probabilities(rows: DataFrame, model: Perceptron) -> DataFrame:
+    """Replace the rows' ``features`` by the ``probabilities`` of the classes."""
+    scored = model.transform(rows.withColumn("features", array_to_vector("features")))
+    probabilities = vector_to_array(F.col("probability")).alias("probabilities")
+    return scored.select(*rows.drop("features").columns, probabilities)

@@ -6,13 +6,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.arrays import argmax
 from millrace.functions.images import MAX_PIXEL
 from millrace.functions.scores import accuracy
-from millrace.models.dense import Coder, DenseClassifier, SupervisedAutoencoder
-from millrace.models.layers import dense_stack
+from millrace.models.dense import Coder, SupervisedAutoencoder
+from millrace.models.perceptron import fit_in_stages, with_probabilities
 from millrace.models.projection import ClassMoments, class_moments
 from millrace.models.training import Schedule, train
-from millrace.operators.tensors import map_tensors
 from millrace.plans.images.coding import CLASS_LOSS_WEIGHT, ImageCoder, code_images, label_loss
 from millrace.plans.images.datasets import CLASSES, GREY, IS_TEST, LABELLED, SEED, split_images
 from millrace.sources.workspace import JobOutput, materialize
@@ -20,7 +20,7 @@ from millrace.sources.workspace import JobOutput, materialize
 # Added to each pixel's variance within classes.
 DISCRIMINANT_RIDGE = 0.01
 
-PROBE = DenseClassifier((2, 32, 32, CLASSES))
+PROBE_WIDTHS, PROBE_STEPS = (2, 32, 32, CLASSES), 100
 
 # Supervised codes are flagged unless the probe's validation accuracy exceeds this.
 REQUIRED_ACCURACY = 0.9
@@ -49,13 +49,15 @@ def _store_rebuilt(test_images: DataFrame, coder: ImageCoder, output: JobOutput)
 
 def _probe(codes: DataFrame, seed: int) -> DataFrame:
     """Add the class `predicted` by a fresh network that sees only the codes of training images."""
-    codes = materialize(codes).withColumn("code", F.array("code_1", "code_2"))
-    training = codes.where("split = 'train'").select("image_id", "code", "label")
-    schedule = Schedule(epochs=3, batch_size=16, passes=15, seed=seed)
-    layers = train(PROBE, training, None, "image_id", schedule).layers
-    return map_tensors(
-        codes, lambda code: [dense_stack(layers, code).argmax(axis=1)], ["code"], "predicted int"
-    )
+    codes, names = materialize(codes), ("code_1", "code_2")
+    moments = [F.array(F.avg(name), F.stddev_pop(name)) for name in names]
+    scales = codes.where("split = 'train'").agg(*moments).first()
+    standard = [(F.col(name) - mean) / (spread or 1) for name, (mean, spread) in zip(names, scales)]
+    codes = codes.withColumn("features", F.array(*standard))
+    training = codes.where("split = 'train'")
+    (model,) = fit_in_stages(training, "image_id", PROBE_WIDTHS, 1, PROBE_STEPS, seed)
+    scored = with_probabilities(codes, model)
+    return scored.withColumn("predicted", argmax(F.col("probabilities"))).drop("probabilities")
 
 
 def _scores(probed: DataFrame, *losses: str) -> DataFrame:
