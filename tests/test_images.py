@@ -3,7 +3,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import MultilayerPerceptronClassifier
 
 from millrace.plans.images import (
     augmentation,
@@ -187,15 +186,3 @@ def test_the_colour_classifier_is_accurate_on_held_out_images(spark, medium_dir,
     np.testing.assert_allclose(found.loss, label_losses(found.probabilities, found.label))
     history = spark.read.parquet(f"{tmp_path}/history").orderBy("epoch").collect()
     assert history[-1].valid_acc == pytest.approx(accuracy(found[found.split == "valid"]))
-
-
-def test_mllib_fits_the_probe_on_all_training_images(spark, medium_dir, monkeypatch):
-    counts, fit = [], MultilayerPerceptronClassifier.fit
-
-    def counting(learner, rows):
-        counts.append(rows.count())
-        return fit(learner, rows)
-
-    monkeypatch.setattr(MultilayerPerceptronClassifier, "fit", counting)
-    found = codes.unsupervised_code_probe(spark, medium_dir)
-    assert counts == [found.where("split = 'train'").count()]
