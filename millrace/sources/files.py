@@ -32,6 +32,16 @@ class SharedPath:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
         return sorted(name for name in names if name.endswith(suffix))
 
+    def rename(self, target: "SharedPath") -> None:
+        """Give this file or folder another name. Never replaces anything."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(f"{target} has already been written")
+
+    def copy(self, target: "SharedPath") -> None:
+        """Stream this file to a new one, which may lie on another file system."""
+        ends = self._fs, self._path, target._fs, target._path
+        self._spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, False, self._fs.getConf())
+
     def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
         try:
@@ -45,8 +55,7 @@ class SharedPath:
         folder, slash, name = self._location.rpartition("/")
         draft = SharedPath(self._spark, f"{folder}{slash}_{name}.{uuid.uuid4().hex}.draft")
         yield draft
-        if self.exists() or not self._fs.rename(draft._path, self._path):
-            raise FileExistsError(f"{self} has already been written")
+        draft.rename(self)
 
     def publish(self, content: bytes) -> None:
         """Create this file so that readers see all of it or nothing."""
@@ -57,9 +66,15 @@ class SharedPath:
             finally:
                 stream.close()
 
-    def new_scratch_folder(self) -> str:
-        """Make a uniquely named subfolder that is removed when the application ends."""
-        folder = self / f"scratch-{uuid.uuid4().hex}"
-        self._fs.mkdirs(folder._path)
-        self._fs.deleteOnExit(folder._path)
-        return str(folder)
+
+class ScratchFolder(SharedPath):
+    """A new, uniquely named subfolder, which is removed when the application ends at the latest."""
+
+    def __init__(self, parent: SharedPath):
+        super().__init__(parent._spark, parent / f"scratch-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)

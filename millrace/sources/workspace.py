@@ -8,17 +8,20 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.session import setting
-from millrace.sources.files import SharedPath
+from millrace.sources.files import ScratchFolder, SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_scratch_folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+
 log = logging.getLogger(__name__)
 
 
@@ -56,10 +59,22 @@ def materialize(df: DataFrame, options: Mapping[str, str] | None = None) -> Data
 
     The shuffles that led to it are freed at once. `options` go to the Parquet writer.
     """
-    path = f"{shared_folder(df.sparkSession).new_scratch_folder()}/rows"
+    folder = ScratchFolder(shared_folder(df.sparkSession))
     with setting(df.sparkSession, _FREE_SHUFFLES_SETTING, "true"):
-        df.write.options(**options or {}).parquet(path)
-    return _stored_copy(df, path)
+        df.write.options(**options or {}).parquet(f"{folder}/rows")
+    stored = _stored_copy(df, f"{folder}/rows")
+    _scratch_folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that `materialize` returned, once nothing will read them again.
+
+    Any other DataFrame is left alone, also one that is derived from such a table.
+    """
+    for table in tables:
+        if folder := _scratch_folders.pop(table, None):
+            folder.remove()
 
 
 @contextmanager
