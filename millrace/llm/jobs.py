@@ -8,7 +8,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm.alignment.counts import count_links
+from millrace.llm.alignment.groups import align_tokens, group_digests
 from millrace.llm.chat import render_conversations
+from millrace.llm.clustering import cluster_vectors, hashed_seeds, quantise
 from millrace.llm.exact import find_exact_duplicates, squeeze_blanks
 from millrace.llm.html.extraction import extract_main_text
 from millrace.llm.language_model import score_documents
@@ -18,8 +21,11 @@ from millrace.llm.packing import Packing, pack_documents
 from millrace.llm.quality import judge_quality
 from millrace.llm.simhash import find_near_duplicates
 from millrace.llm.substrings import remove_repeats
+from millrace.llm.warc.pages import archive_pages, archived_pages
+from millrace.sources.workspace import JobOutput
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+OTHER_TOKENIZER_FILE = "piece_bpe_32k.model"
 END_ID = 1
 SOURCE_WEIGHTS = (3, 1, 2)
 
@@ -34,12 +40,17 @@ def training_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, SOURCE_WEIGHTS, scale=1.5, max_epochs=2)
 
 
-def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> Packing:
-    """Sequences of 2,048 tokens. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
+def _tokenizer_path(name: str, tokenizer_dir: str | None) -> str:
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
-        raise ValueError(f"name the folder that holds {TOKENIZER_FILE}, or set TOKENIZER_DIR")
-    return pack_documents(docs, os.path.join(folder, TOKENIZER_FILE), END_ID, window=2_048)
+        raise ValueError(f"name the folder that holds {name}, or set TOKENIZER_DIR")
+    return os.path.join(folder, name)
+
+
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> Packing:
+    """Sequences of 2,048 tokens. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
+    path = _tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
+    return pack_documents(docs, path, END_ID, window=2_048)
 
 
 def _in_test_fold(folds: int) -> Column:
@@ -115,7 +126,38 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def token_alignments(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Align each document's byte-level and SentencePiece tokens, and rate their links."""
+    names = TOKENIZER_FILE, OTHER_TOKENIZER_FILE
+    paths = [_tokenizer_path(name, tokenizer_dir) for name in names]
+    alignment = align_tokens(read_input(spark, data_dir), *paths)
+    return count_links(alignment, {"groups_sha256 string": group_digests}).documents()
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the embeddings of 64 components into eight clusters, by ten rounds of integer k-means."""
+    vectors = quantise(read_input(spark, data_dir, "embeddings"), dimensions=64, scale=1_024)
+    members, clusters = cluster_vectors(vectors, hashed_seeds(vectors, 8, seed=3), rounds=10)
+    inertia = "IF(every(inertia IS NOT NULL) OVER (), try_sum(inertia) OVER (), NULL) inertia"
+    digest = "sha2(array_join(CAST(centroid AS array<string>), ','), 256) centroid_sha256"
+    described = clusters.selectExpr("cluster", "inertia cluster_inertia", inertia, digest)
+    joined = members.join(F.broadcast(described), "cluster")
+    return joined.select(*members.columns, *described.columns[1:])
+
+
+def web_archive_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the pages as WARC ``archives`` with revisits for copies, and read those back."""
+    folder = JobOutput(spark, "web_archive_round_trip", output_dir).path("archives")
+    archive_pages(read_input(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
+    return archived_pages(spark, folder)
+
+
 JOBS = (
+    web_archive_round_trip,
     page_main_texts,
     language_predictions,
     quality_verdicts,
@@ -126,4 +168,6 @@ JOBS = (
     chat_training_texts,
     source_mix,
     packed_pieces,
+    token_alignments,
+    embedding_clusters,
 )
