@@ -1 +1 @@
-"""Reading and writing: input tables, CSV and text files, job outputs and updatable tables."""
+"""Reading and writing: input tables, CSV and text files, outputs, sorted and changing tables."""

@@ -22,6 +22,9 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self._location.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        return self._fs.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

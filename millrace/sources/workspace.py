@@ -8,12 +8,15 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from millrace.functions.names import quoted
 from millrace.session import setting
 from millrace.sources.files import ScratchFolder, SharedPath
 
@@ -21,6 +24,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scratch_folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+_of_this_step: ContextVar[list[DataFrame]] = ContextVar("scratch tables")
 
 log = logging.getLogger(__name__)
 
@@ -49,9 +53,9 @@ def local_table(spark: SparkSession, records: Sequence[dict]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(list(records)))
 
 
-def _stored_copy(df: DataFrame, path: str) -> DataFrame:
-    stored = df.sparkSession.read.schema(df.schema).parquet(path)
-    return stored.selectExpr(*[f"`{name}`" for name in df.columns])
+def read_as(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
+    """Scan Parquet with a known schema, in which partition columns keep their place and type."""
+    return spark.read.schema(schema).parquet(*paths).selectExpr(*map(quoted, schema.names))
 
 
 def materialize(df: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
@@ -62,8 +66,9 @@ def materialize(df: DataFrame, options: Mapping[str, str] | None = None) -> Data
     folder = ScratchFolder(shared_folder(df.sparkSession))
     with setting(df.sparkSession, _FREE_SHUFFLES_SETTING, "true"):
         df.write.options(**options or {}).parquet(f"{folder}/rows")
-    stored = _stored_copy(df, f"{folder}/rows")
+    stored = read_as(df.sparkSession, df.schema, f"{folder}/rows")
     _scratch_folders[stored] = folder
+    _of_this_step.get([]).append(stored)
     return stored
 
 
@@ -77,6 +82,19 @@ def release(*tables: DataFrame) -> None:
             folder.remove()
 
 
+def materialize_step(step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Store what `step` returns, and free all scratch tables that it made on the way."""
+    on_the_way = []
+    token = _of_this_step.set(on_the_way)
+    try:
+        result = step(*arguments)
+    finally:
+        _of_this_step.reset(token)
+    stored = materialize(result)
+    release(*on_the_way)
+    return stored
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` on the executors for several passes. Lost blocks are computed again."""
@@ -116,7 +134,7 @@ class JobOutput:
     def table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store `df` as the Parquet table `name` and return the stored copy."""
         self.write(name, df.write.partitionBy(*partition_by).parquet)
-        return _stored_copy(df, self.path(name))
+        return read_as(self._spark, df.schema, self.path(name))
 
     def report(self, name: str, records: Sequence[dict]) -> None:
         """Store a few figures that are already at hand as the Parquet table `name`."""
