@@ -1,11 +1,17 @@
 """Aggregates that trade exactness for a fixed amount of memory."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 2**16 registers give a standard error of 0.4%.
 _LOG2_REGISTERS = 16
 
+# A KLL sketch of this size is exact for fewer values. Beyond, it errs by under 0.0002 in rank 99
+# times in 100, and practically never by 0.0005.
+QUANTILE_ITEMS = 2**14
+
 
 def distinct_sketch(*values: Column | str, where: Column | None = None) -> Column:
     """Sketch the distinct combinations of `values` among the rows that meet `where`.
@@ -20,3 +26,15 @@ def distinct_sketch(*values: Column | str, where: Column | None = None) -> Colum
 def distinct_estimate(sketches: Column | str) -> Column:
     """Estimate the number of distinct values in all of a group's sketches."""
     return F.hll_sketch_estimate(F.hll_union_agg(sketches))
+
+
+def quantile_sketch(value: Column | str) -> Column:
+    """Sketch the distribution of a double, without its nulls."""
+    return F.kll_sketch_agg_double(value, QUANTILE_ITEMS)
+
+
+def quantiles(sketches: Column | str, count: Column, shares: Sequence[float]) -> Column:
+    """The value at each of the `shares` in all of a group's sketches; null if its `count` is 0."""
+    ranks = F.split(F.lit(",".join(map(str, shares))), ",").cast("array<double>")
+    merged = F.kll_merge_agg_double(sketches, QUANTILE_ITEMS)
+    return F.when(count > 0, F.kll_sketch_get_quantile_double(merged, ranks))

@@ -1,60 +1,91 @@
 """Exact medians that stay cheap when one group holds much of the table.
 
-An exact median needs a group's distinct values side by side. For a large group, a quantile sketch
-first finds a narrow bracket that is certain to hold the middle. Clipping the values to it leaves
-the median as it is, and collapses everything outside the bracket into two distinct values.
+An exact median needs a group's distinct values side by side. For a large group, a KLL sketch first
+proposes a bracket around the middle, and a count confirms it; that is repeated within the bracket
+until few values are left. Clipping the values to it leaves the median as it is, and collapses all
+outside it into two distinct values. Sketches are merged in two levels, so scans keep their tasks.
 """
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.numeric import clip
+from millrace.functions.sketches import QUANTILE_ITEMS, quantile_sketch, quantiles
 from millrace.operators.joins import look_up
-from millrace.operators.sizing import for_sketching
-from millrace.sources.workspace import materialize
+from millrace.operators.sizing import in_lanes
+from millrace.sources.workspace import materialize, release
 
-SKETCH_ACCURACY = 100_000
 LARGE_GROUP_ROWS = 1_000_000
 
-# The share of rows between the middle and each end of a bracket: three times the sketch's error.
-_SLACK = 3 / SKETCH_ACCURACY
+# A bracket spans three of this many quantiles, each over twice as wide as the sketch's error.
+_STEPS = 2_048
 
 # Large groups are spotted in a sample that is expected to hold at least this many of their rows.
 _SIGHTINGS = 100
 
 
-def _bracket(value: Column) -> Column:
-    """Aggregate: a value on each side of the median."""
-    return F.percentile_approx(value, [0.5 - _SLACK, 0.5 + _SLACK], SKETCH_ACCURACY)
+def _rows_of(values: DataFrame, brackets: DataFrame, keys: list[str]) -> DataFrame:
+    return look_up(values, brackets, keys, salt_by=["value"]).where("is_wide")
 
 
-def median_of(df: DataFrame, column: str) -> float | None:
-    """The median of a whole column; None if it has no values."""
-    count, bracket = for_sketching(df).agg(F.count(column), _bracket(F.col(column))).first()
-    if not count:
-        return None
-    low, high = bracket
-    if low == high or count * _SLACK < 0.5:
-        # The sketch still holds every value, and the bracket's ends are the middle ones.
-        return (low + high) / 2
-    return df.agg(F.median(clip(F.col(column), low, high))).first()[0]
+def _proposed(values: DataFrame, wide: DataFrame, keys: list[str]) -> DataFrame:
+    """Add to each bracket two of its values, ``new_low`` and ``new_high``, near the group's middle.
+
+    A null end of a bracket does not limit it.
+    """
+    inside = F.expr("IF(value <= low OR value >= high, NULL, value)")
+    lanes = in_lanes(_rows_of(values, wide, keys), *wide.columns).agg(
+        quantile_sketch(inside).alias("sketch"),
+        F.count(inside).alias("inside"),
+        F.expr("count(value) / 2 - count_if(value <= low) AS to_middle"),
+    )
+    steps = quantiles("sketch", F.sum("inside"), np.linspace(0, 1, _STEPS + 1))
+    middle = F.try_divide(F.sum("to_middle"), F.sum("inside")) * _STEPS
+    merged = lanes.groupBy(*wide.columns).agg(steps.alias("steps"), F.floor(middle).alias("middle"))
+    ends = [
+        F.coalesce(F.get("steps", clip(F.col("middle") + shift, 0, _STEPS).cast("int")), end)
+        for end, shift in (("low", -1), ("high", 2))
+    ]
+    return merged.select(*wide.columns, *ends).toDF(*wide.columns, "new_low", "new_high")
+
+
+def _confirmed(values: DataFrame, proposed: DataFrame, keys: list[str], few: int) -> DataFrame:
+    """Take each new end that has under half of the group's values beyond it. One always has."""
+    counted = (
+        _rows_of(values, proposed, keys)
+        .groupBy(*proposed.columns)
+        .agg(
+            F.expr("2 * count_if(value < new_low) < count(value) AS low_holds"),
+            F.expr("2 * count_if(value > new_high) < count(value) AS high_holds"),
+            F.expr("count_if(value > new_low AND value < new_high) AS inside"),
+        )
+    )
+    return counted.selectExpr(
+        *keys,
+        "IF(low_holds, new_low, low) AS low",
+        "IF(high_holds, new_high, high) AS high",
+        f"NOT (low_holds AND high_holds) OR inside > {few} AS is_wide",
+    )
 
 
 def _clip_large_groups(values: DataFrame, keys: list[str], large_rows: int) -> DataFrame:
     """Clip `value` in the groups of about `large_rows` rows or more. No median changes."""
     fraction = min(1.0, _SIGHTINGS / large_rows)
-    sightings = values.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    is_large = f"count >= {large_rows * fraction / 2} AS is_large"
-    large = sightings.selectExpr(*keys, is_large).where("is_large")
-    if large.isEmpty():
-        return values
-    flagged = look_up(values, materialize(large), keys, salt_by=["value"]).where("is_large")
-    groups = for_sketching(flagged).groupBy(*keys)
-    brackets = materialize(groups.agg(_bracket(F.col("value")).alias("bracket")))
-    clipped = clip(F.col("value"), F.col("bracket")[0], F.col("bracket")[1])
-    return look_up(values, brackets, keys, salt_by=["value"]).withColumn("value", clipped)
+    sample = values.where("value IS NOT NULL").select(*keys).sample(fraction, seed=0)
+    large = sample.groupBy(*keys).count().where(F.col("count") >= large_rows * fraction / 2)
+    unbounded = "double(NULL) AS low", "double(NULL) AS high", "TRUE AS is_wide"
+    brackets, clipped = materialize(large.selectExpr(*keys, *unbounded)), values
+    while not (wide := brackets.where("is_wide")).isEmpty():
+        earlier, proposed = brackets, materialize(_proposed(values, wide, keys))
+        narrowed = _confirmed(values, proposed, keys, large_rows)
+        brackets = materialize(earlier.where("NOT is_wide").union(narrowed))
+        release(earlier, proposed)
+        within = clip(F.col("value"), F.col("low"), F.col("high"))
+        clipped = look_up(values, brackets, keys, salt_by=["value"]).withColumn("value", within)
+    return clipped
 
 
 def grouped_median(
@@ -69,7 +100,7 @@ def grouped_median(
     `counts` maps names to conditions whose matching rows are counted in the same pass.
     """
     flags = [condition.alias(name) for name, condition in counts.items()]
-    values = df.select(*keys, value.alias("value"), *flags)
+    values = df.select(*keys, value.cast("double").alias("value"), *flags)
     tally = (
         _clip_large_groups(values, list(keys), large_rows)
         .groupBy(*keys, "value")
@@ -85,3 +116,20 @@ def grouped_median(
         *[F.sum(name).alias(name) for name in counts],
         F.avg(F.when(in_middle, F.col("value"))).alias("median"),
     )
+
+
+def median_of(df: DataFrame, column: str) -> float | None:
+    """The median of a whole column; None if it has no values.
+
+    A sketch of few values still holds them all, so those take one pass.
+    """
+    values = df.select(F.lit("all").alias("rows"), F.col(column).cast("double").alias("value"))
+    sketch = quantile_sketch("value").alias("sketch")
+    lanes = in_lanes(values).agg(sketch, F.count("value").alias("n"))
+    either_side = [0.5, 0.5 + 1 / (4 * QUANTILE_ITEMS)]
+    count, middles = lanes.agg(F.sum("n"), quantiles("sketch", F.sum("n"), either_side)).first()
+    if not count:
+        return None
+    if count < QUANTILE_ITEMS:
+        return sum(middles) / 2
+    return grouped_median(values, ["rows"], F.col("value"), {}).first()["median"]

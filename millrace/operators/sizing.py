@@ -1,5 +1,6 @@
 """Choices about broadcasts, partitions and generated code that depend on a table's size."""
 
+import math
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
@@ -16,6 +17,8 @@ ROW_GROUP_BYTES = 128 * 2**20
 # With this many lanes, no task merges more than a thousand sketches of a million scan tasks.
 SKETCH_LANES = 1_000
 
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 4_000, 1_000_000
+
 # A generated method with more bytecode than this takes the JIT compiler many seconds.
 _METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 _METHOD_LIMIT = "2500"
@@ -44,12 +47,12 @@ def in_lanes(df: DataFrame, *keys: str) -> GroupedData:
     return df.withColumn("lane", F.spark_partition_id() % SKETCH_LANES).groupBy(*keys, "lane")
 
 
-def for_sketching(df: DataFrame) -> DataFrame:
-    """Join a large scan's many tasks into fewer, as one task will merge a summary from each.
+def fitting_tasks(rows: int) -> int:
+    """A fit's tasks grow in number and in size alike, as each sends sums whatever its rows.
 
-    This is for ``percentile_approx``, whose summaries Spark cannot merge `in_lanes`.
+    The count depends on the rows alone, because MLlib's random choices follow from it.
     """
-    return df.coalesce(most_tasks(df))
+    return math.ceil(max(math.sqrt(rows / _MIN_TASK_ROWS), rows / _MAX_TASK_ROWS, 1))
 
 
 def spread(table: DataFrame, unique_key: str) -> DataFrame:

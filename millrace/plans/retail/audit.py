@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numeric import finite_or_null
-from millrace.functions.sketches import distinct_estimate, distinct_sketch
-from millrace.operators.sizing import for_sketching, in_lanes
+from millrace.functions.sketches import (
+    distinct_estimate,
+    distinct_sketch,
+    quantile_sketch,
+    quantiles,
+)
+from millrace.operators.sizing import in_lanes
 from millrace.plans.retail.cleaning import in_history, usable_sales, within_limits
 from millrace.plans.retail.rules import CATEGORY, FORECAST_MONTH, ITEM, MERGED_SHOPS, MONTH, SHOP
 from millrace.sources.tables import read_table
 
 # The inner quantiles reported, in thousandths; the exact extremes are added as 0 and 1000.
 PER_MILLE = (1, 10, 250, 500, 750, 990, 999)
-# Each reported quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
 
 
 def retail_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,15 +82,18 @@ def approx_grid_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles and tails of raw prices and counts, for choosing outlier limits."""
     shares = [per_mille / 1000 for per_mille in PER_MILLE]
-    summaries = []
+    partial, summaries = [], []
     for measure in ("item_price", "item_cnt_day"):
-        value = finite_or_null(F.col(measure))
-        inner = F.percentile_approx(value, shares, QUANTILE_ACCURACY)
-        estimates = F.concat(F.array(F.min(value)), inner, F.array(F.max(value)))
-        fields = {"measure": F.lit(measure), "n_values": F.count(value), "estimate": estimates}
+        value, own = finite_or_null(F.col(measure)), F.col(measure)
+        parts = {"n": F.count, "least": F.min, "greatest": F.max, "sketch": quantile_sketch}
+        partial.append(F.struct(*[parts[name](value).alias(name) for name in parts]).alias(measure))
+        inner = quantiles(own["sketch"], F.sum(own["n"]), shares)
+        estimates = F.concat(F.array(F.min(own["least"])), inner, F.array(F.max(own["greatest"])))
+        fields = {"measure": F.lit(measure), "n_values": F.sum(own["n"]), "estimate": estimates}
         summaries.append(F.struct(*[field.alias(name) for name, field in fields.items()]))
     return (
-        for_sketching(read_table(spark, data_dir, "daily_sales"))
+        in_lanes(read_table(spark, data_dir, "daily_sales"))
+        .agg(*partial)
         .agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"), F.lit([0, *PER_MILLE, 1000]).alias("per_mille"))
         .where("n_values > 0")

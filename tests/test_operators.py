@@ -70,7 +70,7 @@ def test_random_splits_have_exact_sizes_and_follow_the_seed(spark):
     assert sorted(first.values()) == sorted(other.values()) == expected
 
 
-@pytest.mark.parametrize("count", [1, 2, 3, 4, 16_665, 16_666, 16_668, 300_000, 300_001])
+@pytest.mark.parametrize("count", [1, 2, 3, 4, 16_382, 16_383, 16_384, 300_000, 300_001])
 def test_the_median_of_a_column_is_exact(table, count):
     values = np.random.default_rng(count).lognormal(size=count)
     assert medians.median_of(table(v=values), "v") == pytest.approx(np.median(values), rel=1e-14)
@@ -88,6 +88,21 @@ def test_grouped_medians_are_exact_beside_a_hot_group(table, large_rows):
     assert sorted(found.collect()) == [(0, 1, None), *expected]
 
 
+def test_a_bracket_that_the_count_does_not_confirm_is_drawn_again(table, monkeypatch):
+    values, rounds, proposed = np.random.default_rng(0).normal(size=30_000), [], medians._proposed
+
+    def too_high_at_first(*arguments):
+        rounds.append(proposed(*arguments))
+        wrong = {"new_low": F.lit(1.0), "new_high": F.lit(2.0)}
+        return rounds[-1].withColumns(wrong if len(rounds) == 1 else {})
+
+    monkeypatch.setattr(medians, "_proposed", too_high_at_first)
+    clipped = medians._clip_large_groups(table(k=[1] * len(values), value=values), ["k"], 1_000)
+    found = clipped.toArrow()["value"].to_numpy()
+    assert np.median(found) == np.median(values) and len(set(found)) < 100 and len(rounds) == 2
+    assert "Coalesce" not in plan_of(rounds[0])
+
+
 @pytest.mark.parametrize("last", [62, 63, 500])
 def test_period_sets_hold_a_calendar_of_any_length(table, last):
     sets = period_sets.sets_up_to(last)
