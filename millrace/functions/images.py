@@ -31,3 +31,8 @@ def scaled_rows(pixels: Column, shape: Shape) -> Column:
         F.expr(f"array({spans})"),
         lambda row: F.transform(row, lambda at: (pixels[at] / MAX_PIXEL).cast("float")),
     )
+
+
+def scaled_pixels(pixels: Column) -> Column:
+    """A picture as one flat array of doubles from 0 to 1."""
+    return F.transform(pixels, lambda value: value / MAX_PIXEL)

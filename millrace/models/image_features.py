@@ -10,8 +10,6 @@ _DIRECTIONS = 8
 _REGIONS = ((0.5, 0.5), (0.3, 0.3), (0.3, 0.7), (0.7, 0.3), (0.7, 0.7))
 _REGION_SPREAD = 0.17
 
-N_FEATURES = _COLOUR_LEVELS**3 + len(_REGIONS) * _DIRECTIONS
-
 
 def _region_weights(height: int, width: int) -> np.ndarray:
     """One row per region, with the weight of each position."""

@@ -48,17 +48,11 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=-1, keepdims=True)
 
 
-def activations(layers: list[Layer], inputs: np.ndarray) -> list[np.ndarray]:
-    """The inputs and each dense layer's output, with a ReLU after all but the last."""
-    values = [inputs]
-    for layer in layers[:-1]:
-        values.append(relu(layer(values[-1])))
-    return [*values, layers[-1](values[-1])]
-
-
 def dense_stack(layers: list[Layer], inputs: np.ndarray) -> np.ndarray:
     """The output of dense layers with a ReLU after all but the last."""
-    return activations(layers, inputs)[-1]
+    for layer in layers[:-1]:
+        inputs = relu(layer(inputs))
+    return layers[-1](inputs)
 
 
 def convolve(layer: Layer, images: np.ndarray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Linear codes and a linear classifier, all from the same sums over a table of vectors.
+"""Linear codes, all from the same sums over a table of vectors.
 
 One pass yields each class's count and sum, and the sum of all outer products. Everything else is
 algebra on matrices as wide as one vector, however many rows there are.
@@ -9,10 +9,8 @@ from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from millrace.models.layers import softmax
 from millrace.operators.tensors import sum_tensors
 
 
@@ -40,16 +38,6 @@ class Projection(NamedTuple):
         return self.mean + codes @ self.axes.T
 
 
-class LinearClassifier(NamedTuple):
-    """A column of weights and an offset for each class."""
-
-    weights: np.ndarray
-    offsets: np.ndarray
-
-    def probabilities(self, vectors: np.ndarray) -> np.ndarray:
-        return softmax(vectors @ self.weights + self.offsets)
-
-
 @dataclass(frozen=True)
 class ClassMoments:
     """Per class, the number and sum of vectors; and the sum of outer products over all."""
@@ -105,33 +93,19 @@ class ClassMoments:
         directions = np.linalg.svd(offsets, full_matrices=False).Vh[:size].T
         return Projection(self.mean, _oriented(whiten @ directions))
 
-    def classifier(self, ridge: float) -> LinearClassifier:
-        """Bayes' rule for Gaussian classes that share one covariance, steadied by `ridge`."""
-        whiten = self._whitening(ridge)
-        weights = whiten @ (self.class_means @ whiten).T
-        with np.errstate(divide="ignore"):
-            priors = np.log(self.shares)
-        return LinearClassifier(weights, priors - (self.class_means * weights.T).sum(axis=1) / 2)
+    def within_principal(self, size: int, ridge: float = 1e-3) -> Projection:
+        """The axes of greatest variance within the classes, scaled to unit variance there."""
+        return Projection(self.mean, _oriented(self._whitening(ridge)[:, ::-1][:, :size]))
 
 
-def grouped_moments(
-    df: DataFrame, vectors: str, group: Column, classes: int, scale: float = 1.0
-) -> dict[object, ClassMoments]:
-    """The moments of `vectors` / `scale` by `label`, for each of a few groups, in one pass."""
+def class_moments(df: DataFrame, vectors: str, classes: int, scale: float = 1.0) -> ClassMoments:
+    """The moments of `vectors` / `scale` by `label`, in one pass over all rows."""
 
-    def summarise(values: np.ndarray, labels: np.ndarray, groups: np.ndarray) -> dict:
-        sums = {}
-        for name in np.unique(groups):
-            rows, members = values[groups == name] / scale, np.eye(classes)[labels[groups == name]]
-            sums[name] = ClassMoments(members.sum(axis=0), members.T @ rows, rows.T @ rows)
-        return sums
+    def summarise(values: np.ndarray, labels: np.ndarray) -> dict:
+        rows, members = values / scale, np.eye(classes)[labels]
+        return {"all": ClassMoments(members.sum(axis=0), members.T @ rows, rows.T @ rows)}
 
-    moments = sum_tensors(df.select(vectors, "label", group), summarise)
+    moments = sum_tensors(df.select(vectors, "label"), summarise)
     if not moments:
         raise ValueError("there are no rows to fit on")
-    return moments
-
-
-def class_moments(df: DataFrame, vectors: str, classes: int, scale: float = 1.0) -> ClassMoments:
-    """The moments of `vectors` / `scale` by `label`, over all rows."""
-    return grouped_moments(df, vectors, F.lit(0), classes, scale)[0]
+    return moments["all"]

@@ -1,28 +1,29 @@
 """Training image classifiers: validate first, then train again on everything and test."""
 
 from fractions import Fraction
-from functools import partial
 
 import numpy as np
+from pyspark.ml import Transformer
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.arrays import argmax
-from millrace.functions.images import MAX_PIXEL
+from millrace.functions.images import scaled_pixels
 from millrace.functions.scores import accuracy
-from millrace.models.dense import DenseClassifier
-from millrace.models.image_features import N_FEATURES, describe
-from millrace.models.layers import Layer, dense_stack, softmax
-from millrace.models.projection import LinearClassifier, grouped_moments
-from millrace.models.training import Schedule, train
-from millrace.operators.tensors import map_tensors, sum_tensors
+from millrace.models.classifiers import ClassProblem, Perceptron
+from millrace.models.image_features import describe
+from millrace.operators.tensors import map_tensors
 from millrace.plans.images.augmentation import COPIES, augment
 from millrace.plans.images.coding import label_loss
 from millrace.plans.images.datasets import CLASSES, COLOUR, GREY, SEED, split_images
-from millrace.sources.workspace import JobOutput, materialize
+from millrace.sources.workspace import JobOutput, materialize, release
 
-# The settings tried for the grey classifier: what is added to each pixel's variance.
-RIDGES = (0.001, 0.01, 0.1, 1.0)
+# The colour classifier's hidden units, and its L-BFGS iterations between two looks at its accuracy.
+HIDDEN_UNITS = 64
+STAGE_ITERATIONS = 8
+
+# The settings tried for the grey classifier.
+PENALTIES = ({"regParam": 0.001}, {"regParam": 0.01}, {"regParam": 0.1})
 GREY_FOR_TUNING = GREY._replace(shares={"valid": Fraction(1, 5)}, rest="train")
 
 
@@ -36,11 +37,9 @@ def _described(images: DataFrame) -> DataFrame:
     return map_tensors(images, compute, ["pixels"], "features array<float>", rows_per_call=64)
 
 
-def _with_probabilities(described: DataFrame, layers: list[Layer]) -> DataFrame:
-    def compute(features: np.ndarray) -> list[np.ndarray]:
-        return [softmax(dense_stack(layers, features))]
-
-    return map_tensors(described, compute, ["features"], "probabilities array<double>")
+def _scores(classified: DataFrame) -> DataFrame:
+    figures = F.avg(label_loss()).alias("loss"), accuracy().alias("accuracy")
+    return classified.groupBy("split").agg(*figures)
 
 
 def colour_image_classification(
@@ -48,91 +47,59 @@ def colour_image_classification(
     data_dir: str,
     output_dir: str | None = None,
     seed: int = SEED,
-    epochs: int = 5,
+    stages: int = 3,
 ) -> DataFrame:
-    """Train a classifier of colour images, a small network on their colours and edges.
+    """Train a classifier of colour images, an MLlib perceptron on their colours and edges.
 
-    A first fit on augmented training images adds to a ``history`` after each epoch, and scores the
-    validation images. A fresh fit on the plain training and validation images scores the others.
-    Stores these ``predictions`` and the ``scores`` per split.
+    A first fit on augmented training images adds to a ``history`` after each of its `stages`, and
+    scores the validation images. A fresh fit on the plain training and validation images scores the
+    others. Stores these ``predictions`` and the ``scores`` per split.
     """
     output = JobOutput(spark, "colour_image_classification", output_dir)
     images = split_images(COLOUR.read(spark, data_dir), COLOUR, output, seed)
     plain = materialize(_described(images))
     copies = augment(images.where("split = 'train'"), COLOUR.shape, COPIES, seed)
-    copy_id = F.xxhash64("image_id", "copy_no").alias("image_id")
-    varied = materialize(_described(copies.select(copy_id, "label", "pixels")))
-
-    def examples(rows: DataFrame) -> DataFrame:
-        return rows.select("image_id", "features", "label")
-
-    network = DenseClassifier((N_FEATURES, 128, CLASSES))
-    schedule = Schedule(epochs, batch_size=32, passes=3, seed=seed)
+    varied = materialize(_described(copies.selectExpr("'train' AS split", "label", "pixels")))
     validation, known = plain.where("split = 'valid'"), plain.where("split != 'test'")
-    record = partial(output.append, "history")
-    trial = train(
-        network, examples(varied), examples(validation), "image_id", schedule, after_epoch=record
-    )
-    final = train(network, examples(known), None, "image_id", schedule)
-
-    scored = _with_probabilities(validation, trial.layers).union(
-        _with_probabilities(plain.where("split != 'valid'"), final.layers)
-    )
-    rows = scored.withColumns({"predicted": argmax(F.col("probabilities")), "loss": label_loss()})
+    problem = ClassProblem(F.col("features"), F.col("label"), CLASSES)
+
+    def record(stage: int, model: Transformer) -> None:
+        point = {"iterations": (stage + 1) * STAGE_ITERATIONS}
+        watched = problem.classify(model, varied.union(validation.select(varied.columns)))
+        for split, loss, share in _scores(watched).collect():
+            point |= {f"{split}_loss": loss, f"{split}_acc": share}
+        output.append("history", point)
+
+    network = Perceptron([HIDDEN_UNITS], stages, STAGE_ITERATIONS)
+    trial = problem.fit_perceptron(network, varied, seed, after_stage=record)
+    final = problem.fit_perceptron(network, known, seed)
+    others = plain.where("split != 'valid'")
+    rows = problem.classify(trial, validation).union(problem.classify(final, others))
+    rows = rows.drop("features").withColumn("loss", label_loss())
     predictions = output.table("predictions", rows)
-    scores = F.avg("loss").alias("loss"), accuracy().alias("accuracy")
-    output.table("scores", predictions.groupBy("split").agg(*scores))
+    output.table("scores", _scores(predictions))
+    release(plain, varied)
     return predictions
 
 
-def _accuracies(images: DataFrame, models: dict[float, LinearClassifier]) -> dict[float, float]:
-    """The accuracy of each classifier, from one pass over the images."""
-
-    def count_correct(pixels: np.ndarray, labels: np.ndarray) -> dict:
-        scaled = pixels / MAX_PIXEL
-        return {
-            setting: np.bincount(model.probabilities(scaled).argmax(axis=1) == labels, minlength=2)
-            for setting, model in models.items()
-        }
-
-    counts = sum_tensors(images.select("pixels", "label"), count_correct)
-    return {setting: float(right / (wrong + right)) for setting, (wrong, right) in counts.items()}
-
-
 def pixel_classifier_tuning(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Tune a linear classifier on raw grey pixels, fit the winner on all training images, test it.
+    """Tune a softmax regression on raw grey pixels, fit the winner on all training images, test it.
 
-    Every fit, the last included, comes from the same sums over the images, so trying a setting
-    costs no pass of its own. The hold-out accuracy of all ``settings`` is stored.
+    The hold-out accuracy of all ``settings`` is stored.
     """
     output = JobOutput(spark, "pixel_classifier_tuning", output_dir)
     images = split_images(GREY.scan(spark, data_dir), GREY_FOR_TUNING, output, seed)
-    known = images.where("split != 'test'")
-    moments = grouped_moments(known, "pixels", F.col("split"), CLASSES, scale=MAX_PIXEL)
-    if "valid" not in moments:
-        raise ValueError("there are too few images to hold any out")
-    candidates = {ridge: moments["train"].classifier(ridge) for ridge in RIDGES}
-    accuracies = _accuracies(images.where("split = 'valid'"), candidates)
-    trials = {
-        ridge: {"setting": f"ridge={ridge}", "valid_accuracy": share}
-        for ridge, share in accuracies.items()
-    }
-    output.report("settings", list(trials.values()))
-
-    best = max(RIDGES, key=accuracies.get)
-    final = (moments["train"] + moments["valid"]).classifier(best)
-    scored = map_tensors(
-        images.where("split = 'test'"),
-        lambda pixels: [final.probabilities(pixels / MAX_PIXEL)],
-        ["pixels"],
-        "probabilities array<double>",
-    )
-    return scored.select(
+    problem = ClassProblem(scaled_pixels(F.col("pixels")), F.col("label"), CLASSES)
+    regression = LogisticRegression(standardization=False, maxIter=20)
+    training, held_out = images.where("split = 'train'"), images.where("split = 'valid'")
+    refit = problem.tune(regression, PENALTIES, training, held_out)
+    output.report("settings", [trial.record("valid_accuracy") for trial in refit.trials])
+    return problem.classify(refit.model, images.where("split = 'test'")).select(
         "image_id",
         "label",
-        argmax(F.col("probabilities")).alias("predicted"),
+        "predicted",
         F.array_max("probabilities").alias("confidence"),
-        *[F.lit(value).alias(name) for name, value in trials[best].items()],
+        *[F.lit(value).alias(name) for name, value in refit.best.record("valid_accuracy").items()],
     )

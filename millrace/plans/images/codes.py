@@ -6,21 +6,19 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.images import MAX_PIXEL
+from millrace.functions.images import MAX_PIXEL, scaled_pixels
 from millrace.functions.scores import accuracy
-from millrace.models.dense import Coder, DenseClassifier, SupervisedAutoencoder
-from millrace.models.layers import dense_stack
+from millrace.models.class_codes import fit_class_coder
+from millrace.models.classifiers import ClassProblem, Perceptron
 from millrace.models.projection import ClassMoments, class_moments
-from millrace.models.training import Schedule, train
-from millrace.operators.tensors import map_tensors
 from millrace.plans.images.coding import CLASS_LOSS_WEIGHT, ImageCoder, code_images, label_loss
 from millrace.plans.images.datasets import CLASSES, GREY, IS_TEST, LABELLED, SEED, split_images
-from millrace.sources.workspace import JobOutput, materialize
+from millrace.sources.workspace import JobOutput, materialize, release
 
 # Added to each pixel's variance within classes.
 DISCRIMINANT_RIDGE = 0.01
 
-PROBE = DenseClassifier((2, 32, 32, CLASSES))
+PROBE = Perceptron(hidden=(32,), stages=1, iterations=30)
 
 # Supervised codes are flagged unless the probe's validation accuracy exceeds this.
 REQUIRED_ACCURACY = 0.9
@@ -49,13 +47,10 @@ def _store_rebuilt(test_images: DataFrame, coder: ImageCoder, output: JobOutput)
 
 def _probe(codes: DataFrame, seed: int) -> DataFrame:
     """Add the class `predicted` by a fresh network that sees only the codes of training images."""
-    codes = materialize(codes).withColumn("code", F.array("code_1", "code_2"))
-    training = codes.where("split = 'train'").select("image_id", "code", "label")
-    schedule = Schedule(epochs=3, batch_size=16, passes=15, seed=seed)
-    layers = train(PROBE, training, None, "image_id", schedule).layers
-    return map_tensors(
-        codes, lambda code: [dense_stack(layers, code).argmax(axis=1)], ["code"], "predicted int"
-    )
+    codes = materialize(codes)
+    problem = ClassProblem(F.array("code_1", "code_2"), F.col("label"), CLASSES)
+    network = problem.fit_perceptron(PROBE, codes.where("split = 'train'"), seed)
+    return problem.classify(network, codes).drop("probabilities")
 
 
 def _scores(probed: DataFrame, *losses: str) -> DataFrame:
@@ -101,11 +96,7 @@ def unsupervised_code_probe(
 
 
 def supervised_code_probe(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    seed: int = SEED,
-    epochs: int = 6,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Learn codes that both rebuild images and separate classes; confirm with a fresh classifier.
 
@@ -114,16 +105,13 @@ def supervised_code_probe(
     """
     output = JobOutput(spark, "supervised_code_probe", output_dir)
     images = split_images(GREY.scan(spark, data_dir), GREY, output, seed)
-    training, validation = (
-        images.where(F.col("split") == split).select("image_id", "pixels", "label")
-        for split in ("train", "valid")
-    )
-    network = SupervisedAutoencoder(GREY.shape.size, CLASSES, MAX_PIXEL, CLASS_LOSS_WEIGHT)
-    schedule = Schedule(epochs, batch_size=32, passes=10, seed=seed)
-    fit = train(network, training, validation, "image_id", schedule)
-    output.report("history", fit.history)
+    vector = scaled_pixels(F.col("pixels")).alias("vector")
+    training = materialize(images.where("split = 'train'").select(vector, "label"))
+    coder = fit_class_coder(training, CLASSES)
+    release(training)
+    history = [{"iteration": no, "train_loss": loss} for no, loss in enumerate(coder.losses)]
+    output.report("history", history)
 
-    coder = Coder.of(fit.layers)
     _store_rebuilt(images.where("split = 'test'"), coder, output)
     codes = (
         code_images(images, coder, classify=True)

@@ -184,5 +184,5 @@ def test_the_colour_classifier_is_accurate_on_held_out_images(spark, medium_dir,
     assert all(accuracy(found[found.split == split]) > 0.75 for split in ("valid", "test"))
     np.testing.assert_allclose(np.stack(found.probabilities).sum(axis=1), 1)
     np.testing.assert_allclose(found.loss, label_losses(found.probabilities, found.label))
-    history = spark.read.parquet(f"{tmp_path}/history").orderBy("epoch").collect()
+    history = spark.read.parquet(f"{tmp_path}/history").orderBy("iterations").collect()
     assert history[-1].valid_acc == pytest.approx(accuracy(found[found.split == "valid"]))
