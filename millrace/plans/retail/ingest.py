@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from millrace.functions.dates import parse_day_first
 from millrace.functions.numeric import is_finite
 from millrace.plans.retail.rules import CATEGORY, ITEM, MONTH, SHOP
-from millrace.sources.change_table import ChangeTable
-from millrace.sources.csv_files import read_options
+from millrace.sources.csv_files import RAW_LINE, read_csv_stream
 from millrace.sources.mapped_csv import Layouts, read_mapped_csv
 from millrace.sources.tables import SCHEMAS, read_table
-from millrace.sources.workspace import JobOutput, materialize
-from millrace.streaming.runner import FILES_PER_BATCH, Flow, run_flows
+from millrace.sources.workspace import JobOutput, materialize, release
+from millrace.streaming.runner import FILES_PER_BATCH, append_streams
 
 # How each catalog table's columns are named in the combined listing.
 CATALOG_TABLES = {
@@ -23,27 +22,24 @@ CATALOG_TABLES = {
     "scoring_keys": ("record_id", SHOP, ITEM),
 }
 
-_SALES_COLUMNS = ("sale_day", MONTH, SHOP, ITEM, "item_price", "item_cnt_day", "status")
+_SALES_COLUMNS = ("sale_day", MONTH, SHOP, ITEM, "item_price", "item_cnt_day", "status", RAW_LINE)
 
 
-def _with_status(raw: DataFrame) -> DataFrame:
+def _checked(raw: DataFrame) -> DataFrame:
+    """The rows with their day and the first status that applies, clustered by month.
+
+    One task reads a whole gzip file, so the rows are dealt out before their days are parsed.
+    """
     measured = is_finite(F.col("item_price")) & is_finite(F.col("item_cnt_day"))
     status = (
-        F.when(F.col("sale_day").isNull(), "bad_date")
+        F.when(F.col("fault").isNotNull(), F.col("fault"))
+        .when(F.col("sale_day").isNull(), "bad_date")
         .when(~measured, "no_measure")
         .when(F.expr(f"{MONTH} IS NULL OR {SHOP} IS NULL OR {ITEM} IS NULL"), "no_key")
         .otherwise("ok")
     )
-    dated = raw.withColumn("sale_day", parse_day_first(F.col("sale_date")))
-    return dated.withColumn("status", status)
-
-
-def _checked(raw: DataFrame) -> DataFrame:
-    """Store the rows with their day and status, clustered by month.
-
-    One task reads a whole gzip file, so the rows are dealt out before they are parsed.
-    """
-    return materialize(_with_status(raw.hint("rebalance", MONTH)))
+    dated = raw.hint("rebalance", MONTH).withColumn("sale_day", parse_day_first(F.col("sale_date")))
+    return dated.withColumn("status", status).drop("fault")
 
 
 def load_sales_files(
@@ -51,24 +47,23 @@ def load_sales_files(
 ) -> DataFrame:
     """Load the plain or gzip CSV sales files in `data_dir`, and list all rows loaded so far.
 
-    Usable rows go to ``sales``, by month; the others go to ``quarantine`` with their raw date and
-    their status. Files that an earlier call loaded into the same `output_dir` are skipped. Plain
-    files are split among tasks, unless `multi_line` says that fields may hold line breaks.
+    One pass appends them to ``sales``, by month: the usable rows under ``verdict=usable``, and the
+    others under ``verdict=quarantine`` with their status and raw date. A line with too many or too
+    few fields or an unreadable number keeps its whole text in place of any values.
+
+    Files that an earlier call loaded into the same `output_dir` are skipped. Plain files are split
+    among tasks, unless `multi_line` says that fields may hold line breaks.
     """
     output = JobOutput(spark, "load_sales_files", output_dir)
-    loaded = ChangeTable(spark, output.path("sales"), partition_by=[MONTH])
-    quarantine = ChangeTable(spark, output.path("quarantine"))
-
-    def store(batch: str, raw: DataFrame) -> None:
-        rows = _checked(raw)
-        loaded.apply(batch, rows.where("status = 'ok'").select(*_SALES_COLUMNS))
-        quarantine.apply(batch, rows.where("status != 'ok'"))
-
-    options = read_options(multi_line)
-    reader = spark.readStream.options(**options, maxFilesPerTrigger=FILES_PER_BATCH)
-    files = reader.csv(str(data_dir), schema=SCHEMAS["daily_sales"])
-    run_flows(output, [Flow("sales", files, store)])
-    return loaded.read().union(quarantine.read().select(*_SALES_COLUMNS))
+    reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
+    files = read_csv_stream(reader, str(data_dir), SCHEMAS["daily_sales"], multi_line)
+    rows = _checked(files).selectExpr(
+        *_SALES_COLUMNS,
+        "IF(status = 'ok', NULL, sale_date) AS sale_date",
+        "IF(status = 'ok', 'usable', 'quarantine') AS verdict",
+    )
+    (loaded,) = append_streams(output, {"sales": rows}, partition_by=["verdict", MONTH])
+    return loaded.select(*_SALES_COLUMNS)
 
 
 def load_mapped_sales_files(
@@ -83,12 +78,15 @@ def load_mapped_sales_files(
     `layouts` maps the name of each layout to its mapping from header names to the columns of
     ``daily_sales``; on the command line it is JSON. Nothing is stored if a file fits none. The rows
     of all layouts go to ``sales`` or ``quarantine``, each with the layout that it was read from.
+    Malformed lines are quarantined with their whole text.
     """
     output = JobOutput(spark, "load_mapped_sales_files", output_dir)
     raw = read_mapped_csv(spark, str(data_dir), SCHEMAS["daily_sales"], layouts, multi_line)
-    rows, columns = _checked(raw), ["layout", *_SALES_COLUMNS]
+    rows, columns = materialize(_checked(raw)), ["layout", *_SALES_COLUMNS]
     loaded = output.table("sales", rows.where("status = 'ok'").select(columns), [MONTH])
-    return loaded.union(output.table("quarantine", rows.where("status != 'ok'")).select(columns))
+    quarantined = output.table("quarantine", rows.where("status != 'ok'"))
+    release(rows)
+    return loaded.union(quarantined.select(columns))
 
 
 def _check_ids(listing: DataFrame) -> None:

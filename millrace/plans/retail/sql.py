@@ -313,3 +313,9 @@ SELECT a.shop_id, b.shop_id AS merge_into,
        len(list_intersect(a.months, b.months))::INT AS shared_months
 FROM traded AS a JOIN traded AS b ON a.shop_id < b.shop_id
 WHERE a.words = b.words OR a.words = array_pop_back(b.words) OR b.words = array_pop_back(a.words)"""
+
+PANEL_IN_ORDER = f"""
+SELECT {_KEY}, item_cnt_month,
+       row_number() OVER (
+           ORDER BY date_block_num, if(date_block_num = 34, id, shop_id), item_id) - 1 AS row_no
+FROM ({FEATURE_PANEL})"""

@@ -1,6 +1,14 @@
 """UTF-8 CSV files with a header, in which text survives character for character."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+# Where Spark puts the text of a record that does not fit the schema.
+RAW_LINE = "raw_line"
 
 # Quotes inside a field are doubled, and white space is data.
 _DIALECT = {
@@ -10,6 +18,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_KEEP_MALFORMED = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": RAW_LINE}
+_QUOTED_FIELD = '(?<![^,])"(?:[^"]++|"")*+"?'
 
 
 def read_options(multi_line: bool) -> dict:
@@ -34,3 +44,50 @@ def read_csv(
     """
     reader = spark.read.options(**read_options(multi_line), mode="FAILFAST")
     return reader.csv(path, schema=schema, inferSchema=schema is None)
+
+
+def _with_raw_line(schema: StructType) -> StructType:
+    return StructType(list(schema)).add(RAW_LINE, "string")
+
+
+def with_fault(rows: DataFrame, values: Sequence[str], width: Column | int) -> DataFrame:
+    """Name the ``fault`` of each row with a `RAW_LINE`, and blank what was read of its `values`.
+
+    It is too_many_fields or too_few_fields against `width`, empty ones counted, or else bad_number.
+    """
+    unquoted = F.regexp_replace(RAW_LINE, _QUOTED_FIELD, "")
+    surplus = F.regexp_count(unquoted, F.lit(",")) + 1 - width
+    names = F.lit(["too_few_fields", "bad_number", "too_many_fields"])
+    sound = {name: F.when(F.isnull(RAW_LINE), F.col(name)) for name in values}
+    return rows.withColumns({**sound, "fault": F.get(names, F.signum(surplus).cast("int") + 1)})
+
+
+def read_csv_stream(
+    reader: DataStreamReader, path: str, schema: str, multi_line: bool
+) -> DataFrame:
+    """Stream plain or gzip files in which a malformed line is a row `with_fault`, not an error."""
+    fields = StructType.fromDDL(schema)
+    lenient = reader.options(**read_options(multi_line), **_KEEP_MALFORMED)
+    return with_fault(lenient.csv(path, _with_raw_line(fields)), fields.names, len(fields))
+
+
+def read_raw_records(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    """The ``file_path`` and text of every ``record`` below `path` that is not blank, headers too.
+
+    Only the CSV reader knows where a record of several lines ends. It is told to expect one field,
+    and so hands over the text of every record that has more.
+    """
+    reader = spark.read.option("recursiveFileLookup", True)
+    if multi_line:
+        lenient = reader.options(**_DIALECT, **_KEEP_MALFORMED, multiLine=True)
+        rows = lenient.csv(path, f"value string, {RAW_LINE} string", header=False)
+    else:
+        rows = reader.text(path)
+    records = rows.select("_metadata.file_path", F.coalesce(*rows.columns[::-1]).alias("record"))
+    return records.where(F.trim("record") != "")
+
+
+def parse_record(record: Column | str, schema: StructType) -> Column:
+    """A struct of a record's fields and, if it does not fit the schema, of its `RAW_LINE`."""
+    options = {**_DIALECT, **_KEEP_MALFORMED, "header": False}
+    return F.from_csv(record, _with_raw_line(schema).toDDL(), options)

@@ -1,25 +1,32 @@
 """CSV files in several layouts, whose columns are found by their names in each file's header."""
 
 import csv
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Iterator, Mapping
+from typing import BinaryIO
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from millrace.sources.csv_files import read_options
+from millrace.operators.joins import look_up
+from millrace.sources.byte_streams import map_files
+from millrace.sources.csv_files import RAW_LINE, parse_record, read_raw_records, with_fault
+from millrace.sources.workspace import materialize
 
 # Per layout's name: the table column that each header name stands for.
 Layouts = Mapping[str, Mapping[str, str]]
 
+# Each distinct header is collected and gets its own branch of the plan, so more are refused.
+MAX_HEADERS = 200
+_MAX_HEADER_BYTES = 2**16
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """Tasks read the first split of each file, and only its name and first line come back."""
-    lines = spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
-    numbered = lines.selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() no")
-    headers = numbered.where("value != ''").groupBy("file_path").agg(F.min_by("value", "no"))
-    return dict(headers.groupBy(headers[1]).agg(F.collect_list("file_path")).collect())
+
+def _header(file: BinaryIO) -> Iterator[tuple[str]]:
+    """The first line that is not blank. The rest of the file is not read."""
+    while line := file.readline(_MAX_HEADER_BYTES):
+        if (text := line.decode("utf-8-sig", "replace").rstrip("\r\n")).strip():
+            yield (text,)
+            return
 
 
 def _layout_of(header: list[str], layouts: Layouts, file: str) -> str:
@@ -33,30 +40,52 @@ def _layout_of(header: list[str], layouts: Layouts, file: str) -> str:
     raise ValueError(f"the header of {file} lacks or repeats {names} of layout {nearest}")
 
 
+def _branch(line: str, file: str, fields: StructType, layouts: Layouts) -> Column:
+    """A record below this header as the table's `fields`, with its layout and due ``width``."""
+    (header,) = csv.reader([line])
+    layout = _layout_of(header, layouts, file)
+    declared = [
+        fields[layouts[layout][name]]
+        if name in layouts[layout]
+        else StructField(f"unused_{place}", StringType())
+        for place, name in enumerate(header)
+    ]
+
+    def in_table_order(row: Column) -> Column:
+        values = [row[name].alias(name) for name in (*fields.names, RAW_LINE)]
+        return F.struct(F.lit(layout).alias("layout"), *values, F.lit(len(header)).alias("width"))
+
+    # As an array's only element, the record is parsed once and not once for each field.
+    parsed = F.transform(F.array(parse_record("record", StructType(declared))), in_table_order)
+    return F.when(F.ltrim("record", F.lit("﻿")) != line, parsed)
+
+
 def read_mapped_csv(
     spark: SparkSession, path: str, schema: str, layouts: Layouts, multi_line: bool = False
 ) -> DataFrame:
-    """Read all plain and gzip files below `path` as one table, with the `layout` of each row.
+    """Read all plain and gzip files below `path` in one scan, with the `layout` of each row.
 
     A file has the first layout of which it holds every name once, in any order; further columns
-    are ignored. A file that has none raises ValueError. A field of the wrong type is null.
+    are ignored. A file that has none raises ValueError. A malformed line has null values, and its
+    ``fault`` and ``raw_line`` as `with_fault` gives them. A line that repeats the header is no row.
     """
     fields = StructType.fromDDL(schema)
     if not layouts or any(sorted(own.values()) != sorted(fields.names) for own in layouts.values()):
         raise ValueError(f"each layout must map one name to each of {', '.join(fields.names)}")
 
-    parts = [spark.createDataFrame([], f"layout string, {schema}").limit(0)]
-    for line, files in _files_by_header(spark, path).items():
-        (header,) = csv.reader([line])
-        layout = _layout_of(header, layouts, files[0])
-        declared = [
-            fields[layouts[layout][name]]
-            if name in layouts[layout]
-            else StructField(f"unused_{place}", StringType())
-            for place, name in enumerate(header)
-        ]
-        reader = spark.read.options(**read_options(multi_line), recursiveFileLookup=True)
-        rows = reader.csv(path, StructType(declared), enforceSchema=True)
-        own = rows.where(F.col("_metadata.file_path").isin(files))
-        parts.append(own.select(F.lit(layout), *fields.names))
-    return reduce(DataFrame.union, parts)
+    files = materialize(map_files(spark, path, _header, "header string"))
+    distinct = files.groupBy(F.xxhash64("header"), "header").agg(F.min("file_path"))
+    headers = distinct.limit(MAX_HEADERS + 1).collect()
+    if len(headers) > MAX_HEADERS:
+        raise ValueError(f"the files below {path} have more than {MAX_HEADERS} different headers")
+    if not headers:
+        columns = f"layout string, {schema}, {RAW_LINE} string, fault string"
+        return spark.createDataFrame([], columns)
+    branches = [
+        F.when(F.col("kind") == kind, _branch(line, file, fields, layouts))
+        for kind, line, file in headers
+    ]
+    kinds = files.select("file_path", F.xxhash64("header").alias("kind"))
+    records = look_up(read_raw_records(spark, path, multi_line), kinds, ["file_path"], ["record"])
+    rows = records.select(F.inline(F.coalesce(*branches)))
+    return with_fault(rows, fields.names, F.col("width")).drop("width")

@@ -1,11 +1,18 @@
 """Keeping two growing corpora aligned."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millrace.plans.translation.corpora import CORPORA, align, broken_lines, sentence_pairs
-from millrace.sources.change_table import ChangeTable
+from millrace.plans.translation.corpora import CORPORA, broken_lines, sentence_pairs
 from millrace.sources.workspace import JobOutput
-from millrace.streaming.runner import Flow, into, quarantine_flow, read_table_stream, run_flows
+from millrace.streaming.runner import maintain, read_table_stream
+
+_LINE = ("line_no", "target")
+
+
+def _matches(firsts: DataFrame) -> DataFrame:
+    columns = [f"{corpus}.{field} AS {field}_{corpus}" for corpus in CORPORA for field in _LINE]
+    return firsts.dropna(subset=list(CORPORA)).selectExpr("source", *columns)
 
 
 def stream_corpus_alignment(
@@ -18,8 +25,7 @@ def stream_corpus_alignment(
     """
     output = JobOutput(spark, "stream_corpus_alignment", output_dir)
     lines = read_table_stream(spark, data_dir, "corpus_lines")
-    matches = align(sentence_pairs(lines)).drop(*[f"lines_{corpus}" for corpus in CORPORA])
-    table = ChangeTable(spark, output.path("aligned"), keys=["source"])
-    flows = [Flow("aligned", matches, into(table)), quarantine_flow(output, broken_lines(lines))]
-    run_flows(output, flows)
-    return table.read()
+    own_lines = {name: F.when(F.col("corpus") == name, F.struct(*_LINE)) for name in CORPORA}
+    first_lines = [F.min(line).alias(corpus) for corpus, line in own_lines.items()]
+    firsts = sentence_pairs(lines).groupBy("source").agg(*first_lines)
+    return maintain(output, "aligned", firsts, _matches, broken_lines(lines))

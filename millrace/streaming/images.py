@@ -7,9 +7,8 @@ from millrace.functions.arrays import argmax
 from millrace.plans.images.coding import code_images
 from millrace.plans.images.datasets import GREY, READABLE
 from millrace.plans.images.stored_networks import load_autoencoder
-from millrace.sources.change_table import ChangeTable
 from millrace.sources.workspace import JobOutput
-from millrace.streaming.runner import Flow, into, read_table_stream, run_flows
+from millrace.streaming.runner import append_streams, read_table_stream
 
 
 def stream_image_scoring(
@@ -31,7 +30,5 @@ def stream_image_scoring(
         F.array_max("probabilities").alias("confidence"),
     )
     streams = {"scores": scored, "quarantine": images.where(f"NOT {READABLE}")}
-    tables = {name: ChangeTable(spark, output.path(name)) for name in streams}
-    run_flows(output, [Flow(name, streams[name], into(tables[name])) for name in streams])
-    unscored = tables["quarantine"].read().select("image_id", "status")
-    return tables["scores"].read().unionByName(unscored, allowMissingColumns=True)
+    scores, unscored = append_streams(output, streams)
+    return scores.unionByName(unscored.select("image_id", "status"), allowMissingColumns=True)

@@ -1,29 +1,25 @@
-"""Running file streams to the end of their input, with each row taking effect exactly once."""
+"""Running file streams to the end of their input, with each row taking effect exactly once.
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+Appended rows go to Spark's file sink. Keyed rows are upserted in Spark's state store, so a batch
+costs only the keys that it touches, and a run ends by publishing that store as a Parquet table.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from millrace.sources.change_table import ChangeTable
+from millrace.sources.editions import Editions
+from millrace.sources.files import SharedPath
 from millrace.sources.tables import SCHEMAS
-from millrace.sources.workspace import JobOutput
+from millrace.sources.workspace import JobOutput, read_as
 
 # The most files in one micro-batch, which bounds the work that a stop can cost.
 FILES_PER_BATCH = 10_000
 
 
-class Flow(NamedTuple):
-    """A stream, and what stores each of its batches given the rows and a name for the batch.
-
-    A batch that is replayed after a stop has the same name, by which `store` must ignore it.
-    """
-
-    name: str
-    stream: DataFrame
-    store: Callable[[str, DataFrame], object]
-
-
 def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet files of an input table as a stream, with its declared schema."""
     # As a glob, the path may name a single file as well as a folder.
@@ -32,39 +28,77 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return reader.parquet(pattern)
 
 
-def into(table: ChangeTable) -> Callable[[str, DataFrame], None]:
-    """Store batches in `table`."""
-
-    def store(batch: str, rows: DataFrame) -> None:
-        if not table.apply(batch, rows):
-            # A replayed batch must still be computed, or the stream's state would not advance.
-            rows.write.format("noop").mode("append").save()
-
-    return store
+def _checkpoint(output: JobOutput, name: str) -> str:
+    return output.path(f"_progress/{name}")
 
 
-def quarantine_flow(output: JobOutput, rows: DataFrame) -> Flow:
-    """Append a stream of unusable rows to the job's ``quarantine`` table."""
-    return Flow("quarantine", rows, into(ChangeTable(rows.sparkSession, output.path("quarantine"))))
+def _file_sink(
+    output: JobOutput, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
+) -> DataStreamWriter:
+    sink = rows.writeStream.format("parquet").option("path", output.path(name))
+    return sink.partitionBy(*partition_by)
 
 
-def run_flows(output: JobOutput, flows: Sequence[Flow]) -> None:
-    """Run the flows side by side until they have processed all input that has arrived."""
-
-    def start(flow: Flow):
-        return (
-            flow.stream.writeStream.outputMode("update")
-            .foreachBatch(lambda rows, number: flow.store(f"batch-{number}", rows))
-            .option("checkpointLocation", output.path(f"_progress/{flow.name}"))
-            .trigger(availableNow=True)
-            .start()
-        )
-
+def _run(output: JobOutput, sinks: Mapping[str, DataStreamWriter]) -> None:
+    """Run the streams side by side until they have processed all input that has arrived."""
     running = []
     try:
-        running.extend(map(start, flows))
+        for name, sink in sinks.items():
+            resumable = sink.option("checkpointLocation", _checkpoint(output, name))
+            running.append(resumable.trigger(availableNow=True).start())
         for query in running:
             query.awaitTermination()
     finally:
         for query in running:
             query.stop()
+
+
+def append_streams(
+    output: JobOutput, streams: Mapping[str, DataFrame], partition_by: Sequence[str] = ()
+) -> list[DataFrame]:
+    """Append each stream's new rows to the table of its name, and return the whole tables.
+
+    Spark reads such a table by its log of finished batches, so it sees no file of a stopped one.
+    """
+    sinks = {name: _file_sink(output, name, rows, partition_by) for name, rows in streams.items()}
+    _run(output, sinks)
+    return [read_as(df.sparkSession, df.schema, output.path(name)) for name, df in streams.items()]
+
+
+def _state(totals: DataFrame, checkpoint: str) -> tuple[int, DataFrame]:
+    """The number of batches that a streaming aggregation has finished, and its rows after them."""
+    spark = totals.sparkSession
+    if not SharedPath(spark, f"{checkpoint}/state").exists():
+        return 0, spark.createDataFrame([], totals.schema)
+    last = spark.read.format("state-metadata").load(checkpoint).first().maxBatchId
+    stored = spark.read.format("statestore").load(checkpoint, batchId=last)
+    values = StructType(totals.schema.fields[len(stored.schema["key"].dataType) :])
+    # The state names its values after their functions, so they are told apart by position.
+    named = stored.withColumn("value", F.col("value").cast(values.toNullable()))
+    return last + 1, named.select("key.*", "value.*").toDF(*totals.columns)
+
+
+def maintain(
+    output: JobOutput,
+    name: str,
+    totals: DataFrame,
+    finish: Callable[[DataFrame], DataFrame],
+    quarantine: DataFrame | None = None,
+) -> DataFrame:
+    """Bring a streaming aggregation up to date, and publish what `finish` makes of all its rows.
+
+    `totals` holds its keys and then distinct sums, counts, minima and maxima, whose state is their
+    value. The table is ``rows`` in the latest edition below `name`; a run without new input adds
+    none. A stream of unusable rows can be appended to ``quarantine`` meanwhile.
+    """
+    sinks = {name: totals.writeStream.outputMode("update").format("noop")}
+    if quarantine is not None:
+        sinks["quarantine"] = _file_sink(output, "quarantine", quarantine)
+    _run(output, sinks)
+
+    batches, state = _state(totals, _checkpoint(output, name))
+    editions, title = Editions(totals.sparkSession, output.path(name)), f"after {batches} batches"
+    if not editions.has(title):
+        with editions.publishing(title) as edition:
+            edition.write("rows", finish(state))
+    return editions.latest().read("rows")

@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.plans.runs.curves import CURVE, PATIENCE, best_point, is_loss, latest_value
-from millrace.sources.change_table import ChangeTable
-from millrace.sources.workspace import JobOutput, cached
-from millrace.streaming.runner import Flow, into, read_table_stream, run_flows
+from millrace.functions.numeric import finite_or_null
+from millrace.plans.runs.curves import CURVE, PATIENCE, best_point, is_loss
+from millrace.sources.workspace import JobOutput
+from millrace.streaming.runner import maintain, read_table_stream
 
-# The epochs are stored in this many folders by the hash of their run.
-BUCKETS = 64
 
-
-def _run_states(points: DataFrame) -> DataFrame:
+def _run_states(epochs: DataFrame) -> DataFrame:
+    points = epochs.withColumn("valid_value", finite_or_null(F.col("latest.metric_value")))
     summaries = points.groupBy(*CURVE).agg(
         F.max("epoch").alias("last_epoch"), best_point().alias("best")
     )
@@ -25,37 +23,19 @@ def _run_states(points: DataFrame) -> DataFrame:
     )
 
 
-def _touched(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    """The stored epochs of the changed curves. Only the buckets of those are read."""
-    buckets = [row.bucket for row in changed.select("bucket").distinct().collect()]
-    curves = changed.select(*CURVE).distinct()
-    return stored.where(F.col("bucket").isin(buckets)).join(curves, list(CURVE), "left_semi")
-
-
 def stream_training_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each run's best epoch current, and flag runs that have stopped improving.
 
-    A restart can log the best epoch again with a worse value, so every epoch's latest value is
-    kept, and the runs that a batch touches are summarised afresh from their buckets of those.
+    A restart can log the best epoch again with a worse value, so the state holds the latest value
+    of every epoch.
     """
     output = JobOutput(spark, "stream_training_monitor", output_dir)
-    keys = ["bucket", *CURVE, "epoch"]
-    epochs = ChangeTable(spark, output.path("epochs"), keys, partition_by=["bucket"])
-    runs = ChangeTable(spark, output.path("runs"), keys=CURVE)
-
-    def store(batch: str, points: DataFrame) -> None:
-        bucket = F.pmod(F.hash("run_id"), F.lit(BUCKETS))
-        with cached(points.withColumn("bucket", bucket)) as changed:
-            into(epochs)(batch, changed.hint("rebalance", "bucket"))
-            runs.apply(batch, _run_states(_touched(epochs.read(), changed)))
-
-    points = (
+    epochs = (
         read_table_stream(spark, data_dir, "training_history")
         .where(is_loss() & (F.col("split") == "valid"))
         .groupBy(*CURVE, "epoch")
-        .agg(latest_value("valid").alias("valid_value"))
+        .agg(F.max(F.struct("logged_at", "metric_value")).alias("latest"))
     )
-    run_flows(output, [Flow("epochs", points, store)])
-    return runs.read()
+    return maintain(output, "runs", epochs, _run_states)

@@ -15,10 +15,9 @@ from millrace.plans.retail.cleaning import (
 )
 from millrace.plans.retail.dimensions import shop_cities
 from millrace.plans.retail.rules import FORECAST_MONTH, MONTH, PAIR, SHOP, TARGET
-from millrace.sources.change_table import ChangeTable
 from millrace.sources.tables import read_table
 from millrace.sources.workspace import JobOutput
-from millrace.streaming.runner import Flow, into, quarantine_flow, read_table_stream, run_flows
+from millrace.streaming.runner import maintain, read_table_stream
 
 
 def stream_monthly_totals(
@@ -30,16 +29,15 @@ def stream_monthly_totals(
     """
     output = JobOutput(spark, "stream_monthly_totals", output_dir)
     sales = read_table_stream(spark, data_dir, "daily_sales")
-    units, rows = F.sum("item_cnt_day"), F.count("*")
-    totals = (
-        usable_sales(sales)
-        .groupBy(MONTH, *PAIR)
-        .agg(units.alias("units"), clip_target(units).alias(TARGET), rows.alias("sale_rows"))
-    )
+    sums = F.sum("item_cnt_day").alias("units"), F.count("*").alias("sale_rows")
+    totals = usable_sales(sales).groupBy(MONTH, *PAIR).agg(*sums)
     dropped = sales.where(~within_limits()).withColumn("reason", F.lit("outside_limits"))
-    table = ChangeTable(spark, output.path("totals"), keys=[MONTH, *PAIR])
-    run_flows(output, [Flow("totals", totals, into(table)), quarantine_flow(output, dropped)])
-    return table.read()
+
+    def with_count(state: DataFrame) -> DataFrame:
+        count = clip_target(F.col("units")).alias(TARGET)
+        return state.select(MONTH, *PAIR, "units", count, "sale_rows")
+
+    return maintain(output, "totals", totals, with_count, dropped)
 
 
 def stream_shop_revenue(
@@ -47,8 +45,8 @@ def stream_shop_revenue(
 ) -> DataFrame:
     """Keep each shop's revenue per calendar month current; undated rows go to ``quarantine``.
 
-    Late sales can move the price that replaces negative ones. So the table ``revenue`` keeps the
-    units sold at such prices apart, and they are valued on reading, from all that has arrived.
+    Late sales can move the price that replaces negative ones. So the state keeps the units sold at
+    such prices apart, and each edition of ``revenue`` values them from all that has arrived.
     """
     output = JobOutput(spark, "stream_shop_revenue", output_dir)
     sales = read_table_stream(spark, data_dir, "daily_sales")
@@ -60,14 +58,26 @@ def stream_shop_revenue(
             F.expr("sum(IF(item_price < 0, item_cnt_day, 0)) AS unpriced_units"),
             F.count("*").alias("sale_rows"),
         )
-        .join(shop_cities(spark, data_dir), SHOP, "left")
     )
-    table = ChangeTable(spark, output.path("revenue"), keys=["sale_month", SHOP])
-    flows = [Flow("revenue", sums, into(table)), quarantine_flow(output, undated_sales(sales))]
-    run_flows(output, flows)
-    replacement = replacement_price(read_table(spark, data_dir, "daily_sales")) or 0.0
-    revenue = F.col("priced_revenue") + F.col("unpriced_units") * replacement
-    return table.read().select("sale_month", SHOP, "city", revenue.alias("revenue"), "sale_rows")
+
+    def valued(state: DataFrame) -> DataFrame:
+        replacement = replacement_price(read_table(spark, data_dir, "daily_sales")) or 0.0
+        revenue = F.col("priced_revenue") + F.col("unpriced_units") * replacement
+        placed = state.join(shop_cities(spark, data_dir), SHOP, "left")
+        return placed.select("sale_month", SHOP, "city", revenue.alias("revenue"), "sale_rows")
+
+    return maintain(output, "revenue", sums, valued, undated_sales(sales))
+
+
+def _sale_states(units: DataFrame) -> DataFrame:
+    sold = " | ".join(f"IF(units_{no} > 0, {BITS.only(no)}, 0)" for no in range(FORECAST_MONTH))
+    return units.withColumn("sold", F.expr(sold)).selectExpr(
+        *PAIR,
+        "bit_count(sold) AS sold_months",
+        f"{BITS.earliest('sold')} AS first_sold",
+        f"{BITS.latest('sold')} AS last_sold",
+        f"coalesce({FORECAST_MONTH} - {BITS.latest('sold')}, -1) AS months_since_sale",
+    )
 
 
 def stream_pair_sale_state(
@@ -79,21 +89,8 @@ def stream_pair_sale_state(
     """
     output = JobOutput(spark, "stream_pair_sale_state", output_dir)
     sales = usable_sales(read_table_stream(spark, data_dir, "daily_sales")).where(in_history())
-    sold = " | ".join(
-        f"IF(sum(item_cnt_day) FILTER (WHERE {MONTH} = {month}) > 0, {BITS.only(month)}, 0)"
+    units = [
+        F.expr(f"sum(item_cnt_day) FILTER (WHERE {MONTH} = {month}) AS units_{month}")
         for month in range(FORECAST_MONTH)
-    )
-    state = (
-        sales.groupBy(*PAIR)
-        .agg(F.expr(sold).alias("sold"))
-        .selectExpr(
-            *PAIR,
-            "bit_count(sold) AS sold_months",
-            f"{BITS.earliest('sold')} AS first_sold",
-            f"{BITS.latest('sold')} AS last_sold",
-            f"coalesce({FORECAST_MONTH} - {BITS.latest('sold')}, -1) AS months_since_sale",
-        )
-    )
-    table = ChangeTable(spark, output.path("pairs"), keys=PAIR)
-    run_flows(output, [Flow("pairs", state, into(table))])
-    return table.read()
+    ]
+    return maintain(output, "pairs", sales.groupBy(*PAIR).agg(*units), _sale_states)

@@ -1,9 +1,12 @@
 import gzip
 import re
+from collections import Counter
 from datetime import date
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.operators import joins
 from millrace.plans.retail import (
@@ -20,9 +23,10 @@ from millrace.plans.retail import (
     sql,
     store,
 )
-from millrace.sources.change_table import ChangeTable
+from millrace.sources import mapped_csv
 from millrace.sources.csv_files import write_csv
-from millrace.sources.tables import read_table
+from millrace.sources.editions import Edition, Editions
+from millrace.sources.tables import SCHEMAS, read_table
 from tests import awkward
 from tests.comparing import assert_same_rows, plan_of, run_sql
 
@@ -94,6 +98,36 @@ def test_the_stored_panel_matches_its_sql(spark, small_dir, panel_dir):
     assert_same_rows(spark.read.parquet(panel_dir).select(*expected.column_names), expected)
 
 
+def rows_scanned(df):
+    """How many rows the Parquet reader hands on while the plan of one scan runs."""
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_the_sorted_panel_has_disjoint_files_of_which_a_shop_needs_few(
+    spark, small_dir, panel_dir, tmp_path, many_partitions
+):
+    found = store.sorted_panel_store(spark, small_dir, tmp_path, panel_dir).toArrow()
+    expected = run_sql(sql.PANEL_IN_ORDER, small_dir)
+    assert_same_rows(found.select(expected.column_names), expected)
+    sorted_dir = f"{tmp_path}/panel"
+    assert_same_rows(*[store.read_panel(spark, folder) for folder in (sorted_dir, panel_dir)])
+
+    rows = found.sort_by("row_no").to_pandas()
+    names = sorted(tmp_path.glob("panel/*/*.parquet"))
+    files = [pq.ParquetFile(name).read()["item_id"].to_pylist() for name in names]
+    on_disk = [(no, at, item) for no, items in enumerate(files) for at, item in enumerate(items)]
+    assert list(zip(rows.file_no, rows.file_row, rows.item_id)) == on_disk
+    assert max(map(len, files)) == -(-rows.date_block_num.value_counts().max() // 4)
+
+    shop, months = int(rows.shop_id.mode()[0]), range(20, 34)
+    history = store.read_panel(spark, sorted_dir, months, [shop]).select("item_id")
+    in_months = rows[rows.date_block_num.isin(months)]
+    assert history.count() == (in_months.shop_id == shop).sum()
+    assert rows_scanned(history) < len(in_months) / 2
+
+
 def test_narrowing_reports_the_types_and_changes_no_value(spark, awkward_dir, tmp_path):
     report = store.panel_type_narrowing(spark, awkward_dir, str(tmp_path))
     assert_same_rows(report, run_sql(sql.PANEL_TYPE_NARROWING, awkward_dir))
@@ -172,18 +206,18 @@ def test_refreshing_equals_building_and_tells_what_changed(spark, awkward_dir, t
 
 def test_sales_past_the_calendar_are_refused_until_it_moves_on(spark, tmp_path, monkeypatch):
     nothing = dict.fromkeys(("shops", "catalog_items", "item_categories"), [])
-    plans, apply = [], ChangeTable.apply
+    plans, write = [], Edition.write
 
-    def noting_the_plan(table, change, rows, whole=False):
+    def noting_the_plan(edition, table, rows, *rest):
         plans.append(plan_of(rows))
-        return apply(table, change, rows, whole)
+        return write(edition, table, rows, *rest)
 
     def arrive(month, to_forecast):
         tables = {"daily_sales": [(None, month, 5, 7, 1.0, 3.0)], "scoring_keys": [(1, 5, 7)]}
         folder = awkward.write_tables(tmp_path / str(month), **tables, **nothing)
         return refresh.feature_panel_update(spark, folder, f"{tmp_path}/out", folder, to_forecast)
 
-    monkeypatch.setattr(ChangeTable, "apply", noting_the_plan)
+    monkeypatch.setattr(Edition, "write", noting_the_plan)
     arrive(33, 34)
     with pytest.raises(ValueError, match="sales of month 34"):
         arrive(34, 34)
@@ -217,7 +251,7 @@ def test_deliveries_add_up_in_any_order_and_count_once(spark, awkward_dir, tmp_p
     assert_same_rows(totals.drop("deliveries"), run_sql(one_pass, awkward_dir))
     assert {row.deliveries for row in totals.collect()} == {1, 2, 3}
     undated = run_sql(f"FROM ({sql.CLEAN_DAILY_SALES}) WHERE sale_day IS NULL", awkward_dir)
-    assert ChangeTable(spark, f"{tmp_path}/quarantine").read().count() == undated.num_rows
+    assert Editions(spark, tmp_path).read_all("quarantine").count() == undated.num_rows
 
 
 def test_sales_files_are_loaded_once_each(spark, tmp_path):
@@ -232,23 +266,63 @@ def test_sales_files_are_loaded_once_each(spark, tmp_path):
     rows = ingest.load_sales_files(spark, landing, output).collect()
     assert sorted(row.status for row in rows) == ["bad_date", "no_key", "no_measure", "ok"]
     assert (date(2013, 1, 2), 0, 5, 7, 1.5, 2, "ok") in rows
-    quarantined = ChangeTable(spark, f"{output}/quarantine").read().collect()
+    quarantined = spark.read.parquet(f"{output}/sales").where("verdict = 'quarantine'").collect()
     assert "31.02.2013" in [row.sale_date for row in quarantined]
 
 
 def test_a_plain_sales_file_is_read_by_several_tasks(spark, tmp_path, configure, monkeypatch):
     (tmp_path / "daily_sales.csv").write_text(SALES_HEADER + "02.01.2013,0,5,7,1.5,2\n" * 900)
     configure("spark.sql.files.maxPartitionBytes", "5000")
-    tasks = [read_table(spark, tmp_path, "daily_sales").rdd.getNumPartitions()]
-    checked = ingest._checked
+    assert read_table(spark, tmp_path, "daily_sales").rdd.getNumPartitions() > 3
+    checked, task = ingest._checked, F.spark_partition_id().cast("bigint")
+    monkeypatch.setattr(ingest, "_checked", lambda raw: checked(raw.withColumn("shop_id", task)))
+    loaded = ingest.load_sales_files(spark, tmp_path).where("status = 'ok'").collect()
+    assert len(loaded) == 900 and len({row.shop_id for row in loaded}) > 3
+
+
+# Lines that are damaged on purpose, and two that only look so.
+STATUS_OF_LINE = {
+    "02.01.2013,0,5,7,1,299.00,2": "too_many_fields",
+    "02.01.2013,0,5,7,1.5,2,": "too_many_fields",
+    "02.01.2013,x,5,7,1.5,2,3": "too_many_fields",
+    "02.01.2013,0,5,7,1.5": "too_few_fields",
+    '02.01.2013,0,5,7,"1,5"': "too_few_fields",
+    " just some words ": "too_few_fields",
+    "02.01.2013,0,5,7,12x,": "bad_number",
+    '02.01.2013,0,5,7,"1,""5"",",2': "bad_number",
+    "02.01.2013,0.5,5,7,1.5,2": "bad_number",
+    "02.01.2013,0,5,99999999999999999999,1.5,2": "bad_number",
+    '"2, Jan",0,5,7,1.5,2': "bad_date",
+    '"02.01.2013",0,5,7,"1.5e0",2': "ok",
+}
 
-    def counting_tasks(raw):
-        tasks.append(raw.rdd.getNumPartitions())
-        return checked(raw)
 
-    monkeypatch.setattr(ingest, "_checked", counting_tasks)
-    assert ingest.load_sales_files(spark, tmp_path).where("status = 'ok'").count() == 900
-    assert len(tasks) == 2 and min(tasks) > 3
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_malformed_lines_are_quarantined_with_their_text(spark, tmp_path, multi_line):
+    content = "\r\n".join([SALES_HEADER.strip(), *STATUS_OF_LINE, "", ""]).encode()
+    (tmp_path / "first.csv.gz").write_bytes(gzip.compress(content))
+    (tmp_path / "second.csv").write_text(SALES_HEADER + "\n".join(reversed(STATUS_OF_LINE)))
+    layouts = {"own": {name: name for name in SALES_HEADER.strip().split(",")}}
+    sound = {"ok": date(2013, 1, 2), "bad_date": None}
+    expected = {
+        (sound[own], 0, 5, 7, 1.5, 2, own, None) if own in sound else (*[None] * 6, own, line): 2
+        for line, own in STATUS_OF_LINE.items()
+    }
+    plain = ingest.load_sales_files(spark, tmp_path, multi_line=multi_line)
+    mapped = ingest.load_mapped_sales_files(spark, tmp_path, layouts, multi_line=multi_line)
+    for loaded in (plain, mapped.drop("layout")):
+        assert Counter(map(tuple, loaded.collect())) == expected
+
+
+def test_files_of_all_layouts_are_scanned_once_and_not_named_in_the_plan(spark, tmp_path):
+    columns = SALES_HEADER.strip().split(",")
+    for name, header in {"one": columns, "other": columns[::-1]}.items():
+        (tmp_path / f"{name}.csv").write_text(",".join(header) + "\n1,2,3,4,5,6\n")
+    layouts = {"own": dict(zip(columns, columns))}
+    rows = mapped_csv.read_mapped_csv(spark, str(tmp_path), SCHEMAS["daily_sales"], layouts)
+    plan = plan_of(rows, "formatted")
+    assert plan.count(") Scan text") == 1 and ".csv" not in plan
+    assert sorted(row.shop_id for row in rows.select("shop_id").collect()) == [3, 4]
 
 
 def test_columns_are_found_by_their_mapped_names_in_any_order(spark, tmp_path):
@@ -261,7 +335,7 @@ def test_columns_are_found_by_their_mapped_names_in_any_order(spark, tmp_path):
     columns = SALES_HEADER.strip().split(",")
     layouts = {"short": dict(zip("dmsipn", columns)), "own": dict(zip(columns, columns))}
     rows = ingest.load_mapped_sales_files(spark, landing, layouts, f"{tmp_path}/out")
-    assert rows.orderBy("shop_id").collect() == [
+    assert rows.drop("raw_line").orderBy("shop_id").collect() == [
         ("short", date(2013, 1, 2), 0, 5, 7, 1.5, 2, "ok"),
         ("short", date(2013, 1, 2), 0, 6, 7, None, 2, "no_measure"),
         ("own", None, 0, 8, 7, 1.5, 2, "bad_date"),

@@ -6,11 +6,18 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 
-from millrace.sources.change_table import ChangeTable
 from millrace.sources.csv_files import read_csv, write_csv
+from millrace.sources.editions import Editions
 from millrace.sources.files import SharedPath
+from millrace.sources.sorted_files import with_places, write_sorted
 from millrace.sources.text_files import read_lines, write_lines
-from millrace.sources.workspace import JobOutput, materialize, shared_folder
+from millrace.sources.workspace import (
+    JobOutput,
+    materialize,
+    materialize_step,
+    release,
+    shared_folder,
+)
 from tests.awkward import NAMES
 
 FAILURES = (PySparkException, Py4JJavaError)
@@ -52,40 +59,43 @@ def test_lines_survive_text_files(spark, tmp_path, many_partitions):
     assert sorted(read_lines(spark, f"{tmp_path}/lines").collect()) == list(enumerate(expected))
 
 
-@pytest.mark.parametrize("max_parts", [2, 16])
-def test_later_changes_replace_rows_and_repeats_are_ignored(spark, tmp_path, max_parts):
-    table = ChangeTable(spark, tmp_path, ["month", "k"], ["month"], max_parts)
-    changes = [
-        ("first", [("01", 1, "a"), ("01", None, "b"), ("02", 1, "c")]),
-        ("empty", []),
-        ("second", [("01", None, None), ("03", 1, "d")]),
-        ("first", [("09", 9, "ignored")]),
-        ("third", [("02", 1, "e")]),
-    ]
-    schema = "month string, k int, v string"
-    applied = [table.apply(name, spark.createDataFrame(rows, schema)) for name, rows in changes]
-    assert applied == [True, True, True, False, True]
-    rows = table.read().collect()
-    assert len(rows) == 4
-    assert set(rows) == {("01", 1, "a"), ("01", None, None), ("02", 1, "e"), ("03", 1, "d")}
-
-
-def test_a_table_without_keys_stays_in_few_folders(spark, tmp_path):
-    table = ChangeTable(spark, tmp_path, max_parts=2)
-    assert all([table.apply(f"change {no}", spark.range(no, no + 1, 1, 1)) for no in range(6)])
-    assert not table.apply("change 0", spark.range(9)) and not table.has("change 6")
-    assert sorted(row.id for row in table.read().collect()) == list(range(6))
-    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
-
-
-def test_a_failed_change_leaves_the_table_as_it_was(spark, tmp_path):
-    table = ChangeTable(spark, tmp_path, ["k"])
-    table.apply("first", spark.sql("SELECT 1L AS k, 10L AS v"))
+def test_editions_keep_their_order_names_and_types(spark, tmp_path):
+    editions, schema = Editions(spark, tmp_path), "month string, k int"
+    assert editions.latest() is None
+    for name, rows in {"z/..": [("01", 1)], "z ..": [("02", None)], "a": []}.items():
+        assert not editions.has(name)
+        with editions.publishing(name) as edition:
+            edition.write("by_month", spark.createDataFrame(rows, schema), ["month"])
+            edition.write("plain", spark.createDataFrame(rows, schema))
+        assert editions.has(name) and editions.latest().read("by_month").collect() == rows
+    assert sorted(editions.read_all("plain").collect()) == [("01", 1), ("02", None)]
+
+
+def test_a_failed_edition_leaves_the_tables_as_they_were(spark, tmp_path):
+    editions = Editions(spark, tmp_path)
+
+    def publish(name, rows):
+        with editions.publishing(name) as edition:
+            edition.write("names", spark.sql(f"SELECT '{name}' AS name"))
+            edition.write("rows", rows)
+
+    publish("first", spark.sql("SELECT 1L AS k, 10L AS v"))
     with pytest.raises(FAILURES, match="stopped"):
-        table.apply("second", failing_rows(spark))
-    assert table.read().collect() == [(1, 10)]
-    assert table.apply("second", spark.sql("SELECT 1L AS k, 20L AS v"))
-    assert table.read().collect() == [(1, 20)]
+        publish("second", failing_rows(spark))
+    before = editions.latest().read("rows")
+    assert not editions.has("second") and editions.read_all("names").collect() == [("first",)]
+    publish("second", spark.sql("SELECT 1L AS k, 20L AS v"))
+    assert (before.collect(), editions.latest().read("rows").collect()) == ([(1, 10)], [(1, 20)])
+
+
+def test_sorted_files_cut_evenly_through_a_frequent_value(spark, tmp_path, many_partitions):
+    rows = spark.range(900).selectExpr("id DIV 800 AS f", "IF(id % 3 = 0, 5, id % 11) AS k", "id")
+    write_sorted(rows, f"{tmp_path}/rows", ["f"], ["k", "id"], file_rows=10_000)
+    placed = with_places(spark.read.parquet(f"{tmp_path}/rows"), ["f", "k", "id"])
+    found = placed.orderBy("file_no", "file_row").collect()
+    assert [(row.f, row.k, row.id) for row in found] == sorted(rows.collect())
+    assert [row.row_no for row in found] == list(range(900))
+    assert max(row.file_row for row in found) < 260
 
 
 def test_nothing_is_overwritten(spark, tmp_path):
@@ -114,6 +124,22 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_only_scratch_tables_themselves_are_released(spark, tmp_path):
+    scratch = materialize(spark.range(3))
+    result = JobOutput(spark, "job", str(tmp_path)).table("rows", scratch)
+    release(result, scratch.select("id"))
+    assert (result.count(), scratch.count()) == (3, 3)
+    release(scratch)
+    assert not any(SharedPath(spark, name).exists() for name in scratch.inputFiles())
+
+
+def test_a_step_leaves_only_its_result(spark):
+    given, before = materialize(spark.range(3)), len(shared_folder(spark).names())
+    result = materialize_step(lambda rows: materialize(rows.union(rows)).distinct(), given)
+    assert len(shared_folder(spark).names()) == before + 1
+    assert sorted(result.collect()) == sorted(given.collect())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

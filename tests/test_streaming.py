@@ -2,14 +2,12 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from millrace.plans.images.sql import GREY_IMAGES
 from millrace.plans.retail import sql as retail_sql
 from millrace.plans.runs.sql import RUN_STATE
 from millrace.plans.translation.sql import FIRST_TRANSLATIONS
-from millrace.sources.change_table import ChangeTable
-from millrace.streaming import corpora, images, runs, sales
+from millrace.streaming import corpora, images, runner, runs, sales
 from tests import awkward
 from tests.comparing import assert_same_rows, run_sql
 from tests.plain_networks import PlainNetwork
@@ -24,21 +22,23 @@ STREAMS = {
 
 
 def run_with_a_stop(spark, job, table, awkward_dir, folder):
-    """Deliver a table as two shuffled files; the first run dies just after storing its batch."""
+    """Deliver a table as two shuffled files. The first run stores a batch, and dies unlogged."""
     for name in ("shops", "network_layers"):
         (folder / f"{name}.parquet").symlink_to(f"{awkward_dir}/{name}.parquet")
     landing, rows = folder / f"{table}.parquet", awkward.tables()[table]
     landing.mkdir()
     random.Random(0).shuffle(rows)
-    apply = ChangeTable.apply
+    run = runner._run
 
-    def apply_and_stop(*arguments):
-        apply(*arguments)
+    def run_and_stop(*arguments):
+        run(*arguments)
+        for entry in list(folder.glob("out/_progress/*/commits/*")):
+            entry.unlink()
         raise RuntimeError("stopped")
 
     pq.write_table(awkward.arrow_table(table, rows[::2]), landing / "first.parquet")
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(ChangeTable, "apply", apply_and_stop)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(runner, "_run", run_and_stop)
         job(spark, str(folder), f"{folder}/out")
     pq.write_table(awkward.arrow_table(table, rows[1::2]), landing / "second.parquet")
     job(spark, str(folder), f"{folder}/out")
@@ -70,25 +70,26 @@ def test_late_donors_change_the_price_of_earlier_sales(spark, tmp_path):
     assert revenues == [2 * 10, 4 * 20]
 
 
-def test_the_monitor_reads_only_the_buckets_of_runs_that_changed(spark, tmp_path):
+def test_a_run_publishes_once_however_many_batches_it_has(spark, tmp_path, monkeypatch):
     landing = tmp_path / "training_history.parquet"
     landing.mkdir()
+    monkeypatch.setattr(runner, "FILES_PER_BATCH", 1)
 
-    def log(epoch, *names):
+    def monitor():
+        found = runs.stream_training_monitor(spark, str(tmp_path), f"{tmp_path}/out")
+        return dict(found.select("run_id", "last_epoch").collect())
+
+    assert monitor() == {}
+    for epoch, names in enumerate([("busy", "idle"), ("busy",)]):
         rows = [(name, epoch, "valid", "loss", 1.0, awkward.START) for name in names]
         pq.write_table(awkward.arrow_table("training_history", rows), landing / f"{epoch}.parquet")
-        return runs.stream_training_monitor(spark, str(tmp_path), f"{tmp_path}/out")
-
-    log(0, "busy", "idle")
-    stored = (tmp_path / "out/epochs").rglob("*.parquet")
-    (idle,) = [file for file in stored if "idle" in str(pq.ParquetFile(file).read()["run_id"])]
-    idle.write_bytes(b"made-up damage, on which a read would fail")
-    assert dict(log(1, "busy").select("run_id", "last_epoch").collect()) == {"busy": 1, "idle": 0}
+    assert monitor() == monitor() == {"busy": 1, "idle": 0}
+    assert len(list((tmp_path / "out/runs").iterdir())) == 2
 
 
 def test_every_sale_is_either_counted_or_quarantined(spark, awkward_dir, tmp_path):
     totals = sales.stream_monthly_totals(spark, awkward_dir, str(tmp_path)).collect()
-    quarantined = ChangeTable(spark, tmp_path / "quarantine").read().count()
+    quarantined = spark.read.parquet(f"{tmp_path}/quarantine").count()
     counted = sum(row.sale_rows for row in totals)
     assert counted + quarantined == len(awkward.tables()["daily_sales"])
 
