@@ -131,9 +131,9 @@ def test_boosting_with_the_full_settings_stops_by_patience(spark, small_dir, pan
     model = boosted.fit_boosted(rows)
     errors = [point["valid_rmse"] for point in model.curve]
     assert len(model.trees) == np.argmin(errors) + 1 == len(errors) - 10
-    assert max(tree.depth for tree in model.trees) == 8
+    assert max(forest.trees[0].depth for forest in model.trees) == 8
     trained, valid = panel.query("date_block_num < 33"), panel.query("date_block_num == 33")
-    assert all(300 * (tree.numNodes + 1) / 2 <= len(trained) for tree in model.trees)
+    assert all(300 * (tree.totalNumNodes + 1) / 2 <= len(trained) for tree in model.trees)
     assert min(errors) < rmse(valid.item_cnt_month, trained.item_cnt_month.mean())
 
     ranked = as_pandas(boosted.feature_importance(model, rows), "importance_rank")
@@ -142,6 +142,32 @@ def test_boosting_with_the_full_settings_stops_by_patience(spark, small_dir, pan
     assert (ranked.gain_share > 0).equals(ranked.n_splits > 0)
     correlations = trained[[*ranked.feature, "item_cnt_month"]].fillna(0).corr().item_cnt_month
     np.testing.assert_allclose(ranked.label_correlation, correlations[:-1], atol=1e-9)
+    assert ranked.gain_share[ranked.label_correlation.abs().nlargest(10).index].sum() > 0.2
+
+
+def test_saved_trees_score_any_months_and_serve_the_other_jobs(
+    spark, small_dir, panel_dir, panel, tmp_path, monkeypatch
+):
+    scored = boosted.saved_trees_scoring(spark, small_dir, tmp_path, panel_dir, FEW_SMALL_TREES)
+    found, model = as_pandas(scored, *KEY), f"{tmp_path}/model"
+    assert scored.dtypes == spark.createDataFrame([], boosted._SCORED).dtypes
+    np.testing.assert_array_equal(found[KEY], panel[KEY])
+    for _, rows in found.groupby("split"):
+        np.testing.assert_allclose(rows.saved_rmse, rmse(rows.label, rows.raw_prediction), 1e-9)
+    assert found.prediction.equals(found.raw_prediction.clip(0, 20))
+    assert_delivered(tmp_path / "forecast", found, "prediction")
+
+    monkeypatch.delattr(boosted, "fit_boosted_trees")
+    some = boosted.score_with_saved_trees(spark, panel_dir, model, months=[13, 33])
+    assert_same_rows(some, scored.where("date_block_num IN (13, 33)"))
+    latest = boosted.boosted_sales_forecast(spark, small_dir, None, panel_dir, model_dir=model)
+    expected = scored.where("date_block_num >= 33").withColumnRenamed("label", "actual")
+    assert_same_rows(latest, expected.select(latest.columns))
+
+
+def test_without_validation_rows_no_trees_are_saved(spark, small_dir, panel_dir, tmp_path):
+    (tmp_path / "date_block_num=12").symlink_to(f"{panel_dir}/date_block_num=12")
+    assert boosted.saved_trees_scoring(spark, small_dir, None, tmp_path).collect() == []
 
 
 def test_models_are_compared_on_the_same_held_out_ids(spark, small_dir, panel_dir, panel):

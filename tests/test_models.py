@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -6,13 +8,13 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from millrace.models import boosting, training
-from millrace.models.boosting import Settings, fit_boosted_trees
-from millrace.models.dense import DenseClassifier, SupervisedAutoencoder
+from millrace.models.boosting import BoostedTrees, Settings, fit_boosted_trees
 from millrace.models.layers import Layer
 from millrace.models.least_squares import LinearModel, Products
 from millrace.models.recurrent import RecurrentRegressor
 from millrace.models.stored import Autoencoder, load_recurrent
 from millrace.models.training import Schedule, train
+from millrace.operators import sizing
 from millrace.sources.tables import read_table
 
 
@@ -25,8 +27,6 @@ def frame(spark, **columns):
     [
         (RecurrentRegressor("lstm", 2, 1.0, units=(3, 4)), (5, 2)),
         (RecurrentRegressor("rnn", 2, 1.0, units=(3, 4)), (5, 2)),
-        (DenseClassifier((4, 5, 3)), (4,)),
-        (SupervisedAutoencoder(4, 3, scale=2, class_weight=0.8, hidden=5), (4,)),
     ],
 )
 def test_gradients_match_finite_differences(network, shape):
@@ -50,17 +50,23 @@ def test_gradients_match_finite_differences(network, shape):
             assert gradient[index] == pytest.approx(slope, abs=1e-6)
 
 
+def windows_and_signs(spark, count):
+    """Windows of two steps, labelled 1 if they add up to more than 0; and a network for them."""
+    windows = np.random.default_rng(0).normal(size=(count, 2, 1))
+    labels = (windows.sum(axis=(1, 2)) > 0).astype(float)
+    rows = frame(spark, id=range(count), window=windows.tolist(), label=labels)
+    return rows, RecurrentRegressor("rnn", 1, 0.5, units=(8,), dropout=0)
+
+
 def test_averaged_shards_learn_and_resume_exactly(spark, tmp_path):
-    points = np.random.default_rng(0).normal(size=(3600, 2)).astype(np.float32)
-    rows = frame(spark, id=range(3600), point=points, label=(points.prod(axis=1) > 0).astype(int))
-    network = DenseClassifier((2, 16, 2))
+    rows, network = windows_and_signs(spark, 3600)
 
     def fit(epochs, folder=None, known=rows.where("id >= 300")):
         schedule = Schedule(epochs, batch_size=16, learning_rate=0.02, shard_rows=1_100)
         return train(network, known, rows.where("id < 300"), "id", schedule, folder)
 
     whole = fit(4)
-    assert whole.history[-1]["valid_acc"] > 0.93
+    assert whole.history[-1]["valid_loss"] < 0.07
     assert len(fit(2, str(tmp_path)).history) == 2
     first_saved = (tmp_path / "epoch-000000.npz").stat().st_mtime_ns
     resumed = fit(4, str(tmp_path), rows.where("id >= 300").repartition(5))
@@ -74,17 +80,13 @@ def test_averaged_shards_learn_and_resume_exactly(spark, tmp_path):
 
 
 def test_the_number_of_tasks_does_not_change_a_network(spark, configure, monkeypatch):
-    points = np.random.default_rng(0).normal(size=(3000, 2)).astype(np.float32)
-    rows = frame(spark, id=range(3000), point=points, label=(points.sum(axis=1) > 0).astype(int))
-    fits, reported = [], []
+    (rows, network), fits = windows_and_signs(spark, 3000), []
     for tasks in (1, 24):
         monkeypatch.setattr(training, "most_tasks", lambda _, tasks=tasks: tasks)
         configure("spark.sql.execution.arrow.maxRecordsPerBatch", str(70 * tasks))
-        network, schedule = DenseClassifier((2, 8, 2)), Schedule(2, batch_size=16, shard_rows=100)
-        fits.append(train(network, rows, None, "id", schedule, after_epoch=reported.append))
+        fits.append(train(network, rows, None, "id", Schedule(2, batch_size=16, shard_rows=100)))
     for one, many in zip(*[sum(fit.layers, ()) for fit in fits]):
         np.testing.assert_allclose(one, many, rtol=1e-6)
-    assert reported == fits[0].history + fits[1].history
 
 
 def test_least_squares_copes_with_dependent_constant_and_huge_features(spark, tmp_path):
@@ -134,7 +136,7 @@ def test_gains_add_up_to_the_squared_error_that_unshrunk_trees_remove(planted):
     after = model.curve[len(model.trees) - 1]["train_rmse"] ** 2
     assert model.gains().sum() == pytest.approx(rows * (before - after))
     assert model.gains().argmax() == 0
-    assert model.splits().sum() == sum(tree.numNodes // 2 for tree in model.trees)
+    assert model.splits().sum() == sum(tree.totalNumNodes // 2 for tree in model.trees)
 
 
 def test_boosting_stops_by_patience_and_keeps_the_best_round(planted):
@@ -148,20 +150,39 @@ def test_boosting_stops_by_patience_and_keeps_the_best_round(planted):
 
 
 def test_boosting_survives_the_loss_of_everything_cached(spark, planted, monkeypatch):
-    settings = Settings(depth=1, max_rounds=5)
-    monkeypatch.setattr(boosting, "_MIN_TASK_ROWS", 1300)
+    settings, grow = Settings(depth=1, max_rounds=5), boosting.RandomForestRegressor.fit
+    monkeypatch.setattr(sizing, "_MIN_TASK_ROWS", 1300)
     undisturbed = fit_boosted_trees(planted, settings)
 
-    def lose_cached_blocks(*_):
+    def lose_cached_blocks_and_grow(*arguments):
         for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
             rdd.unpersist(True)
+        return grow(*arguments)
 
-    monkeypatch.setattr(boosting, "stop_point", lose_cached_blocks)
-    monkeypatch.setattr(boosting, "_ROUNDS_PER_STORE", 3)
-    disturbed = fit_boosted_trees(planted.repartition(2), settings)
+    monkeypatch.setattr(boosting.RandomForestRegressor, "fit", lose_cached_blocks_and_grow)
+    disturbed = fit_boosted_trees(planted.repartition(2), replace(settings, patience=2))
     assert disturbed.curve[-1] == pytest.approx(undisturbed.curve[-1])
 
 
+def test_loaded_trees_predict_alike_and_find_their_features(spark, planted, tmp_path, monkeypatch):
+    fitted = fit_boosted_trees(planted, Settings(2, 20, max_rounds=3))
+    replace(fitted, features=["a", "b", "c"], bounds=[0, 5]).save(spark, f"{tmp_path}/model")
+    expected = fitted.predict(planted).orderBy("id").toArrow()["prediction"].to_numpy()
+    monkeypatch.delattr(boosting, "RandomForestRegressor")
+    monkeypatch.setattr(boosting, "_TREES_PER_PLAN", 2)
+    loaded = BoostedTrees.load(spark, f"{tmp_path}/model")
+    assert loaded.curve == fitted.curve and loaded.gains() == pytest.approx(fitted.gains())
+
+    named = planted.selectExpr("features[2] c", "id", "features[0] a", "features[1] b")
+    found = loaded.score(named, "id").orderBy("id").toArrow()
+    np.testing.assert_allclose(found["raw_prediction"], expected, atol=1e-12)
+    np.testing.assert_allclose(found["prediction"], expected.clip(0, 5), atol=1e-12)
+    with pytest.raises(ValueError, match="lacks the columns: b"):
+        loaded.score(named.drop("b"))
+    with pytest.raises(FileNotFoundError, match="no boosted trees"):
+        BoostedTrees.load(spark, tmp_path)
+
+
 @pytest.mark.parametrize(
     ("change", "fault"),
     [
