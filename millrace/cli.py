@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from millrace.jobs import JOBS
+from millrace.plans.tables.classification import Settings
 from millrace.session import new_session
 from millrace.sources.mapped_csv import Layouts
 
@@ -14,7 +15,23 @@ _LOCATIONS = {
     "data_dir": ("--input", "the folder that holds the input"),
     "output_dir": ("--output", "the folder in which the job stores its tables and files"),
 }
-_OPTION_TYPES = {int: int, str: str, str | None: str, bool: bool, Layouts: json.loads}
+
+
+def _names(text: str) -> list[str]:
+    return text.split(",")
+
+
+def _numbers(text: str) -> list[int]:
+    return list(map(int, _names(text)))
+
+
+_OPTION_TYPES = {
+    **{kind: kind for kind in (int, float, str, bool)},
+    str | None: str,
+    **dict.fromkeys((Sequence[str], Sequence[str] | None), _names),
+    **dict.fromkeys((Sequence[int], Sequence[int] | None), _numbers),
+    **dict.fromkeys((Layouts, Settings), json.loads),
+}
 
 
 def _flag(name: str) -> str:

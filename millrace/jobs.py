@@ -15,6 +15,9 @@ from millrace.plans.retail import (
     store,
 )
 from millrace.plans.runs import curves
+from millrace.plans.tables import classification as table_classification
+from millrace.plans.tables import pivots
+from millrace.plans.tables import scoring as table_scoring
 from millrace.plans.translation import corpora, dataset, scoring, stored_translator, training
 from millrace.plans.words import sequences, tokens, vectors
 from millrace.streaming import corpora as corpus_streams
@@ -51,6 +54,8 @@ JOBS = (
     panel.sale_recency,
     panel.true_sale_recency,
     store.feature_panel_build,
+    store.sorted_panel_store,
+    store.read_panel,
     store.panel_type_narrowing,
     refresh.feature_panel_update,
     # Forecasts
@@ -60,6 +65,9 @@ JOBS = (
     linear.linear_rolling_backtest,
     replay.forecast_month_replay,
     replay.score_forecast_file,
+    boosted.train_boosted_trees,
+    boosted.score_with_saved_trees,
+    boosted.saved_trees_scoring,
     boosted.boosting_learning_curve,
     boosted.boosted_sales_forecast,
     boosted.boosted_feature_importance,
@@ -70,6 +78,12 @@ JOBS = (
     recurrent.recurrent_window_scoring,
     comparison.last_month_baseline_error,
     comparison.forecast_model_comparison,
+    # Tables of your own
+    table_classification.classify_stored_table,
+    table_classification.feature_table_classification,
+    table_scoring.score_stored_table,
+    pivots.pivot_stored_table,
+    pivots.table_period_pivot,
     # Training logs
     curves.learning_curves,
     curves.best_epoch_per_run,
