@@ -2,13 +2,15 @@
 
 A slot weighs as much as the new text that it brings per page of the host, so whatever a template
 repeats weighs almost nothing. The article is the first heavy container after the headline.
+Its headings, lists and tables stay even if every page of the host has the same ones.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 from typing import NamedTuple
 
-from millrace.llm.html.names import FURNITURE_TAGS, furniture_names, words_of
+from millrace.llm.html.names import FURNITURE_TAGS, furniture_names, is_only_furniture, words_of
 from millrace.llm.html.tokens import HEADINGS, LINK, TEXT
 from millrace.llm.html.wrappers import RUNNING, Term, Usage, alike
 
@@ -16,13 +18,16 @@ _ARTICLE_WORDS = frozenset("article entry post story".split())
 
 # Elements that are part of running text, and so never its container.
 _PROSE = RUNNING | {"h1", "ul", "ol", "dl", "figure", "table", "tr"}
+# Elements that an author structures an article with, and those among them that set a text apart.
+_MARKUP = _PROSE | {"td", "th", "caption", "figcaption", "section", "details", "summary"}
+_EXHIBITS = ("ul", "ol", "dl", "table", "pre", "figure", "blockquote", "summary")
 
 # A container is heavy if it has this share of the heaviest one's weight.
 _HEAVY = 1 / 3
 # Lists of records, such as comments, count for this much of their weight.
 _RECORD_DISCOUNT = 0.2
 # A slot belongs to the template if its texts vary this little, next to those of the article.
-_TEMPLATE_VARIETY, _PLAIN_TEMPLATE_VARIETY = 0.5, 0.05
+_TEMPLATE_VARIETY = 0.5
 
 
 class _Slot(NamedTuple):
@@ -54,9 +59,24 @@ def _weight(slots: Sequence[_Slot]) -> float:
     return sum(slot.weight for slot in slots if slot.is_text)
 
 
-def _is_named_furniture(element: Term, in_article: bool) -> bool:
+def _reads_like_an_article(element: Term, own: Sequence[_Slot]) -> bool:
+    """Whether an element is a heading, or holds mostly marked-up new text and no records."""
+    if element.tag in HEADINGS:
+        return True
+    body = [slot for slot in own if not slot.within(*HEADINGS)] or own
+    fresh = [slot for slot in body if slot.variety >= _TEMPLATE_VARIETY]
+    written = _weight([slot for slot in fresh if slot.path[-2].tag in _MARKUP])
+    return written > sum(slot.weight for slot in body) / 2 and not _holds_records(element)
+
+
+def _is_named_furniture(element: Term, own: Sequence[_Slot], has_article: bool) -> bool:
+    """One word of a longer name counts outside the article, or if the element's slots agree."""
     words, names = words_of(element.label), furniture_names(element.label)
-    return bool(names - {"header"} if in_article or words & _ARTICLE_WORDS else names)
+    in_article = own[0].within("article", "main")
+    if not (names - {"header"} if in_article or words & _ARTICLE_WORDS else names):
+        return False
+    outside = has_article and not in_article
+    return is_only_furniture(element.label) or outside or not _reads_like_an_article(element, own)
 
 
 def _without_furniture(slots: list[_Slot]) -> list[_Slot]:
@@ -68,8 +88,9 @@ def _without_furniture(slots: list[_Slot]) -> list[_Slot]:
                 under[element].append(slot)
     total, furniture = _weight(slots), set()
     has_landmark = any(slot.within("h1", "main", "article") for slot in slots)
+    has_article = any(slot.within("article") and slot.within("h1") for slot in slots)
     for element, own in under.items():
-        if _is_named_furniture(element, own[0].within("article", "main")):
+        if _is_named_furniture(element, own, has_article):
             if has_landmark:
                 wraps = any(s.within("h1", "main") for s in own) and _weight(own) > total / 2
             else:
@@ -91,18 +112,34 @@ def _container(slot: _Slot) -> tuple[Term, ...]:
 
 
 def is_record(term: Term) -> bool:
-    """A repeated element with several fields, such as an author and a remark, but no heading."""
-    fields = [child.tag for child in term.children if child.tag not in ("ul", "ol", LINK)]
-    listed = term.repeated and term.tag in ("div", "li", "article")
-    return listed and len(fields) > 1 and not {"h1", "h2", "h3"} & set(fields)
+    """A repeated element with several fields, such as an author and a remark, but no heading.
+
+    A plain list item of plain paragraphs, code or figures is a step of the article, and none.
+    """
+    fields = [child for child in term.children if child.tag not in ("ul", "ol", LINK)]
+    labels = {field.label for field in fields}
+    is_step = term.label == "li" and (_is_exhibit(term) or labels <= _PROSE - {TEXT})
+    listed = term.repeated and term.tag in ("div", "li", "article") and not is_step
+    return listed and len(fields) > 1 and not {"h1", "h2", "h3"} & {field.tag for field in fields}
+
+
+def _is_exhibit(term: Term) -> bool:
+    """Whether a term holds code, a table or a figure itself, or only wraps one that does."""
+    wraps = len(term.children) == 1 and _is_exhibit(term.children[0])
+    return wraps or any(child.tag in ("pre", "table", "figure") for child in term.children)
 
 
 def _holds_records(branch: Term) -> bool:
-    below = [term for path in branch.slots() for term in path[1:]]
-    listed = any(term.repeated and term.tag == "div" for term in below)
+    below = {term for path in branch.slots() for term in path[1:]}
+    listed = any(term.repeated and term.tag == "div" and not _is_exhibit(term) for term in below)
     return listed or any(map(is_record, [branch, *below]))
 
 
+def _is_mostly_links(branch: Term) -> bool:
+    kinds = [(path[-1].label, path[-1].usage.texts or 1) for path in branch.slots()]
+    return sum(texts if label == LINK else -texts for label, texts in kinds) > 0
+
+
 def _core(slots: list[_Slot], headline: _Slot | None) -> _Slot:
     """The heaviest slot of the article's container."""
     containers = defaultdict(list)
@@ -146,7 +183,8 @@ def _is_near(slot: _Slot, core: _Slot, headline: _Slot | None, flat: bool) -> bo
         return not trails and (not headline or slot.last > min(headline.first, core.first - 1))
     own = container[depth]
     if depth == len(container) - 1 and (alike(branch, own) or branch.tag == own.tag == "section"):
-        return branch.label == own.label
+        titled = branch.tag == "section" and branch.children[0].tag in HEADINGS
+        return branch.label == own.label or titled and own.children[0].tag in HEADINGS
     follows = headline and slot.last >= headline.first
     if not follows or depth < _shared_depth(headline.path, container):
         return False
@@ -154,26 +192,55 @@ def _is_near(slot: _Slot, core: _Slot, headline: _Slot | None, flat: bool) -> bo
     return leads_up or branch.tag in _PROSE - {"table", "tr"}
 
 
-def _is_template(slot: _Slot, core: _Slot) -> bool:
-    """Whether a slot near the core is a fixed notice, a list of links or a list of comments."""
-    if slot is core:
-        return False
-    own = slot.path[_shared_depth(slot.path, core.path) :]
-    if slot.first > core.last and _holds_records(own[0]):
+def _start(near: list[_Slot], core: _Slot, headline: _Slot | None) -> int:
+    """The article's first block: a heading inside its element if it has one, or the headline."""
+    if core.within("article"):
+        titles = [slot for slot in near if slot.within("article") and slot.within(*HEADINGS)]
+    else:
+        titles = [headline] if headline else []
+    return min(slot.first for slot in (core, *titles))
+
+
+def _own_path(slot: _Slot, core: _Slot) -> tuple[Term, ...]:
+    """The way to a slot from where it leaves that to the core."""
+    return slot.path[min(_shared_depth(slot.path, core.path), len(slot.path) - 1) :]
+
+
+def _is_listing(slot: _Slot, core: _Slot, enclosed: bool, *tests: Callable[[Term], bool]) -> bool:
+    """Whether a slot is in a list of comments, or in one of links that the author did not write."""
+    (holds_records, is_mostly_links), own = tests, _own_path(slot, core)
+    if slot.first > core.last and holds_records(own[0]):
         return True
-    if not slot.is_text and not slot.within("h1"):
-        beside = own[0] if len(own) > 1 else slot.path[-2]
-        kinds = [(path[-1].label, path[-1].usage.texts or 1) for path in beside.slots()]
-        if sum(texts if label == LINK else -texts for label, texts in kinds) > 0:
-            return True
-    plain = all(term.label in _PROSE | {"td", "th"} for term in own)
-    plain |= slot.within("h1") and (own[0].tag == "h1" or slot.within("article", "main"))
-    return slot.variety < core.variety * (_PLAIN_TEMPLATE_VARIETY if plain else _TEMPLATE_VARIETY)
-
-
-def _without_template(near: list[_Slot], core: _Slot) -> list[_Slot]:
-    """Drop the template's slots, and any heading that only they follow."""
-    kept = [slot for slot in near if not _is_template(slot, core)]
+    written = enclosed and all(term.label in _MARKUP for term in own)
+    if slot.is_text or written or slot.within("h1"):
+        return False
+    return is_mostly_links(own[0] if len(own) > 1 else slot.path[-2])
+
+
+def _without_template(near: list[_Slot], core: _Slot, start: int, flat: bool) -> list[_Slot]:
+    """Drop comments, menus and fixed notices, and any heading that only they follow.
+
+    The article encloses what follows block `start`; on a `flat` page only up to the core's end. A
+    fixed heading, list or table in there is no notice, unless it has a box without any new text.
+    """
+    tests, bounded = (cache(_holds_records), cache(_is_mostly_links)), core.within("article")
+
+    def is_enclosed(slot: _Slot) -> bool:
+        return slot.last >= start and (bounded or not flat or slot.first <= core.last)
+
+    def varies(slot: _Slot) -> bool:
+        return slot.variety >= core.variety * _TEMPLATE_VARIETY
+
+    def is_structure(slot: _Slot) -> bool:
+        own = _own_path(slot, core)
+        set_apart = any(term.tag in HEADINGS or term.tag in _EXHIBITS for term in own)
+        set_apart |= own[0].tag in ("tr", "td", "th", "li", "dt", "dd")
+        unboxed = all(term.tag in _MARKUP for term in own) or slot.within("h1") and bounded
+        return set_apart and is_enclosed(slot) and (unboxed or own[0] in with_new_text)
+
+    unlisted = [slot for slot in near if not _is_listing(slot, core, is_enclosed(slot), *tests)]
+    with_new_text = {_own_path(slot, core)[0] for slot in unlisted if varies(slot)}
+    kept = [slot for slot in unlisted if varies(slot) or is_structure(slot)]
     last = max(slot.last for slot in kept if slot is core or not slot.within(*HEADINGS - {"h1"}))
     end = max(slot.last for slot in near)
     return [slot for slot in kept if slot.first <= last or slot.last == end]
@@ -192,5 +259,6 @@ def article_blocks(matched: Term, texts: Sequence[str]) -> list[int]:
     in_article = [slot for slot in prose if articles and articles[-1] in slot.path]
     core = _core(in_article or prose, headline)
     flat = _is_flat(slots, core, headline)
-    kept = _without_template([slot for slot in slots if _is_near(slot, core, headline, flat)], core)
+    near = [slot for slot in slots if _is_near(slot, core, headline, flat)]
+    kept = _without_template(near, core, _start(near, core, headline), flat)
     return sorted(block for slot in kept for block in slot.path[-1].blocks)

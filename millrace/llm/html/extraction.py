@@ -205,6 +205,9 @@ def extract_main_text(
     nesting over 60 deep, only landmarks and furniture stay; the content of the other elements there
     counts as their parent's.
 
+    Headings, lists and tables inside the article stay on hosts of any size. A paragraph there is a
+    notice if it mostly repeats on the host's other pages, which takes three pages to tell.
+
     Null or empty HTML, or a page with nothing but menus and the like, gives an empty text. Pages
     with a null URL count as one host. A page whose host has no wrapper is its own. Repeated rows
     are extracted each time, and a null id is passed on. Other columns are ignored, and no rows give

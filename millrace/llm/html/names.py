@@ -10,6 +10,12 @@ _FURNITURE_WORDS = frozenset(
     recommended related replies reply search share sharing sidebar signup social sponsor sponsored
     subscribe toolbar widget""".split()
 )
+# Words that say only where an element stands or how it is built, and nothing of its content.
+_LAYOUT_WORDS = frozenset(
+    """area article articles bar block bottom box button buttons container content entry form inline
+    inner item items left link links list main page post posts right section site slot top unit wrap
+    wrapper""".split()
+)
 _WORD_OF_NAME = re.compile(r"[-_.]([a-z]+)\d?(?![^-_.])")
 
 
@@ -19,3 +25,13 @@ def words_of(label: str) -> set[str]:
 
 def furniture_names(label: str) -> set[str]:
     return words_of(label) & _FURNITURE_WORDS | {label.partition(".")[0]} & FURNITURE_TAGS
+
+
+def is_only_furniture(label: str) -> bool:
+    """Whether the tag, or a whole class, id or role, speaks of nothing but furniture and layout.
+
+    That holds for "share-buttons", and not for "market-share".
+    """
+    tag, *names = label.split(".")
+    telling = (words_of(f".{name}") - _LAYOUT_WORDS for name in names)
+    return tag in FURNITURE_TAGS or any(words and words <= _FURNITURE_WORDS for words in telling)

@@ -5,6 +5,7 @@ term that only one has becomes optional, or repeated if it is another instance o
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -26,6 +27,8 @@ _PAIR_SCORE = 0.1
 
 # Sequences that take more comparisons than this are aligned without a table of all of them.
 _MAX_COMPARISONS = 100_000
+# There, a term is compared with so many of its like on each side of its own relative position.
+_BAND = 8
 
 
 class Usage(NamedTuple):
@@ -64,6 +67,10 @@ class Term:
             return frozenset([""])
         return frozenset(f"{child.label}/{path}" for child in self.children for path in child.paths)
 
+    @property
+    def shape(self) -> tuple[str, frozenset[str]]:
+        return self.label, self.paths
+
     @cached_property
     def size(self) -> int:
         return 1 + sum(term.size for term in self.body)
@@ -117,16 +124,29 @@ def alike(left: Term, right: Term) -> bool:
     return left.label == right.label and (left.tag in RUNNING or _similarity(left, right) > 0.5)
 
 
+def _partners(left: Sequence[Term], right: Sequence[Term]) -> dict[int, list[int]]:
+    """For terms on the left, a few on the right: of their shape, or failing that of their label."""
+    shared = {term.shape for term in left} & {term.shape for term in right}
+    places = defaultdict(lambda: ([], []))
+    for side, terms in enumerate((left, right)):
+        for at, term in enumerate(terms):
+            if term.label != GROUP:
+                places[term.shape if term.shape in shared else term.label][side].append(at)
+    return {
+        at: others[max(middle - _BAND, 0) : middle + _BAND + 1]
+        for own, others in places.values()
+        for rank, at in enumerate(own)
+        for middle in [rank * len(others) // len(own)]
+    }
+
+
 def _align_long(left: Sequence[Term], right: Sequence[Term]) -> Iterator[tuple[Term, ...]]:
-    """A best alignment from the pairs with equal labels alone (Jacobson and Vo, 1992).
+    """The best alignment that pairs only `_partners` (Jacobson and Vo, 1992).
 
     `best` is a Fenwick tree over the suffixes of `right`. It holds scores, each with a linked list
-    of its pairs.
+    of its pairs. A term that is left unpaired becomes optional, and keeps all its texts.
     """
-    positions, best = {}, [(0.0, None)] * (len(right) + 1)
-    for j, term in enumerate(right):
-        if term.label != GROUP:
-            positions.setdefault(term.label, []).append(j)
+    partners, best = _partners(left, right), [(0.0, None)] * (len(right) + 1)
 
     def best_from(j: int) -> tuple[float, tuple | None]:
         found, node = best[0], len(right) - j
@@ -136,7 +156,7 @@ def _align_long(left: Sequence[Term], right: Sequence[Term]) -> Iterator[tuple[T
         return found
 
     for i in range(len(left) - 1, -1, -1):
-        for j in positions.get(left[i].label, ()):
+        for j in partners.get(i, ()):
             score, rest = best_from(j + 1)
             score = score + _PAIR_SCORE + _similarity(left[i], right[j])
             chain, node = (score, (i, j, rest)), len(right) - j
@@ -177,16 +197,22 @@ def _align(left: Sequence[Term], right: Sequence[Term]) -> Iterator[tuple[Term,
 
 
 def _kinds(terms: Sequence[Term]) -> list[list[tuple[int, Term]]]:
-    """Sort terms, and the members of groups, into lists of alike ones with their positions."""
-    kinds, by_label = [], {}
+    """Sort terms, and the members of groups, into lists of alike ones with their positions.
+
+    Alike terms share over half of their paths, so only the rarer half has to be looked up.
+    """
+    kinds, index = [], defaultdict(list)
     for at, term in enumerate(terms):
         for member in _members(term):
-            known = by_label.setdefault(member.label, [])
-            kind = next((kind for kind in known if alike(kind[0][1], member)), None)
-            if kind is None:
-                known.append(kind := [])
-                kinds.append(kind)
-            kind.append((at, member))
+            paths = [None] if member.tag in RUNNING else member.paths or [None]
+            entries = sorted((index[member.label, path] for path in paths), key=len)
+            candidates = sorted(set().union(*entries[: (len(entries) + 1) // 2]))
+            number = next((no for no in candidates if alike(kinds[no][0][1], member)), len(kinds))
+            if number == len(kinds):
+                kinds.append([])
+                for entry in entries:
+                    entry.append(number)
+            kinds[number].append((at, member))
     return kinds
 
 

@@ -4,7 +4,7 @@ import html
 import random
 import re
 from functools import reduce
-from itertools import repeat
+from itertools import product, repeat
 
 import pytest
 from hypothesis import given, settings
@@ -16,7 +16,16 @@ from millrace.llm.html import extraction
 from millrace.llm.html.article import article_blocks
 from millrace.llm.html.extraction import extract_main_text, infer_wrappers
 from millrace.llm.html.tokens import CLOSE, LINK, TEXT, read_page
-from millrace.llm.html.wrappers import GROUP, PAGE, Usage, from_json, generalise, outline, to_json
+from millrace.llm.html.wrappers import (
+    GROUP,
+    PAGE,
+    Usage,
+    _similarity,
+    from_json,
+    generalise,
+    outline,
+    to_json,
+)
 from millrace.operators import joins
 from tests.llm.samples import bag
 
@@ -265,3 +274,55 @@ def test_a_wrapper_accepts_every_page_it_was_learned_from_and_loses_no_block(pag
     assert 3 not in accepted_up_to(wrapper, ("nav", TEXT, CLOSE), {0})
     placed = sorted(block for path in wrapper.slots() for block in path[-1].blocks)
     assert placed == sorted(block for _, texts in streams for block in range(len(texts)))
+
+
+ARTICLES = [
+    '<p>{}</p><section id="related-work"><h2>{}</h2><p>{}</p></section><p>{}</p>',
+    '<p>{}</p><p>{}</p><div class="section" id="social-life"><h2>{}</h2><p>{}</p></div>',
+    '<p>{}</p><h2 id="binary-search">{}</h2><p>{}</p>',
+    "<p>{}</p><p>{}</p><ol><li><p>{}</p><pre>{}</pre></li><li><p>{}</p><pre>{}</pre></li></ol>",
+    "<p>{}</p><ul><li><a href=x>{}</a></li></ul><p>{}</p>",
+    "<p>{}</p><h2>Sources</h2><ol><li><a href=x>{}</a><li><a href=x>{}</a></ol>",
+    "<h2>Abstract</h2><p>{}</p><h2>Results</h2><p>{}</p>",
+    '<div class="k"><h2>Abstract</h2><p>{}</p></div><p>{}</p><p>{}</p><p>{}</p><p>{}</p>',
+    "<p>{}</p><table><tr><th>Name<th>Value<tr><td>{}<td>{}</table><p>{}</p>",
+    '<p>{}</p><p>{}</p><div class="k"><table><tr><th>Name<tr><td>{}</table></div>',
+]
+FURNITURE = [
+    '<div class="related-stories"><h3>More</h3><ul><li><a href=x>{}</a></ul></div>',
+    '<div class="share-buttons"><p>{}</p></div>',
+    '<div class="sponsor-message">{}</div>',
+    '<ul class="k"><li><a href=x>{}</a></ul>',
+]
+
+
+def test_ordinary_markup_stays_whole_on_hosts_of_any_size(spark):
+    rng, rows, expected = random.Random(0), [], []
+
+    def filled(markup):
+        lines = [" ".join(f"w{rng.randrange(9_999)}" for _ in range(12)) for _ in range(6)]
+        return markup.format(*lines)
+
+    for (kind, markup), size in product(enumerate(ARTICLES), (1, 10, 200)):
+        for _ in range(size):
+            article, extra = filled(f"<h1>{filled('{}')}</h1>{markup}"), filled(FURNITURE[kind % 4])
+            page = f"<nav><a href=x>Home</a></nav><main><article>{article}{extra}</article></main>"
+            rows.append((len(rows), f"https://h{kind}-{size}.example", page))
+            expected.append("\n".join(filter(None, re.split("<[^>]*>", article))))
+    found = sorted(extract_main_text(spark.createDataFrame(rows, PAGES)).collect())
+    assert not bag([row.url] for row, text in zip(found, expected) if row.text != text)
+
+
+@pytest.mark.parametrize("other", ["c", "d"])
+def test_wide_pages_take_few_comparisons_per_element(monkeypatch, other):
+    compared = []
+
+    def counting(*pair):
+        compared.append(pair)
+        return _similarity(*pair)
+
+    monkeypatch.setattr("millrace.llm.html.wrappers._similarity", counting)
+    cell = "<div><h3>x</h3><div class={}{}>x</div></div>"
+    merged = wrapper_of(*["".join(cell.format(c, no) for no in range(2_000)) for c in ("c", other)])
+    assert sum(len(path[-1].blocks) for path in merged.slots()) == 8_000
+    assert len(compared) < 50_000
