@@ -15,7 +15,11 @@ from millrace.sources.workspace import materialize
 UNKNOWN_ROLE = "unknown"
 TURNS_PER_PART = 4_096
 
+# Turns are counted in stretches of this many turn numbers, each by its own task.
+_STRETCH_NUMBERS = 4_096
+
 _PART = ["conversation", "part"]
+_TURN = ["conversation", "place", "digest"]
 _PREFIX = ["n_turns", "low", "high"]
 
 
@@ -28,12 +32,11 @@ class ChatTemplate(NamedTuple):
     trained_role: str = "assistant"
 
 
-def _turns(log: DataFrame, turns_per_part: int) -> DataFrame:
+def _turns(log: DataFrame) -> DataFrame:
     """The key has the very type that it gets when stored, or a join would shuffle texts again."""
     key_type = f"struct<nameless boolean, conv_id {log.schema['conv_id'].dataType.simpleString()}>"
     return log.selectExpr(
         f"CAST(struct(conv_id IS NULL, conv_id) AS {key_type}) AS conversation",
-        f"greatest(turn, 0) DIV {turns_per_part} AS part",
         "turn",
         f"coalesce(string(role), '{UNKNOWN_ROLE}') AS role",
         "coalesce(string(text), '') AS text",
@@ -46,11 +49,27 @@ def _digest(role: Column, text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(spelled, 256), 1, 32)).alias("digest")
 
 
-def _placed(turns: DataFrame) -> DataFrame:
-    """Store the digest of each distinct turn, with the number of turns before it."""
-    steps = turns.select(*_PART, "turn", _digest(F.col("role"), F.col("text")))
-    distinct = steps.repartition(*_PART).distinct()
-    return materialize(sums_before(distinct, *_PART, ["turn", "digest"], {"n_turns": F.lit(1)}))
+def _identified(turns: DataFrame) -> DataFrame:
+    """Add the columns of `_TURN`. Inside a struct, a null number equals itself in a join."""
+    return turns.select("*", F.struct("turn").alias("place"), _digest(F.col("role"), F.col("text")))
+
+
+def _placed(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Store the digest of each distinct turn, with the number of turns before it and its part."""
+    stretch = F.expr(f"greatest(turn, 0) DIV {_STRETCH_NUMBERS} AS stretch")
+    steps = _identified(turns).select(*_TURN, stretch).repartition("conversation", "stretch")
+    one = {"n_turns": F.lit(1)}
+    counted = sums_before(steps.distinct(), "conversation", "stretch", _TURN[1:], one)
+    return materialize(counted.selectExpr(*_TURN, "n_turns", f"n_turns DIV {turns_per_part} part"))
+
+
+def _with_part(turns: DataFrame, placed: DataFrame) -> DataFrame:
+    """Add each turn's part. That costs a shuffle of the texts, so it is left out if all are 0."""
+    later = placed.where("part > 0").select(*_TURN, "part")
+    if later.isEmpty():
+        return turns
+    distinct = _identified(turns).dropDuplicates(_TURN)
+    return distinct.join(later.hint("merge"), _TURN, "left").fillna(0, "part")
 
 
 def _maximal(placed: DataFrame) -> DataFrame:
@@ -112,21 +131,23 @@ def render_conversations(
     Conversations are compared by their roles and texts in the order of ``turn``, whatever its
     numbers. Of equal ones the smallest id stays. Returns ``conv_id``, ``part``, the conversation's
     ``n_turns``, its number of equal ``copies``, the ``text``, and the ``trained_spans`` on which to
-    compute a loss, in code points from 0. Turn numbers below `turns_per_part` are part 0, and
-    higher ones continue in further rows, so that no conversation has to fit one row.
+    compute a loss, in code points from 0. A conversation is one row, part 0, unless it has more
+    than `turns_per_part` turns; then it continues in further rows, so that none has to fit one.
 
     Repeated rows are one turn. Different rows with one turn number all stay, ordered by a hash. A
     null turn comes first, a null role is "unknown" and a null text is empty. Rows with a null id
     form one conversation, whose id counts as the largest. Texts are never cut or escaped. Other
     columns are ignored, and no rows give no rows.
     """
-    turns = _turns(log, turns_per_part)
-    placed = _placed(turns)
+    turns = _turns(log)
+    placed = _placed(turns, turns_per_part)
     # Storing the verdicts frees the shuffles of hashes before the texts are shuffled.
     own_parts = placed.select(_PART).distinct()
     kept = materialize(own_parts.join(_maximal(placed).hint("merge"), "conversation"))
     ordered = _in_order(F.collect_set(F.struct("turn", "role", "text")))
-    parts = turns.groupBy(_PART).agg(ordered.alias("turns")).join(kept.hint("merge"), _PART)
+    divided = _with_part(turns, placed)
+    key = [name for name in _PART if name in divided.columns]
+    parts = divided.groupBy(key).agg(ordered.alias("turns")).join(kept.hint("merge"), key)
     return parts.select(
         "conversation.conv_id", "part", "n_turns", "copies", *_rendered(F.col("turns"), template)
     )

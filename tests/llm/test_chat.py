@@ -2,7 +2,7 @@
 
 import random
 import re
-from collections import defaultdict
+from itertools import batched
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,23 +23,31 @@ def test_only_maximal_conversations_are_rendered(spark, turns_per_part):
     rows = [
         (no, turn, *said)
         for no, talk in enumerate(talks)
-        for turn, said in zip(sorted(rng.sample(range(12), len(talk))), talk)
+        for turn, said in zip(sorted(rng.sample(range(-9_000, 20_000), len(talk))), talk)
     ]
     expected = {
-        no: "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in talk)
+        (no, part): turns
         for no, talk in enumerate(talks)
         if talks.index(talk) == no and all(t == talk or t[: len(talk)] != talk for t in talks)
+        for part, turns in enumerate(batched(talk, turns_per_part))
     }
     log = spark.createDataFrame(rows + rows[::3], LOG)
-    texts, trained = defaultdict(str), defaultdict(list)
-    for row in sorted(render_conversations(log, turns_per_part=turns_per_part).collect()):
+    found = sorted(render_conversations(log, turns_per_part=turns_per_part).collect())
+    assert [row[:2] for row in found] == list(expected)
+    for row, turns in zip(found, expected.values()):
         talk = talks[row.conv_id]
         assert (row.n_turns, row.copies) == (len(talk), talks.count(talk))
-        texts[row.conv_id] += row.text
-        trained[row.conv_id] += [row.text[start:][:length] for start, length in row.trained_spans]
-    assert texts == expected
-    for no, spans in trained.items():
-        assert spans == [f"{text}<|im_end|>\n" for role, text in talks[no] if role == "assistant"]
+        assert row.text == "".join(f"<|im_start|>{who}\n{text}<|im_end|>\n" for who, text in turns)
+        spans = [row.text[start:][:length] for start, length in row.trained_spans]
+        assert spans == [f"{text}<|im_end|>\n" for role, text in turns if role == "assistant"]
+
+
+def test_a_short_talk_is_one_row_whatever_its_turn_numbers(spark):
+    numbers = [(4_095, 4_096), (1_700_000_000_000, 1_700_000_060_000), (None, 2**62)]
+    rows = [(no, turn, "u", f"{no}{at}") for no in range(3) for at, turn in enumerate(numbers[no])]
+    found = render_conversations(spark.createDataFrame(rows, LOG), ChatTemplate("[", ":", "]"))
+    expected = [(no, 0, f"[u:{no}0][u:{no}1]") for no in range(3)]
+    assert sorted(found.select("conv_id", "part", "text").collect()) == expected
 
 
 def test_nulls_ties_and_long_texts_have_their_place(spark):
