@@ -4,6 +4,11 @@ Counting n-grams and joining the counts back to their positions would shuffle so
 text. Here documents are stored in blocks. Each block combines its own equal keys, so that a hot key
 costs one entry per block, and sends them as one packed array per range of keys. Spark groups those
 by range, and the corpus-wide values return in the order in which they were asked for, without keys.
+
+A block never sends to more than `FAN_OUT` ranges, and no group hears from more senders than that. A
+larger corpus takes further levels: a node merges what some blocks hold of one coarse range, and
+sends that on to finer ranges as if it were a block. Answers return the same way. So the shuffled
+rows grow in step with the corpus, and a key that every block holds is merged as in a tree.
 """
 
 import itertools
@@ -23,12 +28,15 @@ from pyspark.sql import functions as F
 from millrace.llm.arrow import arrow_schema
 from millrace.llm.words import Words, from_bytes, slices, to_bytes
 from millrace.operators.sizing import shuffle_width
-from millrace.sources.workspace import materialize
+from millrace.sources.workspace import materialize, release
 
 # These two bound the memory of a task: the text in a block, and the words per range of keys.
 BLOCK_BYTES = 4 * 2**20
 RANGE_WORDS = 1_000_000
 
+# One level serves about 2 GB of text, two serve 1 TB and three 500 TB.
+FAN_OUT = 512
+
 _BLOCKS = "task int, block int, part int, n_docs bigint, n_words bigint, docs binary"
 _REQUESTS = "block int, part int, range int, keys binary, values binary"
 _ANSWERS = "block int, part int, range int, values binary, nonzero_keys bigint"
@@ -124,23 +132,46 @@ class Tally:
         combined = combine(values, groups, len(keys))
         return keys, combined.astype(self.value_type.base, copy=False), groups
 
-    def request(self, block: Block, keys: np.ndarray, values: np.ndarray, ranges: int) -> list:
-        """The columns of a block's rows, one for each range in which it has keys."""
-        keys, values, _ = self._combined(self.summarise or self.combine, keys, values)
+    def _requests(
+        self, sender: int, part: int, keys: np.ndarray, values: np.ndarray, ranges: int
+    ) -> list:
         in_sort_order = keys.astype(keys.dtype.newbyteorder(">"))
         own_range = in_sort_order.view(">u4")[:: keys.itemsize // 4].astype(np.int64) * ranges >> 32
         firsts = np.flatnonzero(np.diff(own_range, prepend=-1))
         offsets = np.append(firsts, len(keys))
-        senders = [np.full(len(firsts), value) for value in (block.number, block.part)]
+        senders = [np.full(len(firsts), value) for value in (sender, part)]
         return [*senders, own_range[firsts], from_bytes(keys, offsets), from_bytes(values, offsets)]
 
-    def answer(self, requests: pa.Table) -> pa.Table:
-        """Put the corpus-wide values in place of each block's own, for one range."""
+    def _merged(self, requests: pa.Table) -> tuple:
+        """The distinct keys of some requests, their values, and the place and offsets of all."""
         data, offsets = to_bytes(requests["keys"].combine_chunks())
         sent = data.view(self.key_type), self._values(requests["values"])
-        keys, totals, groups = self._combined(self.combine, *sent)
-        values = from_bytes(totals.take(groups, axis=0), offsets // keys.itemsize)
-        nonzero = np.full(len(requests), totals.reshape(len(keys), -1).any(axis=1).sum())
+        return *self._combined(self.combine, *sent), offsets // self.key_type.itemsize
+
+    def request(self, block: Block, keys: np.ndarray, values: np.ndarray, ranges: int) -> list:
+        """The columns of a block's rows, one for each range in which it has keys."""
+        keys, values, _ = self._combined(self.summarise or self.combine, keys, values)
+        return self._requests(block.number, block.part, keys, values, ranges)
+
+    def relay(self, requests: pa.Table, ranges: int) -> list:
+        """The columns of the rows in which a node sends its merged requests on to finer ranges."""
+        keys, values, _, _ = self._merged(requests)
+        return self._requests(requests["node"][0].as_py(), 0, keys, values, ranges)
+
+    def answer(self, requests: pa.Table, relayed: pa.Table | None = None) -> pa.Table:
+        """Put the corpus-wide values in place of each sender's own, for one node.
+
+        They are the node's merged values, or else the answers to what it `relayed`. The first
+        sender is told how many keys have a value other than zero, so that those counts add up.
+        """
+        keys, totals, groups, offsets = self._merged(requests)
+        nonzero = np.zeros(len(requests), np.int64)
+        if relayed is None:
+            nonzero[0] = totals.reshape(len(keys), -1).any(axis=1).sum()
+        else:
+            totals = self._values(relayed.sort_by("range")["values"])
+            nonzero[0] = pc.sum(relayed["nonzero_keys"]).as_py()
+        values = from_bytes(totals.take(groups, axis=0), offsets)
         answers = requests.select(["block", "part", "range"]).append_column("values", values)
         return answers.append_column("nonzero_keys", pa.array(nonzero))
 
@@ -152,7 +183,7 @@ class Tally:
 
 def nonzero_keys(answers: DataFrame) -> int:
     """How many distinct keys of a tally have a value other than zero."""
-    return answers.select("range", "nonzero_keys").distinct().groupBy().sum().first()[1] or 0
+    return answers.agg(F.sum("nonzero_keys")).first()[0] or 0
 
 
 def _grouped(df: DataFrame, number: str) -> GroupedData:
@@ -160,12 +191,54 @@ def _grouped(df: DataFrame, number: str) -> GroupedData:
     return df.repartitionById(shuffle_width(df), number).groupBy(number)
 
 
+def _ranges_by_level(senders: int, ranges: int) -> list[int]:
+    """Into how many ranges the keys are divided at each of the fewest levels that will do."""
+    width = max(senders, ranges)
+    levels = next(count for count in itertools.count(1) if FAN_OUT**count >= width)
+    if levels == 1:
+        return [ranges]
+    fan = next(fan for fan in itertools.count(2) if fan**levels >= width)
+    return [fan**level for level in range(1, levels + 1)]
+
+
+def _answers(tally: Tally, requests: DataFrame, ranges: int, *finer: int) -> DataFrame:
+    """Store the answers to requests for so many `ranges`, which have the `finer` levels above them.
+
+    Each run of `ranges` sender numbers shares as many nodes, one for each range.
+    """
+    schema = arrow_schema(_REQUESTS)
+
+    def at_the_top(own: pa.Table) -> pa.Table:
+        return tally.answer(own)
+
+    def upwards(own: pa.Table) -> pa.Table:
+        return pa.table(tally.relay(own, finer[0]), schema=schema)
+
+    def downwards(own: pa.Table, relayed: pa.Table) -> pa.Table:
+        return tally.answer(own, relayed)
+
+    if not finer:
+        answers = _grouped(requests, "range").applyInArrow(at_the_top, _ANSWERS)
+        return materialize(answers, _ANSWER_FILES)
+    node = F.expr(f"block - block % {ranges} + range")
+    waiting = materialize(requests.withColumn("node", node), _ANSWER_FILES)
+    above = _answers(tally, _grouped(waiting, "node").applyInArrow(upwards, _REQUESTS), *finer)
+    both = _grouped(waiting, "node").cogroup(_grouped(above, "block"))
+    answers = materialize(both.applyInArrow(downwards, _ANSWERS), _ANSWER_FILES)
+    release(waiting, above)
+    return answers
+
+
 @dataclass(frozen=True)
 class Corpus:
-    """Documents in stored blocks, so that a retried task sees the same ones."""
+    """Documents in stored blocks, so that a retried task sees the same ones.
+
+    All blocks have numbers below `span`.
+    """
 
     blocks: DataFrame
     sizes: dict[int, PartSize]
+    span: int
 
     @classmethod
     def of(cls, docs: DataFrame) -> "Corpus":
@@ -173,16 +246,16 @@ class Corpus:
         rows = docs.selectExpr("bigint(doc_id) doc_id", "string(text) text", "int(part) part")
         packed = rows.mapInArrow(partial(_pack, arrow_schema(_BLOCKS)), _BLOCKS)
         blocks = materialize(packed, _BLOCK_FILES)
-        totals = F.sum("n_docs"), F.sum("n_words"), F.max("task")
+        totals = F.sum("n_docs"), F.sum("n_words"), F.max("task"), F.max("block")
         parts = blocks.groupBy("part").agg(*totals).collect()
-        tasks = max((last + 1 for *_, last in parts), default=0)
+        tasks, each = (max((row[at] + 1 for row in parts), default=0) for at in (-2, -1))
         numbered = blocks.withColumn("block", F.col("block") * tasks + F.col("task"))
-        return cls(numbered, {part: PartSize(*size) for part, *size, _ in parts})
+        return cls(numbered, {part: PartSize(*size) for part, *size, _, _ in parts}, tasks * each)
 
     def only(self, part: int) -> "Corpus":
         """The blocks of one part."""
         own = self.blocks.where(F.col("part") == part)
-        return Corpus(own, {part: self.sizes.get(part, PartSize())})
+        return Corpus(own, {part: self.sizes.get(part, PartSize())}, self.span)
 
     def map(
         self, work: Callable[[Block], Sequence], columns: str, answers: Sequence[DataFrame] = ()
@@ -212,14 +285,11 @@ class Corpus:
     ) -> DataFrame:
         """Combine the keys and values that `entries` finds in each block, and store the answers."""
         words = sum(size.words for size in self.sizes.values())
-        ranges = max(shuffle_width(self.blocks), math.ceil(words / RANGE_WORDS))
+        ranges = max(min(shuffle_width(self.blocks), FAN_OUT), math.ceil(words / RANGE_WORDS))
+        levels = _ranges_by_level(self.span, ranges)
 
         def request(block: Block) -> list:
-            return tally.request(block, *entries(block), ranges)
-
-        def answer(requests: pa.Table) -> pa.Table:
-            return tally.answer(requests)
+            return tally.request(block, *entries(block), levels[0])
 
-        by_range = _grouped(self.map(request, _REQUESTS, answers), "range")
-        stored = materialize(by_range.applyInArrow(answer, _ANSWERS), _ANSWER_FILES)
+        stored = _answers(tally, self.map(request, _REQUESTS, answers), *levels)
         return stored.withColumn("tally", F.lit(tally.name))

@@ -54,6 +54,26 @@ def _first_place(pairs: np.ndarray, groups: np.ndarray, n_groups: int) -> np.nda
     return np.column_stack([owners, _least(pairs[own, 1], groups[own], n_groups)])
 
 
+def _maximal(
+    rows: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, sources: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join the chains that touch and continue one copy, and drop those that lie inside another.
+
+    A chain breaks where a still older document holds a stretch of the copy.
+    """
+    copies = np.column_stack([rows, sources[:, 0], firsts - sources[:, 1]])
+    order = np.lexsort([firsts, *copies.T[::-1]])
+    copies, firsts, sources = copies[order], firsts[order], sources[order]
+    ends = firsts + lengths[order]
+    leads = np.ones(len(firsts), bool)
+    leads[1:] = np.diff(copies, axis=0).any(axis=1) | (firsts[1:] > ends[:-1])
+    firsts, ends, sources = firsts[leads], ends[np.roll(leads, -1)], sources[leads]
+
+    order = np.argsort(firsts)
+    order = order[np.diff(np.maximum.accumulate(ends[order]), prepend=0) > 0]
+    return firsts[order], (ends - firsts)[order], sources[order]
+
+
 _ANCHORS = Tally("anchors", np.dtype("<u8"), np.dtype(("<i8", 2)), _merge_indexes, _index_block)
 _EXTENSIONS = Tally("extensions", np.dtype("S16"), np.dtype(("<i8", 2)), _first_place)
 
@@ -129,7 +149,8 @@ class _Text:
         steps = np.diff(np.column_stack([firsts, sources]), axis=0, prepend=-2)
         heads = np.flatnonzero((steps != (1, 0, 1)).any(axis=1) | (self.position[firsts] == 0))
         lengths = np.diff(heads, append=len(firsts)) + self.min_words - 1
-        return firsts[heads], lengths, sources[heads]
+        rows = np.searchsorted(self.words.bounds, firsts[heads], "right")
+        return _maximal(rows, firsts[heads], lengths, sources[heads])
 
     def without_repeats(self) -> list:
         firsts, lengths, sources = self._repeats()
@@ -152,11 +173,14 @@ def remove_repeats(docs: DataFrame, min_words: int = 13) -> DataFrame:
 
     Returns per row ``doc_id``, what is left of the ``text`` with its own white space, ``n_words``,
     ``n_removed`` and the ``repeats``. Each of those has a ``start`` and ``length`` in words, and
-    the ``source_id`` and ``source_start`` at which it first occurs; they may overlap.
+    the ``source_id`` and ``source_start`` at which it first occurs. They may overlap, but none lies
+    inside another. A copy is one repeat, unless a still older document holds ``2 * min_words - 1``
+    or more words of its middle, or one of its ends; that stretch is then credited to the older one.
 
     Passages are judged on the input, not on what is left of it. Rows with equal ids take nothing
     from each other, nor a text from itself. A null id counts as the largest, and a null text as
-    empty. Other columns are ignored, and no rows give no rows.
+    empty. A very long text is handled whole by one task, in about twenty times its size in memory.
+    Other columns are ignored, and no rows give no rows.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")

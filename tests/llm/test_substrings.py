@@ -13,8 +13,9 @@ def test_the_job_matches_its_sql(spark, docs_dir):
     assert_same_rows(jobs.repeated_passage_removal(spark, docs_dir), expected)
 
 
-@pytest.mark.parametrize("length", [1, 8, 13])
-def test_no_repeat_is_missed_where_every_anchor_is_common(spark, monkeypatch, length):
+@pytest.mark.parametrize(("length", "fan_out"), [(1, 512), (8, 5), (13, 512)])
+def test_no_repeat_is_missed_where_every_anchor_is_common(spark, monkeypatch, length, fan_out):
+    monkeypatch.setattr(blocks, "FAN_OUT", fan_out)
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 1_000)
     rng = random.Random(length)
     texts = [rng.choices("ab", k=rng.randrange(60)) for _ in range(150)]
@@ -33,7 +34,8 @@ def test_no_repeat_is_missed_where_every_anchor_is_common(spark, monkeypatch, le
 
 def test_a_long_passage_is_one_maximal_repeat_and_line_breaks_stay(spark):
     passage = " ".join(f"w{number}" for number in range(60))
-    docs = frame(spark, [(9, f"My title\n\n{passage}\nmy  end"), (4, f"a b c {passage} d")])
-    first, second = sorted(remove_repeats(docs).collect())
-    assert (first.n_removed, first.repeats) == (0, [])
+    rows = [(9, f"My title\n\n{passage}\nmy  end"), (4, f"a b c {passage} d")]
+    rows.append((1, " ".join(passage.split()[20:40])))
+    oldest, first, second = sorted(remove_repeats(frame(spark, rows)).collect())
+    assert (oldest.n_removed, oldest.repeats, first.repeats) == (0, [], [(23, 20, 1, 0)])
     assert (second.text, second.repeats) == ("My title\n\nmy  end", [(2, 60, 4, 3)])
