@@ -33,6 +33,9 @@ RULES = (
 # The language codes whose stop words count, with the names of the lists that come with MLlib.
 STOP_WORD_LISTS = {"en": "english", "fr": "french", "de": "german", "es": "spanish"}
 
+# Stripped from both ends of a word before it is looked up among the stop words.
+_EDGE_PUNCTUATION = ".,;:!?¿¡()[]\"'“”‘’„«»…"
+
 # What a rule can set limits on. A ratio is null where there is nothing to divide by.
 MEASURES = {
     "length": "n_words",
@@ -70,14 +73,14 @@ def _one_of(values: Sequence[str]) -> str:
 
 def _counts(stop_word_lists: Mapping[str, str]) -> dict[str, str]:
     lists = map(StopWordsRemover.loadDefaultStopWords, stop_word_lists.values())
-    stop_words = _one_of(sorted(set().union(*lists)))
+    stop_words, edges = _one_of(sorted(set().union(*lists))), _one_of([_EDGE_PUNCTUATION])
     return {
         "n_words": "size(words)",
         "word_chars": "length(concat_ws('', words))",
         "n_symbols": "octet_length(text) - octet_length(regexp_replace(text, '[#*$%&|<>]+', ''))",
         "n_exclamations": "octet_length(text) - octet_length(replace(text, '!'))",
         "n_stop_words": f"""IF(lang NOT IN {_one_of(list(stop_word_lists))}, NULL,
-            size(filter(words, word -> word IN {stop_words})))""",
+            size(filter(words, word -> btrim(lower(word), {edges}) IN {stop_words})))""",
         "n_repeat_words": f"size({_REPEATED_WORDS})",
         "n_lines": "size(lines)",
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
@@ -126,11 +129,12 @@ def judge_quality(
 
     Returns per row ``doc_id``, the counts, the `MEASURES`, ``failed_rules`` and ``kept``. Lines
     count if they hold a word, and are duplicates if an earlier line equals them. Repeated words
-    lie in a three-word window that occurs more than once. Stop words count as the lists spell
-    them, and not at all where an optional column ``lang`` names a language without a list.
+    lie in a three-word window that occurs more than once. Stop words count in any case and with
+    punctuation around them, but not where an optional ``lang`` names a language without a list.
 
-    A null text is empty: its counts are 0 and its ratios null. Each row is judged alone, whatever
-    its id and however often it is repeated. Other columns are ignored, and no rows give no rows.
+    A null text is empty: its counts are 0 and its ratios null. A measure at its limit passes. Each
+    row is judged alone, whatever its id and however often it is repeated; a very long text costs a
+    sort of its words in memory. Other columns are ignored, and no rows give no rows.
     """
     return _judged(docs, F.col("doc_id"), rules, stop_word_lists)
 

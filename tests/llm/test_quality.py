@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import functions as F
 
 from millrace.llm import jobs
@@ -24,11 +25,37 @@ def plain_counts(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len({*lines}), repeated, failed
 
 
-def test_counts_match_plain_counting(spark, docs_dir):
+def plain_verdict(text, lang, stop_words):
+    n_words, chars, symbols, duplicates, _, failed = plain_counts(text)
+    if failed:
+        return False
+    lines = [line.strip(" ") for line in text.split("\n") if words_of(line)]
+    bare = [word.lower().strip(".,;:!?¿¡()[]\"'“”‘’„«»…") for word in words_of(text)]
+    has_list = lang in (None, "en", "fr", "de", "es")
+    return (
+        3 <= chars / n_words <= 10
+        and symbols / n_words <= 0.1
+        and text.count("!") / n_words <= 0.25
+        and (not has_list or sum(word in stop_words for word in bare) / n_words >= 0.05)
+        and duplicates / len(lines) <= 0.5
+        and sum(line[0] in "-*•" for line in lines) / len(lines) <= 0.9
+        and sum(line.endswith(("...", "…")) for line in lines) / len(lines) <= 0.3
+    )
+
+
+def test_counts_and_verdicts_match_plain_counting(spark, docs_dir):
     found = jobs.quality_verdicts(spark, docs_dir).collect()
-    expected = [(doc_id, *plain_counts(text)) for doc_id, text, *_ in read_documents(docs_dir)]
-    assert bag(row[:7] for row in found) == bag(expected)
-    assert not any(row.kept and row.base_failed for row in found)
+    lists = map(StopWordsRemover.loadDefaultStopWords, ("english", "french", "german", "spanish"))
+    stop_words = set().union(*lists)
+    assert bag(row[:8] for row in found) == bag(
+        (doc_id, *plain_counts(text), plain_verdict(text, lang, stop_words))
+        for doc_id, text, lang, _ in read_documents(docs_dir)
+    )
+
+
+def test_stop_words_count_in_any_case_and_between_punctuation(spark):
+    docs = frame(spark, [(1, 'The THE the, "the" ÜBER thee t.he')])
+    assert judge_quality(docs).first().n_stop_words == 5
 
 
 def test_each_rule_catches_its_own_kind_of_junk(spark):
