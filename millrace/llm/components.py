@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import HotKeys
-from millrace.sources.workspace import materialize
+from millrace.sources.workspace import materialize, materialize_step, release
 
 # A task merges what it can among this many links at a time, which saves most of the steps.
 LINKS_AT_ONCE = 500_000
@@ -38,7 +38,7 @@ def _contract(links: DataFrame, tasks: int, at_once: int) -> DataFrame:
         if held:
             yield _to_stars(pa.concat_batches(held))
 
-    return materialize(links.repartition(tasks).mapInArrow(run, "node bigint, root bigint"))
+    return links.repartition(tasks).mapInArrow(run, "node bigint, root bigint")
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -67,11 +67,16 @@ def connected_components(
 ) -> DataFrame:
     """For two bigint columns of linked nodes, each ``node`` with the least ``root`` it reaches.
 
-    The roots themselves have no row. `n_nodes` only sets the number of tasks. Every step is stored,
-    and nodes with many links are salted.
+    The roots themselves have no row. `n_nodes` only sets the number of tasks. Every step is stored
+    until the next one is, and nodes with many links are salted.
     """
     tasks = math.ceil(n_nodes / links_at_once) or 1
-    stars = _contract(links, tasks, links_at_once)
+
+    def step(links: DataFrame) -> DataFrame:
+        return _contract(_star_steps(links), tasks, links_at_once)
+
+    stars = materialize(_contract(links, tasks, links_at_once))
     while not _are_stars(stars):
-        stars = _contract(_star_steps(stars), tasks, links_at_once)
+        stars, earlier = materialize_step(step, stars), stars
+        release(earlier)
     return stars

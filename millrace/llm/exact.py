@@ -50,7 +50,8 @@ def find_exact_duplicates(
     ``text_sha256`` of the normalised text. Texts whose hashes collide stay apart.
 
     Exactly one row of each group is kept, also if its smallest id is repeated. A null id counts as
-    the largest, and a null text as empty. Other columns are ignored, and no rows give no rows.
+    the largest, and a null text as empty. A very long text is hashed whole, and shuffled only if
+    another has its hash. Other columns are ignored, and no rows give no rows.
     """
     return _verdicts(docs, normalise, content_hash).selectExpr(
         "identity.doc_id", "keep_id", "group_size", "kept", "lower(hex(sha256)) AS text_sha256"

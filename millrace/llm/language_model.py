@@ -181,7 +181,8 @@ def score_documents(
     ``train_tokens``, ``base_score`` (log10 probability under add-one unigrams), ``score`` (under
     the model) and ``perplexity``. Other columns are ignored. A null or empty text is one end mark.
     Repeated rows count and are scored each time, and a null id is passed on. With nothing to learn
-    from, every token is the one unknown token and scores are 0. No rows give no rows.
+    from, every token is the one unknown token and scores are 0. A very long text is counted and
+    scored whole by one task, in memory linear in its length. Nothing ties. No rows give no rows.
     """
     if order < 1 or deleted_one_in < 2:
         raise ValueError("order must be at least 1, and deleted_one_in at least 2")

@@ -132,7 +132,8 @@ class LanguageCentroids:
 
         A null text or one without a letter is nearest to "und" with score 0, as is every text if
         nothing was learned. Ties go to the first language in sorted order. Only the text is looked
-        at, so ids may be null or repeated and other columns are ignored. No rows give no rows.
+        at, so ids may be null or repeated and other columns are ignored. A very long text is
+        counted whole by one task, in memory linear in its length. No rows give no rows.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         scored = map_texts(

@@ -209,7 +209,9 @@ def mix_sources(
 
     A null source is a source of its own. A null or wordless text has size 0 and is never taken.
     Repeated rows are separate documents, and ids may be null. Other columns are only carried into
-    `Mix.documents`, whatever their names. No rows give an empty mix.
+    `Mix.documents`, whatever their names. Documents are laid out by a seeded hash, so that no size
+    or id ties, and a very long one simply spans many blocks. More than `MAX_SOURCES` sources are
+    refused. No rows give an empty mix.
     """
     listed = list(weights.values() if isinstance(weights, Mapping) else weights)
     if min(listed, default=-1) < 0 or scale < 0 or min(max_epochs, block_words, shard_blocks) < 1:

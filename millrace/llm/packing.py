@@ -141,7 +141,9 @@ def pack_documents(
     parallel from their lengths alone. The result does not depend on how the input is partitioned.
 
     A null or empty text is the end id alone. Repeated rows are packed each time, and a null id is
-    passed on. Other columns are ignored, and no rows give no pieces.
+    passed on. Pieces of equal length are placed in the order of their hashes. A very long text is
+    tokenised whole by one task, in time and memory linear in its length, and leaves it in pieces.
+    Other columns are ignored, and no rows give no pieces.
     """
     if min(window, pieces_per_group) < 1:
         raise ValueError("window and pieces_per_group must be at least 1")

@@ -63,6 +63,7 @@ def find_near_duplicates(
 
     A null or wordless text has fingerprint zero and is linked like any other. Exactly one row of
     each group is kept, also if its smallest id is repeated, and a null id counts as the largest.
+    A very long text is fingerprinted whole by one task, in time and memory linear in its length.
     Other columns are ignored, and no rows give no rows.
     """
     return _verdicts(docs, shingle_words, max_distance).selectExpr(

@@ -48,7 +48,9 @@ def elect(rows: DataFrame, group: str, narrow: bool = True) -> DataFrame:
 
 
 def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The elected documents with all their columns. Of rows equal in id and text, any one stays."""
-    rows = docs.select(identity(), F.struct("*").alias("row")).dropDuplicates(["identity"])
+    """The elected rows with all their columns. A hash of those picks among equal ids and texts."""
+    chosen = F.min_by("row", F.xxhash64(F.col("row").dropFields("text").cast("string")))
+    rows = docs.select(identity(), F.struct("*").alias("row"))
+    rows = rows.groupBy("identity").agg(chosen.alias("row"))
     kept = verdicts.where("kept").select("identity")
     return rows.join(kept.hint("merge"), "identity").select("row.*")

@@ -1,4 +1,6 @@
+import hashlib
 import re
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
@@ -6,12 +8,29 @@ from millrace.llm import jobs, sql, survivors
 from millrace.llm.exact import drop_exact_duplicates, find_exact_duplicates
 from millrace.llm.survivors import elect, identity
 from tests.comparing import assert_same_rows, plan_of, run_sql
-from tests.llm.samples import bag
+from tests.llm.samples import bag, frame, read_documents
 
 
-def test_the_job_matches_its_sql(spark, docs_dir):
-    expected = run_sql(sql.EXACT_DUPLICATE_GROUPS, docs_dir)
-    assert_same_rows(jobs.exact_duplicate_groups(spark, docs_dir), expected)
+def plain_groups(rows):
+    groups = defaultdict(list)
+    for doc_id, text, *_ in rows:
+        groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append(doc_id)
+    for text, ids in groups.items():
+        ids.sort(key=lambda doc_id: (doc_id is None, doc_id or 0))
+        digest = hashlib.sha256(text.encode()).hexdigest()
+        yield from [(doc_id, ids[0], len(ids), not at, digest) for at, doc_id in enumerate(ids)]
+
+
+def test_the_job_matches_its_sql_and_a_plain_dictionary(spark, docs_dir):
+    found = jobs.exact_duplicate_groups(spark, docs_dir).toArrow()
+    assert_same_rows(found, run_sql(sql.EXACT_DUPLICATE_GROUPS, docs_dir))
+    assert bag(map(dict.values, found.to_pylist())) == bag(plain_groups(read_documents(docs_dir)))
+
+
+def test_the_same_one_of_rows_equal_in_id_and_text_stays_in_any_order(spark):
+    rows = [(1, "same", "en", source) for source in ("a", "b", None)]
+    kept = [drop_exact_duplicates(frame(spark, own)).collect() for own in (rows, rows[::-1])]
+    assert kept[0] == kept[1] and len(kept[0]) == 1
 
 
 def test_texts_whose_hashes_collide_stay_apart(spark, odd_dir):

@@ -1,5 +1,7 @@
+import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -47,6 +49,44 @@ def test_a_language_in_two_scripts_gets_two_clusters_and_a_foreign_text_is_rejec
     np.testing.assert_array_equal(again.centroids, model.centroids)
 
 
+def plain_ngrams(text):
+    """Every run of one to three characters in a word, with a space for each of its edges."""
+    words = [f" {word} " for word in text.lower().split()]
+    runs = (w[at : at + n] for w in words for n in (1, 2, 3) for at in range(len(w) - n + 1))
+    return Counter(run for run in runs if run != " ")
+
+
+def unit(vector):
+    return Counter({gram: value / math.hypot(*vector.values()) for gram, value in vector.items()})
+
+
+def cosine(left, right):
+    return sum(value * right[gram] for gram, value in left.items())
+
+
+def test_scores_rejections_and_ties_match_plain_tf_idf(spark):
+    rng = random.Random(0)
+    known = {lang: [babble(rng, lang) for _ in range(5)] for lang in ("ab", "bcd")}
+    known["tie"] = known["ab"]
+    labelled = [(0, text, lang) for lang, texts in known.items() for text in texts]
+    in_texts = Counter(gram for _, text, _ in labelled for gram in plain_ngrams(text))
+
+    def vector(text):
+        rarity = {gram: math.log(16 / (1 + in_texts[gram])) for gram in plain_ngrams(text)}
+        return unit({g: (1 + math.log(n)) * (1 + rarity[g]) for g, n in plain_ngrams(text).items()})
+
+    centroids = {lang: unit(sum(map(vector, texts), Counter())) for lang, texts in known.items()}
+    texts = [babble(rng, letters) for letters in ("ab", "BCD", "abc", "ae")]
+    model = fit_languages(frame(spark, labelled), centroids_per_language=1)
+    found = sorted(model.classify(frame(spark, enumerate(texts))).collect())
+    for row, text in zip(found, texts, strict=True):
+        scores = {lang: cosine(vector(text), centroid) for lang, centroid in centroids.items()}
+        best = max(scores, key=scores.get)
+        edge = np.quantile([cosine(vector(own), centroids[best]) for own in known[best]], 0.01)
+        assert row[1:4] == (best, pytest.approx(scores[best]), scores[best] <= edge / 2)
+    assert (found[0].nearest, found[0].rejected, found[-1].rejected) == ("ab", False, True)
+
+
 def test_without_labels_nothing_is_determined(spark):
     docs = frame(spark, [(1, "some words")])
     assert fit_languages(docs).classify(docs).collect() == [(1, "und", 0, True, "und")]

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from millrace.llm import jobs
-from millrace.llm.mixing import mix_sources, permute
+from millrace.llm.mixing import _Schedule, mix_sources, permute
 from tests.comparing import plan_of
 from tests.llm.samples import bag, frame, read_documents, words_of
 
@@ -91,3 +91,21 @@ def test_each_key_selects_a_permutation(size):
 def test_useless_weights_are_refused(spark, weights):
     with pytest.raises(ValueError, match="weights"):
         mix_sources(frame(spark, []), weights)
+
+
+def test_the_slots_are_those_of_reading_each_source_epoch_after_epoch():
+    sizes, wanted, length = [100, 37, 0, 5, 64], [150, 74, 0, 3, 20], 8
+    schedule = _Schedule(np.array(sizes), np.array(wanted), length, shard_blocks=5, seed=1)
+    slots = np.hstack([schedule.slots(no) for no in range(schedule.shards)]).T.tolist()
+    assert sorted(row[0] * 5 + row[1] for row in slots) == list(range(len(slots)))
+    for source, (size, left) in enumerate(zip(sizes, wanted)):
+        own, epoch = iter(row[3:] for row in slots if row[2] == source), 0
+        while left:
+            unread = {at // length: min(length, size - at) for at in range(0, size, length)}
+            while unread and left:
+                found_epoch, block, filled = next(own)
+                assert unread[block] == max(unread.values())
+                assert (found_epoch, filled) == (epoch, min(unread.pop(block), left))
+                left -= filled
+            epoch += 1
+        assert next(own, None) is None

@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 
 import corpus_pipeline
-from millrace.sources.workspace import materialize
+from millrace.sources.workspace import materialize, shared_folder
 from tests.llm.samples import CLASHING, bag, frame, odd_rows, prose, words_of
 from tests.llm.test_packing import assert_gapless, plain_ids
 
@@ -35,8 +35,10 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark):
     assert_gapless(pieces, 2_048)
 
 
-def test_the_sample_documents_fill_their_sequences(spark, small_dir):
+def test_the_sample_documents_fill_their_sequences_and_only_those_stay(spark, small_dir):
+    before = len(shared_folder(spark).names())
     pieces = corpus_pipeline.run(spark, small_dir).drop("ids").collect()
+    assert len(shared_folder(spark).names()) == before + 1
     assert_gapless(pieces, 2_048)
     room = 2_048 * len({row.sequence_id for row in pieces})
     assert sum(row.length for row in pieces) > 0.97 * room > 0
