@@ -1,7 +1,8 @@
 """From raw documents to training sequences: filter, deduplicate twice, mix and pack.
 
 Every stage takes a session, the documents that the stage before it kept, and the input folder.
-All but the last return the columns of the documents.
+All but the last return the columns of the documents. Each reads whole texts of any length, carries
+further columns along whatever their names, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,28 +12,38 @@ from millrace.llm.exact import drop_exact_duplicates
 from millrace.llm.jobs import read_input, training_mix, training_sequences
 from millrace.llm.quality import drop_low_quality
 from millrace.llm.simhash import drop_near_duplicates
-from millrace.sources.workspace import materialize
+from millrace.sources.workspace import materialize_step, release
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a rule, null and empty texts among them."""
+    """Drop the documents that break a rule, null and empty texts among them.
+
+    No text is too long, a measure at its limit passes, and repeated rows all stay or all go.
+    """
     return drop_low_quality(docs)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of texts that differ at most in white space."""
+    """Keep one row, that with the smallest id, of texts that differ at most in white space.
+
+    A null text is empty, and a null id the largest. Of rows that tie, a hash picks exactly one.
+    """
     return drop_exact_duplicates(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of linked SimHash fingerprints."""
+    """Keep one row, that with the smallest id, of each group of linked SimHash fingerprints.
+
+    Wordless texts are one group, and a null id is the largest. Of rows that tie, a hash picks one.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each source its share of the words, by repeating, cutting and leaving out documents.
 
-    A document that is used twice gives two rows with its id. Wordless documents go.
+    A document that is used twice gives two rows with its id. Wordless documents go, a null source
+    is one of its own, and repeated rows are separate documents.
     """
     mixed = training_mix(docs).documents()
     if "n_chars" not in docs.columns:
@@ -41,7 +52,11 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence, its ids and their checksum."""
+    """One row per piece of a document, with its place in a sequence, its ids and their checksum.
+
+    A null or empty text is the end id alone, a long one fills whole sequences first, and repeated
+    rows are packed each time. Pieces of equal length go by their hashes. Further columns end here.
+    """
     return training_sequences(docs).pieces().withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -57,10 +72,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each reads the last one's result from Parquet.
 
-    Nulls, repeated rows and further columns are treated as each stage's operator says. If no
-    document is left, there are no pieces.
+    A stage's tables are freed as soon as the next one has stored its result. If no document is
+    left, there are no pieces.
     """
     docs = read_input(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs, earlier = materialize_step(stage, spark, docs, sf_dir), docs
+        release(earlier)
     return docs
