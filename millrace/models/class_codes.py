@@ -31,8 +31,12 @@ def _scores(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _weights(model: LogisticRegressionModel) -> np.ndarray:
-    """A column per class, with a row for each input and a last one for the intercept."""
-    return np.vstack([model.coefficientMatrix.toArray().T, model.interceptVector.toArray()])
+    """A column per class, with a row for each input and a last one for the intercept.
+
+    That is infinite if all rows have one class, and is then cut to a value that is as certain.
+    """
+    intercepts = model.interceptVector.toArray().clip(max=1e6)
+    return np.vstack([model.coefficientMatrix.toArray().T, intercepts])
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@
 
 import gzip
 import io
+import re
 from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO
 
@@ -18,9 +19,14 @@ _BUFFER_BYTES = 2**18
 _BATCH_ROWS, _BATCH_BYTES = 4_096, 8 * 2**20
 
 
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow knows as ``s3`` what Hadoop calls ``s3a``."""
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def _arrow_can_open(uri: str) -> bool:
     try:
-        system, path = fs.FileSystem.from_uri(uri)
+        system, path = _locate(uri)
         return system.get_file_info(path).is_file
     except (pa.ArrowException, OSError):
         return False
@@ -29,7 +35,7 @@ def _arrow_can_open(uri: str) -> bool:
 def _open(file: dict[str, pa.Scalar]) -> pa.NativeFile:
     if "content" in file:
         return pa.BufferReader(file["content"].as_buffer())
-    system, path = fs.FileSystem.from_uri(file["file_path"].as_py())
+    system, path = _locate(file["file_path"].as_py())
     return system.open_input_stream(path, compression=None)
 
 

@@ -57,7 +57,7 @@ def _branch(line: str, file: str, fields: StructType, layouts: Layouts) -> Colum
 
     # As an array's only element, the record is parsed once and not once for each field.
     parsed = F.transform(F.array(parse_record("record", StructType(declared))), in_table_order)
-    return F.when(F.ltrim("record", F.lit("﻿")) != line, parsed)
+    return F.when(F.ltrim("record", F.lit("\ufeff")) != line, parsed)
 
 
 def read_mapped_csv(

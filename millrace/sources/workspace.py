@@ -5,10 +5,10 @@ Everything goes to storage that all executors share, so losing an executor loses
 
 import logging
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
@@ -23,12 +23,24 @@ from millrace.sources.files import ScratchFolder, SharedPath
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_scratch_folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
-_of_this_step: ContextVar[list[DataFrame]] = ContextVar("scratch tables")
-
 log = logging.getLogger(__name__)
 
 
+class _Ledger(threading.local):
+    """The folders of the scratch tables that this thread made, and the tables of its open steps."""
+
+    def __init__(self):
+        self.folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+        self.steps: list[list[DataFrame]] = []
+
+    def __reduce__(self) -> tuple:
+        """Code that travels to tasks may mention `materialize`, and takes an empty ledger along."""
+        return type(self), ()
+
+
+_ledger = _Ledger()
+
+
 def shared_folder(spark: SparkSession) -> SharedPath:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -67,8 +79,9 @@ def materialize(df: DataFrame, options: Mapping[str, str] | None = None) -> Data
     with setting(df.sparkSession, _FREE_SHUFFLES_SETTING, "true"):
         df.write.options(**options or {}).parquet(f"{folder}/rows")
     stored = read_as(df.sparkSession, df.schema, f"{folder}/rows")
-    _scratch_folders[stored] = folder
-    _of_this_step.get([]).append(stored)
+    _ledger.folders[stored] = folder
+    if _ledger.steps:
+        _ledger.steps[-1].append(stored)
     return stored
 
 
@@ -78,18 +91,17 @@ def release(*tables: DataFrame) -> None:
     Any other DataFrame is left alone, also one that is derived from such a table.
     """
     for table in tables:
-        if folder := _scratch_folders.pop(table, None):
+        if folder := _ledger.folders.pop(table, None):
             folder.remove()
 
 
 def materialize_step(step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
     """Store what `step` returns, and free all scratch tables that it made on the way."""
-    on_the_way = []
-    token = _of_this_step.set(on_the_way)
+    _ledger.steps.append([])
     try:
         result = step(*arguments)
     finally:
-        _of_this_step.reset(token)
+        on_the_way = _ledger.steps.pop()
     stored = materialize(result)
     release(*on_the_way)
     return stored

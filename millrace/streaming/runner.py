@@ -4,13 +4,16 @@ Appended rows go to Spark's file sink. Keyed rows are upserted in Spark's state
 costs only the keys that it touches, and a run ends by publishing that store as a Parquet table.
 """
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from millrace.session import setting
 from millrace.sources.editions import Editions
 from millrace.sources.files import SharedPath
 from millrace.sources.tables import SCHEMAS
@@ -19,6 +22,8 @@ from millrace.sources.workspace import JobOutput, read_as
 # The most files in one micro-batch, which bounds the work that a stop can cost.
 FILES_PER_BATCH = 10_000
 
+_JVM_TRACE_SETTING = "spark.sql.pyspark.jvmStacktrace.enabled"
+
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet files of an input table as a stream, with its declared schema."""
@@ -48,6 +53,12 @@ def _run(output: JobOutput, sinks: Mapping[str, DataStreamWriter]) -> None:
             running.append(resumable.trigger(availableNow=True).start())
         for query in running:
             query.awaitTermination()
+    except StreamingQueryException as error:
+        # The message names the file that failed, but only the JVM's trace says what is wrong.
+        with setting(SparkSession.active(), _JVM_TRACE_SETTING, "true"):
+            for cause in re.findall("Caused by: .*", str(error))[-1:]:
+                error.add_note(cause)
+        raise
     finally:
         for query in running:
             query.stop()

@@ -265,7 +265,7 @@ def test_sales_files_are_loaded_once_each(spark, tmp_path):
     ingest.load_sales_files(spark, landing, output)
     rows = ingest.load_sales_files(spark, landing, output).collect()
     assert sorted(row.status for row in rows) == ["bad_date", "no_key", "no_measure", "ok"]
-    assert (date(2013, 1, 2), 0, 5, 7, 1.5, 2, "ok") in rows
+    assert (date(2013, 1, 2), 0, 5, 7, 1.5, 2, "ok", None) in rows
     quarantined = spark.read.parquet(f"{output}/sales").where("verdict = 'quarantine'").collect()
     assert "31.02.2013" in [row.sale_date for row in quarantined]
 

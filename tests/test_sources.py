@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import cloudpickle
 from pyspark.errors import AnalysisException, PySparkException
 
 from millrace.sources.csv_files import read_csv, write_csv
@@ -140,6 +141,12 @@ def test_a_step_leaves_only_its_result(spark):
     assert sorted(result.collect()) == sorted(given.collect())
 
 
+def test_code_that_mentions_scratch_tables_can_travel_to_tasks(spark):
+    held = materialize(spark.range(1))
+    cloudpickle.loads(cloudpickle.dumps(release))(held)
+    assert held.count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
