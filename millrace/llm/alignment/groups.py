@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from millrace.llm.alignment.vocabularies import Vocabulary, load_vocabulary, spells
-from millrace.llm.arrow import map_texts
+from millrace.llm.arrow import broadcast_object, map_texts
 from millrace.llm.words import from_bytes, offsets_of, to_bytes
 
 # More text at a time shares more words, and takes some forty times its size in memory.
@@ -146,7 +146,7 @@ class Alignment:
 
         Alignments are ten times the size of their texts, so this spares summaries a lot of copying.
         """
-        shared = self.texts.sparkSession.sparkContext.broadcast(self.aligner)
+        shared = broadcast_object(self.texts.sparkSession, self.aligner)
 
         def run(doc_ids: pa.Array, texts: pa.Array) -> Sequence:
             return work(doc_ids, shared.value.align(texts))

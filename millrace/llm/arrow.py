@@ -1,15 +1,32 @@
 """Running NumPy and Arrow code on a table of texts, a bounded amount of text at a time."""
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace.llm.words import SLICE_BYTES, slices
 
 
+class _WithClasses:
+    """Unpickles as the value that it wraps, together with the classes of this package in that."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of a bounded size. Spark alone would have executors import its class."""
+    return spark.sparkContext.broadcast(_WithClasses(value))
+
+
 def arrow_schema(columns: str) -> pa.Schema:
     """The Arrow schema of columns given as DDL."""
     return to_arrow_schema(StructType.fromDDL(columns))

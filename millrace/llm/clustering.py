@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.arrow import arrow_schema
+from millrace.llm.arrow import arrow_schema, broadcast_object
 from millrace.llm.shallot import BOUNDS, Centroids, exact, no_bounds
 from millrace.operators.tensors import to_tensor
 from millrace.sources.workspace import materialize, release
@@ -98,7 +98,7 @@ def _map_assigned(
     blocks: DataFrame, centroids: Centroids, work: Callable[..., list], columns: str
 ) -> DataFrame:
     """What `work` makes of the centroids, each block's row, its vectors and their new bounds."""
-    schema, shared = arrow_schema(columns), blocks.sparkSession.sparkContext.broadcast(centroids)
+    schema, shared = arrow_schema(columns), broadcast_object(blocks.sparkSession, centroids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch[at : at + 1] for batch in batches for at in range(len(batch))):

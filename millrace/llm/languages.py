@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.arrow import arrow_schema, map_texts
+from millrace.llm.arrow import arrow_schema, broadcast_object, map_texts
 from millrace.llm.words import offsets_of
 from millrace.sources.workspace import materialize
 
@@ -135,7 +135,7 @@ class LanguageCentroids:
         at, so ids may be null or repeated and other columns are ignored. A very long text is
         counted whole by one task, in memory linear in its length. No rows give no rows.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = broadcast_object(docs.sparkSession, self)
         scored = map_texts(
             docs.selectExpr("bigint(doc_id) doc_id", "string(text) text"),
             lambda ids, texts: [ids, *shared.value._nearest(texts)],

@@ -1,6 +1,10 @@
 import hashlib
 import math
+import pickle
+import subprocess
+import sys
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from millrace.llm import clustering, jobs
+from millrace.llm.arrow import broadcast_object
 from millrace.llm.clustering import cluster_vectors
 from millrace.llm.shallot import Centroids, exact, no_bounds
 from tests.llm.samples import bag
@@ -134,3 +139,11 @@ def test_bounds_and_the_shrinking_ball_spare_most_distances(monkeypatch):
     squares = ((vectors[:, None] - points) ** 2).sum(axis=2)
     searched = bounds["nearest"] != no_bounds(1)["nearest"]
     assert (bounds["second"] == np.argsort(squares, axis=1)[:, 1])[searched].all()
+
+
+def test_broadcast_centroids_load_where_the_package_cannot_be_imported():
+    session = SimpleNamespace(sparkContext=SimpleNamespace(broadcast=pickle.dumps))
+    sent = broadcast_object(session, Centroids(np.eye(2, dtype=int), np.eye(2, dtype=int)))
+    script = "import pickle, sys; sys.modules['millrace'] = None; "
+    script += "print(pickle.load(sys.stdin.buffer).distances([[3, 4]], [1]))"
+    assert subprocess.check_output([sys.executable, "-c", script], input=sent).strip() == b"[18]"
