@@ -4,6 +4,9 @@ The documents of each source are laid end to end and cut into blocks. Every outp
 many of its slots go to each source, and a pseudorandom permutation turns a source's next slots into
 block numbers. Slots and blocks then meet in a join. All of that runs on sizes and numbers; text is
 only moved when it is asked for. Nothing depends on how the input is partitioned.
+
+Sources may be as many as web domains, so they stay in a table. They are drawn in families of a
+bounded size, and the same draw then interleaves the families as if each were a source.
 """
 
 import math
@@ -19,24 +22,58 @@ from pyspark.sql import functions as F
 from millrace.llm.arrow import arrow_schema
 from millrace.llm.prefix_sums import sums_before
 from millrace.llm.words import BLANK_CHAR, WORD_CHAR, count_up, scramble
-from millrace.operators.sizing import shuffle_width
-from millrace.sources.workspace import materialize
+from millrace.operators.joins import HotKeys, sized_for_join
+from millrace.operators.ranking import Numbered, number_rows
+from millrace.operators.sizing import BROADCAST_ROWS, most_tasks, shuffle_width
+from millrace.sources.workspace import local_table, materialize
+
+Weights = Mapping[str | None, float] | Sequence[float]
+
+# The most sources that one draw chooses from. Two levels serve a million, and three a billion.
+FAMILY_SIZE = 1_024
 
-# One row per source is collected and broadcast, so more than this many are refused.
-MAX_SOURCES = 100_000
+# These tell the sources apart without a null, and sort the null source last.
+_NAME = ["unnamed", "name"]
 
-_SOURCES = "source string, source_no bigint, source_size bigint, target double"
 _SLOTS = "shard bigint, slot bigint, source_no bigint, epoch bigint, block bigint, filled bigint"
 
 
-def share_out(budget: Fraction, weights: Sequence[float], caps: Sequence[int]) -> list[Fraction]:
-    """Divide a budget by weight. What exceeds a cap is divided again among the others."""
-    shares, left = [Fraction(0)] * len(caps), sum(map(Fraction, weights))
-    weighted = [(at, Fraction(weight)) for at, weight in enumerate(weights) if weight]
-    for at, weight in sorted(weighted, key=lambda pair: caps[pair[0]] / pair[1]):
-        shares[at] = min(Fraction(caps[at]), budget * weight / left)
-        budget, left = budget - shares[at], left - weight
-    return shares
+def _weighted_sources(named: DataFrame, weights: Weights) -> Numbered:
+    """Each source's ``source_size`` and ``weight``, and its ``source_no`` in the order of names."""
+    totals = named.groupBy(_NAME).agg(F.sum("size").alias("source_size"))
+    sources, count = number_rows(totals, _NAME, "source_no")
+    if not isinstance(weights, Mapping):
+        turn = (F.col("source_no") % len(weights)).cast("int")
+        dealt = F.get(F.lit(list(map(float, weights))), turn)
+        return Numbered(sources.withColumn("weight", dealt), count)
+    records = [
+        {"unnamed": name is None, "name": name or "", "weight": float(weight)}
+        for name, weight in weights.items()
+    ]
+    given = sized_for_join(local_table(named.sparkSession, records), len(records))
+    return Numbered(sources.join(given, _NAME, "left").fillna(0.0, "weight"), count)
+
+
+def _target(sources: DataFrame, scale: float, max_epochs: int) -> Column:
+    """A source's share of the words by weight. What exceeds a cap goes to the others.
+
+    Each pass shares out what the full sources leave, which may fill further ones. It brings back
+    only integer sums for each distinct weight, so no order of summing can change the result.
+    """
+    cap, per_weight = F.col("source_size") * max_epochs, 0.0
+    while True:
+        share = F.col("weight") * per_weight
+        sums = sources.groupBy("weight").agg(
+            F.sum("source_size").alias("words"),
+            F.sum(F.when(cap <= share, cap).otherwise(0)).alias("given"),
+            F.count_if(cap > share).alias("unfilled"),
+        )
+        found = sums.collect()
+        left = sum(Fraction(scale) * row.words - row.given for row in found)
+        open_weight = sum(Fraction(row.weight) * row.unfilled for row in found)
+        if not open_weight or float(left / open_weight) <= per_weight:
+            return F.least(cap.cast("double"), share)
+        per_weight = float(left / open_weight)
 
 
 def permute(indices: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -123,6 +160,45 @@ class _Schedule:
         return [np.full(len(slot), shard), slot, source, epoch, block, np.minimum(left, length)]
 
 
+def _family_slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
+    """Give each family of sources shards of its own. Those of a large family go to many tasks."""
+    schema, tasks = arrow_schema(_SLOTS), most_tasks(sources)
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        for family, members, lanes, lane in rows:
+            numbers, sizes, wanted = (column.to_numpy() for column in members.values.flatten())
+            own_seed = seed + (family.as_py() << 32)
+            schedule = _Schedule(sizes, wanted, block_words, shard_blocks, own_seed)
+            for number in range(lane.as_py(), schedule.shards, lanes.as_py()):
+                shard, slot, member, *rest = schedule.slots(number)
+                yield pa.record_batch([shard, slot, numbers[member], *rest], schema=schema)
+
+    used = sources.where("wanted > 0").selectExpr("*", f"source_no DIV {FAMILY_SIZE} AS family")
+    shards = F.ceil(F.sum("wanted") / (block_words * shard_blocks))
+    families = used.groupBy("family").agg(
+        F.expr("sort_array(collect_list(struct(source_no, source_size, wanted))) AS members"),
+        F.least(shards, F.lit(tasks)).alias("lanes"),
+    )
+    work = families.selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
+    return work.repartitionById(tasks, F.expr("int(family + lane)")).mapInArrow(draw, _SLOTS)
+
+
+def _slots(sources: Numbered, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
+    """Fill the slots of all shards with the words that are ``wanted`` of each source."""
+    drawn = _family_slots(sources.rows, block_words, shard_blocks, seed)
+    if sources.count <= FAMILY_SIZE:
+        return drawn
+    place = f"source_no DIV {FAMILY_SIZE} AS family", f"shard * {shard_blocks} + slot AS turn"
+    queued = materialize(drawn.selectExpr("* EXCEPT (shard, slot)", *place))
+    # A family counts as a source of one word, so that its epochs number its turns.
+    turns = queued.groupBy("family").count()
+    families = turns.selectExpr("family AS source_no", "1L AS source_size", "count AS wanted")
+    above = _slots(Numbered(families, -(-sources.count // FAMILY_SIZE)), 1, shard_blocks, seed + 1)
+    places = above.selectExpr("shard", "slot", "source_no AS family", "epoch AS turn")
+    return places.join(queued.hint("merge"), ["family", "turn"]).drop("family", "turn")
+
+
 def _key(seed: int) -> Column:
     """Identifies a document, and sorts documents at random.
 
@@ -184,16 +260,17 @@ class Mix:
         return blocks.selectExpr("* EXCEPT (parts)", "parts.doc_id doc_ids", "parts.text texts")
 
 
-def _source_sizes(sized: DataFrame) -> dict[str | None, int]:
-    totals = sized.groupBy("key.source").sum("size").limit(MAX_SOURCES + 1).collect()
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"there are more than {MAX_SOURCES} sources")
-    return dict(sorted(totals, key=lambda row: (row[0] is None, row[0])))
+def _with_sources(named: DataFrame, sources: Numbered) -> DataFrame:
+    """Give each document the number, size and target of its source, in place of the name."""
+    table = sources.rows.select(*_NAME, "source_no", "source_size", "target")
+    if sources.count <= BROADCAST_ROWS:
+        return named.join(F.broadcast(table), _NAME).drop(*_NAME)
+    return HotKeys.of(named, *_NAME, salt_by="key").join(named, table, _NAME).drop(*_NAME)
 
 
 def mix_sources(
     docs: DataFrame,
-    weights: Mapping[str | None, float] | Sequence[float],
+    weights: Weights,
     scale: float = 1.0,
     max_epochs: int = 2,
     block_words: int = 1_024,
@@ -210,41 +287,26 @@ def mix_sources(
     A null source is a source of its own. A null or wordless text has size 0 and is never taken.
     Repeated rows are separate documents, and ids may be null. Other columns are only carried into
     `Mix.documents`, whatever their names. Documents are laid out by a seeded hash, so that no size
-    or id ties, and a very long one simply spans many blocks. More than `MAX_SOURCES` sources are
-    refused. No rows give an empty mix.
+    or id ties, and a very long one simply spans many blocks. There may be any number of sources.
+    No rows give an empty mix.
     """
     listed = list(weights.values() if isinstance(weights, Mapping) else weights)
     if min(listed, default=-1) < 0 or scale < 0 or min(max_epochs, block_words, shard_blocks) < 1:
         raise ValueError("weights and scale must be given and not negative, and sizes at least 1")
-    spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(f"{WORD_CHAR}+")), F.lit(0)).cast("bigint")
     sized = materialize(docs.select(_key(seed), size.alias("size")))
 
-    by_source = _source_sizes(sized)
-    names, sizes = list(by_source), list(by_source.values())
-    if not isinstance(weights, Mapping):
-        weights = {name: listed[at % len(listed)] for at, name in enumerate(names)}
-    caps = [max_epochs * size for size in sizes]
-    targets = share_out(Fraction(scale) * sum(sizes), [weights.get(n, 0) for n in names], caps)
-    columns = [names, range(len(names)), sizes, list(map(float, targets))]
-    sources = spark.createDataFrame(pa.table(columns, schema=arrow_schema(_SOURCES)))
+    named = sized.selectExpr("*", "key.source IS NULL unnamed", "coalesce(key.source, '') name")
+    weighted, count = _weighted_sources(named, weights)
+    targets = weighted.withColumn("target", _target(weighted, scale, max_epochs))
+    sources = Numbered(targets.withColumn("wanted", F.rint("target").cast("bigint")), count)
 
     stretch = F.shiftright("key.rank", 62 - shuffle_width(docs).bit_length())
-    known = sized.join(F.broadcast(sources), F.col("key.source").eqNullSafe(F.col("source")))
-    in_line = known.withColumn("stretch", stretch)
+    in_line = _with_sources(named, sources).withColumn("stretch", stretch)
     laid = sums_before(in_line, "source_no", "stretch", ["key"], {"first": F.col("size")})
     placed = materialize(laid.withColumn("row_no", F.monotonically_increasing_id()))
 
-    wanted = np.array(list(map(round, targets)), np.int64)
-    schedule = _Schedule(np.array(sizes, np.int64), wanted, block_words, shard_blocks, seed)
-    schema = arrow_schema(_SLOTS)
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard in batch["id"].to_pylist():
-                yield pa.record_batch(schedule.slots(shard), schema=schema)
-
-    slots = spark.range(schedule.shards).mapInArrow(draw, _SLOTS)
+    slots = _slots(sources, block_words, shard_blocks, seed)
     spanned = F.expr(f"sequence(first DIV {block_words}, (first + size - 1) DIV {block_words})")
     blocks = placed.where("size > 0").withColumn("block", F.explode(spanned))
     pieces = blocks.join(slots.hint("merge"), ["source_no", "block"]).selectExpr(

@@ -1,11 +1,13 @@
+import math
 import random
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from millrace.llm import jobs
+from millrace.llm import jobs, mixing
 from millrace.llm.mixing import _Schedule, mix_sources, permute
+from millrace.operators import joins
 from tests.comparing import plan_of
 from tests.llm.samples import bag, frame, read_documents, words_of
 
@@ -16,27 +18,63 @@ def plain_targets(sizes):
     while True:
         free = {name: weight for name, weight in weights.items() if name not in capped}
         budget = 1.5 * sum(sizes.values()) - sum(capped.values())
-        targets = {name: budget * weight / sum(free.values()) for name, weight in free.items()}
+        total = sum(free.values())
+        targets = {name: budget * weight / total for name, weight in free.items()}
         over = {name: 2 * sizes[name] for name in free if targets[name] > 2 * sizes[name]}
         if not over:
             return targets | capped
         capped |= over
 
 
-def test_every_source_gives_its_target(spark, docs_dir):
-    docs = [(row[0], len(words_of(row[1])), row[3]) for row in read_documents(docs_dir)]
-    found, sizes, taken = jobs.source_mix(spark, docs_dir).collect(), Counter(), Counter()
-    assert bag((row.doc_id, row.size, row.source) for row in found) == bag(docs)
+def assert_targets_are_met(found):
+    sizes, taken = Counter(), Counter()
     for row in found:
         sizes[row.source] += row.size
         taken[row.source] += row.taken
     targets = plain_targets(sizes)
     for row in found:
         assert row.source_size == sizes[row.source]
-        assert row.target == pytest.approx(targets[row.source])
+        assert math.isclose(row.target, targets[row.source])
         assert 0 <= row.taken <= 2 * row.size and abs(taken[row.source] - row.target) <= 0.5
 
 
+def test_every_source_gives_its_target(spark, docs_dir):
+    docs = [(row[0], len(words_of(row[1])), row[3]) for row in read_documents(docs_dir)]
+    found = jobs.source_mix(spark, docs_dir).collect()
+    assert bag((row.doc_id, row.size, row.source) for row in found) == bag(docs)
+    assert_targets_are_met(found)
+
+
+def test_sources_can_be_nearly_as_many_as_documents(spark):
+    docs = spark.range(102_000).selectExpr(
+        "id doc_id", "repeat('word ', int(id % 7)) text", "string(greatest(id, 1000)) source"
+    )
+    found = jobs.training_mix(docs).usage().collect()
+    assert len(found) == 102_000 and len({row.source for row in found}) == 101_000
+    assert_targets_are_met(found)
+
+
+def test_families_of_sources_are_interleaved_without_gaps(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "FAMILY_SIZE", 4)
+    rng, names = random.Random(0), [None, "", *(f"site {no:02d}" for no in range(27))]
+    sources = ["hot" if no % 3 == 0 else rng.choice(names) for no in range(600)]
+    rows = [(no, "word " * rng.randrange(60), None, name) for no, name in enumerate(sources)]
+
+    def draw(docs):
+        return mix_sources(docs, jobs.SOURCE_WEIGHTS, 1.5, block_words=8, shard_blocks=200)
+
+    mix = draw(frame(spark, rows))
+    assert_targets_are_met(mix.usage().collect())
+    blocks = sorted(mix.blocks().collect())
+    assert [block[:2] for block in blocks] == [divmod(at, 200) for at in range(len(blocks))]
+    whole, early = (Counter(b.source for b in blocks[: len(blocks) // parts]) for parts in (1, 2))
+    assert len(whole) == 30 and all(0.25 < early[name] / whole[name] < 0.75 for name in whole)
+
+    monkeypatch.setattr(mixing, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 50)
+    assert sorted(draw(frame(spark, rows[::-1]).repartition(3)).blocks().collect()) == blocks
+
+
 def test_blocks_and_documents_hold_the_words_that_were_drawn(spark, configure):
     rng = random.Random(0)
     rows = [
