@@ -22,6 +22,7 @@ from millrace.llm.quality import judge_quality
 from millrace.llm.simhash import find_near_duplicates
 from millrace.llm.substrings import remove_repeats
 from millrace.llm.warc.pages import archive_pages, archived_pages
+from millrace.llm.warc.restoring import restore_pages
 from millrace.sources.workspace import JobOutput
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -156,8 +157,14 @@ def web_archive_round_trip(
     return archived_pages(spark, folder)
 
 
+def restored_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the WARC archives below `data_dir` as a table of pages, with all revisits filled in."""
+    return restore_pages(spark, data_dir)
+
+
 JOBS = (
     web_archive_round_trip,
+    restored_pages,
     page_main_texts,
     language_predictions,
     quality_verdicts,

@@ -17,6 +17,7 @@ from millrace.llm import jobs, survivors
 from millrace.llm.warc.pages import archive_pages, archived_pages
 from millrace.llm.warc.reading import read_chunks, read_records
 from millrace.llm.warc.records import chunk_rows, compressed_record
+from millrace.llm.warc.restoring import restore_pages
 from millrace.operators import joins
 from millrace.sources import byte_streams
 from tests.llm.samples import bag
@@ -96,10 +97,26 @@ def test_odd_pages_make_valid_archives_and_come_back(spark, tmp_path, least):
         assert fields["WARC-Payload-Digest"] == f"sha1:{sha1(payload)}"
 
 
+def test_restored_pages_are_those_that_were_archived(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+    rows = [*jobs.read_input(spark, small_dir, "pages").collect(), *odd_pages()[:-1]]
+    rows += [(no, "u", "copy") for no in range(150)] + [(7, "u", "a" + "😀" * 50_000)] * 2
+    archive_pages(spark.createDataFrame(rows, PAGES), f"{tmp_path}/archives")
+    expected = [(page_id, url or "about:blank", html or "") for page_id, url, html in rows]
+    assert bag(jobs.restored_pages(spark, tmp_path).collect()) == bag(expected)
+
+
+def test_lost_originals_and_other_encodings_are_marked_in_restored_pages(spark, tmp_path):
+    latin = b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 4\r\n\r\ncaf\xe9\r\n\r\n"
+    (tmp_path / "plain.warc").write_bytes(FOREIGN + latin)
+    assert {row.html for row in restore_pages(spark, tmp_path).collect()} == {None, "caf\ufffd"}
+
+
 def test_no_pages_give_no_records_and_nothing_is_overwritten(spark, tmp_path):
     pages = spark.createDataFrame([], PAGES)
     archive_pages(pages, f"{tmp_path}/archives")
     assert archived_pages(spark, f"{tmp_path}/archives").collect() == []
+    assert restore_pages(spark, f"{tmp_path}/archives").collect() == []
     with pytest.raises(FileExistsError):
         archive_pages(pages, f"{tmp_path}/archives")
 
