@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators.joins import HotKeys
 from millrace.plans.retail.rules import MONTH, SHOP
 from millrace.sources.tables import read_table
+from millrace.sources.workspace import materialize
 
 _MATCH = [SHOP, "merge_into", "match_kind"]
 
@@ -12,7 +14,8 @@ _MATCH = [SHOP, "merge_into", "match_kind"]
 def name_matches(shops: DataFrame) -> DataFrame:
     """Each two shops whose names have the same words, or the same but for one more at the end.
 
-    Words are runs of letters and digits, in lower case. Both kinds of match are one equi-join.
+    Words are runs of letters and digits, in lower case. Both kinds of match are one equi-join, in
+    which words that very many names share are split over several tasks.
     """
     words = F.regexp_extract_all("shop_name", F.lit(r"[\p{L}\p{Nd}]+"), 0)
     named = shops.select(SHOP, F.transform(words, lambda word: F.lower(word)).alias("words"))
@@ -22,7 +25,8 @@ def name_matches(shops: DataFrame) -> DataFrame:
         """stack(2, 'same_words', words, 'extra_word', slice(words, 1, size(words) - 1))
             AS (match_kind, words)""",
     )
-    matched = named.join(forms, "words").where(f"match_kind = 'extra_word' OR {SHOP} < other")
+    met = HotKeys.of(forms, "words", salt_by="other").join(forms, named, ["words"], "inner")
+    matched = met.where(f"match_kind = 'extra_word' OR {SHOP} < other")
     ordered = F.least(SHOP, "other"), F.greatest(SHOP, "other")
     return matched.select(*ordered, "match_kind").toDF(*_MATCH)
 
@@ -34,11 +38,11 @@ def duplicate_shop_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     with nothing dropped or merged, and they never decide a match.
     """
     months = read_table(spark, data_dir, "daily_sales").groupBy(SHOP, MONTH).count()
-    sides = name_matches(read_table(spark, data_dir, "shops")).selectExpr(
-        "*", f"explode(array({SHOP}, merge_into)) AS side"
-    )
+    matches = materialize(name_matches(read_table(spark, data_dir, "shops")))
+    sides = matches.selectExpr("*", f"explode(array({SHOP}, merge_into)) AS side")
     monthly = (
-        sides.join(months.withColumnRenamed(SHOP, "side"), "side", "left")
+        HotKeys.of(sides, "side", salt_by=f"{SHOP}, merge_into")
+        .join(sides, months.withColumnRenamed(SHOP, "side"), ["side"])
         .groupBy(*_MATCH, MONTH)
         .agg(
             F.expr(f"sum(count) FILTER (WHERE side = {SHOP}) AS own"),

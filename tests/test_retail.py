@@ -239,6 +239,18 @@ def test_shop_names_match_by_their_words_and_are_not_chained(spark, tmp_path):
     ]
 
 
+def test_a_name_that_many_shops_extend_is_split_and_loses_no_match(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
+    names = ["Юг ТЦ"] * 3 + [f"Юг ТЦ {no}" for no in range(40)] + ["Север"]
+    sales = [(None, shop % 3, shop % 7, 1, None, None) for shop in range(30)]
+    folder = awkward.write_tables(tmp_path, shops=list(enumerate(names)), daily_sales=sales)
+    found = duplicates.duplicate_shop_candidates(spark, folder)
+    matches = duplicates.name_matches(read_table(spark, folder, "shops"))
+    assert "_salt" in plan_of(matches) and "_salt" in plan_of(found)
+    assert found.count() == 3 + 3 * 40
+    assert_same_rows(found, run_sql(sql.DUPLICATE_SHOP_CANDIDATES, folder))
+
+
 def test_deliveries_add_up_in_any_order_and_count_once(spark, awkward_dir, tmp_path):
     sales = read_table(spark, awkward_dir, "daily_sales")
     for part in (2, 0, 2, 1):
