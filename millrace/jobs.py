@@ -80,7 +80,10 @@ JOBS = (
     comparison.forecast_model_comparison,
     # Tables of your own
     table_classification.classify_stored_table,
+    table_classification.classify_with_saved_model,
     table_classification.feature_table_classification,
+    table_classification.saved_classifier_scoring,
+    table_classification.last_month_class_scores,
     table_scoring.score_stored_table,
     pivots.pivot_stored_table,
     pivots.table_period_pivot,

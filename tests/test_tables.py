@@ -14,14 +14,24 @@ from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import functions as F
 
 from millrace.cli import main
+from millrace.models.classifiers import ClassProblem
 from millrace.models.linear_files import load_linear, save_linear
 from millrace.models.refit import NothingToFit, refit_best
+from millrace.models.table_classifier import TableClassifier
+from millrace.operators.confusion import class_scores, confusion_counts
 from millrace.operators.model_files import score_with_model
 from millrace.operators.pivoting import pivot_periods
 from millrace.plans.tables import pivots, sql
-from millrace.plans.tables.classification import classify_table, feature_table_classification
+from millrace.plans.tables.classification import (
+    CLASSIFIERS,
+    classify_table,
+    feature_table_classification,
+    last_month_class_scores,
+    saved_classifier_scoring,
+    tune_classifier,
+)
 from millrace.sources.workspace import JobOutput
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, plan_of, run_sql
 
 
 def test_any_estimator_is_tuned_on_the_validation_rows_and_refitted_on_both(spark):
@@ -90,6 +100,63 @@ def test_a_stored_table_is_classified_from_the_command_line(spark, signs, tmp_pa
     assert settings["defaults"] > settings["maxDepth=0"]
     assert scores.n_rows == 120 and scores.accuracy > 0.8
 
+    options = f"--input {tmp_path}/signs.parquet --output {tmp_path}/later --label kind"
+    main(["classify_with_saved_model", *options.split(), "--model-dir", f"{tmp_path}/out/model"])
+    first, later = (pq.read_table(tmp_path / run / "predictions") for run in ("out", "later"))
+    unseen = later.filter([name in ("test", None) for name in later["set"].to_pylist()])
+    assert_same_rows(unseen, first)
+    assert sum(pq.read_table(tmp_path / "later/class_scores")["n_actual"].to_pylist()) == 300
+
+
+@pytest.mark.parametrize(
+    ("kind", "setting"),
+    [("perceptron", {"layers": [4, 3, 2], "maxIter": 5}), ("forest", {"numTrees": 3})],
+)
+def test_a_loaded_classifier_finds_and_checks_its_features(spark, signs, tmp_path, kind, setting):
+    table, output = spark.createDataFrame(signs), JobOutput(spark, "test", tmp_path)
+    table = table.withColumn("features", F.expr("IF(prediction % 50 > 0, features, NULL)"))
+    named = ["features", "a.b"], "kind", "set"
+    tuned = tune_classifier(table, *named, 2, CLASSIFIERS[kind](), [setting], output)
+    loaded = TableClassifier.load(spark, output.path("model"))
+    expected = tuned.classify(table).toArrow()
+    found = loaded.classify(table.select("set", "kind", "features", "`a.b`", "prediction"))
+    assert "Exchange" not in plan_of(found)
+    assert_same_rows(found.toArrow().select(expected.column_names), expected)
+
+    def chances(array):
+        row = spark.sql(f"SELECT 1 AS `a.b`, CAST({array} AS array<int>) AS features")
+        return loaded.classify(row).first().probabilities
+
+    assert chances("NULL") == chances("array(0, 0, 0)") != chances("array(-3, 0, 0)")
+    with pytest.raises(Exception, match="features must hold 3 values"):
+        chances("array(0, 0)")
+    with pytest.raises(ValueError, match="lacks the columns: a.b"):
+        loaded.classify(table.drop("a.b"))
+    with pytest.raises(FileNotFoundError, match="no classifier"):
+        TableClassifier.load(spark, tmp_path)
+
+
+def test_class_scores_count_missing_predictions_as_wrong(spark):
+    rows = "(1, 'a', 'a'), (1, 'a', 'a'), (1, 'a', 'b'), (1, 'a', NULL), (1, 'c', 'a')"
+    table = spark.sql(f"VALUES {rows}, (1, NULL, 'a'), (NULL, 'b', 'b')").toDF("x.y", "p", "actual")
+
+    def scores(df):
+        counts = confusion_counts(df, F.col("p"), F.col("actual"), ["x.y"])
+        return set(class_scores(counts).collect())
+
+    assert scores(table) == {
+        (1, "a", 4, 3, 2, 2 / 3, 1 / 2, 4 / 7),
+        (1, "b", 0, 1, 0, 0, None, 0),
+        (1, "c", 1, 0, 0, None, 0, 0),
+        (None, "b", 1, 1, 1, 1, 1, 1),
+    }
+    assert scores(table.limit(0)) == set()
+
+
+def test_the_yardstick_of_demand_classes_matches_its_sql(spark, data_dir):
+    expected = run_sql(sql.LAST_MONTH_CLASS_SCORES, data_dir)
+    assert_same_rows(last_month_class_scores(spark, data_dir), expected)
+
 
 def test_demand_classes_beat_their_shares(spark, small_dir, panel_dir, tmp_path):
     found = feature_table_classification(spark, small_dir, tmp_path, panel_dir).toPandas()
@@ -109,10 +176,30 @@ def test_demand_classes_beat_their_shares(spark, small_dir, panel_dir, tmp_path)
     assert settings[found.setting[0]] == found.valid_accuracy[0] == max(settings.values())
 
 
+def test_every_month_is_scored_from_saved_files(spark, small_dir, panel_dir, tmp_path, monkeypatch):
+    found = saved_classifier_scoring(spark, small_dir, tmp_path, panel_dir)
+    key = ["date_block_num", "shop_id", "item_id", "id"]
+    rows = found.toPandas().sort_values(key)
+    panel = spark.read.parquet(panel_dir).toArrow().to_pandas().sort_values(key)
+    saved = TableClassifier.load(spark, f"{tmp_path}/model")
+    (regression,), x = saved.model.stages, panel[list(saved.widths)].fillna(0).to_numpy(float)
+    odds = np.exp(x @ regression.coefficientMatrix.toArray().T + list(regression.interceptVector))
+    np.testing.assert_allclose(np.stack(rows.probabilities), odds / odds.sum(axis=1)[:, None])
+
+    known = rows[rows.date_block_num < 34]
+    right = (known.actual == known.predicted).groupby(known.date_block_num).sum().to_dict()
+    scores = spark.read.parquet(f"{tmp_path}/class_scores")
+    assert dict(scores.groupBy("date_block_num").sum("n_right").collect()) == right
+    monkeypatch.delattr(ClassProblem, "tune")
+    again = saved_classifier_scoring(spark, small_dir, None, panel_dir, f"{tmp_path}/model")
+    assert_same_rows(again, found)
+
+
 def test_without_a_validation_month_nothing_is_classified(spark, small_dir, panel_dir, tmp_path):
     for month in ("date_block_num=12", "date_block_num=33"):
         (tmp_path / month).symlink_to(f"{panel_dir}/{month}")
-    assert feature_table_classification(spark, small_dir, None, tmp_path).collect() == []
+    for job in (feature_table_classification, saved_classifier_scoring):
+        assert job(spark, small_dir, None, tmp_path).collect() == []
 
 
 def test_a_model_file_gives_the_matrix_product_and_skips_odd_rows(spark, tmp_path):
