@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.survivors import attach, numbered
+from millrace.llm.warc.bodies import decoded_body
 from millrace.llm.warc.pages import PAGE_ID_FIELD
 from millrace.llm.warc.records import CHUNK_BYTES, chunk_rows
 from millrace.operators.joins import broadcast_if_small
@@ -18,10 +19,10 @@ _PAYLOADS = "record_id string, fields map<string, string>, payload binary"
 def _whole_payloads(stream: BinaryIO) -> Iterator[tuple]:
     """A record's chunks follow each other in its file, so joining them takes no shuffle."""
     chunks = []
-    for record_id, _, data, _, _, is_last, fields, _ in chunk_rows(stream, CHUNK_BYTES):
+    for record_id, _, data, _, _, is_last, fields, http_header in chunk_rows(stream, CHUNK_BYTES):
         chunks.append(data)
         if is_last:
-            yield record_id, fields, b"".join(chunks)
+            yield record_id, fields, decoded_body(http_header, b"".join(chunks))
             chunks = []
 
 
@@ -29,8 +30,9 @@ def restore_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The ``page_id``, ``url`` and ``html`` of every response and revisit below `folder`.
 
     A revisit gets the HTML of the response that it refers to, in whichever file that lies, or null
-    if there is none. Payloads are read as they were transferred and as UTF-8, with U+FFFD for other
-    bytes. A page is one cell, so its task holds it whole; `read_chunks` serves longer payloads.
+    if there is none. Payloads are unpacked and read in their charset by `decoded_body`, and are
+    null where that fails. A page is one cell, so its task holds it whole; `read_chunks` serves
+    longer payloads.
 
     A record without a page id gets null, a repeated record gives a row each time, and an empty
     payload gives empty HTML. No records give no rows.
@@ -40,7 +42,7 @@ def restore_pages(spark: SparkSession, folder: str) -> DataFrame:
         "fields['warc-target-uri'] url",
         "fields['warc-type'] record_type",
         "IF(record_type = 'revisit', fields['warc-refers-to'], record_id) original_id",
-        "make_valid_utf8(string(payload)) html",
+        "string(payload) html",
     )
     records = numbered(described.where("record_type IN ('response', 'revisit')"))
     responses = records.where("record_type = 'response'")
