@@ -190,3 +190,27 @@ def cluster_vectors(vectors: DataFrame, seeds: np.ndarray, rounds: int = 10) ->
     members = materialize(_map_assigned(blocks, centroids, _members, _MEMBERS))
     release(blocks)
     return Clustering(members, _clusters(members, centroids.points))
+
+
+def stored_centroids(clusters: DataFrame) -> np.ndarray:
+    """The centroids of a table of `Clustering.clusters`, such as seed further rounds.
+
+    A table that lacks a cluster or holds one twice is refused, as numbers would shift.
+    """
+    rows = clusters.select("cluster", "centroid").orderBy("cluster").take(MAX_CLUSTERS + 1)
+    if [number for number, _ in rows] != list(range(min(len(rows), MAX_CLUSTERS))):
+        raise ValueError(f"clusters must be numbered from 0 without gaps, {MAX_CLUSTERS} at most")
+    return np.array([centroid for _, centroid in rows], np.int64)
+
+
+def assign_vectors(vectors: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The ``vec_id``, nearest ``cluster`` and squared ``distance`` of new vectors, or of a stream.
+
+    The `clusters` of an earlier run stay where they are, and nothing is stored or shuffled. Ties,
+    nulls, repeated rows and other columns fare as in `cluster_vectors`. No clusters are an error.
+    """
+    points = stored_centroids(clusters)
+    if not len(points):
+        raise ValueError("there are no clusters to assign the vectors to")
+    centroids = Centroids(exact(points), exact(points))
+    return _map_assigned(_blocks(vectors, points.shape[1]), centroids, _members, _MEMBERS)

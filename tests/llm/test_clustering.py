@@ -15,8 +15,9 @@ from hypothesis import strategies as st
 
 from millrace.llm import clustering, jobs
 from millrace.llm.arrow import broadcast_object
-from millrace.llm.clustering import cluster_vectors
+from millrace.llm.clustering import assign_vectors, cluster_vectors, stored_centroids
 from millrace.llm.shallot import Centroids, exact, no_bounds
+from tests.comparing import plan_of
 from tests.llm.samples import bag
 
 
@@ -109,6 +110,31 @@ def test_blocks_and_partitions_change_nothing_and_only_the_result_stays(spark, m
     assert len(set(shared.iterdir()) - before) == 1
 
 
+def test_stored_clusters_take_new_vectors_and_seed_further_rounds(spark, tmp_path):
+    values = np.random.default_rng(0).integers(-4, 5, (200, 2))
+    table = pa.table({"vec_id": [None, *range(199)], "vector": values.tolist()})
+    pq.write_to_dataset(table.append_column("cluster", table["vec_id"]), tmp_path / "new")
+    earlier, new = spark.createDataFrame(table[:80]), spark.read.parquet(f"{tmp_path}/new")
+    cluster_vectors(earlier, values[:5], rounds=1).clusters.write.parquet(f"{tmp_path}/clusters")
+    clusters = spark.read.parquet(f"{tmp_path}/clusters")
+    centroids = plain_round(values[:80].tolist(), values[:5].tolist())
+    expected = bag((no, *plain_nearest(own, centroids)) for no, own, _ in new.collect())
+    assigned = assign_vectors(new, clusters)
+    assert bag(assigned.collect()) == expected and "Exchange" not in plan_of(assigned)
+    assert assign_vectors(new.limit(0), clusters).collect() == []
+
+    arriving = spark.readStream.schema(new.schema).parquet(f"{tmp_path}/new")
+    sink = assign_vectors(arriving, clusters).writeStream.trigger(availableNow=True)
+    sink.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+    assert bag(spark.read.parquet(f"{tmp_path}/out").collect()) == expected
+
+    moved_on = cluster_vectors(new, stored_centroids(clusters), rounds=1).clusters
+    assert stored_centroids(moved_on).tolist() == plain_round(values.tolist(), centroids)
+    for damaged in (clusters.where("cluster != 2"), clusters.union(clusters), clusters.limit(0)):
+        with pytest.raises(ValueError, match="clusters"):
+            assign_vectors(new, damaged)
+
+
 @given(st.integers(0, 2**32), st.integers(1, 12), st.sampled_from([2, 5, 1_000, 2**62]))
 @settings(deadline=None, database=None)
 def test_the_search_equals_comparing_all_centroids_in_every_round(seed, count, span):
