@@ -1,7 +1,15 @@
 """Every job that can be run from the command line."""
 
 from millrace.plans.forecast import boosted, comparison, linear, matrix, recurrent, replay, windows
-from millrace.plans.images import augmentation, classification, codes, datasets, stored_networks
+from millrace.plans.images import (
+    augmentation,
+    classification,
+    codes,
+    datasets,
+    label_audit,
+    saved_models,
+    stored_networks,
+)
 from millrace.plans.retail import (
     audit,
     calendar_months,
@@ -134,6 +142,10 @@ JOBS = (
     codes.unsupervised_code_probe,
     codes.supervised_code_probe,
     codes.code_probe_comparison,
+    saved_models.classify_new_images,
+    saved_models.saved_colour_classifier_scoring,
+    saved_models.saved_coder_scoring,
+    label_audit.suspect_image_labels,
     stored_networks.convnet_image_scoring,
     stored_networks.convnet_evaluation,
     stored_networks.autoencoder_image_coding,
@@ -145,4 +157,5 @@ JOBS = (
     corpus_streams.stream_corpus_alignment,
     run_streams.stream_training_monitor,
     image_streams.stream_image_scoring,
+    image_streams.stream_image_classification,
 )

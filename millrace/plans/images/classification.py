@@ -2,8 +2,7 @@
 
 from fractions import Fraction
 
-import numpy as np
-from pyspark.ml import Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +10,10 @@ from pyspark.sql import functions as F
 from millrace.functions.images import scaled_pixels
 from millrace.functions.scores import accuracy
 from millrace.models.classifiers import ClassProblem, Perceptron
-from millrace.models.image_features import describe
-from millrace.operators.tensors import map_tensors
 from millrace.plans.images.augmentation import COPIES, augment
 from millrace.plans.images.coding import label_loss
 from millrace.plans.images.datasets import CLASSES, COLOUR, GREY, SEED, split_images
+from millrace.plans.images.trained import ImageClassifier, with_features
 from millrace.sources.workspace import JobOutput, materialize, release
 
 # The colour classifier's hidden units, and its L-BFGS iterations between two looks at its accuracy.
@@ -27,16 +25,6 @@ PENALTIES = ({"regParam": 0.001}, {"regParam": 0.01}, {"regParam": 0.1})
 GREY_FOR_TUNING = GREY._replace(shares={"valid": Fraction(1, 5)}, rest="train")
 
 
-def _described(images: DataFrame) -> DataFrame:
-    """Replace the `pixels` of colour images by their `features`."""
-    shape = COLOUR.shape
-
-    def compute(pixels: np.ndarray) -> list[np.ndarray]:
-        return [describe(pixels.reshape(-1, *shape))]
-
-    return map_tensors(images, compute, ["pixels"], "features array<float>", rows_per_call=64)
-
-
 def _scores(classified: DataFrame) -> DataFrame:
     figures = F.avg(label_loss()).alias("loss"), accuracy().alias("accuracy")
     return classified.groupBy("split").agg(*figures)
@@ -53,13 +41,14 @@ def colour_image_classification(
 
     A first fit on augmented training images adds to a ``history`` after each of its `stages`, and
     scores the validation images. A fresh fit on the plain training and validation images scores the
-    others. Stores these ``predictions`` and the ``scores`` per split.
+    others. Stores that ``model``, the ``predictions`` and the ``scores`` per split.
     """
     output = JobOutput(spark, "colour_image_classification", output_dir)
     images = split_images(COLOUR.read(spark, data_dir), COLOUR, output, seed)
-    plain = materialize(_described(images))
+    plain = materialize(with_features(images, COLOUR))
     copies = augment(images.where("split = 'train'"), COLOUR.shape, COPIES, seed)
-    varied = materialize(_described(copies.selectExpr("'train' AS split", "label", "pixels")))
+    copies = copies.selectExpr("'train' AS split", "label", "pixels")
+    varied = materialize(with_features(copies, COLOUR))
     validation, known = plain.where("split = 'valid'"), plain.where("split != 'test'")
     problem = ClassProblem(F.col("features"), F.col("label"), CLASSES)
 
@@ -73,6 +62,7 @@ def colour_image_classification(
     network = Perceptron([HIDDEN_UNITS], stages, STAGE_ITERATIONS)
     trial = problem.fit_perceptron(network, varied, seed, after_stage=record)
     final = problem.fit_perceptron(network, known, seed)
+    ImageClassifier(COLOUR, final).save(spark, output.path("model"))
     others = plain.where("split != 'valid'")
     rows = problem.classify(trial, validation).union(problem.classify(final, others))
     rows = rows.drop("features").withColumn("loss", label_loss())
@@ -87,7 +77,7 @@ def pixel_classifier_tuning(
 ) -> DataFrame:
     """Tune a softmax regression on raw grey pixels, fit the winner on all training images, test it.
 
-    The hold-out accuracy of all ``settings`` is stored.
+    The hold-out accuracy of all ``settings`` is stored, and so is the winning ``model``.
     """
     output = JobOutput(spark, "pixel_classifier_tuning", output_dir)
     images = split_images(GREY.scan(spark, data_dir), GREY_FOR_TUNING, output, seed)
@@ -96,6 +86,7 @@ def pixel_classifier_tuning(
     training, held_out = images.where("split = 'train'"), images.where("split = 'valid'")
     refit = problem.tune(regression, PENALTIES, training, held_out)
     output.report("settings", [trial.record("valid_accuracy") for trial in refit.trials])
+    ImageClassifier(GREY, PipelineModel([refit.model])).save(spark, output.path("model"))
     return problem.classify(refit.model, images.where("split = 'test'")).select(
         "image_id",
         "label",

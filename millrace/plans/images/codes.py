@@ -13,6 +13,7 @@ from millrace.models.classifiers import ClassProblem, Perceptron
 from millrace.models.projection import ClassMoments, class_moments
 from millrace.plans.images.coding import CLASS_LOSS_WEIGHT, ImageCoder, code_images, label_loss
 from millrace.plans.images.datasets import CLASSES, GREY, IS_TEST, LABELLED, SEED, split_images
+from millrace.plans.images.trained import Coder, ImageClassifier
 from millrace.sources.workspace import JobOutput, materialize, release
 
 # Added to each pixel's variance within classes.
@@ -45,11 +46,15 @@ def _store_rebuilt(test_images: DataFrame, coder: ImageCoder, output: JobOutput)
     output.table("rebuilt_test_images", rebuilt)
 
 
-def _probe(codes: DataFrame, seed: int) -> DataFrame:
-    """Add the class `predicted` by a fresh network that sees only the codes of training images."""
+def _probe(codes: DataFrame, coder: Coder, output: JobOutput, seed: int) -> DataFrame:
+    """Add the class `predicted` by a fresh network that sees only the codes of training images.
+
+    The network is saved as ``model``, together with the `coder` that made the codes.
+    """
     codes = materialize(codes)
     problem = ClassProblem(F.array("code_1", "code_2"), F.col("label"), CLASSES)
     network = problem.fit_perceptron(PROBE, codes.where("split = 'train'"), seed)
+    ImageClassifier(GREY, network, coder).save(codes.sparkSession, output.path("model"))
     return problem.classify(network, codes).drop("probabilities")
 
 
@@ -84,13 +89,14 @@ def unsupervised_code_probe(
     """Learn codes without labels, and measure how well they rebuild and classify the images.
 
     The codes are principal components, which no linear autoencoder can beat on squared error.
-    Stores the ``codes``, the ``rebuilt_test_images`` and the ``scores`` per split.
+    Stores the ``model``, the ``codes``, the ``rebuilt_test_images`` and the ``scores`` per split.
     """
     output = JobOutput(spark, "unsupervised_code_probe", output_dir)
     images = split_images(GREY.scan(spark, data_dir), GREY, output, seed)
     projection = _pixel_moments(images.where("split = 'train'")).principal(2)
     _store_rebuilt(images.where("split = 'test'"), projection, output)
-    probed = output.table("codes", _probe(code_images(images, projection), seed))
+    codes = code_images(images, projection)
+    probed = output.table("codes", _probe(codes, projection, output, seed))
     output.table("scores", _scores(probed, "squared_error"))
     return probed
 
@@ -100,8 +106,8 @@ def supervised_code_probe(
 ) -> DataFrame:
     """Learn codes that both rebuild images and separate classes; confirm with a fresh classifier.
 
-    Stores the ``codes``, the ``rebuilt_test_images``, the training ``history`` and the ``scores``
-    per split, in which a weak validation accuracy is `flagged`.
+    Stores the ``model``, the ``codes``, the ``rebuilt_test_images``, the training ``history`` and
+    the ``scores`` per split, in which a weak validation accuracy is `flagged`.
     """
     output = JobOutput(spark, "supervised_code_probe", output_dir)
     images = split_images(GREY.scan(spark, data_dir), GREY, output, seed)
@@ -120,7 +126,7 @@ def supervised_code_probe(
     )
     joint_loss = F.col("squared_error") + CLASS_LOSS_WEIGHT * F.col("class_loss")
     columns = [*codes.columns[:-1], "predicted", "class_loss", joint_loss.alias("joint_loss")]
-    probed = output.table("codes", _probe(codes, seed).select(*columns))
+    probed = output.table("codes", _probe(codes, coder, output, seed).select(*columns))
     weak = F.expr(f"split = 'valid' AND accuracy <= {REQUIRED_ACCURACY}")
     scores = _scores(probed, "squared_error", "joint_loss").withColumn("flagged", weak)
     for row in output.table("scores", scores).where("flagged").collect():

@@ -71,6 +71,13 @@ GREY = Dataset(
 )
 
 
+def dataset_named(name: str) -> Dataset:
+    known = {dataset.name: dataset for dataset in (COLOUR, GREY)}
+    if name not in known:
+        raise ValueError(f"no such images: {name}; there are {', '.join(known)}")
+    return known[name]
+
+
 def _both(rows_of: Callable[[Dataset], DataFrame]) -> DataFrame:
     colour, grey = (rows_of(d).selectExpr(f"'{d.name}' AS dataset", "*") for d in (COLOUR, GREY))
     return colour.union(grey)

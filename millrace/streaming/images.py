@@ -1,4 +1,4 @@
-"""Scoring grey images as they arrive."""
+"""Scoring images as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from millrace.functions.arrays import argmax
 from millrace.plans.images.coding import code_images
 from millrace.plans.images.datasets import GREY, READABLE
 from millrace.plans.images.stored_networks import load_autoencoder
+from millrace.plans.images.trained import ImageClassifier
 from millrace.sources.workspace import JobOutput
 from millrace.streaming.runner import append_streams, read_table_stream
 
@@ -32,3 +33,20 @@ def stream_image_scoring(
     streams = {"scores": scored, "quarantine": images.where(f"NOT {READABLE}")}
     scores, unscored = append_streams(output, streams)
     return scores.unionByName(unscored.select("image_id", "status"), allowMissingColumns=True)
+
+
+def stream_image_classification(
+    spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Classify each arriving image once with the model saved in `model_dir`, into ``predictions``.
+
+    Each row names its ``model``, as a later run may go on with a newer one of the same kind.
+    Unreadable images go to ``quarantine`` with their status.
+    """
+    output = JobOutput(spark, "stream_image_classification", output_dir)
+    model = ImageClassifier.load(spark, model_dir)
+    images = model.dataset.with_status(read_table_stream(spark, data_dir, model.dataset.table))
+    classified = model.classify(images).withColumn("model", F.lit(str(model_dir)))
+    streams = {"predictions": classified, "quarantine": images.where(f"NOT {READABLE}")}
+    predictions, _ = append_streams(output, streams)
+    return predictions
