@@ -1,4 +1,4 @@
-"""Finding the images whose label is probably wrong, so that someone can look at them."""
+"""Finding the grey images whose label is probably wrong, so that someone can look at them."""
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from millrace.functions.scores import PROBABILITY_MARGIN
 from millrace.models.classifiers import ClassProblem
 from millrace.models.folds import classify_out_of_fold
 from millrace.operators.confusion import confusion_counts
-from millrace.plans.images.datasets import CLASSES, LABELLED, SEED, dataset_named
+from millrace.plans.images.datasets import CLASSES, GREY, LABELLED, SEED
 from millrace.plans.images.trained import with_features
 from millrace.sources.workspace import JobOutput, materialize, release
 
@@ -20,21 +20,20 @@ def suspect_image_labels(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    dataset: str = "grey",
     folds: int = 4,
     min_odds: float = 10.0,
     seed: int = SEED,
 ) -> DataFrame:
-    """Hold each image's label against a softmax regression that has seen neither it nor a copy.
+    """Hold each grey image's label against a classifier that has seen neither it nor a copy.
 
-    `dataset` is grey or colour. An image's ``odds`` say how many times as likely as its label the
-    predicted class is, and above `min_odds` it is ``suspect``. Test images take part like all
-    others, so no model of this job is kept. Stores the ``audit`` of all labelled images, and the
-    ``mix_ups``: how many suspects each label has of each predicted class.
+    An image's ``odds`` say how many times as likely as its label the predicted class is, and above
+    `min_odds` it is ``suspect``. Test images take part like all others, so no model of this job is
+    kept. Stores the ``audit`` of all labelled images, and the ``mix_ups``: how many suspects each
+    label has of each predicted class.
     """
-    output, chosen = JobOutput(spark, "suspect_image_labels", output_dir), dataset_named(dataset)
-    images = chosen.read(spark, data_dir).where(LABELLED)
-    described = with_features(images.select("image_id", "image_set", "label", "pixels"), chosen)
+    output = JobOutput(spark, "suspect_image_labels", output_dir)
+    images = GREY.read(spark, data_dir).where(LABELLED)
+    described = with_features(images.select("image_id", "image_set", "label", "pixels"), GREY)
     rows, problem = materialize(described), ClassProblem(F.col("features"), F.col("label"), CLASSES)
     regression = LogisticRegression(regParam=_PENALTY, standardization=False, maxIter=_ITERATIONS)
     judged = classify_out_of_fold(problem, regression, rows, folds, seed).selectExpr(

@@ -129,5 +129,3 @@ def test_wrong_labels_are_found_and_right_ones_left_alone(spark, medium_dir, tmp
     assert found.suspect[planted].mean() > 0.8 and found.suspect[~planted].mean() < 0.02
     mix_ups = pq.read_table(tmp_path / "out/mix_ups").to_pandas()
     assert mix_ups.n_rows.sum() == found.suspect.sum()
-    with pytest.raises(ValueError, match="no such images"):
-        suspect_image_labels(spark, medium_dir, dataset="sepia")
