@@ -45,3 +45,27 @@ def test_an_edition_is_written_without_sorting_its_rows(spark, alternating, tmp_
         edition.write("rows", alternating, ["part"])
     assert sorted(editions.latest().read("rows").collect()) == alternating.collect()
     assert_filled_side_by_side(tmp_path)
+
+
+def tuned_on_thirds(spark, folder=None):
+    """A table whose classes are the thirds of one feature, and a classifier tuned on it."""
+    table = spark.range(0, 300, 1, 2).selectExpr(
+        "id % 30 AS a", "id % 7 AS b", "id % 30 DIV 10 AS kind", "IF(id < 200, 'train', 'valid') s"
+    )
+    regression, settings = LogisticRegression(regParam=0.01), [{"maxIter": 0}, {"maxIter": 4}]
+    named, output = (["a", "b"], "kind", "s"), JobOutput(spark, "test", folder)
+    return table, classification.tune_classifier(table, *named, 3, regression, settings, output)
+
+
+def probabilities(model, table):
+    return [row.probabilities for row in model.classify(table).collect()]
+
+
+def test_a_large_table_is_not_copied_and_gives_the_same_classifier(spark, monkeypatch):
+    table, copied = tuned_on_thirds(spark)
+    monkeypatch.setattr(classification, "_COPIED_VALUES", 599)
+    monkeypatch.delattr(classifiers, "materialize")
+    monkeypatch.delattr(classifiers, "cached")
+    _, found = tuned_on_thirds(spark)
+    assert (found.setting, found.valid_accuracy) == (copied.setting, copied.valid_accuracy)
+    np.testing.assert_allclose(probabilities(found, table), probabilities(copied, table), atol=1e-9)
