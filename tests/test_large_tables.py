@@ -69,3 +69,17 @@ def test_a_large_table_is_not_copied_and_gives_the_same_classifier(spark, monkey
     _, found = tuned_on_thirds(spark)
     assert (found.setting, found.valid_accuracy) == (copied.setting, copied.valid_accuracy)
     np.testing.assert_allclose(probabilities(found, table), probabilities(copied, table), atol=1e-9)
+
+
+def test_windows_become_tensors_once_for_all_epochs(spark, monkeypatch):
+    conversions, whole_shards = spark.sparkContext.accumulator(0), training._whole_shards
+
+    def counted(batches):
+        conversions.add(1)
+        return whole_shards(batches)
+
+    monkeypatch.setattr(training, "_whole_shards", counted)
+    rows = spark.range(40).selectExpr("id", "array(array(id / 40)) AS window", "id / 40 AS label")
+    network = RecurrentRegressor("lstm", 1, 0.5, units=(2,))
+    fit = training.train(network, rows, None, "id", training.Schedule(3))
+    assert (len(fit.history), conversions.value) == (3, 1)
