@@ -83,3 +83,10 @@ def test_windows_become_tensors_once_for_all_epochs(spark, monkeypatch):
     network = RecurrentRegressor("lstm", 1, 0.5, units=(2,))
     fit = training.train(network, rows, None, "id", training.Schedule(3))
     assert (len(fit.history), conversions.value) == (3, 1)
+
+
+def test_a_classifier_tuned_in_place_is_saved_whole(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(classification, "_COPIED_VALUES", 0)
+    table, tuned = tuned_on_thirds(spark, tmp_path)
+    loaded = TableClassifier.load(spark, f"{tmp_path}/model")
+    assert loaded.fit_rows == 300 and probabilities(loaded, table) == probabilities(tuned, table)
