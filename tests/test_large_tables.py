@@ -90,3 +90,10 @@ def test_a_classifier_tuned_in_place_is_saved_whole(spark, monkeypatch, tmp_path
     table, tuned = tuned_on_thirds(spark, tmp_path)
     loaded = TableClassifier.load(spark, f"{tmp_path}/model")
     assert loaded.fit_rows == 300 and probabilities(loaded, table) == probabilities(tuned, table)
+
+
+def test_a_partitioned_result_is_written_without_sorting_its_rows(spark, alternating, tmp_path):
+    stored = JobOutput(spark, "test", tmp_path).table("rows", alternating, ["part"])
+    assert sorted(stored.collect()) == alternating.collect()
+    assert_filled_side_by_side(tmp_path)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
