@@ -97,3 +97,11 @@ def test_a_partitioned_result_is_written_without_sorting_its_rows(spark, alterna
     assert sorted(stored.collect()) == alternating.collect()
     assert_filled_side_by_side(tmp_path)
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_sorted_ranges_grow_in_number_and_not_in_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sorted_files, "_RANGE_VALUES", 200)
+    rows = spark.range(1000).selectExpr("0 AS part", "id")
+    sorted_files.write_sorted(rows, f"{tmp_path}/rows", ["part"], ["id"], file_rows=10_000)
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
+    assert sum(sizes) == 1000 and max(sizes) < 150
