@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.sizing import BROADCAST_ROWS, has_at_most, shuffle_width
-from millrace.sources.workspace import local_table
+from millrace.operators.sizing import BROADCAST_ROWS, bounded_tasks, has_at_most, shuffle_width
+from millrace.sources.workspace import local_table, materialize
 
 # The number of ways in which each key of a lookup that is too large to broadcast is split.
 LOOKUP_SALTS = 32
@@ -17,6 +17,14 @@ LOOKUP_SALTS = 32
 HOT_KEY_ROWS = 5_000
 _PIECES_PER_PARTITION = 4
 
+LARGE_GROUP_ROWS = 1_000_000
+
+# Large groups are spotted in a sample that is expected to hold at least this many of their rows.
+_SIGHTINGS = 100
+
+# A task can group this many values in about 200 MB.
+_GROUPED_VALUES = 4_000_000
+
 
 def sized_for_join(table: DataFrame, rows: int, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a table known to have at most `rows` rows for broadcast, or else for a shuffled join."""
@@ -47,6 +55,34 @@ def look_up(
     return salted.join(copies.hint("merge"), [*on, "salt"], "left").drop("salt")
 
 
+def large_groups(rows: DataFrame, keys: Sequence[str], large_rows: int) -> DataFrame:
+    """The `keys` of the groups that have about `large_rows` rows or more."""
+    fraction = min(1.0, _SIGHTINGS / large_rows)
+    seen = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    return seen.where(F.col("count") >= large_rows * fraction / 2).select(*keys)
+
+
+def dealt_by_key(
+    rows: DataFrame, keys: Sequence[str], sums: Sequence[str], large_rows: int = LARGE_GROUP_ROWS
+) -> DataFrame:
+    """Shuffle `rows` by `keys` into partitions of bounded size, ahead of adding up their `sums`.
+
+    Aggregating before a shuffle would hold all groups of a whole file split in memory. Here only
+    large groups are, by all other columns, so that their rows do not meet in one task.
+    """
+    if not keys:
+        return rows
+    tasks = bounded_tasks(rows, _GROUPED_VALUES)
+    hashed = rows.withColumn("_key", F.xxhash64(*keys))
+    large = materialize(large_groups(hashed, ["_key"], large_rows).selectExpr("*", "TRUE _large"))
+    if not large.isEmpty():
+        marked = look_up(hashed, large, ["_key"], salt_by=rows.columns)
+        cells = marked.where("_large").groupBy(*[own for own in rows.columns if own not in sums])
+        summed = cells.agg(*[F.sum(name).alias(name) for name in sums])
+        rows = marked.where("_large IS NULL").select(*rows.columns).unionByName(summed)
+    return rows.repartition(tasks, *keys)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that have too many rows for one task, and how to join around them.

@@ -14,18 +14,13 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numeric import clip
 from millrace.functions.sketches import QUANTILE_ITEMS, quantile_sketch, quantiles
-from millrace.operators.joins import look_up
+from millrace.operators.joins import LARGE_GROUP_ROWS, dealt_by_key, large_groups, look_up
 from millrace.operators.sizing import in_lanes
 from millrace.sources.workspace import materialize, release
 
-LARGE_GROUP_ROWS = 1_000_000
-
 # A bracket spans three of this many quantiles, each over twice as wide as the sketch's error.
 _STEPS = 2_048
 
-# Large groups are spotted in a sample that is expected to hold at least this many of their rows.
-_SIGHTINGS = 100
-
 
 def _rows_of(values: DataFrame, brackets: DataFrame, keys: list[str]) -> DataFrame:
     return look_up(values, brackets, keys, salt_by=["value"]).where("is_wide")
@@ -73,9 +68,7 @@ def _confirmed(values: DataFrame, proposed: DataFrame, keys: list[str], few: int
 
 def _clip_large_groups(values: DataFrame, keys: list[str], large_rows: int) -> DataFrame:
     """Clip `value` in the groups of about `large_rows` rows or more. No median changes."""
-    fraction = min(1.0, _SIGHTINGS / large_rows)
-    sample = values.where("value IS NOT NULL").select(*keys).sample(fraction, seed=0)
-    large = sample.groupBy(*keys).count().where(F.col("count") >= large_rows * fraction / 2)
+    large = large_groups(values.where("value IS NOT NULL"), keys, large_rows)
     unbounded = "double(NULL) AS low", "double(NULL) AS high", "TRUE AS is_wide"
     brackets, clipped = materialize(large.selectExpr(*keys, *unbounded)), values
     while not (wide := brackets.where("is_wide")).isEmpty():
@@ -101,10 +94,14 @@ def grouped_median(
     """
     flags = [condition.alias(name) for name, condition in counts.items()]
     values = df.select(*keys, value.cast("double").alias("value"), *flags)
+    ones = {"copies": F.col("value").isNotNull(), **{name: F.col(name) for name in counts}}
+    rows = _clip_large_groups(values, list(keys), large_rows).select(
+        *keys, "value", *[F.when(own, 1).otherwise(0).alias(name) for name, own in ones.items()]
+    )
     tally = (
-        _clip_large_groups(values, list(keys), large_rows)
+        dealt_by_key(rows, keys, list(ones), large_rows)
         .groupBy(*keys, "value")
-        .agg(F.count("value").alias("copies"), *[F.count_if(name).alias(name) for name in counts])
+        .agg(*[F.sum(name).alias(name) for name in ones])
     )
     ascending = Window.partitionBy(*keys).orderBy("value")
     start, end = Window.unboundedPreceding, Window.unboundedFollowing

@@ -105,3 +105,25 @@ def test_sorted_ranges_grow_in_number_and_not_in_size(spark, tmp_path, monkeypat
     sorted_files.write_sorted(rows, f"{tmp_path}/rows", ["part"], ["id"], file_rows=10_000)
     sizes = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
     assert sum(sizes) == 1000 and max(sizes) < 150
+
+
+def assert_grouped_only_after_one_shuffle(df, tasks):
+    _, shuffle = plan_of(df).split("Exchange")
+    assert f", {tasks}), REPARTITION_BY_NUM" in shuffle and "Aggregate" not in shuffle
+
+
+def test_medians_take_more_tasks_as_the_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_GROUPED_VALUES", 300)
+    rows = spark.range(1000).selectExpr("id % 50 AS k", "id * id AS v")
+    found = grouped_median(rows, ["k"], F.col("v"), {})
+    assert_grouped_only_after_one_shuffle(found, tasks=10)
+    expected = [(k, statistics.median(v * v for v in range(k, 1000, 50))) for k in range(50)]
+    assert sorted(found.collect()) == expected
+
+
+@pytest.mark.parametrize("hot", [-1, None])
+def test_only_a_large_group_is_summed_before_it_is_dealt_out(spark, hot):
+    key = F.when(F.col("id") < 20, F.col("id") % 10).otherwise(hot).alias("k")
+    rows = spark.range(1000).select(key, F.expr("id % 2 AS cell"), F.lit(1).alias("n"))
+    dealt = joins.dealt_by_key(rows, ["k"], ["n"], large_rows=100).collect()
+    assert sorted(row.n for row in dealt) == [1] * 20 + [490] * 2
