@@ -127,3 +127,11 @@ def test_only_a_large_group_is_summed_before_it_is_dealt_out(spark, hot):
     rows = spark.range(1000).select(key, F.expr("id % 2 AS cell"), F.lit(1).alias("n"))
     dealt = joins.dealt_by_key(rows, ["k"], ["n"], large_rows=100).collect()
     assert sorted(row.n for row in dealt) == [1] * 20 + [490] * 2
+
+
+def test_a_pivot_takes_more_tasks_as_the_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_GROUPED_VALUES", 400)
+    rows = spark.range(1000).selectExpr("id DIV 4 AS k", "id % 2 AS period", "id")
+    found = pivot_periods(rows, ["k"], "period", "id", [0, 1])
+    assert_grouped_only_after_one_shuffle(found, tasks=10)
+    assert sorted(found.collect()) == [(k, 4 * k + 1, 4 * k + 2) for k in range(250)]
