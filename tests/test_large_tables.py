@@ -135,3 +135,11 @@ def test_a_pivot_takes_more_tasks_as_the_table_grows(spark, monkeypatch):
     found = pivot_periods(rows, ["k"], "period", "id", [0, 1])
     assert_grouped_only_after_one_shuffle(found, tasks=10)
     assert sorted(found.collect()) == [(k, 4 * k + 1, 4 * k + 2) for k in range(250)]
+
+
+def test_a_stream_is_appended_without_sorting_its_rows(spark, alternating, tmp_path):
+    alternating.write.option("maxRecordsPerFile", 0).parquet(f"{tmp_path}/landing")
+    stream = spark.readStream.schema(alternating.schema).parquet(f"{tmp_path}/landing")
+    (stored,) = append_streams(JobOutput(spark, "test", tmp_path), {"rows": stream}, ["part"])
+    assert sorted(stored.collect()) == alternating.collect()
+    assert_filled_side_by_side(tmp_path)
