@@ -112,12 +112,25 @@ def _category_histories(cells: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def _group_counts(totals: DataFrame, grouping: str, calendar: Calendar) -> DataFrame:
-    """The history of each group's total count, for a grouping with a shop key and an item key."""
+    """The history of each group's total count, for a grouping by shop and a category level."""
     keys, cells = GROUPINGS[grouping], totals.where(calendar.in_history())
-    counts = _COUNTS if ITEM in keys else as_array(_COUNTS, calendar.last_month)
+    counts = as_array(_COUNTS, calendar.last_month)
     return _per(roll_up(cells, *keys), keys, **{f"{grouping}_counts": counts})
 
 
+def _with_item_parts(
+    pairs: DataFrame, months: DataFrame, part: str, hot: HotKeys, **aggregates: str
+) -> DataFrame:
+    """Add the `aggregates` of the `months` of each pair's item in its `part`, a shop or a city.
+
+    An item's parts travel as one map. So pairs are shuffled only once, by item, for all histories.
+    """
+    parts = _per(months.where(f"{part} IS NOT NULL"), [ITEM, part], **aggregates)
+    items = _per(parts, [ITEM], parts=history(part, f"struct({', '.join(aggregates)})"))
+    own = {name: F.expr(f"parts[{part}].{name}") for name in aggregates}
+    return hot.join(pairs, items, [ITEM]).withColumns(own).drop("parts")
+
+
 def _own_histories(cells: DataFrame, calendar: Calendar) -> DataFrame:
     """Per pair: its clipped and net counts, and when it sold."""
     units, sold = history(MONTH, "units"), calendar.sets.collect(MONTH, where=_SOLD)
@@ -177,16 +190,17 @@ def pair_histories(
     """
     cells, sets = totals.where(calendar.in_history()), calendar.sets
     hot = HotKeys.of(keys, ITEM, salt_by="id")
-    pairs = with_scoring_rows(active_pairs(cells, MONTH, SHOP, ITEM, sets), keys, calendar)
+    asked = hot.join(keys, _per(keys, PAIR, pair_first_id="min(id)"), PAIR)
+    pairs = with_scoring_rows(active_pairs(cells, MONTH, SHOP, ITEM, sets), asked, calendar)
     if more is not None:
         pair = F.struct(*PAIR, "id")
         more = more.withColumn("pair", pair).drop(*PAIR, "id")
         pairs = pairs.withColumn("pair", pair).join(more.hint("merge"), "pair", "left").drop("pair")
-    pairs = hot.join(pairs, _own_histories(cells, calendar), PAIR)
-    pairs = hot.join(pairs, _per(keys, PAIR, pair_first_id="min(id)"), PAIR)
+    by_item, sold = cells.repartition(ITEM), sets.collect(MONTH, where=_SOLD)
+    pairs = _with_item_parts(pairs, by_item, SHOP, hot, pair_counts=_COUNTS, pair_sold_months=sold)
     if catalog:
-        pairs = pairs.join(catalog.shops, SHOP, "left")
-        pairs = hot.join(pairs, _group_counts(cells, "item_city", calendar), GROUPINGS["item_city"])
+        pairs, cities = pairs.join(catalog.shops, SHOP, "left"), roll_up(by_item, ITEM, CITY)
+        pairs = _with_item_parts(pairs, cities, CITY, hot, item_city_counts=_COUNTS)
         pairs = hot.join(pairs, catalog.items, [ITEM])
     pairs = hot.join(pairs, _per(keys, [ITEM], item_first_id="min(id)"), [ITEM])
     pairs = hot.join(pairs, _item_histories(totals, calendar), [ITEM])

@@ -143,3 +143,9 @@ def test_a_stream_is_appended_without_sorting_its_rows(spark, alternating, tmp_p
     (stored,) = append_streams(JobOutput(spark, "test", tmp_path), {"rows": stream}, ["part"])
     assert sorted(stored.collect()) == alternating.collect()
     assert_filled_side_by_side(tmp_path)
+
+
+def test_pairs_are_not_shuffled_once_they_carry_histories(spark, awkward_dir):
+    plan = plan_of(lagged_mean_encodings(spark, awkward_dir), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert shuffled and not any(re.search("item_city_counts|parts", own) for own in shuffled)
