@@ -20,6 +20,7 @@ from millrace.plans.retail.features import PRICE_TREND, REVENUE_TREND
 from millrace.plans.retail.levels import monthly_totals
 from millrace.plans.retail.panel import model_panel
 from millrace.plans.retail.rules import LAST_MONTH, MONTH, PAIR, TARGET, TARGET_RANGE
+from millrace.plans.retail.store import write_panel
 from millrace.sources.csv_files import read_csv
 from millrace.sources.tables import read_table
 from millrace.sources.workspace import JobOutput
@@ -61,8 +62,7 @@ def forecast_month_replay(
     calendar, output = Calendar(month), JobOutput(spark, "forecast_month_replay", output_dir)
     known = clean_sales(read_table(spark, data_dir, "daily_sales").where(F.col(MONTH) < month))
     keys, catalog = read_scoring_keys(spark, data_dir), read_catalog(spark, data_dir)
-    rows = model_panel(monthly_totals(known, PAIR), keys, catalog, calendar)
-    panel = output.table("panel", rows, partition_by=[MONTH])
+    panel = write_panel(output, model_panel(monthly_totals(known, PAIR), keys, catalog, calendar))
 
     untrained = panel.where(calendar.in_history()).isEmpty()
     model = LinearModel({}, 0.0, TARGET_RANGE) if untrained else fit_linear(panel, month)
