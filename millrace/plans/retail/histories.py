@@ -185,7 +185,9 @@ def _panel_tasks(cells: DataFrame, keys: DataFrame) -> int:
     """Size the tasks by the panel rows that they will make, which no shuffle before them shows."""
     grid = f"approx_count_distinct({SHOP}) * approx_count_distinct({ITEM})"
     (rows,) = _per(cells, [MONTH], grid=grid).selectExpr("coalesce(sum(grid), 0)").first()
-    return tasks_in_waves(cells.sparkSession, rows + keys.count(), _MIN_TASK_ROWS, _MAX_TASK_ROWS)
+    tasks = tasks_in_waves(cells.sparkSession, rows + keys.count(), _MIN_TASK_ROWS, _MAX_TASK_ROWS)
+    # A single partition does not count as dealt by item, and would be shuffled again.
+    return max(tasks, 2)
 
 
 def pair_histories(
