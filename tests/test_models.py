@@ -164,6 +164,18 @@ def test_boosting_survives_the_loss_of_everything_cached(spark, planted, monkeyp
     assert disturbed.curve[-1] == pytest.approx(undisturbed.curve[-1])
 
 
+def test_trees_predict_alike_without_their_forests(planted, monkeypatch):
+    model = fit_boosted_trees(planted, Settings(2, 20, max_rounds=2))
+    vectors = planted.withColumn("features", boosting.array_to_vector("features"))
+    steps = [
+        forest.transform(vectors).orderBy("id").toArrow()[forest.getPredictionCol()].to_numpy()
+        for forest in model.trees
+    ]
+    monkeypatch.setattr(boosting.RandomForestRegressionModel, "transform", None)
+    found = model.predict(planted).orderBy("id").toArrow()["prediction"]
+    np.testing.assert_array_equal(found, model.base + model.learning_rate * sum(steps))
+
+
 def test_loaded_trees_predict_alike_and_find_their_features(spark, planted, tmp_path, monkeypatch):
     fitted = fit_boosted_trees(planted, Settings(2, 20, max_rounds=3))
     replace(fitted, features=["a", "b", "c"], bounds=[0, 5]).save(spark, f"{tmp_path}/model")
