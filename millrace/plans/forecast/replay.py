@@ -62,7 +62,8 @@ def forecast_month_replay(
     calendar, output = Calendar(month), JobOutput(spark, "forecast_month_replay", output_dir)
     known = clean_sales(read_table(spark, data_dir, "daily_sales").where(F.col(MONTH) < month))
     keys, catalog = read_scoring_keys(spark, data_dir), read_catalog(spark, data_dir)
-    panel = write_panel(output, model_panel(monthly_totals(known, PAIR), keys, catalog, calendar))
+    rows = model_panel(monthly_totals(known, PAIR), keys, catalog, calendar, by_category=True)
+    panel = write_panel(output, rows)
 
     untrained = panel.where(calendar.in_history()).isEmpty()
     model = LinearModel({}, 0.0, TARGET_RANGE) if untrained else fit_linear(panel, month)
