@@ -229,7 +229,9 @@ def pair_histories(
     by_item, sold = cells.repartition(tasks, ITEM), sets.collect(MONTH, where=_SOLD)
     pairs = _with_item_parts(pairs, by_item, SHOP, hot, pair_counts=_COUNTS, pair_sold_months=sold)
     if catalog:
-        pairs, cities = pairs.join(catalog.shops, SHOP, "left"), roll_up(by_item, ITEM, CITY)
+        # Cities are looked up after the shuffle by item, so that the same one serves both parts.
+        cities = roll_up(by_item.drop(CITY).join(catalog.shops, SHOP), ITEM, CITY)
+        pairs = pairs.join(catalog.shops, SHOP, "left")
         pairs = _with_item_parts(pairs, cities, CITY, hot, item_city_counts=_COUNTS)
         pairs = hot.join(pairs, catalog.items.repartition(tasks, ITEM), [ITEM])
     first_ids = _per(keys, [ITEM], item_first_id="min(id)")
