@@ -42,10 +42,17 @@ _COUNTS = history(MONTH, TARGET)
 
 
 def store_totals(totals: DataFrame, catalog: Catalog | None = None) -> DataFrame:
-    """Store the totals per month and pair with their clipped count and any catalog's codes."""
+    """Store the totals per month and pair with their clipped count and any catalog's codes.
+
+    The join to the catalog brings each item's rows together, and they are stored that way. Sums by
+    item are then complete before their shuffle, and the rows themselves compress far better.
+    """
     totals = totals.withColumn(TARGET, clip_target(F.col("units")))
+    if catalog:
+        by_item = catalog._replace(items=catalog.items.hint("merge"))
+        totals = by_item.describe(totals).sortWithinPartitions(ITEM, MONTH, SHOP)
     with small_tasks(totals):
-        return materialize(catalog.describe(totals) if catalog else totals)
+        return materialize(totals, {"compression": "zstd"})
 
 
 def _per(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
