@@ -219,8 +219,8 @@ def pair_histories(
 
     `more` holds the caller's own histories by pair and `id`. The tables that grow with the items
     take shuffles, so they come first, while pairs are narrow. A larger panel takes more tasks, so
-    that their joins and aggregates never outgrow memory. `by_category` deals the pairs to tasks
-    category by category.
+    that their joins and aggregates never outgrow memory. `by_category` keeps the pairs that have
+    rows in the months that models see, and deals them to tasks category by category.
     """
     cells, sets = totals.where(calendar.in_history()), calendar.sets
     tasks = _panel_tasks(cells, keys)
@@ -245,6 +245,7 @@ def pair_histories(
     pairs = hot.join(pairs, first_ids.repartition(tasks, ITEM), [ITEM])
     pairs = hot.join(pairs, _item_histories(totals, calendar, tasks), [ITEM])
     if by_category:
+        pairs = pairs.where(f"{sets.latest('row_periods')} >= {FIRST_MODEL_MONTH}")
         split_by = [ITEM] if hot.pieces is None else [ITEM, "id"]
         weights = _category_rows(cells, keys, catalog)
         pairs = clustered(pairs, CATEGORY, split_by, weights, _MIN_TASK_ROWS, _MAX_TASK_ROWS)

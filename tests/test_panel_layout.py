@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 
 from millrace.operators import joins, sizing
 from millrace.plans.forecast import matrix, sql
-from millrace.plans.retail import histories
+from millrace.plans.retail import cleaning, dimensions, histories, levels, rules
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -40,3 +40,17 @@ def test_a_category_continues_in_another_file_only_at_a_cut(
     }
     categories, tasks = map(set, zip(*held))
     assert len(tasks) == 4 and len(held) < len(categories) + len(tasks)
+
+
+def test_only_pairs_with_rows_for_the_models_are_dealt_by_category(spark, small_dir):
+    catalog = dimensions.read_catalog(spark, small_dir)
+    totals = histories.store_totals(levels.pair_totals(spark, small_dir), catalog)
+    keys = cleaning.read_scoring_keys(spark, small_dir)
+
+    def pairs(by_category):
+        found = histories.pair_histories(totals, keys, catalog, by_category=by_category)
+        return found.select(*rules.PAIR, "id", "row_periods").collect()
+
+    every = pairs(False)
+    modelled = [row for row in every if row.row_periods >> rules.FIRST_MODEL_MONTH]
+    assert len(modelled) < len(every) and Counter(pairs(True)) == Counter(modelled)
